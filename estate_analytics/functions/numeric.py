@@ -14,7 +14,11 @@ def without_noise(value: Column, decimals: int = 9) -> Column:
 
 def to_hundredths(value: Column) -> Column:
     """Round to two decimals, halves away from zero, also where noise hides an exact half."""
-    return F.round(without_noise(value), 2)
+    scaled = value * 100
+    nearest = F.rint(scaled)
+    # Spark's ``round`` goes through a decimal, so it is kept for the few values close to a half.
+    is_clear = (F.abs(scaled - nearest) < 0.499) & (F.abs(scaled) < 1e12) & (nearest != 0)
+    return F.when(is_clear, nearest / 100).otherwise(F.round(without_noise(value), 2))
 
 
 def steady_mean(name: str) -> Column:
@@ -42,6 +46,12 @@ def add_present(left: Column, right: Column) -> Column:
     return F.coalesce(left + right, left, right)
 
 
+def count_distinct_below_64(number: Column) -> Column:
+    """Count distinct numbers from 0 to 63 as bits of one word, without a shuffle of the values."""
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), number.cast("int"))
+    return F.coalesce(F.bit_count(F.bit_or(bit)), F.lit(0)).cast("long")
+
+
 def whole_units(amount: Column, unit: int) -> Column:
     """Integer division, exact over the whole bigint range."""
     return F.call_function("div", amount, F.lit(unit))

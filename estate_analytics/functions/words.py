@@ -1,10 +1,15 @@
-"""Rouble amounts in Russian words, as printed on sale documents."""
+"""Rouble amounts in Russian words, as printed on sale documents.
 
-from collections.abc import Sequence
+An amount is read in groups of three digits. The thousand possible phrases for each group are worked
+out when the plan is built, which leaves four array lookups per row.
+"""
+
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from estate_analytics.functions.literals import constant
 from estate_analytics.functions.numeric import whole_units
 
 MAX_AMOUNT = 2_147_483_647
@@ -33,63 +38,59 @@ def whole_roubles(cost: Column) -> Column:
     return F.when(rounded.between(0, MAX_AMOUNT), rounded.cast("long"))
 
 
-def _word(words: Sequence[str], index: Column) -> Column:
-    """The word at a zero-based index; null outside the list."""
-    return F.get(F.split(F.lit(" ".join(words)), " "), index.cast("int"))
+def amount_in_words(amount: Column) -> Column:
+    """A whole amount in standard Russian."""
+    return _sentence(
+        amount,
+        F.when(amount == 0, ZERO),
+        _group(amount, 10**9, lambda count: _phrase(count, BILLION) if count else None),
+        _group(amount, 10**6, lambda count: _phrase(count, MILLION) if count else None),
+        _group(amount, 10**3, lambda count: _phrase(count, THOUSAND, FEMININE) if count else None),
+        _group(amount, 1, lambda count: _phrase(count, ROUBLE)),
+    )
 
 
-def _numerals(count: Column, units: Sequence[str] = MASCULINE) -> list[Column]:
-    """The words for the last three digits; a silent place is null."""
-    last_two = count % 100
-    return [
-        _word(HUNDREDS, whole_units(count % 1000, 100) - 1),
-        _word(TENS, whole_units(last_two, 10) - 2),
-        _word(units, F.when(last_two < 20, last_two).otherwise(count % 10) - 1),
-    ]
+def amount_in_legacy_words(amount: Column) -> Column:
+    """A whole amount as older documents spell it, for matching them letter by letter.
 
+    They use masculine numerals throughout, detach the ending of "million", decline "thousand" by
+    the last digit alone, write billions as thousands of millions and have no word for zero.
+    """
 
-def _noun(count: Column, forms: Sequence[str]) -> Column:
-    """The form of a noun that agrees with the count."""
-    one, few, many = forms
-    return (
-        F.when((count % 100).between(11, 14), many)
-        .when(count % 10 == 1, one)
-        .when((count % 10).between(2, 4), few)
-        .otherwise(many)
+    def thousands(count: int) -> str | None:
+        return " ".join([*_numerals(count), _noun(count % 10, THOUSAND)]) if count else None
+
+    return _sentence(
+        amount,
+        _group(amount, 10**9, thousands),
+        F.when(amount >= 10**6, _group(amount, 10**6, lambda count: _phrase(count, LEGACY_MILLION))),
+        _group(amount, 10**3, thousands),
+        _group(amount, 1, lambda count: _phrase(count, ROUBLE)),
     )
 
 
-def amount_in_words(amount: Column) -> Column:
-    """A whole amount in standard Russian."""
-    words = [F.when(amount == 0, ZERO)]
-    for size, forms, units in (
-        (10**9, BILLION, MASCULINE),
-        (10**6, MILLION, MASCULINE),
-        (10**3, THOUSAND, FEMININE),
-    ):
-        count = whole_units(amount, size) % 1000
-        words += [*_numerals(count, units), F.when(count > 0, _noun(count, forms))]
-    words += [*_numerals(amount), _noun(amount, ROUBLE)]
-    return F.when(amount.isNotNull(), F.concat_ws(" ", *words))
+def _sentence(amount: Column, *phrases: Column) -> Column:
+    return F.when(amount.isNotNull(), F.concat_ws(" ", *phrases))
 
 
-def _legacy_six_digits(count: Column) -> list[Column]:
-    thousands = whole_units(count, 1000) % 1000
-    noun = F.when(thousands > 0, _noun(thousands % 10, THOUSAND))
-    return [*_numerals(thousands), noun, *_numerals(count)]
+def _group(amount: Column, size: int, phrase_for: Callable[[int], str | None]) -> Column:
+    """The phrase for the three digits that count units of a size."""
+    phrases = constant([phrase_for(count) for count in range(1000)], "array<string>")
+    return F.get(phrases, (whole_units(amount, size) % 1000).cast("int"))
 
 
-def amount_in_legacy_words(amount: Column) -> Column:
-    """A whole amount as older documents spell it, for matching them letter by letter.
+def _phrase(count: int, forms: Sequence[str], units: Sequence[str] = MASCULINE) -> str:
+    return " ".join([*_numerals(count, units), _noun(count, forms)])
 
-    They use masculine numerals throughout, detach the ending of "million", decline "thousand" by
-    the last digit alone, write billions as thousands of millions and have no word for zero.
-    """
-    millions = whole_units(amount, 10**6)
-    words = [
-        *_legacy_six_digits(millions),
-        F.when(millions > 0, _noun(millions, LEGACY_MILLION)),
-        *_legacy_six_digits(amount),
-        _noun(amount, ROUBLE),
-    ]
-    return F.when(amount.isNotNull(), F.concat_ws(" ", *words))
+
+def _numerals(count: int, units: Sequence[str] = MASCULINE) -> list[str]:
+    hundreds, rest = divmod(count, 100)
+    tens, ones = divmod(rest, 10) if rest > len(units) else (0, rest)
+    places = ((HUNDREDS, hundreds - 1), (TENS, tens - 2), (units, ones - 1))
+    return [words[index] for words, index in places if index >= 0]
+
+
+def _noun(count: int, forms: Sequence[str]) -> str:
+    one, few, many = forms
+    is_teen = count % 100 // 10 == 1
+    return many if is_teen else {1: one, 2: few, 3: few, 4: few}.get(count % 10, many)

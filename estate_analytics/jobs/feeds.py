@@ -30,8 +30,8 @@ from estate_analytics.operators.feeds import (
     UPDATE,
     as_upserts,
     deciding_changes,
-    distinct_changes,
     in_increments,
+    op_is,
 )
 from estate_analytics.operators.pricing import capture_price_history, derive_listing_cost
 from estate_analytics.operators.room_rules import check_room_capacity
@@ -44,16 +44,18 @@ from estate_analytics.sources.warehouse import Warehouse
 
 
 def _backlog(
-    warehouse: Warehouse, ledger: str, changes: DataFrame, increments: int, scratch: Scratch
+    warehouse: Warehouse, ledger: str, feed: DataFrame, increments: int, scratch: Scratch
 ) -> Iterator[DataFrame]:
-    """The changes that the ledger lacks, in increments. A first run always gets one to publish."""
-    pending = scratch.keep(warehouse.not_yet_in(ledger, changes))
-    if ledger not in warehouse.folder or not pending.isEmpty():
-        yield from in_increments(pending, increments)
+    """The rows of a feed that the ledger lacks, in increments. Copies stay together."""
+    if ledger in warehouse.folder:
+        feed = scratch.keep(warehouse.not_yet_in(ledger, feed))
+        if feed.isEmpty():
+            return
+    yield from in_increments(feed, increments)
 
 
 def _row_changes(feed: DataFrame) -> DataFrame:
-    return distinct_changes(feed, INSERT, UPDATE, DELETE)
+    return feed.where(op_is(INSERT, UPDATE, DELETE))
 
 
 def merge_deal_changes(
@@ -68,7 +70,7 @@ def merge_deal_changes(
     with Scratch(spark) as scratch:
         feed = _row_changes(warehouse.deal_changes)
         for changes in _backlog(warehouse, ledger, feed, increments, scratch):
-            entries = changes.select("seq", "deal_id")
+            entries = changes.select("seq", "deal_id").distinct()
             applied = warehouse.stored_or_empty(ledger, entries.schema)
             deciding = deciding_changes(changes, applied, "deal_id")
             warehouse.publish(
@@ -87,12 +89,12 @@ def process_listing_changes(
     with Scratch(spark) as scratch:
         feed = derive_listing_cost(_row_changes(warehouse.listing_changes))
         for changes in _backlog(warehouse, ledger, feed, increments, scratch):
-            entries = changes.select("seq", "object_id")
+            entries = changes.select("seq", "object_id").distinct()
             applied = warehouse.stored_or_empty(ledger, entries.schema)
             deciding = deciding_changes(changes, applied, "object_id")
             warehouse.publish(
                 Upsert("listings", as_upserts(deciding, "object_id", LISTING_VALUES)),
-                Append("price_history", capture_price_history(changes)),
+                Append("price_history", capture_price_history(changes).distinct()),
                 Append(ledger, entries),
             )
     return warehouse.listings.select("id", *LISTING_VALUES, "last_seq")
@@ -116,11 +118,11 @@ def accrue_bonuses(
         feed = _row_changes(warehouse.deal_changes)
         for changes in _backlog(warehouse, ledger, feed, increments, scratch):
             balances = warehouse.stored_or_empty("bonuses", BALANCES)
-            accepted, rejected = split_by_verdict(judge_bonus_changes(changes, balances))
+            accepted, rejected = split_by_verdict(judge_bonus_changes(changes.distinct(), balances))
             warehouse.publish(
                 Upsert("bonuses", updated_balances(accepted, balances, rate), ["realtor_id"]),
                 Append("rejected_bonus_changes", rejected),
-                Append(ledger, changes.select("seq")),
+                Append(ledger, changes.select("seq").distinct()),
             )
     bonus = F.col("bonus")
     net_bonus = F.coalesce(bonus - F.col("superseded"), bonus).alias("net_bonus")
@@ -145,7 +147,7 @@ def process_deal_changes(
     with Scratch(spark) as scratch:
         feed = _row_changes(warehouse.deal_changes)
         for changes in _backlog(warehouse, ledger, feed, increments, scratch):
-            judged = deal_rules.judge_deal_changes(changes, warehouse, scratch)
+            judged = deal_rules.judge_deal_changes(changes.distinct(), warehouse, scratch)
             accepted, rejected = split_by_verdict(judged).checked(strict)
             statuses = deal_rules.sync_listing_status(warehouse.listings, accepted, newer_only=False)
             balances = warehouse.stored_or_empty("bonuses", BALANCES)
@@ -173,10 +175,9 @@ def admit_room_requests(
     warehouse = Warehouse(spark, source, target)
     ledger = "room_verdicts"
     with Scratch(spark) as scratch:
-        feed = distinct_changes(warehouse.room_requests)
-        for requests in _backlog(warehouse, ledger, feed, increments, scratch):
+        for requests in _backlog(warehouse, ledger, warehouse.room_requests, increments, scratch):
             listings, rooms = warehouse.listings, warehouse.listing_rooms
-            judged = scratch.keep(check_room_capacity(requests, listings, rooms, scratch))
+            judged = scratch.keep(check_room_capacity(requests.distinct(), listings, rooms, scratch))
             accepted, rejected = split_by_verdict(judged).checked(strict)
             warehouse.publish(
                 Append("listing_rooms", accepted.select(*ROOM_VALUES)),

@@ -16,6 +16,7 @@ from estate_analytics.functions.people import formatted_phone_once
 from estate_analytics.operators.attendance import TOTALS
 from estate_analytics.operators.bonuses import judge_bonus_changes
 from estate_analytics.operators.deal_rules import (
+    is_incomplete,
     low_rated_listings,
     price_warning,
     standing_objection,
@@ -66,7 +67,10 @@ def run_cascade(
     requests = events.where(_from(ROOM_FEED)).select(
         *room_requests.columns, "room_area", "listing.known", F.col("listing.square").alias("area")
     )
-    judged = _judge_sales(events.where(~_from(ROOM_FEED)), balances, scratch)
+    settled = events.where(~_from(ROOM_FEED) & ~_is_withdrawal()).unionByName(
+        _judge_withdrawals(events, balances, scratch)
+    )
+    judged = scratch.keep(_with_status_verdicts(settled))
     asking_price = F.when(F.col("rewritten"), _cost_on_write()).otherwise(F.col("listing.cost"))
     deals = judged.where(_from(DEAL_FEED)).select(
         *deal_changes.columns, "object_id", "verdict", price_warning(asking_price).alias("price_warning")
@@ -114,6 +118,10 @@ def _from(feed: int) -> Column:
     return F.col("feed") == feed
 
 
+def _is_withdrawal() -> Column:
+    return _from(DEAL_FEED) & op_is(DELETE)
+
+
 def _version(known: Column) -> Column:
     """What the rules need to know of a listing."""
     values = [F.when(known, F.col(name)).alias(name) for name in ("status", "cost", "square", "cost_per_m2")]
@@ -145,12 +153,23 @@ def _interleave(
 
 
 def _with_listing_as_found(timeline: DataFrame, tables: Tables) -> DataFrame:
-    """Add the ``listing`` as its own feed has left it by each event, and its stored summaries."""
+    """Add the ``listing`` as its own feed has left it by each event, and its stored summaries.
+
+    ``since`` names the last listing change or attempted sale before the event. The withdrawals that
+    share it with a sale are those that could have put the listing back on the market for that sale.
+    """
     stored = tables.listings.select(F.col("id").alias("object_id"), _version(F.lit(True)).alias("stored"))
     facts = stored.join(low_rated_listings(tables.ratings), "object_id", "full").join(
         room_totals(tables.listing_rooms), "object_id", "full"
     )
-    ordered = with_running(timeline, "object_id", POSITION, earlier=last_before(F.col("version")))
+    is_attempt = op_is(INSERT) & ~is_incomplete() & ~F.col("unknown_reference")
+    ordered = with_running(
+        timeline,
+        "object_id",
+        POSITION,
+        earlier=last_before(F.col("version")),
+        since=last_before(F.when(_from(LISTING_FEED) | is_attempt, F.struct("feed", "seq"))),
+    )
     return (
         attach_summary(ordered, facts, ["object_id"])
         .withColumn("listing", F.coalesce("version", "earlier", "stored"))
@@ -159,26 +178,33 @@ def _with_listing_as_found(timeline: DataFrame, tables: Tables) -> DataFrame:
     )
 
 
-def _judge_sales(events: DataFrame, balances: DataFrame, scratch: Scratch) -> DataFrame:
-    """Settle the status rule and the bonus rule, which depend on each other.
+def _judge_withdrawals(events: DataFrame, balances: DataFrame, scratch: Scratch) -> DataFrame:
+    """The withdrawals of sales, each with the bonus rule's ``objection`` if it has one.
 
     A withdrawal is refused if its realtor has no balance. Its listing then stays sold, so the next
     sale of it fails, which may leave another realtor without a balance. Refusals only ever cause
-    more refusals, so starting with none and adding those found reaches the one consistent outcome.
+    more refusals, so starting with none and repeating until no more turn up reaches the one
+    consistent outcome. Each repetition rewrites the withdrawals only.
     """
+    finds_it_sold = (F.col("since.feed") == DEAL_FEED) | ~F.col("listing.status")
+    needs_withdrawal = op_is(INSERT) & holds(finds_it_sold)
+    credits = events.where(_from(DEAL_FEED) & ~op_is(DELETE) & F.col("objection").isNull())
+    withdrawals = events.where(_is_withdrawal())
+    judged, refusals = withdrawals, 0
     while True:
-        judged = scratch.keep(_with_status_verdicts(events))
-        accepted_sales = judged.where(_from(DEAL_FEED) & is_accepted())
-        refused = judge_bonus_changes(accepted_sales, balances).where(~is_accepted())
-        refusals = scratch.keep(refused.select("feed", "seq", F.col("verdict").alias("refusal")))
-        if refusals.isEmpty():
+        reopened = judged.where(F.col("objection").isNull()).select("object_id", "since").distinct()
+        resales = attach_summary(credits.where(needs_withdrawal), reopened, reopened.columns, "inner")
+        passing = credits.where(~needs_withdrawal).unionByName(resales).unionByName(withdrawals)
+        verdicts = judge_bonus_changes(passing, balances).where(op_is(DELETE))
+        objection = F.nullif("verdict", F.lit(ACCEPTED))
+        judged = scratch.keep(verdicts.withColumn("objection", objection).drop("verdict"))
+        refusals_before, refusals = refusals, judged.where(F.col("objection").isNotNull()).count()
+        if refusals == refusals_before:
             return judged
-        amended = judged.join(refusals, ["feed", "seq"], "left")
-        events = amended.withColumn("objection", F.coalesce("refusal", "objection")).select(*events.columns)
 
 
 def _with_status_verdicts(events: DataFrame) -> DataFrame:
-    """Add the ``verdict`` under the present objections, and whether a sale has ``rewritten`` the row."""
+    """Add the ``verdict`` to sales, and whether an earlier one has ``rewritten`` the listing."""
     sent_status = F.col("listing.status")
     # A listing change may set a null status, so the status travels inside a struct.
     setting = F.when(_from(LISTING_FEED), F.struct(sent_status.alias("status"))).when(

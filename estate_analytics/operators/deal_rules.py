@@ -15,7 +15,7 @@ from estate_analytics.operators.feeds import (
     op_is,
 )
 from estate_analytics.operators.integrity import with_unknown_reference
-from estate_analytics.operators.joins import attach_summary, keyed, with_listing
+from estate_analytics.operators.joins import attach_summary, keyed, relevant_to, with_listing
 from estate_analytics.operators.ordering import last_before, with_running
 from estate_analytics.operators.screening import ACCEPTED, is_accepted
 from estate_analytics.operators.summaries import rating_totals
@@ -51,7 +51,7 @@ def price_deviation_alerts(
     changes: DataFrame, listings: DataFrame, low: float = LOWEST_RATIO, high: float = HIGHEST_RATIO
 ) -> DataFrame:
     """One alert per new or changed sale whose price is far from the asking price."""
-    sales = with_object_id(changes.where(op_is(INSERT, UPDATE)))
+    sales = changes.where(op_is(INSERT, UPDATE)).withColumnRenamed("new_object_id", "object_id")
     priced = with_listing(sales, listings, asking_price="cost").select(
         "seq",
         "deal_id",
@@ -66,13 +66,15 @@ def price_deviation_alerts(
 def with_stored_status(changes: DataFrame, listings: DataFrame) -> DataFrame:
     """Each new or changed sale once, with its listing's ``status``."""
     sales = with_object_id(distinct_changes(changes, INSERT, UPDATE))
-    return sales.join(keyed(listings, "object_id", "status"), "object_id", "left")
+    statuses = relevant_to(sales, keyed(listings, "object_id", "status"), "object_id")
+    return sales.join(statuses, "object_id", "left")
 
 
 def with_lowest_rate(changes: DataFrame, ratings: DataFrame) -> DataFrame:
     """Each new sale once, with its listing's ``lowest_rate``."""
-    lowest = rating_totals(ratings).select("object_id", "lowest_rate")
-    return attach_summary(with_object_id(distinct_changes(changes, INSERT)), lowest, ["object_id"])
+    sales = with_object_id(distinct_changes(changes, INSERT))
+    totals = rating_totals(relevant_to(sales, ratings, "object_id"))
+    return attach_summary(sales, totals.select("object_id", "lowest_rate"), ["object_id"])
 
 
 def low_rated_listings(ratings: DataFrame) -> DataFrame:
@@ -114,12 +116,14 @@ def price_warning(asking_price: Column) -> Column:
 
 def judge_deal_changes(changes: DataFrame, tables: Tables, scratch: Scratch) -> DataFrame:
     """Add a ``verdict`` and a ``price_warning`` to distinct changes, as if taken in ``seq`` order."""
+    placed = with_object_id(changes)
+    listings = keyed(tables.listings, "object_id", "status", asking_price="cost")
     facts = (
-        keyed(tables.listings, "object_id", "status", asking_price="cost")
+        relevant_to(placed, listings, "object_id")
         .withColumn("known", F.lit(True))
-        .join(low_rated_listings(tables.ratings), "object_id", "full")
+        .join(low_rated_listings(relevant_to(placed, tables.ratings, "object_id")), "object_id", "full")
     )
-    staffed = with_unknown_reference(with_object_id(changes), tables, ["realtor_id"], "new_")
+    staffed = with_unknown_reference(placed, tables, ["realtor_id"], "new_")
     informed = attach_summary(staffed, facts, ["object_id"])
     screened = scratch.keep(informed.withColumn("objection", standing_objection(F.col("known"))))
     ordered = with_running(screened, "object_id", ["seq"], status_set=last_before(status_left()))
@@ -136,7 +140,7 @@ def deal_upserts(accepted: DataFrame, deals: DataFrame) -> DataFrame:
         *[F.max_by(name, "seq").alias(name) for name in values],
         F.max_by(op_is(INSERT), F.when(~op_is(UPDATE), F.col("seq"))).alias("created"),
     )
-    stored = keyed(deals, "deal_id").withColumn("stored", F.lit(True))
+    stored = relevant_to(accepted, keyed(deals, "deal_id"), "deal_id").withColumn("stored", F.lit(True))
     exists = holds(F.coalesce("created", "stored"))
     decided = outcomes.join(stored, "deal_id", "left")
     return as_upserts(

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from estate_analytics.functions.conditions import holds
-from estate_analytics.operators.joins import attach_summary
+from estate_analytics.operators.joins import attach_summary, relevant_to
 
 INSERT, UPDATE, DELETE = "INSERT", "UPDATE", "DELETE"
 
@@ -20,9 +20,12 @@ def op_is(*operations: str) -> Column:
 
 
 def distinct_changes(feed: DataFrame, *operations: str) -> DataFrame:
-    """Each change once, optionally only those of some operations."""
-    wanted = feed.where(op_is(*operations)) if operations else feed
-    return wanted.dropDuplicates(["seq"])
+    """Each change once, optionally only those of some operations.
+
+    A repeated ``seq`` is always an exact copy. Comparing whole rows lets Spark hash them, where
+    picking a row per ``seq`` would sort them twice. Select the needed columns first.
+    """
+    return (feed.where(op_is(*operations)) if operations else feed).distinct()
 
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], order: str = "seq") -> DataFrame:
@@ -50,17 +53,24 @@ def in_increments(changes: DataFrame, increments: int) -> Iterator[DataFrame]:
     yield remaining
 
 
+def _newest_applied(changes: DataFrame, applied: DataFrame, key: str) -> DataFrame:
+    return relevant_to(changes, applied, key).groupBy(key).agg(F.max("seq").alias("_applied_seq"))
+
+
+def _is_stale() -> Column:
+    return holds(F.col("seq") < F.col("_applied_seq"))
+
+
 def with_stale_flag(changes: DataFrame, applied: DataFrame, key: str) -> DataFrame:
     """Add ``stale``: a later change of the same key is among those already applied."""
-    newest = applied.groupBy(key).agg(F.max("seq").alias("_applied_seq"))
-    compared = attach_summary(changes, newest, [key])
-    return compared.select(*changes.columns, holds(F.col("seq") < F.col("_applied_seq")).alias("stale"))
+    compared = attach_summary(changes, _newest_applied(changes, applied, key), [key])
+    return compared.select(*changes.columns, _is_stale().alias("stale"))
 
 
 def deciding_changes(changes: DataFrame, applied: DataFrame, key: str) -> DataFrame:
     """Each key's last change, unless a later one has been applied already."""
-    latest = with_stale_flag(latest_per_key(changes, [key]), applied, key)
-    return latest.where(~F.col("stale")).drop("stale")
+    latest = latest_per_key(changes, [key]).join(_newest_applied(changes, applied, key), key, "left")
+    return latest.where(~_is_stale()).drop("_applied_seq")
 
 
 def as_upserts(changes: DataFrame, key: str, values: Iterable[str], prefix: str = "") -> DataFrame:

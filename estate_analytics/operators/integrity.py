@@ -6,11 +6,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from estate_analytics.functions.conditions import any_of, first_that_applies
-from estate_analytics.operators.joins import broadcast_if_small, keyed
+from estate_analytics.functions.conditions import any_of, first_that_applies, holds
+from estate_analytics.functions.numeric import count_distinct_below_64
+from estate_analytics.operators.joins import broadcast_if_small, keyed, relevant_to
 from estate_analytics.operators.lookups import KINDS, names_of
 from estate_analytics.operators.screening import ACCEPTED
 from estate_analytics.sources.schemas import MAX_LENGTHS, SCHEMAS, STATE_TABLES
+from estate_analytics.sources.scratch import Scratch
 from estate_analytics.sources.tables import Tables
 from estate_analytics.vocabulary import ROOM_TYPES
 
@@ -33,24 +35,17 @@ def room_faults() -> dict[str, Column]:
     return {"room_type_id": ~F.col("room_type_id").isin(*ROOM_TYPES), "square": F.col("square") <= 0}
 
 
-def _parent_keys(tables: Tables, column: str) -> DataFrame:
-    if column in PARENT_TABLES:
-        return keyed(tables.table(PARENT_TABLES[column]), column)
-    keys = names_of(tables.lookups, PARENT_KINDS[column]).select(column)
-    return broadcast_if_small(keys, bounded_by=tables.lookups)
-
-
 def with_unknown_reference(
     rows: DataFrame, tables: Tables, columns: Sequence[str], prefix: str = ""
 ) -> DataFrame:
     """Add ``unknown_reference``: one of the foreign keys is given but matches nothing."""
     flagged = rows.withColumn("unknown_reference", F.lit(False))
     for column in columns:
-        key = F.col(prefix + column)
-        parents = _parent_keys(tables, column).toDF("_parent")
-        dangling = key.isNotNull() & F.col("_parent").isNull()
+        key = prefix + column
+        parents = relevant_to(rows, _parent_keys(tables, column).toDF(key), key).toDF("_parent")
+        dangling = F.col(key).isNotNull() & F.col("_parent").isNull()
         flagged = (
-            flagged.join(parents, key == F.col("_parent"), "left")
+            flagged.join(parents, F.col(key) == F.col("_parent"), "left")
             .withColumn("unknown_reference", F.col("unknown_reference") | dangling)
             .drop("_parent")
         )
@@ -58,18 +53,24 @@ def with_unknown_reference(
 
 
 def check_rating_range(ratings: DataFrame, tables: Tables, low: float, high: float) -> DataFrame:
-    """Add a ``verdict`` on each rating's score and references. A null breaks no rule."""
-    checked = with_unknown_reference(ratings, tables, foreign_keys("ratings"))
-    rules = {
-        "out_of_range": ~F.col("rate").between(low, high),
-        "unknown_reference": F.col("unknown_reference"),
-    }
-    return checked.select(*ratings.columns, first_that_applies(rules, ACCEPTED).alias("verdict"))
-
-
-def find_violations(tables: Tables, names: Sequence[str] = STATE_TABLES) -> DataFrame:
-    """How many rows break each rule, per table, row id and column."""
-    findings = [finding for name in names for finding in _findings(tables, name)]
+    """Add a ``verdict`` on each rating's score and, if that passes, its references."""
+    off_scale = holds(~F.col("rate").between(low, high))
+    checked = with_unknown_reference(ratings.where(~off_scale), tables, foreign_keys("ratings"))
+    verdict = first_that_applies({"unknown_reference": F.col("unknown_reference")}, ACCEPTED)
+    return checked.select(*ratings.columns, verdict.alias("verdict")).unionByName(
+        ratings.where(off_scale).withColumn("verdict", F.lit("out_of_range"))
+    )
+
+
+def find_violations(tables: Tables, scratch: Scratch) -> DataFrame:
+    """How many rows of the state tables break each rule, per table, row id and column.
+
+    A first pass finds the suspect key values from aggregates alone. Sound tables have few, so the
+    second pass broadcasts them to find the rows, and no table is shuffled row by row.
+    """
+    found = [suspects for table in STATE_TABLES for suspects in _suspect_keys(tables, table)]
+    suspects = scratch.keep(reduce(DataFrame.unionByName, found))
+    findings = [rows for table in STATE_TABLES for rows in _findings(tables, table, suspects)]
     return (
         reduce(DataFrame.unionByName, findings)
         .groupBy("table_name", "row_id", "column_name", "rule")
@@ -77,29 +78,56 @@ def find_violations(tables: Tables, names: Sequence[str] = STATE_TABLES) -> Data
     )
 
 
-def _findings(tables: Tables, table: str) -> Iterator[DataFrame]:
-    """One scan per rule. Each reads only the id and one column, so little is read twice."""
-    rows = tables.table(table)
-    has_id = "id" in rows.columns
-
-    def finding(offenders: DataFrame, column: str, rule: str, count: Column | None = None):
-        return offenders.select(
-            F.lit(table).alias("table_name"),
-            (F.col("id") if has_id else F.lit(None).cast("long")).alias("row_id"),
-            F.lit(column).alias("column_name"),
-            F.lit(rule).alias("rule"),
-            (F.lit(1) if count is None else count).cast("long").alias("violations"),
-        )
+def _parent_keys(tables: Tables, column: str) -> DataFrame:
+    if column in PARENT_TABLES:
+        return keyed(tables.table(PARENT_TABLES[column]), column)
+    keys = names_of(tables.lookups, PARENT_KINDS[column]).select(column)
+    return broadcast_if_small(keys, bounded_by=tables.lookups)
+
+
+def _id_block() -> Column:
+    """Which run of 64 consecutive ids a row belongs to. Missing ids count with the first run."""
+    return F.coalesce(F.shiftright("id", 6), F.lit(0))
 
-    if has_id:
-        ids = rows.groupBy("id").count()
-        bad_ids = ids.where(F.col("id").isNull() | (F.col("count") > 1))
-        yield finding(bad_ids, "id", "bad_key", F.col("count"))
+
+def _suspect_keys(tables: Tables, table: str) -> Iterator[DataFrame]:
+    """Foreign key values that match nothing, and id blocks with more rows than distinct ids."""
+    rows = tables.table(table)
+    if "id" in rows.columns:
+        surplus = F.count("*") - count_distinct_below_64(F.pmod("id", F.lit(64)))
+        blocks = rows.groupBy(_id_block().alias("suspect")).agg(surplus.alias("surplus"))
+        yield blocks.where(F.col("surplus") > 0).select(F.lit(f"{table}.id").alias("place"), "suspect")
     for column in foreign_keys(table):
-        given = rows.where(F.col(column).isNotNull())
-        yield finding(given.join(_parent_keys(tables, column), column, "left_anti"), column, "orphan")
-    for column, fault in length_faults(table).items():
-        yield finding(rows.where(fault), column, "too_long")
+        values = rows.select(column).where(F.col(column).isNotNull()).distinct()
+        dangling = values.join(_parent_keys(tables, column), column, "left_anti")
+        yield dangling.select(F.lit(f"{table}.{column}").alias("place"), F.col(column).alias("suspect"))
+
+
+def _findings(tables: Tables, table: str, suspects: DataFrame) -> Iterator[DataFrame]:
+    rows = tables.table(table)
+    row_id = F.col("id") if "id" in rows.columns else F.lit(None).cast("long")
+    located = [F.lit(table).alias("table_name"), row_id.alias("row_id")]
+
+    def suspects_in(column: str) -> DataFrame:
+        values = suspects.where(F.col("place") == f"{table}.{column}").select("suspect")
+        return broadcast_if_small(values.toDF(f"suspect_{column}"), bounded_by=suspects)
+
+    if "id" in rows.columns:
+        nearby = rows.join(suspects_in("id"), _id_block() == F.col("suspect_id"), "left_semi")
+        ids = nearby.groupBy("id").agg(F.count("*").alias("violations"))
+        bad_ids = ids.where(F.col("id").isNull() | (F.col("violations") > 1))
+        yield bad_ids.select(*located, F.inline(F.array(_rule("id", "bad_key"))), "violations")
+
+    faults = {(column, "too_long"): fault for column, fault in length_faults(table).items()}
     if table == "listing_rooms":
-        for column, fault in room_faults().items():
-            yield finding(rows.where(fault), column, "out_of_range")
+        faults |= {(column, "out_of_range"): fault for column, fault in room_faults().items()}
+    for column in foreign_keys(table):
+        rows = rows.join(suspects_in(column), F.col(column) == F.col(f"suspect_{column}"), "left")
+        faults[column, "orphan"] = F.col(f"suspect_{column}").isNotNull()
+    broken = F.array_compact(F.array(*[F.when(fault, _rule(*rule)) for rule, fault in faults.items()]))
+    offenders = rows.where(any_of(faults.values()))
+    yield offenders.select(*located, F.inline(broken), F.lit(1).alias("violations"))
+
+
+def _rule(column: str, rule: str) -> Column:
+    return F.struct(F.lit(column).alias("column_name"), F.lit(rule).alias("rule"))

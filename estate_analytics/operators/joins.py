@@ -9,13 +9,14 @@ MAX_BROADCAST_BYTES = 8 * 1024 * 1024
 MAX_BROADCAST_ROWS = 500_000
 
 
-def broadcast_if_small(rows: DataFrame, bounded_by: DataFrame) -> DataFrame:
-    """Broadcast rows that cannot outnumber a table's, if that table's files are small.
+def is_small(rows: DataFrame) -> bool:
+    """Whether the files behind the rows are small enough to broadcast. An unknown size is not."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= MAX_BROADCAST_BYTES
 
-    Otherwise, or if the size is unknown, the rows are left to a shuffle join.
-    """
-    size = bounded_by._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return F.broadcast(rows) if size <= MAX_BROADCAST_BYTES else rows
+
+def broadcast_if_small(rows: DataFrame, bounded_by: DataFrame) -> DataFrame:
+    """Broadcast rows that cannot outnumber a table's if that is small; else leave them to a shuffle."""
+    return F.broadcast(rows) if is_small(bounded_by) else rows
 
 
 def broadcast_if_few(rows: DataFrame) -> DataFrame:
@@ -27,6 +28,17 @@ def broadcast_if_few(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
 
 
+def relevant_to(batch: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """At least the rows of a table whose key occurs in a batch.
+
+    An outer join cannot broadcast the side that it keeps whole, so a small batch would make Spark
+    shuffle all of a large table. Here the batch's keys filter that table as it is scanned.
+    """
+    if is_small(table) or not is_small(batch):
+        return table
+    return table.join(F.broadcast(batch.select(key)), key, "left_semi")
+
+
 def attach_summary(
     rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "left"
 ) -> DataFrame:

@@ -5,7 +5,7 @@ Several ids may share a name, and a name may be null, so names are always resolv
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from estate_analytics.functions.conditions import equals_if_given
@@ -49,6 +49,13 @@ def where_named(rows: DataFrame, lookups: DataFrame, **names: str | None) -> Dat
     return rows
 
 
+def is_named(lookups: DataFrame, kind: str, name: str) -> Column:
+    """The condition behind ``where_named``, for when the other rows are needed too."""
+    key = KINDS[kind].key
+    ids = names_of(lookups, kind, name).select(key)
+    return F.col(key).isin(broadcast_if_small(ids, bounded_by=lookups))
+
+
 def where_known(rows: DataFrame, lookups: DataFrame, kind: str) -> DataFrame:
     """The rows that refer to an existing lookup of the kind, even a nameless one."""
     return _join(rows, lookups, kind, "left_semi")

@@ -1,18 +1,8 @@
-"""Row numbers and running values that never put a whole table or a whole key in one task.
+"""Row numbers and running values that never put a whole table or a whole key in one task."""
 
-A window sorts each of its partitions in a single task. Here the sort order is first cut into
-slices at sampled rows. Windows run inside the slices, and a summary with a row or two per slice
-carries totals from one slice to the next. The cut points are literals in the plan, so a task that
-is retried puts every row in the same slice again. The sample only decides how the work is divided,
-never what the result is.
-
-The input is read several times, so keep a costly one in a ``Scratch`` first.
-"""
-
-import json
 import math
 from collections import Counter
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -20,14 +10,40 @@ from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from estate_analytics.functions.conditions import holds
+from estate_analytics.functions.literals import constant
 from estate_analytics.functions.numeric import add_present
+from estate_analytics.sources.scratch import checkpointed
 
 SLICE = "_slice"
 ROWS_PER_SLICE = 2_000_000
-SLICES_PER_CORE = 4
-SAMPLES_PER_SLICE = 8
+SLICES_PER_CORE = 2
+SAMPLES_PER_SLICE = 16
 # Bounds the sample, the cut points and the carried summary. Beyond it the slices grow instead.
-MAX_SLICES = 50_000
+MAX_SLICES = 30_000
+
+# ``monotonically_increasing_id`` counts the rows of a partition in its lowest 33 bits.
+IDS_PER_PARTITION = 2**33
+
+
+def number_rows(
+    rows: DataFrame, order: Sequence[str | Column], name: str, after: int = 0
+) -> DataFrame:
+    """Number the rows consecutively from ``after`` + 1, and return them in that order.
+
+    The rows are sorted into ranges and counted within each; only the ranges' sizes are collected.
+    Spark draws new ranges whenever it repeats a sort, so a checkpoint pins them first. That also
+    keeps the numbers the same for every later use, and after the loss of an executor.
+    """
+    places = {
+        "_range": F.spark_partition_id(),
+        "_place": F.monotonically_increasing_id() % IDS_PER_PARTITION,
+    }
+    pinned = checkpointed(rows.orderBy(*order).withColumns(places))
+    sizes = dict(pinned.groupBy("_range").count().collect())
+    in_order = [sizes.get(number, 0) for number in range(max(sizes, default=0))]
+    starts = constant([*accumulate(in_order, initial=after + 1)], "array<long>")
+    return pinned.withColumn(name, starts[F.col("_range")] + F.col("_place")).drop(*places)
 
 
 class Running(NamedTuple):
@@ -59,30 +75,22 @@ def last_before(value: Column) -> Running:
     )
 
 
-def number_rows(rows: DataFrame, order: Sequence[str], name: str, after: int = 0) -> DataFrame:
-    """Number the rows consecutively from ``after`` + 1, and return them in that order.
-
-    ``order`` is ascending with nulls first, and must tell all rows apart.
-    """
-    sliced = rows.withColumn(SLICE, _slice_number(rows, order, _sample(rows, order)))
-    sizes = dict(sliced.groupBy(SLICE).count().collect())
-    in_order = [sizes.get(number, 0) for number in range(max(sizes, default=0))]
-    starts = F.from_json(F.lit(json.dumps([*accumulate(in_order, initial=after)])), "array<long>")
-    place = F.row_number().over(Window.partitionBy(SLICE).orderBy(*order))
-    # One range shuffle serves both the window and the final order.
-    numbered = sliced.repartitionByRange(SLICE).withColumn(name, starts[F.col(SLICE)] + place)
-    return numbered.orderBy(SLICE, *order).drop(SLICE)
-
-
 def with_running(rows: DataFrame, key: str, order: Sequence[str], **values: Running) -> DataFrame:
     """Add running values over each row's predecessors with the same key.
 
     ``order`` is ascending and must tell a key's rows apart. Rows without a key form one group.
-    Only hot keys are sliced, so evenly spread data costs one ordinary window.
+
+    A window sorts each key in a single task, so hot keys are first cut into slices at sampled rows.
+    The window runs inside the slices, and a summary with one row per slice carries the values from
+    one slice to the next. The sample only decides how the work is divided, never the result, and
+    its cut points are literals in the plan, so a retried task slices its rows the same way.
+
+    Evenly spread data costs one ordinary window. ``rows`` is read several times, so it should come
+    from files or a checkpoint.
     """
     position = [key, *order]
     sample = _sample(rows, position)
-    counts = Counter(row.leading for row in sample)
+    counts = Counter(row.key for row in sample)
     hot_keys = {value for value, count in counts.items() if count >= SAMPLES_PER_SLICE}
     if not hot_keys:
         return _fold(rows, _before([key], order), values)
@@ -90,56 +98,49 @@ def with_running(rows: DataFrame, key: str, order: Sequence[str], **values: Runn
     is_hot = F.col(key).isin([value for value in hot_keys if value is not None])
     if None in hot_keys:
         is_hot |= F.col(key).isNull()
-    hot_sample = [row for row in sample if row.leading in hot_keys]
-    sliced = rows.withColumn(SLICE, F.when(is_hot, _slice_number(rows, position, hot_sample)))
+    hot_positions = [row.position for row in sample if row.key in hot_keys]
+    cuts = hot_positions[SAMPLES_PER_SLICE // 2 :: SAMPLES_PER_SLICE]
+    sliced = _with_slice(rows, is_hot, position, cuts)
 
-    summaries = [run.summarise(run.value, F.struct(*order)).alias(n) for n, run in values.items()]
+    summaries = [run.summarise(run.value, F.struct(*order)).alias(name) for name, run in values.items()]
     per_slice = sliced.where(is_hot).groupBy(key, SLICE).agg(*summaries)
-    earlier = _before([key], [SLICE])
-    carried = per_slice.select(
-        F.struct(key, SLICE).alias("_group"),
-        F.struct(
-            *[run.fold(F.col(name)).over(earlier).alias(name) for name, run in values.items()]
-        ).alias("_carried"),
-    )
-    # ``carried`` has at most one row per slice and one more per hot key, so under 2 * MAX_SLICES.
-    joined = _fold(sliced, _before([key, SLICE], order), values).join(
-        F.broadcast(carried), F.struct(key, SLICE) == F.col("_group"), "left"
-    )
+    earlier = [run.fold(F.col(name)).over(_before([key], [SLICE])).alias(name) for name, run in values.items()]
+    carried = per_slice.select(key, SLICE, F.struct(*earlier)).toDF("_key", "_for_slice", "_carried")
+
+    # ``carried`` has at most one row per slice and one more per hot key, and MAX_SLICES bounds both.
+    same_slice = (F.col(SLICE) == F.col("_for_slice")) & F.col(key).eqNullSafe(F.col("_key"))
+    joined = _fold(sliced, _before([key, SLICE], order), values).join(F.broadcast(carried), same_slice, "left")
     totals = {name: run.combine(F.col("_carried")[name], F.col(name)) for name, run in values.items()}
-    return joined.withColumns(totals).drop(SLICE, "_group", "_carried")
+    return joined.withColumns(totals).drop(SLICE, *carried.columns)
 
 
 def _before(group: Sequence[str], order: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _fold(rows: DataFrame, window: WindowSpec, values: dict[str, Running]) -> DataFrame:
+def _fold(rows: DataFrame, window: WindowSpec, values: Mapping[str, Running]) -> DataFrame:
     return rows.withColumns({name: run.fold(run.value).over(window) for name, run in values.items()})
 
 
 def _sample(rows: DataFrame, position: Sequence[str]) -> list[Row]:
-    """A few random positions per slice, ascending: the leading column, and the whole as JSON."""
+    """A few random rows per slice, ascending: each one's key, and its whole position as JSON."""
     total = max(rows.count(), 1)
     cores = rows.sparkSession.sparkContext.defaultParallelism
     slices = min(max(SLICES_PER_CORE * cores, math.ceil(total / ROWS_PER_SLICE)), MAX_SLICES)
     wanted = slices * SAMPLES_PER_SLICE
     drawn = rows.select(*position).sample(min(wanted / total, 1.0), seed=0)
     ascending = drawn.orderBy(*position).limit(2 * wanted)
-    return ascending.select(
-        F.col(position[0]).alias("leading"), F.to_json(F.struct(*position)).alias("position")
-    ).collect()
+    return ascending.select(position[0], F.to_json(F.struct(*position))).toDF("key", "position").collect()
 
 
-def _slice_number(rows: DataFrame, position: Sequence[str], sample: Sequence[Row]) -> Column:
-    """How many cut points lie at or before a row, found by halving."""
-    cuts = [row.position for row in sample[SAMPLES_PER_SLICE // 2 :: SAMPLES_PER_SLICE]]
+def _with_slice(
+    rows: DataFrame, is_hot: Column, position: Sequence[str], cuts: Sequence[str]
+) -> DataFrame:
+    """Add, for hot rows, how many cuts lie at or before them. Each comparison settles one bit."""
     cuts_type = ArrayType(StructType([rows.schema[name] for name in position]))
-    cut_points = F.sort_array(F.from_json(F.lit(f"[{','.join(cuts)}]"), cuts_type))
-
-    def advance(passed: Column, step: Column) -> Column:
-        reached = F.get(cut_points, passed + step - 1) <= F.struct(*position)
-        return F.when(reached, passed + step).otherwise(passed)
-
-    steps = [2**power for power in reversed(range(max(len(cuts).bit_length(), 1)))]
-    return F.aggregate(F.lit(steps), F.lit(0), advance)
+    sliced = rows.withColumn(SLICE, F.when(is_hot, 0))
+    for bit in reversed(range(len(cuts).bit_length())):
+        middles = F.from_json(F.lit(f"[{','.join(cuts[2**bit - 1 :: 2 ** (bit + 1)])}]"), cuts_type)
+        in_upper_half = holds(F.get(middles, F.col(SLICE)) <= F.struct(*position))
+        sliced = sliced.withColumn(SLICE, 2 * F.col(SLICE) + in_upper_half.cast("int"))
+    return sliced

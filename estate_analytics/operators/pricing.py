@@ -14,6 +14,7 @@ from estate_analytics.operators.feeds import DELETE, INSERT, UPDATE, distinct_ch
 from estate_analytics.operators.joins import attach_summary, keyed, per_listing
 from estate_analytics.operators.ordering import last_before, with_running
 from estate_analytics.operators.summaries import rating_totals
+from estate_analytics.sources.scratch import checkpointed
 
 # From the deepest cut down: months on the market, the mean rating to be under, the price factor.
 MARKDOWNS = ((12, 4, 0.8), (9, 5, 0.9), (6, 6, 0.95))
@@ -85,23 +86,20 @@ def with_price_in_force(
     Events and changes are sorted into one timeline per listing, so an event is never paired with
     all the changes before it. Without an earlier change the stored price is in force.
     """
-    offers = distinct_changes(listing_changes).select(
-        "object_id",
-        "ts",
-        "seq",
-        F.struct("seq", F.when(~op_is(DELETE), F.col("cost")).alias("cost")).alias("offer"),
+    offered = F.when(~op_is(DELETE), F.col("cost")).alias("offered")
+    offers = distinct_changes(listing_changes.select("object_id", "ts", "seq", offered))
+    timeline = events.withColumn("is_event", F.lit(True)).unionByName(
+        offers.withColumn("is_event", F.lit(False)), allowMissingColumns=True
     )
-    timeline = events.unionByName(offers, allowMissingColumns=True)
     ordered = with_running(
-        timeline.withColumn("is_event", F.col("offer").isNull()),
+        checkpointed(timeline),
         "object_id",
         ["ts", "is_event", "seq"],
-        in_force=last_before(F.col("offer")),
+        offer=last_before(F.when(~F.col("is_event"), F.struct("seq", "offered"))),
     )
+    offer = F.col("offer")
+    price = F.when(offer.isNull(), F.col("stored_cost")).otherwise(offer["offered"])
     stored = keyed(listings, "object_id", stored_cost="cost")
-    price = F.when(F.col("in_force").isNull(), F.col("stored_cost")).otherwise(F.col("in_force.cost"))
-    return (
-        ordered.where("is_event")
-        .transform(attach_summary, stored, ["object_id"])
-        .select(*events.columns, F.col("in_force.seq").alias("listing_seq"), price.alias("asking_price"))
+    return attach_summary(ordered.where("is_event"), stored, ["object_id"]).select(
+        *events.columns, offer["seq"].alias("listing_seq"), price.alias("asking_price")
     )

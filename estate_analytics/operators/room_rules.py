@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from estate_analytics.functions.conditions import any_of, first_that_applies, holds
 from estate_analytics.functions.numeric import add_present, without_noise
 from estate_analytics.operators.integrity import room_faults
-from estate_analytics.operators.joins import attach_summary, keyed
+from estate_analytics.operators.joins import attach_summary, keyed, relevant_to
 from estate_analytics.operators.ordering import sum_before, with_running
 from estate_analytics.operators.screening import ACCEPTED
 from estate_analytics.operators.summaries import room_totals
@@ -34,9 +34,9 @@ def check_room_capacity(
 ) -> DataFrame:
     """Add ``excess`` and a ``verdict`` to distinct requests, against stored listings and rooms."""
     facts = (
-        keyed(listings, "object_id", area="square")
+        relevant_to(requests, keyed(listings, "object_id", area="square"), "object_id")
         .withColumn("known", F.lit(True))
-        .join(room_totals(rooms), "object_id", "left")
+        .join(room_totals(relevant_to(requests, rooms, "object_id")), "object_id", "left")
     )
     informed = scratch.keep(attach_summary(requests, facts, ["object_id"]))
     return judge_room_requests(informed, scratch).select(*requests.columns, "excess", "verdict")

@@ -9,6 +9,7 @@ from estate_analytics.functions.conditions import all_that_apply
 from estate_analytics.functions.dates import MICROS_PER_HOUR, MICROS_PER_MINUTE
 from estate_analytics.functions.numeric import whole_units
 from estate_analytics.functions.people import formatted_phone, name_is_valid, passport_is_valid
+from estate_analytics.operators.attendance import TOTALS
 from estate_analytics.operators.ordering import number_rows
 from estate_analytics.operators.screening import ACCEPTED
 from estate_analytics.sources.schemas import MONEY
@@ -61,7 +62,7 @@ def payroll(staff: DataFrame, month: int) -> DataFrame:
         + F.when(nobody_stayed, NO_OVERTIME_ALLOWANCE).otherwise(0)
         + _percent_of(base, F.when(on_turn, RANK_PERCENT).otherwise(0))
     )
-    ranked = number_rows(staff.withColumn("_negated", -base), ["_negated", "id"], "salary_rank")
+    ranked = number_rows(staff.select("id", base, *TOTALS), [base.desc_nulls_first(), "id"], "salary_rank")
     return ranked.select("id", "salary_rank", pay.cast(MONEY).alias("pay"))
 
 

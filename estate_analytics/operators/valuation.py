@@ -5,7 +5,6 @@ material. Past sales are first reduced to one median per combination of those an
 That is the only pass over the sales, and it keeps mistyped prices from pulling the fit.
 """
 
-import json
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
@@ -17,6 +16,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from estate_analytics.functions.literals import constant
 from estate_analytics.sources.scratch import Scratch
 
 FACTORS = ("district_id", "type_id", "material_id")
@@ -49,7 +49,7 @@ class PriceModel:
 
     def estimate(self) -> Column:
         """The expected sale price of a row with ``date``, ``square`` and the factors."""
-        effects = F.from_json(F.lit(json.dumps(self.effects)), "map<string, double>")
+        effects = constant(self.effects, "map<string, double>")
         terms = [F.coalesce(F.try_element_at(effects, level), F.lit(0.0)) for level in _levels()]
         log_price = reduce(add, terms, F.log("square") + self.intercept + self.yearly_trend * _years())
         return F.exp(F.least(F.greatest(log_price, F.lit(-LOG_PRICE_LIMIT)), F.lit(LOG_PRICE_LIMIT)))
@@ -74,7 +74,7 @@ def fit_price_model(sales: DataFrame) -> PriceModel | None:
             return None
         levels = _frequent_levels(cells)
         indicators = F.transform(
-            F.from_json(F.lit(json.dumps(levels)), "array<string>"),
+            constant(levels, "array<string>"),
             lambda level: F.when(F.array_contains("levels", level), 1.0).otherwise(0.0),
         )
         features = array_to_vector(F.array_prepend(indicators, F.col("years")))

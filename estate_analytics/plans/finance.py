@@ -1,7 +1,8 @@
 """Money: what buyers pay and what realtors earn."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from estate_analytics import defaults
 from estate_analytics.functions.conditions import equals_if_given
 from estate_analytics.functions.dates import Period
 from estate_analytics.functions.money import annuity_payment, commission
+from estate_analytics.functions.numeric import count_distinct_below_64
 from estate_analytics.functions.people import NAME_PARTS
 from estate_analytics.functions.words import amount_in_legacy_words, amount_in_words, whole_roubles
 from estate_analytics.operators.attendance import is_entry
@@ -18,8 +20,15 @@ from estate_analytics.operators.lookups import where_named
 from estate_analytics.operators.summaries import deal_totals, pay_per_surname
 from estate_analytics.sources.tables import Source, open_tables
 
-# Roubles per unit of each currency.
-EXCHANGE_RATES = {"USD": 80.0, "EUR": 90.0}
+
+class ExchangeRates(NamedTuple):
+    """Roubles per unit of each currency."""
+
+    USD: float = 80.0
+    EUR: float = 90.0
+
+
+HOUSE_RATES = ExchangeRates()
 
 
 def convert_prices(
@@ -27,14 +36,14 @@ def convert_prices(
     source: Source,
     *,
     currencies: Sequence[str] = ("USD", "EUR"),
-    rates: Mapping[str, float] = EXCHANGE_RATES,
+    rates: ExchangeRates = HOUSE_RATES,
     object_id: int | None = None,
 ) -> DataFrame:
     """Every asking price in each of some currencies. A currency without a rate is refused."""
-    if not currencies or not set(currencies) <= set(rates):
-        raise ValueError(f"Currencies must be among {sorted(rates)}, not {currencies!r}")
+    if not currencies or not set(currencies) <= set(rates._fields):
+        raise ValueError(f"Currencies must be among {rates._fields}, not {currencies!r}")
     listings = open_tables(spark, source).listings.where(equals_if_given(id=object_id))
-    amounts = {currency: F.col("cost") / rates[currency] for currency in currencies}
+    amounts = {currency: F.col("cost") / getattr(rates, currency) for currency in currencies}
     return listings.withColumns(amounts).unpivot("id", list(amounts), "currency", "amount")
 
 
@@ -137,13 +146,12 @@ def realtor_month_statement(
         .groupBy("realtor_id")
         .agg(F.sum("salary").alias("posted_pay"))
     )
-    # One bit per day of the month counts distinct days without a second shuffle.
-    day_bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.day(F.col("action_time").cast("date")))
+    day_of_month = F.day(F.col("action_time").cast("date"))
     present = (
         tables.during("badge_events", period)
         .where(is_entry())
         .groupBy("realtor_id")
-        .agg(F.bit_count(F.bit_or(day_bit)).cast("long").alias("days_present"))
+        .agg(count_distinct_below_64(day_of_month).alias("days_present"))
     )
     statements = keyed(tables.realtors, "realtor_id")
     for figures in (sales, posted, present):

@@ -17,7 +17,7 @@ from estate_analytics.functions.dates import (
 )
 from estate_analytics.functions.numeric import percent_change, to_hundredths
 from estate_analytics.functions.people import NAME_PARTS
-from estate_analytics.operators.feeds import INSERT, distinct_changes
+from estate_analytics.operators.feeds import INSERT, distinct_changes, op_is
 from estate_analytics.operators.joins import per_listing, with_listing, with_realtor
 from estate_analytics.operators.lookups import where_named, with_names
 from estate_analytics.operators.pricing import with_price_in_force
@@ -214,10 +214,11 @@ def sale_speed(spark: SparkSession, source: Source, *, object_id: int | None = N
 def asking_price_at_sale(spark: SparkSession, source: Source) -> DataFrame:
     """Each newly recorded sale against the asking price that was in force at that moment."""
     tables = open_tables(spark, source)
-    sales = distinct_changes(tables.deal_changes, INSERT).select(
+    sales = tables.deal_changes.where(op_is(INSERT)).select(
         "seq", "ts", F.col("new_object_id").alias("object_id"), F.col("new_cost").alias("sale_price")
     )
-    return with_price_in_force(sales, tables.listing_changes, tables.listings).select(
+    priced = with_price_in_force(distinct_changes(sales), tables.listing_changes, tables.listings)
+    return priced.select(
         "seq",
         "object_id",
         "sale_price",

@@ -180,6 +180,4 @@ def list_rows(
 ) -> DataFrame:
     """A table's ids and chosen columns in id order, newest first, numbered from 1."""
     rows = open_tables(spark, source).table(table).select("id", *columns)
-    # Inverting the bits reverses the order, and unlike negation it cannot overflow.
-    sort_key = F.bitwise_not("id") if descending else F.col("id")
-    return number_rows(rows.withColumn("_order", sort_key), ["_order"], "row_no").drop("_order")
+    return number_rows(rows, [F.desc("id") if descending else F.asc("id")], "row_no")

@@ -18,13 +18,20 @@ def shared_folder(spark: SparkSession) -> str:
     executors cannot see each other's disks.
     """
     context = spark.sparkContext
-    configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if configured:
-        return configured.rstrip("/")
-    if not context.master.startswith("local"):
-        raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="estate-analytics-"))
-    return context.getCheckpointDir()
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if not folder:
+        if not context.master.startswith("local"):
+            raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+        folder = tempfile.mkdtemp(prefix="estate-analytics-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
+    return folder.rstrip("/")
+
+
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """The rows computed once, for a result that is still lazy when it is handed to the caller."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:

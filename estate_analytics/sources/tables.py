@@ -2,7 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
-from functools import reduce
+from functools import cache, reduce
 from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
@@ -78,20 +78,22 @@ class _Folder(Tables):
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._published = SnapshotFolder(spark, path)
+        self._from_files = cache(self._open_files)
 
     def __contains__(self, name: str) -> bool:
-        return name in self._published or self._find(name) is not None
+        return name in self._published or self._from_files(name) is not None
 
     def _read(self, name: str, years: Years) -> DataFrame:
         if name in self._published:
             return self._published.read(name, years)
-        return load_table(self._spark, name, *self._find(name))
+        return self._from_files(name)
 
-    def _find(self, name: str) -> tuple[str, str] | None:
+    def _open_files(self, name: str) -> DataFrame | None:
+        """List a table's files. This happens once, so all uses of the table see the same ones."""
         for file_format in FORMATS:
             path = f"{self._published.path}/{name}.{file_format}"
             if files.exists(self._spark, path):
-                return path, file_format
+                return load_table(self._spark, name, path, file_format)
         return None
 
 

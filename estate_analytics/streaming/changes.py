@@ -8,32 +8,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estate_analytics.operators import deal_rules
-from estate_analytics.operators.feeds import distinct_changes
 from estate_analytics.operators.integrity import check_rating_range
 from estate_analytics.operators.pricing import capture_price_history
 from estate_analytics.operators.screening import ACCEPTED, split_by_verdict
 from estate_analytics.sources.snapshots import Append, Upsert, Write
 from estate_analytics.sources.warehouse import Warehouse
-from estate_analytics.streaming.runner import CATCH_UP, Folder, Pace, read_stream, run_stream
+from estate_analytics.streaming.runner import CATCH_UP, BatchWrites, Folder, Follower, Pace
 
 
-def _append_new(warehouse: Warehouse, table: str, rows: DataFrame, key: str = "seq") -> list[Write]:
-    return [Append(table, warehouse.not_yet_in(table, rows, key))]
+def _append_once(table: str, key: str = "seq") -> BatchWrites:
+    """Append the rows of a batch that are neither repeats within it nor stored already."""
+    return lambda batch, warehouse: [Append(table, warehouse.not_yet_in(table, batch.distinct(), key))]
 
 
 def stream_listing_status(
     spark: SparkSession, source: Folder, *, target: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Mark listings as sold or for sale as sales are recorded and withdrawn, in any order."""
-    warehouse = Warehouse(spark, source, target)
 
-    def writes_for(batch: DataFrame) -> list[Write]:
+    def writes_for(batch: DataFrame, warehouse: Warehouse) -> list[Write]:
         touched = deal_rules.sync_listing_status(warehouse.listings, batch, newer_only=True)
         return [Upsert("listings", touched)]
 
-    changes = read_stream(spark, source, "deal_changes", pace)
-    run_stream("listing_status", changes, writes_for, warehouse, pace)
-    return warehouse.listings.select("id", "status", F.col("status_seq").alias("last_seq"))
+    follower = Follower(spark, source, target, pace)
+    changes = follower.read("deal_changes").select("seq", "op", "old_object_id", "new_object_id")
+    listings = follower.run("listing_status", changes, writes_for).listings
+    return listings.select("id", "status", F.col("status_seq").alias("last_seq"))
 
 
 def stream_price_deviation_alerts(
@@ -46,46 +46,35 @@ def stream_price_deviation_alerts(
     high: float = deal_rules.HIGHEST_RATIO,
 ) -> DataFrame:
     """Store an alert for each arriving sale whose price is far from the asking price."""
-    warehouse = Warehouse(spark, source, target)
+    table = "price_alerts"
 
-    def writes_for(batch: DataFrame) -> list[Write]:
-        alerts = deal_rules.price_deviation_alerts(batch, warehouse.listings, low, high)
-        return _append_new(warehouse, "price_alerts", alerts)
+    def writes_for(batch: DataFrame, warehouse: Warehouse) -> list[Write]:
+        unseen = warehouse.not_yet_in(table, batch)
+        return [Append(table, deal_rules.price_deviation_alerts(unseen, warehouse.listings, low, high))]
 
-    changes = read_stream(spark, source, "deal_changes", pace)
-    run_stream("price_alerts", changes, writes_for, warehouse, pace)
-    return warehouse.table("price_alerts")
+    follower = Follower(spark, source, target, pace)
+    changes = follower.read("deal_changes").select("seq", "op", "deal_id", "new_object_id", "new_cost")
+    return follower.run(table, changes, writes_for).table(table)
 
 
 def stream_deal_audit(
     spark: SparkSession, source: Folder, *, target: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Log who submitted each change to a sale and when, once per change."""
-    warehouse = Warehouse(spark, source, target)
-
-    def writes_for(batch: DataFrame) -> list[Write]:
-        entries = deal_rules.audit_sales(distinct_changes(batch))
-        return _append_new(warehouse, "deal_audit", entries, "id")
-
-    changes = read_stream(spark, source, "deal_changes", pace).select("seq", "op", "ts", "actor")
-    run_stream("deal_audit", changes, writes_for, warehouse, pace)
-    return warehouse.table("deal_audit")
+    table = "deal_audit"
+    follower = Follower(spark, source, target, pace)
+    entries = deal_rules.audit_sales(follower.read("deal_changes"))
+    return follower.run(table, entries, _append_once(table, "id")).table(table)
 
 
 def stream_price_history(
     spark: SparkSession, source: Folder, *, target: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Record a listing's unit price, as it was submitted, whenever the listing is added or changed."""
-    warehouse = Warehouse(spark, source, target)
-
-    def writes_for(batch: DataFrame) -> list[Write]:
-        entries = distinct_changes(capture_price_history(batch))
-        return _append_new(warehouse, "submitted_price_history", entries)
-
-    changes = read_stream(spark, source, "listing_changes", pace)
-    prices = changes.select("seq", "op", "ts", "object_id", "cost", "square")
-    run_stream("price_history", prices, writes_for, warehouse, pace)
-    return warehouse.table("submitted_price_history")
+    """Record a listing's unit price, as submitted, whenever the listing is added or changed."""
+    table = "submitted_price_history"
+    follower = Follower(spark, source, target, pace)
+    entries = capture_price_history(follower.read("listing_changes"))
+    return follower.run(table, entries, _append_once(table)).table(table)
 
 
 def stream_rating_intake(
@@ -98,13 +87,13 @@ def stream_rating_intake(
     high: float = 5,
 ) -> DataFrame:
     """Check arriving ratings, and route each to the accepted or to the rejected table."""
-    warehouse = Warehouse(spark, source, target)
 
-    def writes_for(batch: DataFrame) -> list[Write]:
+    def writes_for(batch: DataFrame, warehouse: Warehouse) -> list[Write]:
         accepted, rejected = split_by_verdict(check_rating_range(batch, warehouse, low, high))
         return [Append("accepted_ratings", accepted.drop("verdict")), Append("rejected_ratings", rejected)]
 
-    run_stream("rating_intake", read_stream(spark, source, "ratings", pace), writes_for, warehouse, pace)
-    accepted = warehouse.table("accepted_ratings").withColumn("verdict", F.lit(ACCEPTED))
-    judged = accepted.unionByName(warehouse.table("rejected_ratings"))
+    follower = Follower(spark, source, target, pace)
+    stored = follower.run("rating_intake", follower.read("ratings"), writes_for)
+    accepted = stored.table("accepted_ratings").withColumn("verdict", F.lit(ACCEPTED))
+    judged = accepted.unionByName(stored.table("rejected_ratings"))
     return judged.select("id", "object_id", "rate", "verdict")

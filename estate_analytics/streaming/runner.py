@@ -2,8 +2,8 @@
 
 import re
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
 from os import PathLike
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,10 +12,10 @@ from estate_analytics.sources.snapshots import Write, empty_table
 from estate_analytics.sources.warehouse import Warehouse
 
 Folder = str | PathLike
+BatchWrites = Callable[[DataFrame, Warehouse], Sequence[Write]]
 
 
-@dataclass(frozen=True)
-class Pace:
+class Pace(NamedTuple):
     """How a stream takes its input.
 
     Without ``poll_seconds`` it works through the files that are there and ends. With it, it looks
@@ -29,51 +29,61 @@ class Pace:
 CATCH_UP = Pace()
 
 
-def read_stream(spark: SparkSession, source: Folder, table: str, pace: Pace) -> DataFrame:
-    """A table as a stream, with its declared schema. It may be one file or a growing folder."""
-    # A file stream wants a folder or a pattern, so the path becomes a pattern for just itself.
-    folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(source).rstrip("/"))
-    reader = spark.readStream.schema(SCHEMAS[table])
-    return reader.option("maxFilesPerTrigger", pace.files_per_batch).parquet(f"{folder}/{{{table}.parquet}}")
-
-
-def run_stream(
-    name: str,
-    stream: DataFrame,
-    writes_for: Callable[[DataFrame], Sequence[Write]],
-    warehouse: Warehouse,
-    pace: Pace,
-) -> None:
-    """Publish the writes for each batch of a stream, until the stream ends.
-
-    After a stop Spark delivers its last batch again. The batch number is published together with
-    the tables, so a batch that already took effect is recognised and changes nothing.
-    """
-    mark = f"stream {name}"
-
-    def publish_once(batch: DataFrame, number: int) -> None:
-        if number > warehouse.folder.marks.get(mark, -1):
-            warehouse.publish(*writes_for(batch), marks={mark: number})
+class Follower:
+    """One stream from the files of a source to the tables of a target."""
+
+    def __init__(self, spark: SparkSession, source: Folder, target: str | None, pace: Pace):
+        self._spark, self._source, self._pace = spark, source, pace
+        self._target = Warehouse(spark, source, target).folder.path
+
+    def read(self, table: str) -> DataFrame:
+        """A table as a stream, with its declared schema. It may be one file or a growing folder."""
+        # A file stream wants a folder or a pattern, so the path becomes a pattern for just itself.
+        folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(self._source).rstrip("/"))
+        return (
+            self._spark.readStream.schema(SCHEMAS[table])
+            .option("maxFilesPerTrigger", self._pace.files_per_batch)
+            .option("maxFileAge", "36500d")
+            .parquet(f"{folder}/{{{table}.parquet}}")
+        )
+
+    def run(self, name: str, stream: DataFrame, writes_for: BatchWrites) -> Warehouse:
+        """Publish the writes for each batch until the stream ends, and return the tables.
+
+        After a stop Spark delivers its last batch again. The batch number is published together
+        with the tables, so a batch that already took effect is recognised and changes nothing.
+        """
+        mark = f"stream {name}"
+
+        def publish_once(batch: DataFrame, number: int) -> None:
+            warehouse = self._tables_now()
+            if number > warehouse.folder.marks.get(mark, -1):
+                warehouse.publish(*writes_for(batch, warehouse), marks={mark: number})
+            else:
+                # An aggregating stream saves its state only when the batch is computed.
+                batch.write.format("noop").mode("append").save()
+
+        writer = (
+            stream.writeStream.foreachBatch(publish_once)
+            .outputMode("update")
+            .option("checkpointLocation", f"{self._target}/_streams/{name}")
+        )
+        if self._pace.poll_seconds is None:
+            writer = writer.trigger(availableNow=True)
         else:
-            # An aggregating stream saves its state only when the batch is computed.
-            batch.write.format("noop").mode("append").save()
-
-    writer = (
-        stream.writeStream.foreachBatch(publish_once)
-        .outputMode("update")
-        .option("checkpointLocation", f"{warehouse.folder.path}/_streams/{name}")
-    )
-    if pace.poll_seconds is None:
-        writer = writer.trigger(availableNow=True)
-    else:
-        writer = writer.trigger(processingTime=f"{pace.poll_seconds} seconds")
-    query = writer.start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
-
-    if mark not in warehouse.folder.marks:
-        # No file has arrived yet. The tables are still created, so that readers find them.
-        nothing = empty_table(stream.sparkSession, stream.schema)
-        warehouse.publish(*writes_for(nothing), marks={mark: -1})
+            writer = writer.trigger(processingTime=f"{self._pace.poll_seconds} seconds")
+        query = writer.start()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
+
+        warehouse = self._tables_now()
+        if mark not in warehouse.folder.marks:
+            # No file has arrived yet. The tables are still created, so that readers find them.
+            nothing = empty_table(self._spark, stream.schema)
+            warehouse.publish(*writes_for(nothing, warehouse), marks={mark: -1})
+        return warehouse
+
+    def _tables_now(self) -> Warehouse:
+        return Warehouse(self._spark, self._source, self._target)

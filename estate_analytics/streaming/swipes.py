@@ -9,7 +9,7 @@ from estate_analytics.operators.joins import with_realtor
 from estate_analytics.operators.summaries import added_to_stored
 from estate_analytics.sources.snapshots import Upsert, Write
 from estate_analytics.sources.warehouse import Warehouse
-from estate_analytics.streaming.runner import CATCH_UP, Folder, Pace, read_stream, run_stream
+from estate_analytics.streaming.runner import CATCH_UP, Folder, Follower, Pace
 
 
 def stream_attendance_totals(
@@ -21,14 +21,14 @@ def stream_attendance_totals(
     schedule: attendance.Schedule = attendance.OFFICE_HOURS,
 ) -> DataFrame:
     """Keep each realtor's running lateness and overtime. The stream's state is one row per card."""
-    warehouse = Warehouse(spark, source, target)
 
-    def writes_for(changed_totals: DataFrame) -> list[Write]:
+    def writes_for(changed_totals: DataFrame, warehouse: Warehouse) -> list[Write]:
         return [Upsert("attendance_totals", changed_totals, ["realtor_id"])]
 
-    totals = attendance.attendance_totals(read_stream(spark, source, "badge_events", pace), schedule)
-    run_stream("attendance_totals", totals, writes_for, warehouse, pace)
-    staff = attendance.with_attendance(warehouse.realtors, warehouse.table("attendance_totals"))
+    follower = Follower(spark, source, target, pace)
+    totals = attendance.attendance_totals(follower.read("badge_events"), schedule)
+    stored = follower.run("attendance_totals", totals, writes_for)
+    staff = attendance.with_attendance(stored.realtors, stored.table("attendance_totals"))
     return staff.select(F.col("id").alias("realtor_id"), *attendance.TOTALS)
 
 
@@ -45,15 +45,15 @@ def stream_weekly_hours(
     No week is ever closed, so as stream state the weeks would pile up for good. Each batch's totals
     are added to the stored rows instead, and a late swipe corrects the week that it belongs to.
     """
-    warehouse = Warehouse(spark, source, target)
     key = ["realtor_id", "week_start"]
 
-    def writes_for(batch: DataFrame) -> list[Write]:
+    def writes_for(batch: DataFrame, warehouse: Warehouse) -> list[Write]:
         arrived = attendance.presence_totals(batch, monday_of(F.col("action_time")).alias("week_start"))
         totals = added_to_stored(arrived, warehouse.stored_or_empty("weekly_hours", arrived.schema), key)
         worked = attendance.time_worked(F.col("entries"), F.col("exits"), F.col("balance_micros"))
         figures = {"worked_micros": worked, "under_hours": attendance.is_under(hours, worked)}
         return [Upsert("weekly_hours", totals.withColumns(figures), key)]
 
-    run_stream("weekly_hours", read_stream(spark, source, "badge_events", pace), writes_for, warehouse, pace)
-    return with_realtor(warehouse.table("weekly_hours"), warehouse.realtors).drop("balance_micros")
+    follower = Follower(spark, source, target, pace)
+    stored = follower.run("weekly_hours", follower.read("badge_events").drop("id"), writes_for)
+    return with_realtor(stored.table("weekly_hours"), stored.realtors).drop("balance_micros")
