@@ -5,10 +5,11 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from estate_analytics.catalog import Query, plain_sql
 from estate_analytics.sources.schemas import SCHEMAS
+from tests.tables import stored
 
 
 def run_sql(statement: str, folder: str | Path) -> pa.Table:
@@ -50,6 +51,15 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return _tuples((frame.select(*columns) if columns else frame).toArrow())
 
 
+def sql_rows(statement: str, folder: str | Path) -> list[tuple]:
+    return _tuples(run_sql(statement, folder))
+
+
+def assert_stores(spark: SparkSession, target: str, table: str, expected: list[tuple]) -> None:
+    """A target holds these rows in a table's declared columns."""
+    assert_same_rows(rows_of(stored(spark, target, table), *SCHEMAS[table].names), expected)
+
+
 def assert_matches_sql(result: DataFrame, query: Query, folder: str | Path) -> None:
     """A result has the columns, types and rows of a query's plain SQL over a folder."""
     actual, expected = result.toArrow(), run_sql(plain_sql(query), folder)
