@@ -39,7 +39,9 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="query", required=True, metavar="QUERY")
     for name, query in QUERIES.items():
         description = inspect.getdoc(query)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        command = commands.add_parser(
+            name, help=description.splitlines()[0], description=description
+        )
         command.add_argument("source", help="folder of input tables")
         command.add_argument("--output", help="new folder for the whole result, as Parquet")
         command.add_argument("--show", type=int, default=20, help="rows to print without --output")

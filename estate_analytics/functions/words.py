@@ -63,7 +63,9 @@ def amount_in_legacy_words(amount: Column) -> Column:
     return _sentence(
         amount,
         _group(amount, 10**9, thousands),
-        F.when(amount >= 10**6, _group(amount, 10**6, lambda count: _phrase(count, LEGACY_MILLION))),
+        F.when(
+            amount >= 10**6, _group(amount, 10**6, lambda count: _phrase(count, LEGACY_MILLION))
+        ),
         _group(amount, 10**3, thousands),
         _group(amount, 1, lambda count: _phrase(count, ROUBLE)),
     )

@@ -35,7 +35,9 @@ JOURNALS = {
 }
 
 
-def cascade_all_rules(spark: SparkSession, source: Source, *, target: str | None = None) -> DataFrame:
+def cascade_all_rules(
+    spark: SparkSession, source: Source, *, target: str | None = None
+) -> DataFrame:
     """Apply all feeds and door swipes with every rule on, and return the verdict on each change.
 
     A sale is judged against its listing as it stands at that moment. Once accepted, it changes the
@@ -63,11 +65,15 @@ def _entries(feed: str, judged: DataFrame) -> Append:
 
 
 def _pending(warehouse: Warehouse, feed: str, *operations: str) -> DataFrame:
-    return warehouse.not_yet_in(_journal(feed), distinct_changes(warehouse.table(feed), *operations))
+    return warehouse.not_yet_in(
+        _journal(feed), distinct_changes(warehouse.table(feed), *operations)
+    )
 
 
 def _feed_writes(warehouse: Warehouse, scratch: Scratch) -> list[Write]:
-    applied = warehouse.stored_or_empty(_journal("listing_changes"), schema_of(seq=LONG, object_id=LONG))
+    applied = warehouse.stored_or_empty(
+        _journal("listing_changes"), schema_of(seq=LONG, object_id=LONG)
+    )
     sent = derive_listing_cost(_pending(warehouse, "listing_changes", INSERT, UPDATE, DELETE))
     verdict = first_that_applies({"superseded": F.col("stale")}, ACCEPTED)
     listing_changes = scratch.keep(
@@ -96,7 +102,10 @@ def _feed_writes(warehouse: Warehouse, scratch: Scratch) -> list[Write]:
         Append("deal_log", audit_sales(sales)),
         _entries("listing_changes", listing_changes),
         _entries("room_requests", rooms),
-        _entries("deal_changes", deals.withColumn("realtor_id", F.coalesce("new_realtor_id", "old_realtor_id"))),
+        _entries(
+            "deal_changes",
+            deals.withColumn("realtor_id", F.coalesce("new_realtor_id", "old_realtor_id")),
+        ),
     ]
 
 

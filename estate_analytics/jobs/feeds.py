@@ -83,7 +83,7 @@ def merge_deal_changes(
 def process_listing_changes(
     spark: SparkSession, source: Source, *, target: str | None = None, increments: int = 1
 ) -> DataFrame:
-    """Keep listings current from their feed, deriving each asking price and recording its history."""
+    """Keep listings current from their feed, deriving asking prices and recording their history."""
     warehouse = Warehouse(spark, source, target)
     ledger = "applied_listing_changes"
     with Scratch(spark) as scratch:
@@ -126,7 +126,9 @@ def accrue_bonuses(
             )
     bonus = F.col("bonus")
     net_bonus = F.coalesce(bonus - F.col("superseded"), bonus).alias("net_bonus")
-    return warehouse.table("bonuses").where(bonus.isNotNull()).select("realtor_id", bonus, net_bonus)
+    return (
+        warehouse.table("bonuses").where(bonus.isNotNull()).select("realtor_id", bonus, net_bonus)
+    )
 
 
 def process_deal_changes(
@@ -149,7 +151,9 @@ def process_deal_changes(
         for changes in _backlog(warehouse, ledger, feed, increments, scratch):
             judged = deal_rules.judge_deal_changes(changes.distinct(), warehouse, scratch)
             accepted, rejected = split_by_verdict(judged).checked(strict)
-            statuses = deal_rules.sync_listing_status(warehouse.listings, accepted, newer_only=False)
+            statuses = deal_rules.sync_listing_status(
+                warehouse.listings, accepted, newer_only=False
+            )
             balances = warehouse.stored_or_empty("bonuses", BALANCES)
             payable = judge_bonus_changes(accepted, balances).where(is_accepted())
             warehouse.publish(
@@ -177,7 +181,9 @@ def admit_room_requests(
     with Scratch(spark) as scratch:
         for requests in _backlog(warehouse, ledger, warehouse.room_requests, increments, scratch):
             listings, rooms = warehouse.listings, warehouse.listing_rooms
-            judged = scratch.keep(check_room_capacity(requests.distinct(), listings, rooms, scratch))
+            judged = scratch.keep(
+                check_room_capacity(requests.distinct(), listings, rooms, scratch)
+            )
             accepted, rejected = split_by_verdict(judged).checked(strict)
             warehouse.publish(
                 Append("listing_rooms", accepted.select(*ROOM_VALUES)),
@@ -187,11 +193,15 @@ def admit_room_requests(
     return warehouse.table(ledger)
 
 
-def _screen(warehouse: Warehouse, sales: DataFrame, rule: str, broken: Column, strict: bool) -> DataFrame:
+def _screen(
+    warehouse: Warehouse, sales: DataFrame, rule: str, broken: Column, strict: bool
+) -> DataFrame:
     """Store the sales that pass and that break one rule as two tables, and return both."""
     tables = (f"{rule}_accepted", f"{rule}_rejected")
     with Scratch(sales.sparkSession) as scratch:
-        judged = scratch.keep(sales.withColumn("verdict", first_that_applies({rule: broken}, ACCEPTED)))
+        judged = scratch.keep(
+            sales.withColumn("verdict", first_that_applies({rule: broken}, ACCEPTED))
+        )
         warehouse.publish(*map(Replace, tables, split_by_verdict(judged).checked(strict)))
     accepted, rejected = map(warehouse.table, tables)
     return accepted.unionByName(rejected).withColumn("rejected", ~is_accepted())

@@ -37,7 +37,9 @@ def _load(spark: SparkSession, table: str, warehouse: Warehouse, strict: bool) -
             rejected.select("line_no", "verdict"), allowMissingColumns=True
         )
         warehouse.publish(
-            Append(table, conform_schema(loaded, table)), _quarantine(rejected), Append(log, entries)
+            Append(
+                table, conform_schema(loaded, table)
+            ), _quarantine(rejected), Append(log, entries)
         )
     return warehouse.table(log)
 
@@ -52,14 +54,14 @@ def load_listing_files(
 def load_deal_files(
     spark: SparkSession, source: Source, *, target: str | None = None, strict: bool = False
 ) -> DataFrame:
-    """Load sale lines under new ids, setting aside unreadable ones and unknown listings or staff."""
+    """Load sale lines under new ids, setting aside unreadable and dangling ones."""
     return _load(spark, "deals", Warehouse(spark, source, target), strict)
 
 
 def load_badge_files(
     spark: SparkSession, source: Source, *, target: str | None = None, strict: bool = False
 ) -> DataFrame:
-    """Load door-swipe lines under new ids, setting aside unreadable ones and unknown staff."""
+    """Load door-swipe lines under new ids, setting aside unreadable and dangling ones."""
     return _load(spark, "badge_events", Warehouse(spark, source, target), strict)
 
 

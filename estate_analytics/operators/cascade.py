@@ -73,17 +73,25 @@ def run_cascade(
     judged = scratch.keep(_with_status_verdicts(settled))
     asking_price = F.when(F.col("rewritten"), _cost_on_write()).otherwise(F.col("listing.cost"))
     deals = judged.where(_from(DEAL_FEED)).select(
-        *deal_changes.columns, "object_id", "verdict", price_warning(asking_price).alias("price_warning")
+        *deal_changes.columns, "object_id", "verdict", price_warning(asking_price).alias(
+            "price_warning"
+        )
     )
     return Cascade(deals, scratch.keep(judge_room_requests(requests, scratch)), _writes(judged))
 
 
-def listing_upserts(writes: DataFrame, listing_changes: DataFrame, listings: DataFrame) -> DataFrame:
+def listing_upserts(
+    writes: DataFrame, listing_changes: DataFrame, listings: DataFrame
+) -> DataFrame:
     """The final row of every written listing: its latest version, as its last write left it."""
-    outcome = writes.select("object_id", "status", "cost", DELETED, F.struct(*POSITION).alias("when"))
+    outcome = writes.select(
+        "object_id", "status", "cost", DELETED, F.struct(*POSITION).alias("when")
+    )
     last_writes = latest_per_key(outcome, ["object_id"], "when").drop("when")
     rest = F.struct(*[name for name in LISTING_VALUES if name not in ("status", "cost")])
-    sent = latest_per_key(listing_changes.select("object_id", "seq", rest.alias("sent")), ["object_id"])
+    sent = latest_per_key(
+        listing_changes.select("object_id", "seq", rest.alias("sent")), ["object_id"]
+    )
     stored = listings.select(F.col("id").alias("object_id"), rest.alias("stored"))
     return (
         last_writes.join(sent, "object_id", "left")
@@ -111,7 +119,9 @@ def realtors_after_swipes(realtors: DataFrame, swipes: DataFrame) -> DataFrame:
     so_far = {name: F.col(name) if name in realtors.columns else F.lit(0) for name in TOTALS}
     totals = {name: so_far[name] + F.coalesce(F.col("added")[name], F.lit(0)) for name in TOTALS}
     phone = F.when(changed, formatted_phone_once(F.col("contacts"))).otherwise(F.col("contacts"))
-    return realtors.join(added, "id", "left").withColumns({**totals, "contacts": phone}).drop("added")
+    return (
+        realtors.join(added, "id", "left").withColumns({**totals, "contacts": phone}).drop("added")
+    )
 
 
 def _from(feed: int) -> Column:
@@ -124,12 +134,15 @@ def _is_withdrawal() -> Column:
 
 def _version(known: Column) -> Column:
     """What the rules need to know of a listing."""
-    values = [F.when(known, F.col(name)).alias(name) for name in ("status", "cost", "square", "cost_per_m2")]
+    values = [
+        F.when(known, F.col(name)).alias(name)
+        for name in ("status", "cost", "square", "cost_per_m2")
+    ]
     return F.struct(known.alias("known"), *values)
 
 
 def _cost_on_write() -> Column:
-    """Any write derives the cost again. A sale does not erase one that has no unit price behind it."""
+    """Any write derives the cost again, but a sale keeps a cost that cannot be derived."""
     listing = F.col("listing")
     return F.coalesce(listing["square"] * listing["cost_per_m2"], listing["cost"])
 
@@ -158,7 +171,9 @@ def _with_listing_as_found(timeline: DataFrame, tables: Tables) -> DataFrame:
     ``since`` names the last listing change or attempted sale before the event. The withdrawals that
     share it with a sale are those that could have put the listing back on the market for that sale.
     """
-    stored = tables.listings.select(F.col("id").alias("object_id"), _version(F.lit(True)).alias("stored"))
+    stored = tables.listings.select(
+        F.col("id").alias("object_id"), _version(F.lit(True)).alias("stored")
+    )
     facts = stored.join(low_rated_listings(tables.ratings), "object_id", "full").join(
         room_totals(tables.listing_rooms), "object_id", "full"
     )
@@ -173,7 +188,9 @@ def _with_listing_as_found(timeline: DataFrame, tables: Tables) -> DataFrame:
     return (
         attach_summary(ordered, facts, ["object_id"])
         .withColumn("listing", F.coalesce("version", "earlier", "stored"))
-        .withColumn("objection", F.when(_from(DEAL_FEED), standing_objection(F.col("listing.known"))))
+        .withColumn(
+            "objection", F.when(_from(DEAL_FEED), standing_objection(F.col("listing.known")))
+        )
         .drop("version", "earlier", "stored")
     )
 
@@ -193,7 +210,9 @@ def _judge_withdrawals(events: DataFrame, balances: DataFrame, scratch: Scratch)
     judged, refusals = withdrawals, 0
     while True:
         reopened = judged.where(F.col("objection").isNull()).select("object_id", "since").distinct()
-        resales = attach_summary(credits.where(needs_withdrawal), reopened, reopened.columns, "inner")
+        resales = attach_summary(
+            credits.where(needs_withdrawal), reopened, reopened.columns, "inner"
+        )
         passing = credits.where(~needs_withdrawal).unionByName(resales).unionByName(withdrawals)
         verdicts = judge_bonus_changes(passing, balances).where(op_is(DELETE))
         objection = F.nullif("verdict", F.lit(ACCEPTED))
@@ -213,9 +232,13 @@ def _with_status_verdicts(events: DataFrame) -> DataFrame:
     # A withdrawal always writes, and so does the first sale of a listing that was not sold.
     writes = _from(DEAL_FEED) & (status_left() | (~status_left() & ~holds(~sent_status)))
     ordered = with_running(
-        events, "object_id", POSITION, last_setting=last_before(setting), rewritten=max_before(writes)
+        events, "object_id", POSITION, last_setting=last_before(
+            setting
+        ), rewritten=max_before(writes)
+    )
+    status = F.when(F.col("last_setting").isNull(), sent_status).otherwise(
+        F.col("last_setting.status")
     )
-    status = F.when(F.col("last_setting").isNull(), sent_status).otherwise(F.col("last_setting.status"))
     return ordered.withColumn("verdict", F.when(_from(DEAL_FEED), verdict_given(status)))
 
 

@@ -78,7 +78,7 @@ def with_lowest_rate(changes: DataFrame, ratings: DataFrame) -> DataFrame:
 
 
 def low_rated_listings(ratings: DataFrame) -> DataFrame:
-    """The ``object_id`` of every listing with a rating that blocks its sale, flagged ``low_rated``."""
+    """Every ``object_id`` with a rating that blocks its sale, flagged ``low_rated``."""
     blocking = ratings.where((F.col("rate") < MIN_SELLABLE_RATE) & F.col("object_id").isNotNull())
     return blocking.select("object_id").distinct().withColumn("low_rated", F.lit(True))
 
@@ -115,13 +115,17 @@ def price_warning(asking_price: Column) -> Column:
 
 
 def judge_deal_changes(changes: DataFrame, tables: Tables, scratch: Scratch) -> DataFrame:
-    """Add a ``verdict`` and a ``price_warning`` to distinct changes, as if taken in ``seq`` order."""
+    """Add ``verdict`` and ``price_warning`` to distinct changes, as if taken in ``seq`` order."""
     placed = with_object_id(changes)
     listings = keyed(tables.listings, "object_id", "status", asking_price="cost")
     facts = (
         relevant_to(placed, listings, "object_id")
         .withColumn("known", F.lit(True))
-        .join(low_rated_listings(relevant_to(placed, tables.ratings, "object_id")), "object_id", "full")
+        .join(
+            low_rated_listings(relevant_to(placed, tables.ratings, "object_id")),
+            "object_id",
+            "full",
+        )
     )
     staffed = with_unknown_reference(placed, tables, ["realtor_id"], "new_")
     informed = attach_summary(staffed, facts, ["object_id"])
@@ -140,11 +144,15 @@ def deal_upserts(accepted: DataFrame, deals: DataFrame) -> DataFrame:
         *[F.max_by(name, "seq").alias(name) for name in values],
         F.max_by(op_is(INSERT), F.when(~op_is(UPDATE), F.col("seq"))).alias("created"),
     )
-    stored = relevant_to(accepted, keyed(deals, "deal_id"), "deal_id").withColumn("stored", F.lit(True))
+    stored = relevant_to(accepted, keyed(deals, "deal_id"), "deal_id").withColumn(
+        "stored", F.lit(True)
+    )
     exists = holds(F.coalesce("created", "stored"))
     decided = outcomes.join(stored, "deal_id", "left")
     return as_upserts(
-        decided.withColumn("op", F.when(exists, UPDATE).otherwise(DELETE)), "deal_id", DEAL_VALUES, "new_"
+        decided.withColumn(
+            "op", F.when(exists, UPDATE).otherwise(DELETE)
+        ), "deal_id", DEAL_VALUES, "new_"
     )
 
 

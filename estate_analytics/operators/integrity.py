@@ -32,7 +32,9 @@ def length_faults(table: str) -> dict[str, Column]:
 
 def room_faults() -> dict[str, Column]:
     """Per limited column of a room, the condition that its value is out of range."""
-    return {"room_type_id": ~F.col("room_type_id").isin(*ROOM_TYPES), "square": F.col("square") <= 0}
+    return {
+        "room_type_id": ~F.col("room_type_id").isin(*ROOM_TYPES), "square": F.col("square") <= 0
+    }
 
 
 def with_unknown_reference(
@@ -96,11 +98,15 @@ def _suspect_keys(tables: Tables, table: str) -> Iterator[DataFrame]:
     if "id" in rows.columns:
         surplus = F.count("*") - count_distinct_below_64(F.pmod("id", F.lit(64)))
         blocks = rows.groupBy(_id_block().alias("suspect")).agg(surplus.alias("surplus"))
-        yield blocks.where(F.col("surplus") > 0).select(F.lit(f"{table}.id").alias("place"), "suspect")
+        yield blocks.where(F.col("surplus") > 0).select(
+            F.lit(f"{table}.id").alias("place"), "suspect"
+        )
     for column in foreign_keys(table):
         values = rows.select(column).where(F.col(column).isNotNull()).distinct()
         dangling = values.join(_parent_keys(tables, column), column, "left_anti")
-        yield dangling.select(F.lit(f"{table}.{column}").alias("place"), F.col(column).alias("suspect"))
+        yield dangling.select(
+            F.lit(f"{table}.{column}").alias("place"), F.col(column).alias("suspect")
+        )
 
 
 def _findings(tables: Tables, table: str, suspects: DataFrame) -> Iterator[DataFrame]:
@@ -124,7 +130,9 @@ def _findings(tables: Tables, table: str, suspects: DataFrame) -> Iterator[DataF
     for column in foreign_keys(table):
         rows = rows.join(suspects_in(column), F.col(column) == F.col(f"suspect_{column}"), "left")
         faults[column, "orphan"] = F.col(f"suspect_{column}").isNotNull()
-    broken = F.array_compact(F.array(*[F.when(fault, _rule(*rule)) for rule, fault in faults.items()]))
+    broken = F.array_compact(
+        F.array(*[F.when(fault, _rule(*rule)) for rule, fault in faults.items()])
+    )
     offenders = rows.where(any_of(faults.values()))
     yield offenders.select(*located, F.inline(broken), F.lit(1).alias("violations"))
 

@@ -15,7 +15,7 @@ def is_small(rows: DataFrame) -> bool:
 
 
 def broadcast_if_small(rows: DataFrame, bounded_by: DataFrame) -> DataFrame:
-    """Broadcast rows that cannot outnumber a table's if that is small; else leave them to a shuffle."""
+    """Broadcast rows if the table that bounds their number is small; else let them be shuffled."""
     return F.broadcast(rows) if is_small(bounded_by) else rows
 
 

@@ -102,15 +102,26 @@ def with_running(rows: DataFrame, key: str, order: Sequence[str], **values: Runn
     cuts = hot_positions[SAMPLES_PER_SLICE // 2 :: SAMPLES_PER_SLICE]
     sliced = _with_slice(rows, is_hot, position, cuts)
 
-    summaries = [run.summarise(run.value, F.struct(*order)).alias(name) for name, run in values.items()]
+    summaries = [
+        run.summarise(run.value, F.struct(*order)).alias(name) for name, run in values.items()
+    ]
     per_slice = sliced.where(is_hot).groupBy(key, SLICE).agg(*summaries)
-    earlier = [run.fold(F.col(name)).over(_before([key], [SLICE])).alias(name) for name, run in values.items()]
-    carried = per_slice.select(key, SLICE, F.struct(*earlier)).toDF("_key", "_for_slice", "_carried")
+    earlier = [
+        run.fold(F.col(name)).over(_before([key], [SLICE])).alias(name)
+        for name, run in values.items()
+    ]
+    carried = per_slice.select(key, SLICE, F.struct(*earlier)).toDF(
+        "_key", "_for_slice", "_carried"
+    )
 
-    # ``carried`` has at most one row per slice and one more per hot key, and MAX_SLICES bounds both.
+    # ``carried`` has at most one row per slice and one more per hot key; MAX_SLICES bounds both.
     same_slice = (F.col(SLICE) == F.col("_for_slice")) & F.col(key).eqNullSafe(F.col("_key"))
-    joined = _fold(sliced, _before([key, SLICE], order), values).join(F.broadcast(carried), same_slice, "left")
-    totals = {name: run.combine(F.col("_carried")[name], F.col(name)) for name, run in values.items()}
+    joined = _fold(sliced, _before([key, SLICE], order), values).join(
+        F.broadcast(carried), same_slice, "left"
+    )
+    totals = {
+        name: run.combine(F.col("_carried")[name], F.col(name)) for name, run in values.items()
+    }
     return joined.withColumns(totals).drop(SLICE, *carried.columns)
 
 
@@ -119,7 +130,9 @@ def _before(group: Sequence[str], order: Sequence[str]) -> WindowSpec:
 
 
 def _fold(rows: DataFrame, window: WindowSpec, values: Mapping[str, Running]) -> DataFrame:
-    return rows.withColumns({name: run.fold(run.value).over(window) for name, run in values.items()})
+    return rows.withColumns(
+        {name: run.fold(run.value).over(window) for name, run in values.items()}
+    )
 
 
 def _sample(rows: DataFrame, position: Sequence[str]) -> list[Row]:
@@ -130,7 +143,11 @@ def _sample(rows: DataFrame, position: Sequence[str]) -> list[Row]:
     wanted = slices * SAMPLES_PER_SLICE
     drawn = rows.select(*position).sample(min(wanted / total, 1.0), seed=0)
     ascending = drawn.orderBy(*position).limit(2 * wanted)
-    return ascending.select(position[0], F.to_json(F.struct(*position))).toDF("key", "position").collect()
+    return (
+        ascending.select(position[0], F.to_json(F.struct(*position)))
+        .toDF("key", "position")
+        .collect()
+    )
 
 
 def _with_slice(

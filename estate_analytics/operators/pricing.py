@@ -81,7 +81,7 @@ def capture_price_history(listing_changes: DataFrame) -> DataFrame:
 def with_price_in_force(
     events: DataFrame, listing_changes: DataFrame, listings: DataFrame
 ) -> DataFrame:
-    """Add the ``asking_price`` of an event's listing at its ``ts``, and that price's ``listing_seq``.
+    """Add the ``asking_price`` at each event's ``ts``, and the ``listing_seq`` that set it.
 
     Events and changes are sorted into one timeline per listing, so an event is never paired with
     all the changes before it. Without an earlier change the stored price is in force.

@@ -68,7 +68,9 @@ def judge_room_requests(requests: DataFrame, scratch: Scratch) -> DataFrame:
         ["seq", "is_area"],
         added=sum_before(F.col("admitted_area")),
     )
-    excess = _excess(F.col("square"), add_present(F.col("room_area"), F.col("added")), F.col("area"))
+    excess = _excess(
+        F.col("square"), add_present(F.col("room_area"), F.col("added")), F.col("area")
+    )
     verdict = first_that_applies({"over_capacity": excess > 0, **objections}, ACCEPTED)
     return ordered.where(~F.col("is_area")).select(
         *requests.columns, excess.try_cast("long").alias("excess"), verdict.alias("verdict")
@@ -95,7 +97,9 @@ def _admit(waiting: DataFrame, scratch: Scratch) -> Iterator[DataFrame]:
 
         rest = scratch.keep(_after(waiting, unfinished).where(fits))
         stacked = with_running(rest, "object_id", ["seq"], added=sum_before(F.col("square")))
-        if_all_fit = scratch.keep(stacked.withColumn("held", add_present(F.col("held"), F.col("added"))))
+        if_all_fit = scratch.keep(
+            stacked.withColumn("held", add_present(F.col("held"), F.col("added")))
+        )
         overflows = scratch.keep(
             if_all_fit.where(~fits)
             .groupBy("object_id")
@@ -108,7 +112,7 @@ def _admit(waiting: DataFrame, scratch: Scratch) -> Iterator[DataFrame]:
 
 
 def _try_first_block(waiting: DataFrame) -> DataFrame:
-    """Per listing: how many requests were ``tried``, the last of them, the ``admitted``, the ``held``."""
+    """Per listing: how far its requests were tried, those ``admitted``, and the area ``held``."""
     turn = F.row_number().over(Window.partitionBy("object_id").orderBy("seq"))
     # Spark applies this rank limit within each task before the shuffle.
     blocks = (

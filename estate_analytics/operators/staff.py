@@ -62,7 +62,9 @@ def payroll(staff: DataFrame, month: int) -> DataFrame:
         + F.when(nobody_stayed, NO_OVERTIME_ALLOWANCE).otherwise(0)
         + _percent_of(base, F.when(on_turn, RANK_PERCENT).otherwise(0))
     )
-    ranked = number_rows(staff.select("id", base, *TOTALS), [base.desc_nulls_first(), "id"], "salary_rank")
+    ranked = number_rows(
+        staff.select("id", base, *TOTALS), [base.desc_nulls_first(), "id"], "salary_rank"
+    )
     return ranked.select("id", "salary_rank", pay.cast(MONEY).alias("pay"))
 
 
@@ -70,7 +72,9 @@ def _performance_percent() -> Column:
     """100, raised by overtime for those never late, else lowered by lateness with no floor."""
     late = F.col("late_micros")
     reward = OVERTIME_PERCENT_PER_HOUR * whole_units(F.col("overtime_micros"), MICROS_PER_HOUR)
-    per_span = F.when(late > MILD_LATENESS, SEVERE_PERCENT_PER_SPAN).otherwise(MILD_PERCENT_PER_SPAN)
+    per_span = F.when(late > MILD_LATENESS, SEVERE_PERCENT_PER_SPAN).otherwise(
+        MILD_PERCENT_PER_SPAN
+    )
     return 100 + F.when(late == 0, reward).otherwise(-per_span * whole_units(late, LATE_SPAN))
 
 

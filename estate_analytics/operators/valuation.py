@@ -51,8 +51,12 @@ class PriceModel:
         """The expected sale price of a row with ``date``, ``square`` and the factors."""
         effects = constant(self.effects, "map<string, double>")
         terms = [F.coalesce(F.try_element_at(effects, level), F.lit(0.0)) for level in _levels()]
-        log_price = reduce(add, terms, F.log("square") + self.intercept + self.yearly_trend * _years())
-        return F.exp(F.least(F.greatest(log_price, F.lit(-LOG_PRICE_LIMIT)), F.lit(LOG_PRICE_LIMIT)))
+        log_price = reduce(
+            add, terms, F.log("square") + self.intercept + self.yearly_trend * _years()
+        )
+        return F.exp(
+            F.least(F.greatest(log_price, F.lit(-LOG_PRICE_LIMIT)), F.lit(LOG_PRICE_LIMIT))
+        )
 
 
 def fit_price_model(sales: DataFrame) -> PriceModel | None:

@@ -188,7 +188,7 @@ def price_history_report(
 def repeated_markdowns(
     spark: SparkSession, source: Source, *, as_of: date = defaults.AS_OF, runs: int = 12
 ) -> DataFrame:
-    """Where monthly markdown runs up to a day would have left every price, each on top of the last."""
+    """Every price after a series of monthly markdown runs, each on top of the last."""
     if runs < 1:
         raise ValueError(f"At least one run is needed, not {runs}")
     tables = open_tables(spark, source)

@@ -137,7 +137,7 @@ def pay_range(
 def realtor_month_statement(
     spark: SparkSession, source: Source, *, year: int = 2023, month: int = 5
 ) -> DataFrame:
-    """One statement per realtor for a month: sales, commission, premium, posted pay, days present."""
+    """A month's statement per realtor: sales, commission, premium, posted pay, days present."""
     tables = open_tables(spark, source)
     period = Period.month(year, month)
     sales = deal_totals(tables.during("deals", period), "realtor_id")
@@ -161,7 +161,9 @@ def realtor_month_statement(
         "realtor_id",
         "deal_count",
         revenue,
-        commission(revenue, defaults.COMMISSION_RATE, defaults.COMMISSION_FIXED).alias("commission"),
+        commission(
+            revenue, defaults.COMMISSION_RATE, defaults.COMMISSION_FIXED
+        ).alias("commission"),
         (revenue * defaults.PREMIUM_RATE).alias("premium"),
         "posted_pay",
         "days_present",

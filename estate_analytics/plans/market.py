@@ -10,7 +10,12 @@ from estate_analytics.functions.money import unit_price
 from estate_analytics.functions.numeric import percent_change
 from estate_analytics.operators.joins import with_listing
 from estate_analytics.operators.lookups import names_of, where_known, where_named, with_names
-from estate_analytics.operators.summaries import deal_totals, pooled_mean_rate, rating_totals, summed
+from estate_analytics.operators.summaries import (
+    deal_totals,
+    pooled_mean_rate,
+    rating_totals,
+    summed,
+)
 from estate_analytics.sources.tables import Source, Tables, open_tables
 from estate_analytics.vocabulary import HOUSE
 
@@ -34,7 +39,9 @@ def busy_districts(
     tables = open_tables(spark, source)
     listings = where_named(tables.listings, tables.lookups, type=type_name)
     sold = with_listing(deal_totals(tables.deals, "object_id"), listings, "district_id")
-    counts = with_names(sold, tables.lookups, "district").groupBy("district").agg(summed("deal_count"))
+    counts = (
+        with_names(sold, tables.lookups, "district").groupBy("district").agg(summed("deal_count"))
+    )
     return counts.where(F.col("deal_count") > min_sales)
 
 
@@ -65,7 +72,9 @@ def district_sales_yoy(
         .agg(summed("n_prev"), summed("n_cur"))
         .where((n_prev > 0) & (n_cur > 0))
     )
-    change = ((n_cur - n_prev) * 100).cast("decimal(20, 0)") / (n_cur if base == "current" else n_prev)
+    change = ((n_cur - n_prev) * 100).cast("decimal(20, 0)") / (
+        n_cur if base == "current" else n_prev
+    )
     return with_names(districts, tables.lookups, "district").select(
         "district_id", "district", n_prev, n_cur, F.round(change).cast("long").alias("delta")
     )
@@ -113,7 +122,7 @@ def avg_price_change(
 
 
 def annual_sales_mix(spark: SparkSession, source: Source, *, year: int = 2022) -> DataFrame:
-    """A year's sales under each type name: their number, their share of all sales, their revenue."""
+    """A year's sales under each type name: their number, share of all sales and revenue."""
     tables = open_tables(spark, source)
     deals = tables.during("deals", Period.year(year))
     typed = with_listing(deal_totals(deals, "object_id"), tables.listings, "type_id")
@@ -158,7 +167,8 @@ def market_reach_estimates(spark: SparkSession, source: Source) -> DataFrame:
             *[F.hll_sketch_agg(key, SKETCH_BITS).alias(name) for name, key in counted.items()],
         )
     )
-    return yearly.groupingSets([["district_id", "year"], ["district_id"]], "district_id", "year").agg(
+    levels = [["district_id", "year"], ["district_id"]]
+    return yearly.groupingSets(levels, "district_id", "year").agg(
         summed("deal_count"),
         *[F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted],
     )
@@ -174,7 +184,9 @@ def district_market_report(spark: SparkSession, source: Source) -> DataFrame:
         F.avg(unit_price()).alias("mean_unit_price"),
     )
     sales = (
-        deal_totals(with_listing(tables.deals, listings, "district_id"), "district_id", "realtor_id")
+        deal_totals(
+            with_listing(tables.deals, listings, "district_id"), "district_id", "realtor_id"
+        )
         .groupBy("district_id")
         .agg(summed("deal_count"), summed("revenue"), F.count("realtor_id").alias("realtor_count"))
     )

@@ -74,7 +74,9 @@ def avg_rating_per_district(spark: SparkSession, source: Source) -> DataFrame:
     """The mean of all ratings under each district name."""
     tables = open_tables(spark, source)
     placed = with_listing(rating_totals(tables.ratings), tables.listings, "district_id")
-    return with_names(placed, tables.lookups, "district").groupBy("district").agg(pooled_mean_rate())
+    return (
+        with_names(placed, tables.lookups, "district").groupBy("district").agg(pooled_mean_rate())
+    )
 
 
 def well_rated_flats(
@@ -112,7 +114,9 @@ def rating_range_per_listing(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def rating_grades(spark: SparkSession, source: Source, *, object_id: int | None = None) -> DataFrame:
+def rating_grades(
+    spark: SparkSession, source: Source, *, object_id: int | None = None
+) -> DataFrame:
     """A grade for every listing, or for one, on each criterion, as an index and in words."""
     tables = open_tables(spark, source)
     mean_rate = F.col("mean_rate")

@@ -118,7 +118,7 @@ def productive_years(
 def multi_district_realtors(
     spark: SparkSession, source: Source, *, min_districts: int = 2, type_name: str | None = None
 ) -> DataFrame:
-    """The distinct names, with initials, of realtors who sold in more than a number of districts."""
+    """The distinct short names of realtors who sold in more than a number of districts."""
     tables = open_tables(spark, source)
     of_type = where_named(tables.listings, tables.lookups, type=type_name)
     placed = where_known(of_type, tables.lookups, "district")
@@ -149,7 +149,9 @@ def sold_here_not_there(
         .withColumn("is_there", F.col("district") == there)
     )
     ever_there = F.bool_or("is_there").alias("is_there")
-    sellers = with_listing(tables.deals, in_either, "is_there").groupBy("realtor_id").agg(ever_there)
+    sellers = (
+        with_listing(tables.deals, in_either, "is_there").groupBy("realtor_id").agg(ever_there)
+    )
     return (
         with_realtor(sellers, tables.realtors, *NAME_PARTS)
         .groupBy(full_name().alias("name"))

@@ -1,4 +1,4 @@
-"""Individual sales: what they fetched, how that compares with the asking price, how long they took."""
+"""Individual sales: what they fetched against the asking price, and how long they took."""
 
 from datetime import date
 from typing import Literal
@@ -147,7 +147,9 @@ def quickly_sold_flats(
     tables = open_tables(spark, source)
     posted, sold = F.col("posted"), F.col("date")
     sales = with_listing(tables.deals, _flats(tables), "address", posted="date")
-    quick = sales.where((sold >= posted) & whole_months(posted, sold).between(min_months, max_months))
+    quick = sales.where(
+        (sold >= posted) & whole_months(posted, sold).between(min_months, max_months)
+    )
     return quick.select(F.col("id").alias("deal_id"), "address")
 
 
@@ -166,7 +168,9 @@ def recent_bargains(
     Recent means that the sale or, by ``date_of``, the listing is a range of whole months old.
     """
     tables = open_tables(spark, source)
-    recent = Period(months_before(as_of, max_months + 1) + ONE_DAY, months_before(as_of, min_months))
+    recent = Period(
+        months_before(as_of, max_months + 1) + ONE_DAY, months_before(as_of, min_months)
+    )
     if date_of == "sale":
         deals, listings = tables.during("deals", recent), tables.listings
     elif date_of == "listing":
@@ -182,7 +186,9 @@ def recent_bargains(
     )
 
 
-def sale_outcomes(spark: SparkSession, source: Source, *, object_id: int | None = None) -> DataFrame:
+def sale_outcomes(
+    spark: SparkSession, source: Source, *, object_id: int | None = None
+) -> DataFrame:
     """For every sale, the percent change from the asking price and the months on the market."""
     tables = open_tables(spark, source)
     listings = tables.listings.where(equals_if_given(id=object_id))
@@ -207,7 +213,9 @@ def sale_speed(spark: SparkSession, source: Source, *, object_id: int | None = N
         vocabulary.VERY_SLOW: age >= 360,
     }
     return listings.withColumn("age", calendar_age(posted, sold)).select(
-        "id", first_that_applies(speeds).alias("message"), whole_months(posted, sold).alias("months")
+        "id", first_that_applies(speeds).alias("message"), whole_months(
+            posted, sold
+        ).alias("months")
     )
 
 
@@ -215,7 +223,9 @@ def asking_price_at_sale(spark: SparkSession, source: Source) -> DataFrame:
     """Each newly recorded sale against the asking price that was in force at that moment."""
     tables = open_tables(spark, source)
     sales = tables.deal_changes.where(op_is(INSERT)).select(
-        "seq", "ts", F.col("new_object_id").alias("object_id"), F.col("new_cost").alias("sale_price")
+        "seq", "ts", F.col(
+            "new_object_id"
+        ).alias("object_id"), F.col("new_cost").alias("sale_price")
     )
     priced = with_price_in_force(distinct_changes(sales), tables.listing_changes, tables.listings)
     return priced.select(

@@ -111,7 +111,7 @@ def room_breakdown(
 def room_area_ratio(
     spark: SparkSession, source: Source, *, address: str | None = None
 ) -> DataFrame:
-    """For each room, how many times it fits in its listing, and its room type's share of the area."""
+    """For each room, how many times it fits in its listing, and its type's share of the area."""
     tables = open_tables(spark, source)
     listings = tables.listings.where(equals_if_given(address=address))
     rooms = tables.listing_rooms.where(F.col("object_id").isNotNull())

@@ -31,7 +31,10 @@ def _time_around(week_start: date, tables: Tables) -> DataFrame:
     return (
         presence_totals(tables.during("badge_events", window), in_week)
         .groupBy("realtor_id")
-        .agg(worked(F.lit(True)).alias("window_micros"), worked(F.col("in_week")).alias("week_micros"))
+        .agg(
+            worked(F.lit(True)).alias("window_micros"),
+            worked(F.col("in_week")).alias("week_micros"),
+        )
     )
 
 

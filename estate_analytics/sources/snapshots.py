@@ -87,7 +87,9 @@ class _Table:
         for column in rows.drop(DELETED).schema:
             kind = column.dataType.jsonValue()
             if self.columns.setdefault(column.name, kind) != kind:
-                raise TypeError(f"{column.name} is stored as {self.columns[column.name]}, not {kind}")
+                raise TypeError(
+                    f"{column.name} is stored as {self.columns[column.name]}, not {kind}"
+                )
 
 
 def empty_table(spark: SparkSession, schema: T.StructType) -> DataFrame:
@@ -154,7 +156,9 @@ class SnapshotFolder:
         all_marks = {**self.marks, **(marks or {})}
         snapshot = {"tables": {name: asdict(t) for name, t in tables.items()}, "marks": all_marks}
         try:
-            files.create_text(self.spark, self._snapshot_file(self.version + 1), json.dumps(snapshot))
+            files.create_text(
+                self.spark, self._snapshot_file(self.version + 1), json.dumps(snapshot)
+            )
         except FileExistsError as taken:
             raise ConcurrentPublishError(self.path) from taken
         self.version, self._tables, self.marks = self.version + 1, tables, all_marks
@@ -173,7 +177,9 @@ class SnapshotFolder:
         if table.key:
             rows = self._as_patch(rows)
             if len(table.patches) >= MAX_PATCHES:
-                merged = self._patches(write.table, table).unionByName(rows, allowMissingColumns=True)
+                merged = self._patches(write.table, table).unionByName(
+                    rows, allowMissingColumns=True
+                )
                 rows, table.patches = latest_per_key(merged, table.key, PATCH_NUMBER), []
             table.patches.append(folder)
         else:
@@ -204,7 +210,7 @@ class SnapshotFolder:
         return f"{self.path}/_snapshots/{version:010d}.json"
 
     def _latest_version(self) -> int:
-        """Versions have no gaps, so doubling and halving a step finds the last without a listing."""
+        """Versions have no gaps, so a few probes find the last without listing them all."""
         version, step = 0, 1
         while step:
             if files.exists(self.spark, self._snapshot_file(version + step)):

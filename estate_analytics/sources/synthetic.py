@@ -100,7 +100,9 @@ def generate_listings(spark: SparkSession, listings: int, seed: int) -> DataFram
     details = {
         "address": address,
         "cost": F.floor(millions * 1_000_000) + 1_000 * draw.between("premium", 1, 100),
-        "description": F.concat_ws(" ", draw.one_of("quality", QUALITIES), draw.one_of("feature", FEATURES)),
+        "description": F.concat_ws(
+            " ", draw.one_of("quality", QUALITIES), draw.one_of("feature", FEATURES)
+        ),
     }
     return conform_schema(homes.withColumns(details), "listings")
 
@@ -114,7 +116,9 @@ def generate_ratings(spark: SparkSession, listings: int, seed: int) -> DataFrame
         "parameter_id": draw.id_in("criteria"),
         "rate": draw.between("rate", 0, 10),
     }
-    return conform_schema(_ids(spark, RATINGS_PER_LISTING * listings).withColumns(values), "ratings")
+    return conform_schema(
+        _ids(spark, RATINGS_PER_LISTING * listings).withColumns(values), "ratings"
+    )
 
 
 def generate_sales(spark: SparkSession, listings: int, seed: int) -> DataFrame:

@@ -19,7 +19,9 @@ FORMATS = ("parquet", "csv")
 Years = tuple[int, int] | None
 
 
-def load_table(spark: SparkSession, name: str, path: str, file_format: str = "parquet") -> DataFrame:
+def load_table(
+    spark: SparkSession, name: str, path: str, file_format: str = "parquet"
+) -> DataFrame:
     """Read a file or a folder of files with a table's declared schema."""
     if file_format == "csv":
         return read_csv(spark, name, path)

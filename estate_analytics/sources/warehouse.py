@@ -49,7 +49,7 @@ class Warehouse(Tables):
         return rows.join(nearby, key, "left_anti")
 
     def publish(self, *writes: Write, marks: Mapping[str, object] | None = None) -> None:
-        """Publish the writes together. A table changed for the first time starts as the source's."""
+        """Publish the writes together. A table's first change starts from a copy of the source's."""
         first_copies = [
             Replace(write.table, self.inputs.table(write.table))
             for write in writes

@@ -18,7 +18,9 @@ from estate_analytics.streaming.runner import CATCH_UP, BatchWrites, Folder, Fol
 
 def _append_once(table: str, key: str = "seq") -> BatchWrites:
     """Append the rows of a batch that are neither repeats within it nor stored already."""
-    return lambda batch, warehouse: [Append(table, warehouse.not_yet_in(table, batch.distinct(), key))]
+    return lambda batch, warehouse: [
+        Append(table, warehouse.not_yet_in(table, batch.distinct(), key))
+    ]
 
 
 def stream_listing_status(
@@ -50,10 +52,14 @@ def stream_price_deviation_alerts(
 
     def writes_for(batch: DataFrame, warehouse: Warehouse) -> list[Write]:
         unseen = warehouse.not_yet_in(table, batch)
-        return [Append(table, deal_rules.price_deviation_alerts(unseen, warehouse.listings, low, high))]
+        return [
+            Append(table, deal_rules.price_deviation_alerts(unseen, warehouse.listings, low, high))
+        ]
 
     follower = Follower(spark, source, target, pace)
-    changes = follower.read("deal_changes").select("seq", "op", "deal_id", "new_object_id", "new_cost")
+    changes = follower.read("deal_changes").select(
+        "seq", "op", "deal_id", "new_object_id", "new_cost"
+    )
     return follower.run(table, changes, writes_for).table(table)
 
 
@@ -90,7 +96,10 @@ def stream_rating_intake(
 
     def writes_for(batch: DataFrame, warehouse: Warehouse) -> list[Write]:
         accepted, rejected = split_by_verdict(check_rating_range(batch, warehouse, low, high))
-        return [Append("accepted_ratings", accepted.drop("verdict")), Append("rejected_ratings", rejected)]
+        return [
+            Append("accepted_ratings", accepted.drop("verdict")),
+            Append("rejected_ratings", rejected),
+        ]
 
     follower = Follower(spark, source, target, pace)
     stored = follower.run("rating_intake", follower.read("ratings"), writes_for)

@@ -48,8 +48,12 @@ def stream_weekly_hours(
     key = ["realtor_id", "week_start"]
 
     def writes_for(batch: DataFrame, warehouse: Warehouse) -> list[Write]:
-        arrived = attendance.presence_totals(batch, monday_of(F.col("action_time")).alias("week_start"))
-        totals = added_to_stored(arrived, warehouse.stored_or_empty("weekly_hours", arrived.schema), key)
+        arrived = attendance.presence_totals(
+            batch, monday_of(F.col("action_time")).alias("week_start")
+        )
+        totals = added_to_stored(
+            arrived, warehouse.stored_or_empty("weekly_hours", arrived.schema), key
+        )
         worked = attendance.time_worked(F.col("entries"), F.col("exits"), F.col("balance_micros"))
         figures = {"worked_micros": worked, "under_hours": attendance.is_under(hours, worked)}
         return [Upsert("weekly_hours", totals.withColumns(figures), key)]

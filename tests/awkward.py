@@ -45,7 +45,21 @@ CLOCKS = [
         18:00 18:00:00.5 21:00 23:59:59.999999
     """.split()
 ]
-PRICES = [0.0, -5e5, 2.5, 3.5, 1000.125, 1_990_000.0, 2e6, 2.4e6, 3e6, 1e7, 11_012_345.0, 2**31 - 1.0, 7e12]
+PRICES = [
+    0.0,
+    -5e5,
+    2.5,
+    3.5,
+    1000.125,
+    1_990_000.0,
+    2e6,
+    2.4e6,
+    3e6,
+    1e7,
+    11_012_345.0,
+    2**31 - 1.0,
+    7e12,
+]
 AREAS = [0.0, -1.0, 10.0, 16.0, 30.0, 30.0, 30.1, 49.9, 50.0, 65.0, 120.0, 400.0]
 ROOM_AREAS = [0.0, -2.0, 0.1, 0.5, 1.5, 4.2, 10.0, 16.0, 20.0, 900.0]
 ADDRESSES = ["ул. Первая, 1", "УЛ. ПЕРВАЯ, 1", "ул. Вторая, 2", "", "я" * 64, "я" * 65, "🏠" * 64]
@@ -102,12 +116,18 @@ class _Maker(random.Random):
 
     def realtor(self) -> dict:
         return {
-            "s_name": self.some([defaults.SURNAME, defaults.SURNAME, "Ёлкина", "Smith", "", "Я" * 33]),
+            "s_name": self.some(
+                [defaults.SURNAME, defaults.SURNAME, "Ёлкина", "Smith", "", "Я" * 33]
+            ),
             "f_name": self.some(["Тимур", "Тимур", "Агата", "агата", "", "Ия Львовна", "𝒜нна"]),
             "t_name": self.some(["Ильич", "Ильич", "Львовна", "Ильич\n", "Я", None]),
             "contacts": self.some(["70001112233", "7000", "", "7\n0$1\\01112233", "0" * 25]),
-            "passport": self.some(["0000 000000", "abcd efgh\nj", "0000 00000", "🪪000 000000", "0" * 12]),
-            "base_salary": self.some([Decimal(text) for text in ("0", "0.02", "100.10", "10000.50")]),
+            "passport": self.some(
+                ["0000 000000", "abcd efgh\nj", "0000 00000", "🪪000 000000", "0" * 12]
+            ),
+            "base_salary": self.some(
+                [Decimal(text) for text in ("0", "0.02", "100.10", "10000.50")]
+            ),
         }
 
     def deal(self, prefix: str = "", listings: int = LISTINGS) -> dict:
@@ -179,7 +199,9 @@ class _Maker(random.Random):
         if self.random() < 0.35:
             fields[self.randrange(len(fields))] = self.choice(BAD_FIELDS)
         shaped = self.choice([fields] * 12 + [fields[:2], [*fields, ""], [], ["", ""]])
-        return {"line_no": 3 * number, "table_name": table, "raw_line": self.some(["\t".join(shaped)])}
+        return {
+            "line_no": 3 * number, "table_name": table, "raw_line": self.some(["\t".join(shaped)])
+        }
 
 
 def awkward_tables(seed: int) -> dict[str, Rows]:
@@ -189,7 +211,9 @@ def awkward_tables(seed: int) -> dict[str, Rows]:
         "lookups": LOOKUPS + MORE_LOOKUPS,
         "realtors": numbered(*[make.realtor() for _ in range(REALTORS)]),
         "listings": numbered(*[make.listing() for _ in range(LISTINGS)]),
-        "listing_rooms": [room for room in (make.room() for _ in range(400)) if room["object_id"] != 1],
+        "listing_rooms": [
+            room for room in (make.room() for _ in range(400)) if room["object_id"] != 1
+        ],
         "ratings": numbered(*[make.rating() for _ in range(600)]),
         "deals": numbered(*[make.deal() for _ in range(400)]),
         "badge_events": numbered(*[make.swipe() for _ in range(400)]),

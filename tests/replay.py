@@ -49,7 +49,9 @@ class Agency:
         """A table's rows with its declared columns."""
         if name == "listing_rooms":
             return [tuple(map(room.get, ROOM_VALUES)) for room in self.rooms]
-        rows, values = (self.deals, DEAL_VALUES) if name == "deals" else (self.listings, LISTING_VALUES)
+        rows, values = (self.deals, DEAL_VALUES) if name == "deals" else (
+            self.listings, LISTING_VALUES
+        )
         return [(key, *map(row.get, values)) for key, row in rows.items()]
 
     def change_listing(self, change: dict) -> tuple:
@@ -64,7 +66,11 @@ class Agency:
         """The verdict and the excess."""
         key, kind, square = map(request.get, ROOM_VALUES)
         area = self.listings.get(key, {}).get("square")
-        held = [room["square"] for room in self.rooms if room["object_id"] == key and room["square"] is not None]
+        held = [
+            room["square"]
+            for room in self.rooms
+            if room["object_id"] == key and room["square"] is not None
+        ]
         excess = None
         if held and square is not None and area is not None:
             excess = round(round(square + sum(held) - area, 6))
@@ -90,7 +96,9 @@ class Agency:
                 self.bonuses[change["old_realtor_id"]] -= _share(change["old_cost"])
         else:
             if op == "INSERT" or change["deal_id"] in self.deals:
-                self.deals[change["deal_id"]] = {name: change[f"new_{name}"] for name in DEAL_VALUES}
+                self.deals[change["deal_id"]] = {
+                    name: change[f"new_{name}"] for name in DEAL_VALUES
+                }
             seller = change["new_realtor_id"]
             self.bonuses[seller] = self.bonuses.get(seller, 0) + _share(change["new_cost"])
         if listing is not None and op != "UPDATE":

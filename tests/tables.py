@@ -53,18 +53,30 @@ def numbered(*rows: dict) -> Rows:
 
 def change(seq: int, op: str | None = None, **values: object) -> dict:
     """A feed row that was made ``seq`` minutes after the feeds start."""
-    return {"seq": seq, "op": op, "ts": FEED_START + timedelta(minutes=seq), "actor": "clerk", **values}
+    return {
+        "seq": seq, "op": op, "ts": FEED_START + timedelta(minutes=seq), "actor": "clerk", **values
+    }
 
 
-def deal_values(side: str, object_id: int | None, realtor_id: int | None, cost: float | None) -> dict:
+def deal_values(
+    side: str, object_id: int | None, realtor_id: int | None, cost: float | None
+) -> dict:
     """The ``old`` or the ``new`` side of a change to a deal."""
-    values = {"object_id": object_id, "date": date(2023, 6, 1), "realtor_id": realtor_id, "cost": cost}
+    values = {
+        "object_id": object_id, "date": date(2023, 6, 1), "realtor_id": realtor_id, "cost": cost
+    }
     return {f"{side}_{name}": value for name, value in values.items()}
 
 
 def sale(seq: int, object_id: int = 1, realtor_id: int = 1, cost: float = 1000.0, **more) -> dict:
-    return change(seq, "INSERT", **{"deal_id": seq, **deal_values("new", object_id, realtor_id, cost), **more})
+    return change(
+        seq, "INSERT", **{"deal_id": seq, **deal_values("new", object_id, realtor_id, cost), **more}
+    )
 
 
-def withdrawal(seq: int, object_id: int = 1, realtor_id: int = 1, cost: float = 1000.0, **more) -> dict:
-    return change(seq, "DELETE", **{"deal_id": seq, **deal_values("old", object_id, realtor_id, cost), **more})
+def withdrawal(
+    seq: int, object_id: int = 1, realtor_id: int = 1, cost: float = 1000.0, **more
+) -> dict:
+    return change(
+        seq, "DELETE", **{"deal_id": seq, **deal_values("old", object_id, realtor_id, cost), **more}
+    )

@@ -20,7 +20,9 @@ NO_ROWS = dict.fromkeys(awkward_tables(seed=0), [])
 def assert_equals_replay(spark, target, tables, journal):
     agency = Agency(tables, cascading=True)
     expected = agency.apply_feeds(tables)
-    details = {"listing_changes": (), "room_requests": ("excess",), "deal_changes": ("price_warning",)}
+    details = {
+        "listing_changes": (), "room_requests": ("excess",), "deal_changes": ("price_warning",)
+    }
     outcomes = [
         ((row.feed, row.seq), (row.verdict, *[row[name] for name in details[row.feed]]))
         for row in journal.collect()
@@ -85,7 +87,9 @@ def test_later_runs_add_only_what_is_new(spark, source, target, stop_at_publish)
     source(badge_events=[{"id": 2, **late}], listing_changes=[change(4, "DELETE", object_id=1)])
     journal = cascade_all_rules(spark, folder, target=target)
 
-    assert dict(rows_of(journal, "seq", "verdict")) == {1: "accepted", 2: "accepted", 4: "superseded", 5: "accepted"}
+    assert dict(rows_of(journal, "seq", "verdict")) == {
+        1: "accepted", 2: "accepted", 4: "superseded", 5: "accepted"
+    }
     assert rows_of(stored(spark, target, "listings"), "id", "cost") == [(1, 100.0)]
     assert sorted(rows_of(stored(spark, target, "realtors"), "id", "contacts", "late_micros")) == [
         (1, "+7 (000) 111 22 33 ", 20 * MICROS_PER_MINUTE),

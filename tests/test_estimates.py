@@ -44,7 +44,8 @@ def test_quantiles_are_real_prices_near_their_rank(spark, folder):
 
 def test_reach_is_close_to_the_exact_counts(spark, folder):
     statement = f"""
-        SELECT district_id, year(s.date), count(*), count(DISTINCT object_id), count(DISTINCT realtor_id)
+        SELECT district_id, year(s.date), count(*),
+               count(DISTINCT object_id), count(DISTINCT realtor_id)
         FROM deals s JOIN listings l ON l.id = s.object_id
         WHERE s.date IS NOT NULL AND {KNOWN_DISTRICT} GROUP BY district_id, ROLLUP (year(s.date))
     """
@@ -79,13 +80,24 @@ def test_held_out_error_is_under_half_that_of_a_flat_unit_price(spark, data_dir,
 
 def test_the_model_finds_a_known_rule_despite_typing_errors_and_never_peeks(spark, tmp_path):
     draw = random.Random(5)
-    listings = numbered(*[{"district_id": key % 3, "square": draw.uniform(20, 90)} for key in range(900)])
+    listings = numbered(
+        *[{"district_id": key % 3, "square": draw.uniform(20, 90)} for key in range(900)]
+    )
     deals, fair_prices = [], {}
     for listing in listings:
         key, year = listing["id"], draw.randrange(2012, 2024)
-        fair_prices[key] = listing["square"] * 1000 * (1 + listing["district_id"]) * 1.1 ** (year - 2012)
+        fair_prices[key] = listing["square"] * 1000 * (
+            1 + listing["district_id"]
+        ) * 1.1 ** (year - 2012)
         typed = fair_prices[key] * (1000 if key % 25 == 0 else 1)
-        deals.append({"id": key, "object_id": key, "date": date(year, 7, 1), "cost": typed if year < 2022 else 1.0})
+        deals.append(
+            {
+                "id": key,
+                "object_id": key,
+                "date": date(year, 7, 1),
+                "cost": typed if year < 2022 else 1.0,
+            }
+        )
 
     result = estimate_sale_prices(spark, write_tables(tmp_path, listings=listings, deals=deals))
 
@@ -96,7 +108,9 @@ def test_the_model_finds_a_known_rule_despite_typing_errors_and_never_peeks(spar
 
 @pytest.mark.parametrize(("earlier_sales", "expected"), [(0, None), (1, 400.0), (3, 400.0)])
 def test_little_or_nothing_to_learn_from(spark, source, earlier_sales, expected):
-    earlier = [{"object_id": 1, "date": date(2015 + n, 1, 1), "cost": 100.0} for n in range(earlier_sales)]
+    earlier = [
+        {"object_id": 1, "date": date(2015 + n, 1, 1), "cost": 100.0} for n in range(earlier_sales)
+    ]
     folder = source(
         listings=numbered({"square": 10.0}, {"square": 40.0, "district_id": 7}),
         deals=numbered({"object_id": 2, "date": date(2022, 1, 1), "cost": 5.0}, *earlier),

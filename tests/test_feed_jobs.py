@@ -23,7 +23,9 @@ INCREMENTAL = [
 
 
 @pytest.mark.parametrize("job", INCREMENTAL)
-def test_a_stopped_job_resumes_and_a_rerun_changes_nothing(spark, awkward, target, stop_at_publish, job):
+def test_a_stopped_job_resumes_and_a_rerun_changes_nothing(
+    spark, awkward, target, stop_at_publish, job
+):
     stop_at_publish(2)
     with pytest.raises(Stopped):
         job(spark, awkward, target=target, increments=3)
@@ -37,7 +39,9 @@ def test_a_stopped_job_resumes_and_a_rerun_changes_nothing(spark, awkward, targe
 @pytest.mark.parametrize("increments", [1, 3])
 def test_recording_sales_keeps_every_table(spark, awkward, awkward_rows, target, increments):
     agency = Agency(awkward_rows)
-    verdicts = {row["seq"]: agency.change_deal(row)[0] for row in in_seq_order(awkward_rows["deal_changes"])}
+    verdicts = {
+        row["seq"]: agency.change_deal(row)[0] for row in in_seq_order(awkward_rows["deal_changes"])
+    }
     assert len(set(verdicts.values())) == 5
 
     feeds.process_deal_changes(spark, awkward, target=target, increments=increments)
@@ -61,7 +65,9 @@ def test_listing_changes_record_the_derived_price(spark, awkward, awkward_rows,
     feeds.process_listing_changes(spark, awkward, target=target, increments=2)
 
     assert_stores(spark, target, "listings", agency.table("listings"))
-    history = rows_of(stored(spark, target, "price_history"), "object_id", "new_price", "date_changed")
+    history = rows_of(
+        stored(spark, target, "price_history"), "object_id", "new_price", "date_changed"
+    )
     assert_same_rows(history, agency.history)
 
 
@@ -88,7 +94,9 @@ def test_a_late_listing_change_enters_only_the_history(spark, source, target):
 
 def test_a_late_sale_is_judged_against_the_tables_as_they_stand(spark, source, target):
     folder = source(
-        listings=numbered({"status": True}), realtors=numbered({}), deals=[], ratings=[], deal_changes=[sale(9)]
+        listings=numbered(
+            {"status": True}
+        ), realtors=numbered({}), deals=[], ratings=[], deal_changes=[sale(9)]
     )
     feeds.process_deal_changes(spark, folder, target=target)
 
@@ -99,8 +107,16 @@ def test_a_late_sale_is_judged_against_the_tables_as_they_stand(spark, source, t
 
 
 def test_bonus_through_a_correction_and_a_withdrawal(spark, source, target):
-    correction = change(3, "UPDATE", deal_id=2, **deal_values("old", 1, 1, 1000.0), **deal_values("new", 1, 1, 2000.0))
-    changes = [withdrawal(1), sale(2), correction, withdrawal(4, cost=2000.0), sale(5, new_date=None)]
+    correction = change(
+        3,
+        "UPDATE",
+        deal_id=2,
+        **deal_values("old", 1, 1, 1000.0),
+        **deal_values("new", 1, 1, 2000.0),
+    )
+    changes = [
+        withdrawal(1), sale(2), correction, withdrawal(4, cost=2000.0), sale(5, new_date=None)
+    ]
 
     balances = feeds.accrue_bonuses(spark, source(deal_changes=changes), target=target)
 
@@ -111,13 +127,19 @@ def test_bonus_through_a_correction_and_a_withdrawal(spark, source, target):
 
 
 @pytest.mark.parametrize(("reject_status", "refused"), [(True, 1), (False, 2)])
-def test_resales_are_delivered_apart_under_either_reading(spark, source, target, reject_status, refused):
+def test_resales_are_delivered_apart_under_either_reading(
+    spark, source, target, reject_status, refused
+):
     listings = numbered({"status": True}, {"status": False}, {})
-    folder = source(listings=listings, deal_changes=[sale(seq, object_id=seq) for seq in (1, 2, 3, 4)])
+    folder = source(
+        listings=listings, deal_changes=[sale(seq, object_id=seq) for seq in (1, 2, 3, 4)]
+    )
 
     feeds.reject_resales(spark, folder, target=target, reject_status=reject_status)
 
-    assert rows_of(stored(spark, target, "resale_rejected"), "seq", "verdict") == [(refused, "resale")]
+    assert rows_of(stored(spark, target, "resale_rejected"), "seq", "verdict") == [
+        (refused, "resale")
+    ]
     assert stored(spark, target, "resale_accepted").count() == 3
 
 

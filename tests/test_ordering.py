@@ -18,7 +18,12 @@ from tests.compare import rows_of
 
 @pytest.fixture(autouse=True)
 def many_tasks(settings):
-    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "40"})
+    settings(
+        {
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.shuffle.partitions": "40",
+        }
+    )
 
 
 def largest_share(frame):
@@ -46,22 +51,33 @@ def test_numbering_no_rows(spark):
 def test_running_values_equal_a_loop(spark, hot_keys):
     draw = random.Random(1)
     # Times tie, and differ by less than the millisecond that a cut point keeps.
-    moments = [datetime(2023, 3, 26, 2, 30) + timedelta(microseconds=300 * step) for step in range(9)]
+    moments = [
+        datetime(2023, 3, 26, 2, 30) + timedelta(microseconds=300 * step) for step in range(9)
+    ]
     rows = [
-        (draw.choice([*hot_keys, draw.randrange(1500)]), draw.choice(moments), seq, draw.choice([None] * 60 + [seq]))
+        (
+            draw.choice([*hot_keys, draw.randrange(1500)]),
+            draw.choice(moments),
+            seq,
+            draw.choice([None] * 60 + [seq]),
+        )
         for seq in range(4000)
     ]
     frame = spark.createDataFrame(rows, "key long, ts timestamp_ntz, seq long, value long")
     value = F.col("value")
 
     result = with_running(
-        frame, "key", ["ts", "seq"], total=sum_before(value), top=max_before(value), last=last_before(value)
+        frame, "key", [
+            "ts", "seq"
+        ], total=sum_before(value), top=max_before(value), last=last_before(value)
     )
 
     seen, expected = {}, []
     for key, _, seq, number in sorted(rows, key=lambda row: row[1:3]):
         earlier = seen.setdefault(key, [])
-        expected.append((seq, sum(earlier), max(earlier), earlier[-1]) if earlier else (seq, None, None, None))
+        expected.append(
+            (seq, sum(earlier), max(earlier), earlier[-1]) if earlier else (seq, None, None, None)
+        )
         if number is not None:
             earlier.append(number)
     assert sorted(rows_of(result, "seq", "total", "top", "last")) == sorted(expected)

@@ -2,8 +2,6 @@
 
 import random
 
-import pytest
-
 from estate_analytics.jobs.feeds import admit_room_requests
 from estate_analytics.operators import room_rules
 from tests.compare import assert_same_rows, assert_stores, rows_of
@@ -58,7 +56,9 @@ def test_listings_with_far_more_requests_than_a_block(spark, source, target):
         for request in requests_for(listing, squares, listing * 10_000)
     ]
     listings = numbered(*[{"square": area} for area in areas])
-    assert_equals_replay(spark, source, target, listings=listings, listing_rooms=[], room_requests=requests)
+    assert_equals_replay(
+        spark, source, target, listings=listings, listing_rooms=[], room_requests=requests
+    )
 
 
 def test_verdicts_that_keep_alternating_take_several_passes(spark, source, target, monkeypatch):

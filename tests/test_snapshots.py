@@ -33,7 +33,9 @@ def rows(spark):
 
 
 def test_a_failed_write_publishes_none_of_the_tables(spark, target, folder, rows):
-    folder.publish(Replace("a", rows(1, 1, "old")), Replace("b", rows(1, 1, "old")), marks={"run": 1})
+    folder.publish(
+        Replace("a", rows(1, 1, "old")), Replace("b", rows(1, 1, "old")), marks={"run": 1}
+    )
     broken = rows(1, 1, F.raise_error("unreadable").cast("string"))
 
     with pytest.raises(SparkRuntimeException):
@@ -75,7 +77,9 @@ def test_patches_survive_being_folded(spark, target, folder, rows, monkeypatch):
     folder.publish(Upsert("a", rows(2, 2, "newer").withColumn("note", F.lit("added"))))
     folder.publish(Append("a", rows(4, 4, "again")))
 
-    assert sorted(rows_of(stored(spark, target, "a"))) == [(1, "base", None), (2, "newer", "added"), (4, "again", None)]
+    assert sorted(rows_of(stored(spark, target, "a"))) == [
+        (1, "base", None), (2, "newer", "added"), (4, "again", None)
+    ]
 
 
 def test_a_column_cannot_change_its_type(folder, rows):

@@ -43,7 +43,9 @@ def test_stops_on_either_side_of_a_publish_lose_and_double_nothing(
 
 
 @pytest.mark.parametrize("stream", [changes.stream_deal_audit, swipes.stream_attendance_totals])
-def test_a_stream_can_start_before_its_first_file(spark, awkward_rows, source, target, tmp_path, stream):
+def test_a_stream_can_start_before_its_first_file(
+    spark, awkward_rows, source, target, tmp_path, stream
+):
     table = FOLLOWED[stream]
     folder = source(realtors=[])
     (tmp_path / "source" / f"{table}.parquet").mkdir()
@@ -64,7 +66,9 @@ def test_a_polling_stream_takes_new_files_until_it_is_stopped(spark, source, tar
             sleep(0.2)
 
     with ThreadPoolExecutor() as pool:
-        running = pool.submit(changes.stream_deal_audit, spark, folder, target=target, pace=Pace(poll_seconds=1))
+        running = pool.submit(
+            changes.stream_deal_audit, spark, folder, target=target, pace=Pace(poll_seconds=1)
+        )
         try:
             wait_for_version(1)
             (tmp_path / "source" / "deal_changes.parquet" / "later.parquet").hardlink_to(arrival)
