@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from estate_analytics.jobs import cascade, feeds, loading, maintenance, staff
 from estate_analytics.plans import (
     asking_prices,
+    audits,
     finance,
     market,
     ratings,
@@ -22,7 +23,9 @@ from estate_analytics.streaming import changes, swipes
 
 Query = Callable[..., DataFrame]
 
-REPORTS = (search, supply, asking_prices, ratings, sales, market, realtors, working_time, finance)
+REPORTS = (
+    search, supply, asking_prices, ratings, sales, market, realtors, working_time, finance, audits
+)
 JOBS = (loading, maintenance, feeds, staff, cascade)
 STREAMS = (changes, swipes)
 

@@ -27,10 +27,17 @@ def equals_if_given(**values: object) -> Column:
     return condition
 
 
-def first_that_applies(cases: Mapping[str, Column], otherwise: str | None = None) -> Column:
+def _case(branches: Iterable[tuple[object, Column]]) -> Column:
+    (label, condition), *others = branches
+    choice = F.when(condition, label)
+    for label, condition in others:
+        choice = choice.when(condition, label)
+    return choice
+
+
+def first_that_applies(cases: Mapping[object, Column], otherwise: object = None) -> Column:
     """The label of the first true condition. An unknown condition does not apply."""
-    labels = [F.when(condition, label) for label, condition in cases.items()]
-    return F.coalesce(*labels, F.lit(otherwise))
+    return _case(cases.items()).otherwise(otherwise)
 
 
 def all_that_apply(cases: Mapping[str, Column]) -> Column:
@@ -40,4 +47,4 @@ def all_that_apply(cases: Mapping[str, Column]) -> Column:
 
 def label_of(code: str, labels: Mapping[object, str]) -> Column:
     """The label of the code in a column, or null for a code that has none."""
-    return F.coalesce(*[F.when(F.col(code) == value, label) for value, label in labels.items()])
+    return _case((label, F.col(code) == value) for value, label in labels.items())

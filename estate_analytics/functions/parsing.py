@@ -16,6 +16,7 @@ FRACTIONAL = r"-?[0-9]{1,18}(\.[0-9]+)?"
 
 # The accepted shape of each Spark type.
 SHAPES = {
+    "string": r"[^\t]++",
     "short": "-?[0-9]{1,5}",
     "integer": "-?[0-9]{1,9}",
     "long": "-?[0-9]{1,18}",
@@ -27,14 +28,23 @@ SHAPES = {
 }
 
 
-def parse_value(text: Column, data_type: DataType) -> Column:
-    """The text as a value of the type; null if it has another shape or names no real day."""
+def shape_of(data_type: DataType) -> str:
+    """A pattern for the text of one value of a type."""
+    return f"(?:{SHAPES[data_type.typeName()]})"
+
+
+def cast_value(text: Column, data_type: DataType) -> Column:
+    """Text that has the right shape as a value of the type; null if it names no real day."""
     kind = data_type.typeName()
-    if kind == "string":
-        return text
-    castable = text
     if kind == "date":
-        castable = F.regexp_replace(text, DAY_FIRST, "$3-$2-$1")
+        text = F.regexp_replace(text, DAY_FIRST, "$3-$2-$1")
     elif kind == "timestamp_ntz":
-        castable = F.replace(text, F.lit(","), F.lit(" "))
-    return F.when(text.rlike(rf"\A(?:{SHAPES[kind]})\z"), castable.try_cast(data_type))
+        text = F.replace(text, F.lit(","), F.lit(" "))
+    return text.try_cast(data_type)
+
+
+def parse_value(text: Column, data_type: DataType) -> Column:
+    """Any text as a value of the type; null if it cannot be read as one."""
+    if data_type.typeName() == "string":
+        return text
+    return F.when(text.rlike(rf"\A{shape_of(data_type)}\z"), cast_value(text, data_type))

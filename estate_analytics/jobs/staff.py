@@ -9,16 +9,16 @@ from pyspark.sql import functions as F
 from estate_analytics import defaults
 from estate_analytics.functions.conditions import equals_if_given, holds
 from estate_analytics.functions.dates import Period
-from estate_analytics.operators.attendance import TOTALS, attendance_totals, with_attendance
-from estate_analytics.operators.joins import attach_summary
-from estate_analytics.operators.screening import split_by_verdict
-from estate_analytics.operators.staff import (
-    BAD_NAME,
-    BAD_PASSPORT,
-    format_phones,
-    payroll,
-    screen_hires,
+from estate_analytics.operators.attendance import (
+    OFFICE_HOURS,
+    TOTALS,
+    Schedule,
+    attendance_totals,
+    with_attendance,
 )
+from estate_analytics.operators.joins import attach
+from estate_analytics.operators.screening import is_accepted, split_by_verdict
+from estate_analytics.operators.staff import TeamGoal, format_phones, payroll, screen_hires
 from estate_analytics.operators.summaries import pay_per_surname
 from estate_analytics.sources.schemas import SCHEMAS, conform_schema
 from estate_analytics.sources.scratch import Scratch
@@ -35,27 +35,23 @@ def onboard_realtors(
     digits_only: bool = False,
     strict: bool = False,
 ) -> DataFrame:
-    """Check submitted realtors' passports and names, and store those who pass as ``staff``.
+    """Treat the source's realtors as new hires, and store those with a sound passport and name.
 
-    Stored staff are left alone, so no phone is formatted twice. Rejected hires are judged again on
-    every run, in case they were corrected. ``digits_only`` also refuses letters in a passport.
+    Stored realtors are left alone, so no phone is formatted twice. Rejected hires are judged again
+    on every run, in case they were corrected. ``digits_only`` also refuses letters in a passport.
     """
     warehouse = Warehouse(spark, source, target)
-    hires = warehouse.not_yet_in("staff", warehouse.inputs.realtors, "id")
-    accepted, rejected = split_by_verdict(screen_hires(hires, digits_only)).checked(strict)
+    judged = screen_hires(warehouse.inputs.realtors, digits_only)
+    newcomers = warehouse.not_yet_in("realtors", judged, "id")
+    accepted, rejected = split_by_verdict(newcomers).checked(strict)
     no_time_yet = {name: F.lit(0).cast("long") for name in TOTALS}
-    warehouse.publish(
-        Append("staff", format_phones(accepted.select(*hires.columns)).withColumns(no_time_yet)),
-        Replace("rejected_hires", rejected),
-    )
-    everyone = warehouse.table("staff").unionByName(
-        format_phones(warehouse.table("rejected_hires")), allowMissingColumns=True
-    )
-    return everyone.select(
+    hired = format_phones(conform_schema(accepted, "realtors")).withColumns(no_time_yet)
+    warehouse.folder.publish(Append("realtors", hired), Replace("rejected_hires", rejected))
+    return format_phones(judged).select(
         "id",
-        (~holds(F.array_contains("broken_rules", BAD_PASSPORT))).alias("passport_ok"),
-        (~holds(F.array_contains("broken_rules", BAD_NAME))).alias("name_ok"),
-        F.col("broken_rules").isNull().alias("accepted"),
+        "passport_ok",
+        "name_ok",
+        is_accepted().alias("accepted"),
         F.col("contacts").alias("phone"),
     )
 
@@ -67,11 +63,13 @@ def monthly_payroll(
     target: str | None = None,
     month: int = 5,
     year: int | None = None,
+    schedule: Schedule = OFFICE_HOURS,
+    team_goal: TeamGoal = "no_overtime",
 ) -> DataFrame:
     """Run a month's payroll from door swipes. Running it again replaces that month's rows.
 
     The swipe table is taken to hold one pay period. If it holds more, give the ``year`` too, and
-    only that month's swipes count.
+    only that month's swipes count. Everyone gets an allowance if all meet the ``team_goal``.
     """
     warehouse = Warehouse(spark, source, target)
     if year is None:
@@ -81,8 +79,10 @@ def monthly_payroll(
             "badge_events", Period.month(year, month)
         ), f"{year}-{month:02d}"
     with Scratch(spark) as scratch:
-        staff = scratch.keep(with_attendance(warehouse.realtors, attendance_totals(swipes)))
-        pay = payroll(staff, month).withColumn("period", F.lit(period))
+        staff = scratch.keep(
+            with_attendance(warehouse.realtors, attendance_totals(swipes, schedule))
+        )
+        pay = payroll(staff, month, team_goal).withColumn("period", F.lit(period))
         warehouse.publish(Replace("realtors", staff), Append("payroll", pay, label=period))
     return warehouse.folder.read_appended("payroll", period).drop("period")
 
@@ -107,7 +107,7 @@ def post_commission_pay(
     posting_id = posting_id or uuid.uuid4().hex
     realtors = warehouse.realtors.where(equals_if_given(s_name=surname))
     pay = pay_per_surname(warehouse.during("deals", Period(start, end)), realtors, rate, fixed)
-    postings = attach_summary(realtors, pay, ["s_name"], "inner").select(
+    postings = attach(realtors, pay, ["s_name"], "inner").select(
         F.col("id").alias("realtor_id"),
         F.lit(start.month).alias("month"),
         F.lit(start.year).alias("year"),

@@ -16,12 +16,13 @@ TOTALS = ("late_micros", "overtime_micros")
 
 
 class Schedule(NamedTuple):
-    """The working day."""
+    """The working day, and whether leaving before lunch or the end counts as lateness."""
 
     start: time = time(9)
     lunch_start: time = time(13)
     lunch_end: time = time(14)
     end: time = time(18)
+    early_exits_count: bool = False
 
 
 OFFICE_HOURS = Schedule()
@@ -44,15 +45,20 @@ def usable_swipes(events: DataFrame) -> DataFrame:
 def with_time_added(events: DataFrame, schedule: Schedule = OFFICE_HOURS) -> DataFrame:
     """Add the lateness and overtime that each swipe stands for by itself.
 
-    A swipe exactly on a boundary adds nothing, and neither does leaving early.
+    A swipe exactly on a boundary adds nothing.
     """
-    start, lunch_start, lunch_end, end = map(micros_of, schedule)
+    start, lunch_start, lunch_end, end = map(micros_of, schedule[:4])
     clock = F.col("_clock")
 
     def past(since: int, until: int) -> Column:
         return F.when((clock > since) & (clock < until), clock - since).otherwise(0)
 
+    def short_of(since: int, until: int) -> Column:
+        return F.when((clock > since) & (clock < until), until - clock).otherwise(0)
+
     late = F.when(is_entry(), past(start, lunch_start) + past(lunch_end, end))
+    if schedule.early_exits_count:
+        late = late.when(is_exit(), short_of(start, lunch_start) + short_of(lunch_end, end))
     overtime = F.when(is_entry(), start - clock).when(
         is_exit(), past(lunch_start, lunch_end) + past(end, 24 * MICROS_PER_HOUR)
     )

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from estate_analytics.functions.conditions import first_that_applies, holds
+from estate_analytics.functions.numeric import add_present
 from estate_analytics.functions.people import formatted_phone_once
 from estate_analytics.operators.attendance import TOTALS
 from estate_analytics.operators.bonuses import judge_bonus_changes
@@ -26,7 +27,7 @@ from estate_analytics.operators.deal_rules import (
 )
 from estate_analytics.operators.feeds import DELETE, DELETED, INSERT, latest_per_key, op_is
 from estate_analytics.operators.integrity import with_unknown_reference
-from estate_analytics.operators.joins import attach_summary
+from estate_analytics.operators.joins import attach
 from estate_analytics.operators.ordering import last_before, max_before, with_running
 from estate_analytics.operators.room_rules import judge_room_requests
 from estate_analytics.operators.screening import ACCEPTED, is_accepted
@@ -117,7 +118,7 @@ def realtors_after_swipes(realtors: DataFrame, swipes: DataFrame) -> DataFrame:
     )
     changed = F.col("added").isNotNull()
     so_far = {name: F.col(name) if name in realtors.columns else F.lit(0) for name in TOTALS}
-    totals = {name: so_far[name] + F.coalesce(F.col("added")[name], F.lit(0)) for name in TOTALS}
+    totals = {name: add_present(so_far[name], F.col("added")[name]) for name in TOTALS}
     phone = F.when(changed, formatted_phone_once(F.col("contacts"))).otherwise(F.col("contacts"))
     return (
         realtors.join(added, "id", "left").withColumns({**totals, "contacts": phone}).drop("added")
@@ -186,7 +187,7 @@ def _with_listing_as_found(timeline: DataFrame, tables: Tables) -> DataFrame:
         since=last_before(F.when(_from(LISTING_FEED) | is_attempt, F.struct("feed", "seq"))),
     )
     return (
-        attach_summary(ordered, facts, ["object_id"])
+        attach(ordered, facts, ["object_id"], sample_from=timeline)
         .withColumn("listing", F.coalesce("version", "earlier", "stored"))
         .withColumn(
             "objection", F.when(_from(DEAL_FEED), standing_objection(F.col("listing.known")))
@@ -210,8 +211,8 @@ def _judge_withdrawals(events: DataFrame, balances: DataFrame, scratch: Scratch)
     judged, refusals = withdrawals, 0
     while True:
         reopened = judged.where(F.col("objection").isNull()).select("object_id", "since").distinct()
-        resales = attach_summary(
-            credits.where(needs_withdrawal), reopened, reopened.columns, "inner"
+        resales = attach(
+            credits.where(needs_withdrawal), reopened, reopened.columns, "inner", nulls_match=True
         )
         passing = credits.where(~needs_withdrawal).unionByName(resales).unionByName(withdrawals)
         verdicts = judge_bonus_changes(passing, balances).where(op_is(DELETE))

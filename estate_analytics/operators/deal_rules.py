@@ -15,7 +15,7 @@ from estate_analytics.operators.feeds import (
     op_is,
 )
 from estate_analytics.operators.integrity import with_unknown_reference
-from estate_analytics.operators.joins import attach_summary, keyed, relevant_to, with_listing
+from estate_analytics.operators.joins import attach, attach_listing, keyed, relevant_to
 from estate_analytics.operators.ordering import last_before, with_running
 from estate_analytics.operators.screening import ACCEPTED, is_accepted
 from estate_analytics.operators.summaries import rating_totals
@@ -52,7 +52,7 @@ def price_deviation_alerts(
 ) -> DataFrame:
     """One alert per new or changed sale whose price is far from the asking price."""
     sales = changes.where(op_is(INSERT, UPDATE)).withColumnRenamed("new_object_id", "object_id")
-    priced = with_listing(sales, listings, asking_price="cost").select(
+    priced = attach_listing(sales, listings, asking_price="cost").select(
         "seq",
         "deal_id",
         "object_id",
@@ -65,16 +65,16 @@ def price_deviation_alerts(
 
 def with_stored_status(changes: DataFrame, listings: DataFrame) -> DataFrame:
     """Each new or changed sale once, with its listing's ``status``."""
-    sales = with_object_id(distinct_changes(changes, INSERT, UPDATE))
+    sales = with_object_id(changes.where(op_is(INSERT, UPDATE)))
     statuses = relevant_to(sales, keyed(listings, "object_id", "status"), "object_id")
-    return sales.join(statuses, "object_id", "left")
+    return distinct_changes(attach(sales, statuses, ["object_id"]))
 
 
 def with_lowest_rate(changes: DataFrame, ratings: DataFrame) -> DataFrame:
     """Each new sale once, with its listing's ``lowest_rate``."""
-    sales = with_object_id(distinct_changes(changes, INSERT))
+    sales = with_object_id(changes.where(op_is(INSERT)))
     totals = rating_totals(relevant_to(sales, ratings, "object_id"))
-    return attach_summary(sales, totals.select("object_id", "lowest_rate"), ["object_id"])
+    return distinct_changes(attach(sales, totals.select("object_id", "lowest_rate"), ["object_id"]))
 
 
 def low_rated_listings(ratings: DataFrame) -> DataFrame:
@@ -115,7 +115,7 @@ def price_warning(asking_price: Column) -> Column:
 
 
 def judge_deal_changes(changes: DataFrame, tables: Tables, scratch: Scratch) -> DataFrame:
-    """Add ``verdict`` and ``price_warning`` to distinct changes, as if taken in ``seq`` order."""
+    """Each change once, with its ``verdict`` and ``price_warning`` as if taken in ``seq`` order."""
     placed = with_object_id(changes)
     listings = keyed(tables.listings, "object_id", "status", asking_price="cost")
     facts = (
@@ -128,7 +128,7 @@ def judge_deal_changes(changes: DataFrame, tables: Tables, scratch: Scratch) ->
         )
     )
     staffed = with_unknown_reference(placed, tables, ["realtor_id"], "new_")
-    informed = attach_summary(staffed, facts, ["object_id"])
+    informed = distinct_changes(attach(staffed, facts, ["object_id"], sample_from=placed))
     screened = scratch.keep(informed.withColumn("objection", standing_objection(F.col("known"))))
     ordered = with_running(screened, "object_id", ["seq"], status_set=last_before(status_left()))
     judged = ordered.withColumn("verdict", verdict_given(F.coalesce("status_set", "status")))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from estate_analytics.functions.conditions import holds
-from estate_analytics.operators.joins import attach_summary, relevant_to
+from estate_analytics.operators.joins import attach, relevant_to
 
 INSERT, UPDATE, DELETE = "INSERT", "UPDATE", "DELETE"
 
@@ -63,7 +63,7 @@ def _is_stale() -> Column:
 
 def with_stale_flag(changes: DataFrame, applied: DataFrame, key: str) -> DataFrame:
     """Add ``stale``: a later change of the same key is among those already applied."""
-    compared = attach_summary(changes, _newest_applied(changes, applied, key), [key])
+    compared = attach(changes, _newest_applied(changes, applied, key), [key])
     return compared.select(*changes.columns, _is_stale().alias("stale"))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 
 from estate_analytics.functions.conditions import any_of, first_that_applies
 from estate_analytics.operators.integrity import foreign_keys, length_faults, with_unknown_reference
-from estate_analytics.operators.joins import attach_summary, keyed
+from estate_analytics.operators.joins import attach, keyed
 from estate_analytics.sources.delimited import parse_lines
 from estate_analytics.sources.schemas import SCHEMAS
 from estate_analytics.sources.tables import Tables
@@ -52,6 +52,6 @@ def judge_legacy_lines(parsed: DataFrame, listings: DataFrame) -> DataFrame:
         "id_taken": F.col("taken"),
         "repeated_id": F.col("line_no") > F.col("first_line"),
     }
-    return attach_summary(parsed, claims, ["reo_id"]).select(
+    return attach(parsed, claims, ["reo_id"]).select(
         *parsed.columns, first_that_applies(rules, LOADED).alias("verdict")
     )

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from estate_analytics.functions.conditions import any_of, first_that_applies, holds
 from estate_analytics.functions.numeric import count_distinct_below_64
-from estate_analytics.operators.joins import broadcast_if_small, keyed, relevant_to
-from estate_analytics.operators.lookups import KINDS, names_of
+from estate_analytics.operators.joins import attach, broadcast_if_small, relevant_to
+from estate_analytics.operators.lookups import KINDS
 from estate_analytics.operators.screening import ACCEPTED
 from estate_analytics.sources.schemas import MAX_LENGTHS, SCHEMAS, STATE_TABLES
 from estate_analytics.sources.scratch import Scratch
@@ -44,12 +44,12 @@ def with_unknown_reference(
     flagged = rows.withColumn("unknown_reference", F.lit(False))
     for column in columns:
         key = prefix + column
-        parents = relevant_to(rows, _parent_keys(tables, column).toDF(key), key).toDF("_parent")
-        dangling = F.col(key).isNotNull() & F.col("_parent").isNull()
+        parents = relevant_to(rows, _parent_keys(tables, column, key), key)
+        dangling = F.col(key).isNotNull() & F.col("_exists").isNull()
         flagged = (
-            flagged.join(parents, F.col(key) == F.col("_parent"), "left")
+            attach(flagged, parents, [key], sample_from=rows)
             .withColumn("unknown_reference", F.col("unknown_reference") | dangling)
-            .drop("_parent")
+            .drop("_exists")
         )
     return flagged
 
@@ -80,11 +80,13 @@ def find_violations(tables: Tables, scratch: Scratch) -> DataFrame:
     )
 
 
-def _parent_keys(tables: Tables, column: str) -> DataFrame:
+def _parent_keys(tables: Tables, column: str, alias: str) -> DataFrame:
+    """The ids that a foreign key may hold."""
+    found = [F.col("id").alias(alias), F.lit(True).alias("_exists")]
     if column in PARENT_TABLES:
-        return keyed(tables.table(PARENT_TABLES[column]), column)
-    keys = names_of(tables.lookups, PARENT_KINDS[column]).select(column)
-    return broadcast_if_small(keys, bounded_by=tables.lookups)
+        return tables.table(PARENT_TABLES[column]).select(*found)
+    of_kind = tables.lookups.where(F.col("kind") == PARENT_KINDS[column])
+    return broadcast_if_small(of_kind.select(*found), bounded_by=tables.lookups)
 
 
 def _id_block() -> Column:
@@ -103,7 +105,7 @@ def _suspect_keys(tables: Tables, table: str) -> Iterator[DataFrame]:
         )
     for column in foreign_keys(table):
         values = rows.select(column).where(F.col(column).isNotNull()).distinct()
-        dangling = values.join(_parent_keys(tables, column), column, "left_anti")
+        dangling = values.join(_parent_keys(tables, column, column), column, "left_anti")
         yield dangling.select(
             F.lit(f"{table}.{column}").alias("place"), F.col(column).alias("suspect")
         )

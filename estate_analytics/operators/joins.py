@@ -8,15 +8,26 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_BYTES = 8 * 1024 * 1024
 MAX_BROADCAST_ROWS = 500_000
 
+# A key is hot if a sample suggests this many rows. A table under the size has none worth finding.
+HOT_KEY_ROWS = 50_000
+HOT_KEY_SAMPLE = 0.0005
+MIN_SAMPLED_BYTES = 2 * 1024 * 1024
+MAX_HOT_KEYS = 5_000
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether the files behind the rows are small enough to broadcast. An unknown size is not."""
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= MAX_BROADCAST_BYTES
+
+def _size(rows: DataFrame) -> int:
+    """Spark's estimate from the sizes of the files. It is huge where Spark cannot tell."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def _gets_broadcast(rows: DataFrame) -> bool:
+    hinted = rows._jdf.queryExecution().analyzed().nodeName() == "ResolvedHint"
+    return hinted or _size(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def broadcast_if_small(rows: DataFrame, bounded_by: DataFrame) -> DataFrame:
     """Broadcast rows if the table that bounds their number is small; else let them be shuffled."""
-    return F.broadcast(rows) if is_small(bounded_by) else rows
+    return F.broadcast(rows) if _size(bounded_by) <= MAX_BROADCAST_BYTES else rows
 
 
 def broadcast_if_few(rows: DataFrame) -> DataFrame:
@@ -34,23 +45,51 @@ def relevant_to(batch: DataFrame, table: DataFrame, key: str) -> DataFrame:
     An outer join cannot broadcast the side that it keeps whole, so a small batch would make Spark
     shuffle all of a large table. Here the batch's keys filter that table as it is scanned.
     """
-    if is_small(table) or not is_small(batch):
-        return table
-    return table.join(F.broadcast(batch.select(key)), key, "left_semi")
-
-
-def attach_summary(
-    rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "left"
+    if not _gets_broadcast(table) and _size(batch) <= MAX_BROADCAST_BYTES < _size(table):
+        return table.join(F.broadcast(batch.select(key)), key, "left_semi")
+    return table
+
+
+def attach(
+    facts: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str = "left",
+    *,
+    nulls_match: bool = False,
+    sample_from: DataFrame | None = None,
 ) -> DataFrame:
-    """Give every row the columns of its key's one summary row. Null keys match each other.
+    """Join facts, any share of which may have one key, to a table with one row per key.
+
+    Facts with a hot key are not shuffled: the table's few rows for those keys are broadcast to
+    them. All other facts take an ordinary join, so the sample never affects the result.
 
-    A plain join would reuse the partitioning of the aggregate behind ``summary``, and adaptive
-    execution only splits a hot key when both sides come straight from a shuffle. Null-safe keys
-    hash differently, so the summary is shuffled again and the hot key's rows spread over tasks.
+    ``sample_from`` is a cheaper table with the same keys, for facts that are costly to compute.
     """
-    aliases = {name: f"_summary_{name}" for name in on}
-    same_key = [F.col(name).eqNullSafe(F.col(alias)) for name, alias in aliases.items()]
-    return rows.join(summary.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
+
+    def join(left: DataFrame, right: DataFrame) -> DataFrame:
+        aliases = {name: f"_attached_{name}" for name in on}
+        pairs = [(F.col(name), F.col(alias)) for name, alias in aliases.items()]
+        same_key = [own.eqNullSafe(other) if nulls_match else own == other for own, other in pairs]
+        return left.join(right.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
+
+    sampled = facts if sample_from is None else sample_from
+    hot = [] if _gets_broadcast(table) else _hot_key_hashes(sampled, on)
+    if not hot:
+        return join(facts, table)
+    is_hot = F.xxhash64(*on).isin(hot)
+    hot_facts = join(facts.where(is_hot), F.broadcast(table.where(is_hot)))
+    return join(facts.where(~is_hot), table).unionByName(hot_facts)
+
+
+def _hot_key_hashes(facts: DataFrame, on: Sequence[str]) -> list[int]:
+    """The hottest keys, as hashes so that null and compound keys need no special care."""
+    if _size(facts) < MIN_SAMPLED_BYTES:
+        return []
+    sample = facts.select(*on).sample(HOT_KEY_SAMPLE, seed=0)
+    counts = sample.groupBy(F.xxhash64(*on).alias("hash")).count()
+    hot = counts.where(F.col("count") >= HOT_KEY_ROWS * HOT_KEY_SAMPLE)
+    return [row.hash for row in hot.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
 
 
 def keyed(parents: DataFrame, key: str, *columns: str, **renamed: str) -> DataFrame:
@@ -59,14 +98,23 @@ def keyed(parents: DataFrame, key: str, *columns: str, **renamed: str) -> DataFr
     return parents.select(F.col("id").alias(key), *columns, *aliases)
 
 
-def with_listing(rows: DataFrame, listings: DataFrame, *columns: str, **renamed: str) -> DataFrame:
-    """The rows whose ``object_id`` is one of the listings, with some of that listing's columns."""
-    return rows.join(keyed(listings, "object_id", *columns, **renamed), "object_id")
+def attach_listing(
+    facts: DataFrame, listings: DataFrame, *columns: str, **renamed: str
+) -> DataFrame:
+    """The single sales or rooms that belong to one of the listings, with some of its columns."""
+    return attach(facts, keyed(listings, "object_id", *columns, **renamed), ["object_id"], "inner")
+
+
+def with_listing(
+    totals: DataFrame, listings: DataFrame, *columns: str, **renamed: str
+) -> DataFrame:
+    """Like ``attach_listing``, for rows that are already reduced to a few per listing."""
+    return totals.join(keyed(listings, "object_id", *columns, **renamed), "object_id")
 
 
-def with_realtor(rows: DataFrame, realtors: DataFrame, *columns: str) -> DataFrame:
-    """The rows whose ``realtor_id`` is one of the realtors, with some of that realtor's columns."""
-    return rows.join(keyed(realtors, "realtor_id", *columns), "realtor_id")
+def with_realtor(totals: DataFrame, realtors: DataFrame, *columns: str) -> DataFrame:
+    """The totals whose ``realtor_id`` is one of the realtors, with some of their columns."""
+    return totals.join(keyed(realtors, "realtor_id", *columns), "realtor_id")
 
 
 def per_listing(listings: DataFrame, *summaries: DataFrame) -> DataFrame:

@@ -8,10 +8,11 @@ from operator import add, mul
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from estate_analytics.functions.conditions import first_that_applies
 from estate_analytics.functions.dates import months_before
 from estate_analytics.functions.money import cost_from_unit_price, unit_price
 from estate_analytics.operators.feeds import DELETE, INSERT, UPDATE, distinct_changes, op_is
-from estate_analytics.operators.joins import attach_summary, keyed, per_listing
+from estate_analytics.operators.joins import attach, keyed, per_listing
 from estate_analytics.operators.ordering import last_before, with_running
 from estate_analytics.operators.summaries import rating_totals
 from estate_analytics.sources.scratch import checkpointed
@@ -22,11 +23,11 @@ MARKDOWNS = ((12, 4, 0.8), (9, 5, 0.9), (6, 6, 0.95))
 
 def markdown_factor(mean_rate: Column, as_of: date) -> Column:
     """The deepest cut that a listing's age and mean rating call for, or 1."""
-    cuts = [
-        F.when((F.col("date") < months_before(as_of, months)) & (mean_rate < under), factor)
+    cuts = {
+        factor: (mean_rate < under) & (F.col("date") < months_before(as_of, months))
         for months, under, factor in MARKDOWNS
-    ]
-    return F.coalesce(*cuts, F.lit(1.0))
+    }
+    return first_that_applies(cuts, 1.0)
 
 
 def with_markdown(listings: DataFrame, ratings: DataFrame, as_of: date) -> DataFrame:
@@ -81,14 +82,15 @@ def capture_price_history(listing_changes: DataFrame) -> DataFrame:
 def with_price_in_force(
     events: DataFrame, listing_changes: DataFrame, listings: DataFrame
 ) -> DataFrame:
-    """Add the ``asking_price`` at each event's ``ts``, and the ``listing_seq`` that set it.
+    """Each event once, with the ``asking_price`` at its ``ts`` and that price's ``listing_seq``.
 
     Events and changes are sorted into one timeline per listing, so an event is never paired with
     all the changes before it. Without an earlier change the stored price is in force.
     """
     offered = F.when(~op_is(DELETE), F.col("cost")).alias("offered")
     offers = distinct_changes(listing_changes.select("object_id", "ts", "seq", offered))
-    timeline = events.withColumn("is_event", F.lit(True)).unionByName(
+    priced = attach(events, keyed(listings, "object_id", stored_cost="cost"), ["object_id"])
+    timeline = distinct_changes(priced.withColumn("is_event", F.lit(True))).unionByName(
         offers.withColumn("is_event", F.lit(False)), allowMissingColumns=True
     )
     ordered = with_running(
@@ -99,7 +101,6 @@ def with_price_in_force(
     )
     offer = F.col("offer")
     price = F.when(offer.isNull(), F.col("stored_cost")).otherwise(offer["offered"])
-    stored = keyed(listings, "object_id", stored_cost="cost")
-    return attach_summary(ordered.where("is_event"), stored, ["object_id"]).select(
+    return ordered.where("is_event").select(
         *events.columns, offer["seq"].alias("listing_seq"), price.alias("asking_price")
     )

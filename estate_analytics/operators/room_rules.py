@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 
 from estate_analytics.functions.conditions import any_of, first_that_applies, holds
 from estate_analytics.functions.numeric import add_present, without_noise
+from estate_analytics.operators.feeds import distinct_changes
 from estate_analytics.operators.integrity import room_faults
-from estate_analytics.operators.joins import attach_summary, keyed, relevant_to
+from estate_analytics.operators.joins import attach, keyed, relevant_to
 from estate_analytics.operators.ordering import sum_before, with_running
 from estate_analytics.operators.screening import ACCEPTED
 from estate_analytics.operators.summaries import room_totals
@@ -32,13 +33,13 @@ BLOCK = 256
 def check_room_capacity(
     requests: DataFrame, listings: DataFrame, rooms: DataFrame, scratch: Scratch
 ) -> DataFrame:
-    """Add ``excess`` and a ``verdict`` to distinct requests, against stored listings and rooms."""
+    """Each request once, with its ``excess`` and ``verdict`` against stored listings and rooms."""
     facts = (
         relevant_to(requests, keyed(listings, "object_id", area="square"), "object_id")
         .withColumn("known", F.lit(True))
         .join(room_totals(relevant_to(requests, rooms, "object_id")), "object_id", "left")
     )
-    informed = scratch.keep(attach_summary(requests, facts, ["object_id"]))
+    informed = scratch.keep(distinct_changes(attach(requests, facts, ["object_id"])))
     return judge_room_requests(informed, scratch).select(*requests.columns, "excess", "verdict")
 
 
@@ -68,21 +69,21 @@ def judge_room_requests(requests: DataFrame, scratch: Scratch) -> DataFrame:
         ["seq", "is_area"],
         added=sum_before(F.col("admitted_area")),
     )
-    excess = _excess(
-        F.col("square"), add_present(F.col("room_area"), F.col("added")), F.col("area")
-    )
+    held = add_present(F.col("room_area"), F.col("added"))
+    excess = excess_area(F.col("square") + held, F.col("area"))
     verdict = first_that_applies({"over_capacity": excess > 0, **objections}, ACCEPTED)
     return ordered.where(~F.col("is_area")).select(
         *requests.columns, excess.try_cast("long").alias("excess"), verdict.alias("verdict")
     )
 
 
-def _excess(square: Column, held: Column, area: Column) -> Column:
-    return F.rint(without_noise(square + held - area, 6))
+def excess_area(rooms: Column, area: Column) -> Column:
+    """By how many whole square metres rooms exceed an area; a half goes to the even number."""
+    return F.rint(without_noise(rooms - area, 6))
 
 
 def _fits(square: Column, held: Column, area: Column) -> Column:
-    return ~holds(_excess(square, held, area) > 0)
+    return ~holds(excess_area(square + held, area) > 0)
 
 
 def _admit(waiting: DataFrame, scratch: Scratch) -> Iterator[DataFrame]:
@@ -105,7 +106,7 @@ def _admit(waiting: DataFrame, scratch: Scratch) -> Iterator[DataFrame]:
             .groupBy("object_id")
             .agg(F.min("seq").alias("settled_seq"), F.min_by("held", "seq").alias("held"))
         )
-        compared = attach_summary(rest, overflows.drop("held"), ["object_id"])
+        compared = attach(rest, overflows.drop("held"), ["object_id"])
         in_time = compared.where(~holds(F.col("seq") >= F.col("settled_seq")))
         yield in_time.select("object_id", "seq", "square")
         waiting = _after(rest, overflows)
@@ -143,5 +144,5 @@ def _try_first_block(waiting: DataFrame) -> DataFrame:
 def _after(waiting: DataFrame, progress: DataFrame) -> DataFrame:
     """The requests behind each listing's ``settled_seq``, with the area ``held`` at that point."""
     reached = progress.select("object_id", "settled_seq", "held")
-    joined = attach_summary(waiting.drop("held"), reached, ["object_id"], "inner")
+    joined = attach(waiting.drop("held"), reached, ["object_id"], "inner")
     return joined.where(F.col("seq") > F.col("settled_seq")).drop("settled_seq")

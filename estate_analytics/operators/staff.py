@@ -1,6 +1,7 @@
 """Taking on realtors and paying them."""
 
 from decimal import Decimal
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,8 @@ from estate_analytics.operators.ordering import number_rows
 from estate_analytics.operators.screening import ACCEPTED
 from estate_analytics.sources.schemas import MONEY
 
-BAD_PASSPORT, BAD_NAME = "bad_passport", "bad_name"
+TeamGoal = Literal["no_overtime", "no_lateness"]
+TOTAL_BEHIND_GOAL = {"no_overtime": "overtime_micros", "no_lateness": "late_micros"}
 
 # The pay scheme. Percentages are of the base salary, allowances are in roubles.
 LATE_SPAN = 10 * MICROS_PER_MINUTE
@@ -25,16 +27,17 @@ OVERTIME_PERCENT_PER_HOUR = 10
 RANK_PERCENT = 25
 BELOW_MEAN_ALLOWANCE = 500
 USUAL_ALLOWANCE = 200
-NO_OVERTIME_ALLOWANCE = 300
+TEAM_ALLOWANCE = 300
 
 
 def screen_hires(hires: DataFrame, digits_only: bool = False) -> DataFrame:
-    """Add all the ``broken_rules`` of each hire, and the first of them as the ``verdict``."""
-    rules = {
-        BAD_PASSPORT: ~passport_is_valid(F.col("passport"), digits_only),
-        BAD_NAME: ~name_is_valid(),
+    """Add ``passport_ok``, ``name_ok``, all ``broken_rules``, and the first as the ``verdict``."""
+    checks = {
+        "passport_ok": passport_is_valid(F.col("passport"), digits_only),
+        "name_ok": name_is_valid(),
     }
-    checked = hires.withColumn("broken_rules", all_that_apply(rules))
+    rules = {"bad_passport": ~F.col("passport_ok"), "bad_name": ~F.col("name_ok")}
+    checked = hires.withColumns(checks).withColumn("broken_rules", all_that_apply(rules))
     return checked.withColumn("verdict", F.coalesce(F.get("broken_rules", 0), F.lit(ACCEPTED)))
 
 
@@ -43,7 +46,7 @@ def format_phones(realtors: DataFrame) -> DataFrame:
     return realtors.withColumn("contacts", formatted_phone(F.col("contacts")))
 
 
-def payroll(staff: DataFrame, month: int) -> DataFrame:
+def payroll(staff: DataFrame, month: int, team_goal: TeamGoal = "no_overtime") -> DataFrame:
     """Each realtor's ``salary_rank`` and ``pay``, from their base salary and attendance totals.
 
     Pay is the base, a performance part, two flat allowances, and a rank bonus that goes to odd
@@ -53,13 +56,13 @@ def payroll(staff: DataFrame, month: int) -> DataFrame:
         raise ValueError(f"There is no month {month}")
     base = F.col("base_salary")
     mean_base = staff.agg(F.round(F.try_divide(F.sum(base), F.count(base)), 2)).scalar()
-    nobody_stayed = staff.agg(F.max("overtime_micros")).scalar() == 0
+    goal_met = staff.agg(F.max(TOTAL_BEHIND_GOAL[team_goal])).scalar() == 0
     on_turn = F.col("salary_rank") % 2 == month % 2
     pay = (
         base
         + _percent_of(base, _performance_percent())
         + F.when(base < mean_base, BELOW_MEAN_ALLOWANCE).otherwise(USUAL_ALLOWANCE)
-        + F.when(nobody_stayed, NO_OVERTIME_ALLOWANCE).otherwise(0)
+        + F.when(goal_met, TEAM_ALLOWANCE).otherwise(0)
         + _percent_of(base, F.when(on_turn, RANK_PERCENT).otherwise(0))
     )
     ranked = number_rows(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from estate_analytics.functions.money import commission, unit_price
 from estate_analytics.functions.numeric import add_present, below_mean, steady_mean
-from estate_analytics.operators.joins import attach_summary, broadcast_if_small, keyed
+from estate_analytics.operators.joins import attach, broadcast_if_small, keyed, relevant_to
 from estate_analytics.operators.lookups import where_known
 
 
@@ -50,6 +50,8 @@ def summed(name: str) -> Column:
 def added_to_stored(totals: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     """A batch's totals plus what is stored under the same keys."""
     figures = [name for name in totals.columns if name not in key]
+    for name in key:
+        stored = relevant_to(totals, stored, name)
     earlier = stored.select(*key, F.struct(*figures).alias("_stored"))
     sums = [add_present(F.col(name), F.col("_stored")[name]).alias(name) for name in figures]
     return totals.join(earlier, list(key), "left").select(*key, *sums)
@@ -77,9 +79,7 @@ def cheaper_than_district(
     """
     means = where_known(mean_unit_prices(comparables), lookups, "district")
     priced = candidates.withColumn("unit_price", unit_price())
-    compared = attach_summary(
-        priced, broadcast_if_small(means, bounded_by=lookups), ["district_id"], "inner"
-    )
+    compared = attach(priced, broadcast_if_small(means, lookups), ["district_id"], "inner")
     return compared.where(below_mean("unit_price", "district_mean"))
 
 

@@ -1,10 +1,11 @@
 """A sale-price model: a price per square metre that drifts over time and varies by kind of home.
 
 The logarithm of the unit price is fitted as a yearly trend plus one effect per district, type and
-material. Past sales are first reduced to one median per combination of those and calendar year.
+material. Past sales are first reduced to one typical price per combination of those and year.
 That is the only pass over the sales, and it keeps mistyped prices from pulling the fit.
 """
 
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
@@ -13,10 +14,12 @@ from operator import add
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from estate_analytics.functions.literals import constant
+from estate_analytics.functions.money import unit_price
+from estate_analytics.operators.summaries import summed
 from estate_analytics.sources.scratch import Scratch
 
 FACTORS = ("district_id", "type_id", "material_id")
@@ -24,6 +27,9 @@ FACTORS = ("district_id", "type_id", "material_id")
 MAX_EFFECTS = 1_000
 # Pulls effects towards zero about as much as this many average sales would.
 SHRINKAGE_SALES = 1.0
+# Unit prices are binned by doubling. Those over two bins from the median count as mistyped.
+BIN_WIDTH = math.log(2)
+NEAR_BINS = 2
 DAYS_PER_YEAR = 365.25
 TREND_ORIGIN = date(2020, 1, 1)
 # Keeps the exponential finite and above zero, however far the trend is extended.
@@ -61,18 +67,8 @@ class PriceModel:
 
 def fit_price_model(sales: DataFrame) -> PriceModel | None:
     """Learn from sales with a positive ``cost`` and ``square``; None if there are none."""
-    log_unit_price = F.log("cost") - F.log("square")
-    reduced = (
-        sales.where(F.abs(log_unit_price) < float("inf"))
-        .groupBy(*FACTORS, F.year("date").alias("year"))
-        .agg(
-            F.count("*").alias("weight"),
-            F.avg(_years()).alias("years"),
-            F.percentile_approx(log_unit_price, 0.5, 200).alias("label"),
-        )
-    )
     with Scratch(sales.sparkSession) as scratch:
-        cells = scratch.keep(reduced.withColumn("levels", F.array(*_levels())))
+        cells = scratch.keep(_typical_prices(sales).withColumn("levels", F.array(*_levels())))
         sale_count = cells.agg(F.sum("weight")).first()[0]
         if not sale_count:
             return None
@@ -93,6 +89,29 @@ def fit_price_model(sales: DataFrame) -> PriceModel | None:
     return PriceModel(fitted.intercept, trend, dict(zip(levels, effects)))
 
 
+def _typical_prices(sales: DataFrame) -> DataFrame:
+    """Per kind of home and year: the mean log unit price of the sales near their median."""
+    cell, price = [*FACTORS, "year"], F.col("log_unit_price")
+    bins = (
+        sales.withColumns({"year": F.year("date"), "log_unit_price": F.log(unit_price())})
+        .where(price < math.inf)
+        .groupBy(*cell, F.floor(price / BIN_WIDTH).alias("bin"))
+        .agg(
+            F.count("*").alias("weight"),
+            F.sum(_years()).alias("years"),
+            F.sum(price).alias("label"),
+        )
+    )
+    whole_cell = Window.partitionBy(*cell)
+    past_half = 2 * F.sum("weight").over(
+        whole_cell.orderBy("bin")
+    ) >= F.sum("weight").over(whole_cell)
+    median_bin = F.min(F.when(F.col("past_half"), F.col("bin"))).over(whole_cell)
+    centred = bins.withColumn("past_half", past_half).withColumn("off", F.col("bin") - median_bin)
+    means = [(F.sum(name) / F.sum("weight")).alias(name) for name in ("years", "label")]
+    return centred.where(F.abs("off") <= NEAR_BINS).groupBy(*cell).agg(summed("weight"), *means)
+
+
 def _frequent_levels(cells: DataFrame) -> list[str]:
     weights = cells.select(F.explode("levels").alias("level"), "weight").dropna()
     totals = weights.groupBy("level").agg(F.sum("weight").alias("weight"))

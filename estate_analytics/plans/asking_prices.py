@@ -12,7 +12,7 @@ from estate_analytics.functions.dates import months_before
 from estate_analytics.functions.money import unit_price
 from estate_analytics.functions.numeric import above_mean, to_hundredths
 from estate_analytics.operators.feeds import DELETE, INSERT, UPDATE, distinct_changes, op_is
-from estate_analytics.operators.joins import attach_summary, broadcast_if_few, with_listing
+from estate_analytics.operators.joins import attach, broadcast_if_few, with_listing
 from estate_analytics.operators.lookups import where_known, where_named, with_names
 from estate_analytics.operators.pricing import capture_price_history, compound_markdowns
 from estate_analytics.operators.summaries import (
@@ -132,7 +132,7 @@ def unit_price_vs_district(
     label = first_that_applies(
         {vocabulary.ABOVE_MEAN: above_mean("sqm_price", "district_mean")}, vocabulary.BELOW_MEAN
     )
-    return attach_summary(priced, means, peers).select("id", "sqm_price", label.alias("label"))
+    return attach(priced, means, peers).select("id", "sqm_price", label.alias("label"))
 
 
 def unit_price_quantiles(spark: SparkSession, source: Source) -> DataFrame:
@@ -168,19 +168,20 @@ def price_history_report(
         )
         .where(~F.col("deleted"))
     )
-    entries = distinct_changes(capture_price_history(changes))
-    difference = F.col("new_price") - F.col("current_price")
+    entries = attach(capture_price_history(changes), current, ["object_id"], "inner")
+    recorded, now = F.col("new_price"), F.col("current_price")
+    difference = recorded - now
     label = first_that_applies(
-        {vocabulary.PRICE_HIGHER: difference > 0, vocabulary.PRICE_LOWER: difference < 0},
+        {vocabulary.PRICE_HIGHER: recorded > now, vocabulary.PRICE_LOWER: recorded < now},
         vocabulary.PRICE_SAME,
     )
-    return attach_summary(entries, current, ["object_id"], "inner").select(
+    return distinct_changes(entries).select(
         "seq",
         "object_id",
         "date_changed",
         "new_price",
         to_hundredths(difference).alias("diff"),
-        to_hundredths(F.try_divide(difference, "current_price") * 100).alias("diff_percent"),
+        to_hundredths(F.try_divide(difference, now) * 100).alias("diff_percent"),
         label.alias("label"),
     )
 

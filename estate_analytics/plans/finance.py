@@ -15,7 +15,7 @@ from estate_analytics.functions.numeric import count_distinct_below_64
 from estate_analytics.functions.people import NAME_PARTS
 from estate_analytics.functions.words import amount_in_legacy_words, amount_in_words, whole_roubles
 from estate_analytics.operators.attendance import is_entry
-from estate_analytics.operators.joins import keyed, with_listing, with_realtor
+from estate_analytics.operators.joins import attach_listing, keyed, with_realtor
 from estate_analytics.operators.lookups import where_named
 from estate_analytics.operators.summaries import deal_totals, pay_per_surname
 from estate_analytics.sources.tables import Source, open_tables
@@ -99,7 +99,7 @@ def monthly_premiums(
     tables = open_tables(spark, source)
     deals = tables.during("deals", Period.month(year, month))
     if type_name is not None:
-        deals = with_listing(deals, where_named(tables.listings, tables.lookups, type=type_name))
+        deals = attach_listing(deals, where_named(tables.listings, tables.lookups, type=type_name))
     premiums = deal_totals(deals, "realtor_id").withColumn("premium", F.col("revenue") * rate)
     earners = with_realtor(premiums.where(F.col("premium") > limit), tables.realtors, *NAME_PARTS)
     return earners.select("realtor_id", *NAME_PARTS, "premium")
@@ -124,14 +124,17 @@ def commission_pay(
 def pay_range(
     spark: SparkSession, source: Source, *, year: int | None = None, month: int | None = None
 ) -> DataFrame:
-    """The lowest and highest single pay posting in each month, or in one."""
-    postings = open_tables(spark, source).salary_postings
-    dated = F.col("year").isNotNull() & F.col("month").isNotNull()
-    return (
-        postings.where(dated & equals_if_given(year=year, month=month))
-        .groupBy("year", "month")
-        .agg(F.min("salary").alias("min_salary"), F.max("salary").alias("max_salary"))
-    )
+    """The lowest and highest single pay posting in each month.
+
+    Asking for one month always gives one row, with nulls if nothing was posted.
+    """
+    postings = open_tables(spark, source).salary_postings.dropna(subset=["year", "month"])
+    wanted = postings.where(equals_if_given(year=year, month=month))
+    extremes = [F.min("salary").alias("min_salary"), F.max("salary").alias("max_salary")]
+    if year is None or month is None:
+        return wanted.groupBy("year", "month").agg(*extremes)
+    asked = [F.lit(year).cast("short").alias("year"), F.lit(month).cast("short").alias("month")]
+    return wanted.agg(*asked, *extremes)
 
 
 def realtor_month_statement(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from estate_analytics.functions.dates import Period
 from estate_analytics.functions.money import unit_price
 from estate_analytics.functions.numeric import percent_change
-from estate_analytics.operators.joins import with_listing
+from estate_analytics.operators.joins import attach_listing, with_listing
 from estate_analytics.operators.lookups import names_of, where_known, where_named, with_names
 from estate_analytics.operators.summaries import (
     deal_totals,
@@ -141,7 +141,7 @@ def district_price_trend(spark: SparkSession, source: Source) -> DataFrame:
     deals = tables.deals.where(F.col("date").isNotNull() & (F.col("cost") > 0))
     listings = where_known(tables.listings.where(F.col("square") > 0), tables.lookups, "district")
     yearly = (
-        with_listing(deals, listings, "district_id", "square")
+        attach_listing(deals, listings, "district_id", "square")
         .groupBy("district_id", _year())
         .agg(F.count("*").alias("deal_count"), F.avg(unit_price()).alias("mean_unit_price"))
     )
@@ -160,7 +160,7 @@ def market_reach_estimates(spark: SparkSession, source: Source) -> DataFrame:
     listings = where_known(tables.listings, tables.lookups, "district")
     counted = {"listings_sold": "object_id", "realtors_active": "realtor_id"}
     yearly = (
-        with_listing(tables.deals.where(F.col("date").isNotNull()), listings, "district_id")
+        attach_listing(tables.deals.where(F.col("date").isNotNull()), listings, "district_id")
         .groupBy("district_id", _year())
         .agg(
             F.count("*").alias("deal_count"),
@@ -185,7 +185,7 @@ def district_market_report(spark: SparkSession, source: Source) -> DataFrame:
     )
     sales = (
         deal_totals(
-            with_listing(tables.deals, listings, "district_id"), "district_id", "realtor_id"
+            attach_listing(tables.deals, listings, "district_id"), "district_id", "realtor_id"
         )
         .groupBy("district_id")
         .agg(summed("deal_count"), summed("revenue"), F.count("realtor_id").alias("realtor_count"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from estate_analytics import defaults
 from estate_analytics.functions.conditions import equals_if_given, first_that_applies
-from estate_analytics.operators.joins import attach_summary, with_listing, with_realtor
+from estate_analytics.operators.joins import attach, with_listing, with_realtor
 from estate_analytics.operators.lookups import where_named, with_names
 from estate_analytics.operators.summaries import pooled_mean_rate, rating_totals, summed
 from estate_analytics.sources.tables import Source, Tables, open_tables
@@ -58,9 +58,7 @@ def avg_rating_sold_by(
     pairs of sales and ratings are counted without being formed.
     """
     tables = open_tables(spark, source)
-    rated = attach_summary(
-        tables.deals, _totals_on(criterion, type_name, tables), ["object_id"], "inner"
-    )
+    rated = attach(tables.deals, _totals_on(criterion, type_name, tables), ["object_id"], "inner")
     per_realtor = rated.groupBy("realtor_id").agg(summed("rating_count"), summed("rate_sum"))
     named = tables.realtors.where(F.col("f_name").isNotNull() & equals_if_given(f_name=first_name))
     return (

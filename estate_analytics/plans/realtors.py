@@ -9,7 +9,7 @@ from estate_analytics import defaults
 from estate_analytics.functions.conditions import equals_if_given
 from estate_analytics.functions.dates import Period
 from estate_analytics.functions.people import NAME_PARTS, full_name, name_with_initials
-from estate_analytics.operators.joins import with_listing, with_realtor
+from estate_analytics.operators.joins import attach_listing, with_realtor
 from estate_analytics.operators.lookups import where_known, where_named, with_names
 from estate_analytics.operators.summaries import deal_totals, summed
 from estate_analytics.sources.tables import Source, open_tables
@@ -18,7 +18,7 @@ from estate_analytics.vocabulary import APARTMENTS, FLAT
 
 def _sales_of(listings: DataFrame, deals: DataFrame) -> DataFrame:
     """Each realtor's deal totals over some of the listings."""
-    return deal_totals(with_listing(deals, listings), "realtor_id")
+    return deal_totals(attach_listing(deals, listings), "realtor_id")
 
 
 def realtors_who_sold(spark: SparkSession, source: Source, *, rooms: int = 2) -> DataFrame:
@@ -123,7 +123,7 @@ def multi_district_realtors(
     of_type = where_named(tables.listings, tables.lookups, type=type_name)
     placed = where_known(of_type, tables.lookups, "district")
     wide_ranging = (
-        with_listing(tables.deals, placed, "district_id")
+        attach_listing(tables.deals, placed, "district_id")
         .groupBy("realtor_id")
         .agg(F.count_distinct("district_id").alias("districts"))
         .where(F.col("districts") > min_districts)
@@ -150,7 +150,7 @@ def sold_here_not_there(
     )
     ever_there = F.bool_or("is_there").alias("is_there")
     sellers = (
-        with_listing(tables.deals, in_either, "is_there").groupBy("realtor_id").agg(ever_there)
+        attach_listing(tables.deals, in_either, "is_there").groupBy("realtor_id").agg(ever_there)
     )
     return (
         with_realtor(sellers, tables.realtors, *NAME_PARTS)

@@ -17,8 +17,14 @@ from estate_analytics.functions.dates import (
 )
 from estate_analytics.functions.numeric import percent_change, to_hundredths
 from estate_analytics.functions.people import NAME_PARTS
-from estate_analytics.operators.feeds import INSERT, distinct_changes, op_is
-from estate_analytics.operators.joins import per_listing, with_listing, with_realtor
+from estate_analytics.operators.feeds import INSERT, op_is
+from estate_analytics.operators.joins import (
+    attach,
+    attach_listing,
+    keyed,
+    per_listing,
+    with_listing,
+)
 from estate_analytics.operators.lookups import where_named, with_names
 from estate_analytics.operators.pricing import with_price_in_force
 from estate_analytics.operators.summaries import cheaper_than_district, deal_totals
@@ -47,10 +53,11 @@ def price_gaps(
     """
     tables = open_tables(spark, source)
     listings = tables.listings.where(equals_if_given(floor=floor, id=object_id))
-    sales = with_listing(tables.deals, listings, "address", asking_price="cost")
+    sales = attach_listing(tables.deals, listings, "address", asking_price="cost")
     names = NAME_PARTS if name_realtor else ()
     if name_realtor:
-        sales = with_realtor(sales, tables.realtors, *names)
+        realtors = keyed(tables.realtors, "realtor_id", *names)
+        sales = attach(sales, realtors, ["realtor_id"], "inner", sample_from=tables.deals)
     return sales.select(
         F.col("id").alias("deal_id"),
         "address",
@@ -64,7 +71,7 @@ def price_gaps(
 def price_gap_counts(spark: SparkSession, source: Source, *, min_gap: float = 10_000) -> DataFrame:
     """By number of rooms, how many sales were further than a gap from the asking price."""
     tables = open_tables(spark, source)
-    sales = with_listing(tables.deals, tables.listings, "rooms", asking_price="cost")
+    sales = attach_listing(tables.deals, tables.listings, "rooms", asking_price="cost")
     far_off = sales.where(F.abs(F.col("cost") - F.col("asking_price")) > min_gap)
     return far_off.groupBy("rooms").agg(F.count("*").alias("deal_count"))
 
@@ -72,7 +79,7 @@ def price_gap_counts(spark: SparkSession, source: Source, *, min_gap: float = 10
 def max_flat_price_gap(spark: SparkSession, source: Source, *, with_rows: bool = True) -> DataFrame:
     """The sales of flats that fell furthest short of the asking price, or just that gap."""
     tables = open_tables(spark, source)
-    sales = with_listing(tables.deals, _flats(tables), "address", asking_price="cost").select(
+    sales = attach_listing(tables.deals, _flats(tables), "address", asking_price="cost").select(
         F.col("id").alias("deal_id"),
         "object_id",
         "address",
@@ -146,7 +153,7 @@ def quickly_sold_flats(
     """The sales of flats that came within a range of whole months after the posting day."""
     tables = open_tables(spark, source)
     posted, sold = F.col("posted"), F.col("date")
-    sales = with_listing(tables.deals, _flats(tables), "address", posted="date")
+    sales = attach_listing(tables.deals, _flats(tables), "address", posted="date")
     quick = sales.where(
         (sold >= posted) & whole_months(posted, sold).between(min_months, max_months)
     )
@@ -179,7 +186,7 @@ def recent_bargains(
         raise ValueError(f"The date is that of the 'sale' or the 'listing', not {date_of!r}")
     comparables = where_named(tables.listings, tables.lookups, type=baseline_type)
     cheap = cheaper_than_district(listings, comparables, tables.lookups)
-    return with_listing(deals, cheap, "address", "status").select(
+    return attach_listing(deals, cheap, "address", "status").select(
         F.col("id").alias("deal_id"),
         "address",
         label_of("status", vocabulary.STATUSES).alias("status_label"),
@@ -192,7 +199,7 @@ def sale_outcomes(
     """For every sale, the percent change from the asking price and the months on the market."""
     tables = open_tables(spark, source)
     listings = tables.listings.where(equals_if_given(id=object_id))
-    return with_listing(tables.deals, listings, asking_price="cost", posted="date").select(
+    return attach_listing(tables.deals, listings, asking_price="cost", posted="date").select(
         F.col("id").alias("deal_id"),
         "object_id",
         to_hundredths(percent_change(F.col("cost"), F.col("asking_price"))).alias("diff_percent"),
@@ -227,8 +234,7 @@ def asking_price_at_sale(spark: SparkSession, source: Source) -> DataFrame:
             "new_object_id"
         ).alias("object_id"), F.col("new_cost").alias("sale_price")
     )
-    priced = with_price_in_force(distinct_changes(sales), tables.listing_changes, tables.listings)
-    return priced.select(
+    return with_price_in_force(sales, tables.listing_changes, tables.listings).select(
         "seq",
         "object_id",
         "sale_price",
@@ -244,7 +250,7 @@ def estimate_sale_prices(
     """Learn prices from the sales before a day, and value the later sales without seeing theirs."""
     tables = open_tables(spark, source)
     listings = tables.listings.where(F.col("square") > 0)
-    sales = with_listing(tables.deals.where(F.col("cost") > 0), listings, "square", *FACTORS)
+    sales = attach_listing(tables.deals.where(F.col("cost") > 0), listings, "square", *FACTORS)
     model = fit_price_model(sales.where(F.col("date") < learn_before))
     estimate = model.estimate() if model else F.lit(None).cast("double")
     return sales.where(F.col("date") >= learn_before).select(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from estate_analytics import defaults
 from estate_analytics.functions.conditions import equals_if_given
 from estate_analytics.functions.money import annuity_payment, unit_price
-from estate_analytics.operators.joins import keyed, per_listing, with_listing
+from estate_analytics.operators.joins import attach, keyed, per_listing, with_listing
 from estate_analytics.operators.lookups import where_named, with_names
 from estate_analytics.operators.ordering import number_rows
 from estate_analytics.operators.summaries import cheaper_than_district, rating_totals, room_totals
@@ -78,7 +78,7 @@ def flats_sold_above(
     """The distinct flats that realtors with a surname sold for more than a price."""
     tables = open_tables(spark, source)
     sellers = keyed(tables.realtors.where(equals_if_given(s_name=surname)), "realtor_id")
-    deals = tables.deals.where(F.col("cost") > min_price).join(sellers, "realtor_id", "left_semi")
+    deals = attach(tables.deals.where(F.col("cost") > min_price), sellers, ["realtor_id"], "inner")
     flats = where_named(tables.listings, tables.lookups, type=FLAT)
     sold = with_listing(deals.select("object_id").distinct(), flats, "address", "floor", "rooms")
     return sold.drop("object_id").distinct()

@@ -1,12 +1,14 @@
 """What is on the books: how many listings there are, where, and how large."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estate_analytics import defaults
 from estate_analytics.functions.conditions import equals_if_given, label_of
 from estate_analytics.functions.numeric import to_hundredths, without_noise
-from estate_analytics.operators.joins import attach_summary, with_listing
+from estate_analytics.operators.joins import attach, attach_listing, with_listing
 from estate_analytics.operators.lookups import where_named, with_names
 from estate_analytics.operators.summaries import room_totals
 from estate_analytics.sources.tables import Source, open_tables
@@ -96,14 +98,18 @@ def large_layouts_per_district(
 
 
 def room_breakdown(
-    spark: SparkSession, source: Source, *, object_id: int | None = None
+    spark: SparkSession,
+    source: Source,
+    *,
+    object_id: int | None = None,
+    labels: Sequence[str] = tuple(ROOM_TYPES.values()),
 ) -> DataFrame:
-    """Every room of every listing, or of one, with a readable room type."""
+    """Every room of every listing, or of one, with its type named by ``labels`` in code order."""
     tables = open_tables(spark, source)
     listings = tables.listings.where(equals_if_given(id=object_id))
-    return with_listing(tables.listing_rooms, listings).select(
+    return attach_listing(tables.listing_rooms, listings).select(
         "object_id",
-        label_of("room_type_id", ROOM_TYPES).alias("room"),
+        label_of("room_type_id", dict(enumerate(labels, 1))).alias("room"),
         F.col("square").alias("area"),
     )
 
@@ -116,7 +122,7 @@ def room_area_ratio(
     listings = tables.listings.where(equals_if_given(address=address))
     rooms = tables.listing_rooms.where(F.col("object_id").isNotNull())
     types = with_listing(room_totals(rooms, "room_type_id"), listings, whole_area="square")
-    return attach_summary(rooms, types, ["object_id", "room_type_id"], "inner").select(
+    return attach(rooms, types, ["object_id", "room_type_id"], "inner", nulls_match=True).select(
         "object_id",
         "room_type_id",
         to_hundredths(F.try_divide("whole_area", "square")).alias("ratio"),

@@ -7,10 +7,12 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Row-level joins leave a hot listing or realtor to adaptive execution, which splits it.
+    # The joins set the hottest keys aside themselves; adaptive execution evens out the rest.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM only interprets a longer method, which is slower than not fusing its operators.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python stack for every column expression slows down building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

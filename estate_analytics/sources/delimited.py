@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from estate_analytics.functions.conditions import any_of
-from estate_analytics.functions.parsing import parse_value
-from estate_analytics.sources.schemas import LEGACY_NAMES, SCHEMAS, conform_schema
+from estate_analytics.functions.conditions import any_of, holds
+from estate_analytics.functions.parsing import cast_value, parse_value, shape_of
+from estate_analytics.sources.schemas import SCHEMAS, conform_schema, with_current_names
 
 
 def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
@@ -15,20 +15,25 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     Empty and omitted trailing fields are null. A line is malformed if it is empty, has more fields
     than the schema, or holds a value that cannot be read.
     """
-    split = lines.withColumn("_fields", F.split("raw_line", "\t"))
-    texts = {
-        field.name: F.nullif(F.get("_fields", position), F.lit(""))
-        for position, field in enumerate(schema)
+    fields = F.when(F.col("raw_line").rlike(_line_shape(schema)), F.split("raw_line", "\t"))
+    texts = {name: F.get("_fields", position) for position, name in enumerate(schema.names)}
+    values = {
+        field.name: cast_value(F.nullif(texts[field.name], F.lit("")), field.dataType)
+        for field in schema
     }
-    typed = split.withColumns(
-        {field.name: parse_value(texts[field.name], field.dataType) for field in schema}
+    unreal = [(text != "") & F.col(name).isNull() for name, text in texts.items()]
+    return (
+        lines.withColumn("_fields", fields)
+        .withColumns(values)
+        .withColumn("malformed", holds(any_of([F.col("_fields").isNull(), *unreal])))
+        .drop("_fields")
     )
-    faults = [
-        F.coalesce("raw_line", F.lit("")) == "",
-        F.size("_fields") > len(schema),
-        *[text.isNotNull() & F.col(name).isNull() for name, text in texts.items()],
-    ]
-    return typed.withColumn("malformed", any_of(faults)).drop("_fields")
+
+
+def _line_shape(schema: StructType) -> str:
+    """One pattern for a whole line, which is quicker than one per field."""
+    fields = [f"{shape_of(field.dataType)}?" for field in schema]
+    return r"\A(?!\z)" + r"(?:\t|\z)".join(fields) + r"\z"
 
 
 def read_csv(spark: SparkSession, table: str, path: str) -> DataFrame:
@@ -38,7 +43,7 @@ def read_csv(spark: SparkSession, table: str, path: str) -> DataFrame:
     where bad lines should be set aside instead.
     """
     texts = spark.read.csv(path, header=True, escape='"', multiLine=True, enforceSchema=False)
-    texts = texts.withColumnsRenamed(dict(LEGACY_NAMES.get(table, {})))
+    texts = with_current_names(texts, table)
     present = [field for field in SCHEMAS[table] if field.name in texts.columns]
     return conform_schema(texts.select(*map(_parsed_or_error, present)), table)
 

@@ -132,9 +132,15 @@ LEGACY_LISTINGS = schema_of(
 )
 
 
+def with_current_names(rows: DataFrame, table: str) -> DataFrame:
+    """Rename a table's older columns, except where the current column is there as well."""
+    renames = LEGACY_NAMES.get(table, {}).items()
+    return rows.withColumnsRenamed({old: new for old, new in renames if new not in rows.columns})
+
+
 def conform_schema(rows: DataFrame, table: str) -> DataFrame:
     """Bring rows to a table's current schema: rename older columns, add and type the rest."""
-    renamed = rows.withColumnsRenamed(dict(LEGACY_NAMES.get(table, {})))
+    renamed = with_current_names(rows, table)
     present = set(renamed.columns)
 
     def value(name: str) -> Column:

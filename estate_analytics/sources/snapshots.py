@@ -7,6 +7,7 @@ overwritten while it is being read.
 """
 
 import copy
+import itertools
 import json
 import uuid
 from collections.abc import Mapping, Sequence
@@ -24,8 +25,8 @@ from estate_analytics.sources import files
 YEAR_FOLDER = "stored_year"
 PATCH_NUMBER = "_patch_number"
 
-# A table's patches are folded into one when there are this many.
-MAX_PATCHES = 16
+# This many patches, or appends of similar age, are folded into one by the next write.
+FOLD_AT = 16
 
 
 class ConcurrentPublishError(RuntimeError):
@@ -170,30 +171,41 @@ class SnapshotFolder:
         table = tables.setdefault(write.table, _Table())
         table.widen(write.rows)
         folder = f"part=v{self.version + 1}-{uuid.uuid4().hex}"
+        label = write.label if isinstance(write, Append) else None
         rows = write.rows
         if isinstance(write, Upsert):
             table.key = list(write.key)
         # Rows appended to a patched table are a patch too, or an older patch could hide them.
         if table.key:
-            rows = self._as_patch(rows)
-            if len(table.patches) >= MAX_PATCHES:
-                merged = self._patches(write.table, table).unionByName(
-                    rows, allowMissingColumns=True
-                )
-                rows, table.patches = latest_per_key(merged, table.key, PATCH_NUMBER), []
-            table.patches.append(folder)
+            rows = self._add_patch(write, table, folder)
+        elif write.year is not None:
+            table.yearly_parts[label or folder] = folder
+            rows = rows.withColumn(YEAR_FOLDER, write.year)
+        elif label or isinstance(write, Replace):
+            table.parts[label or folder] = folder
         else:
-            label = write.label if isinstance(write, Append) and write.label else folder
-            if write.year is None:
-                table.parts[label] = folder
-            else:
-                table.yearly_parts[label] = folder
-                rows = rows.withColumn(YEAR_FOLDER, write.year)
+            rows = self._add_part(write, table, folder)
         return rows, f"{self.path}/{write.table}/{folder}"
 
-    def _as_patch(self, rows: DataFrame) -> DataFrame:
-        deleted = F.col(DELETED) if DELETED in rows.columns else F.lit(False)
-        return rows.withColumns({DELETED: deleted, PATCH_NUMBER: F.lit(self.version + 1)})
+    def _add_part(self, write: Append, table: _Table, folder: str) -> DataFrame:
+        """Fold each full tier of appends into one part of the next, so that parts stay few."""
+        rows = write.rows
+        for tier in itertools.count():
+            peers = [label for label in table.parts if label.startswith(f"_tier {tier} ")]
+            if len(peers) < FOLD_AT:
+                table.parts[f"_tier {tier} {folder}"] = folder
+                return rows
+            folded = self._scan(write.table, [*map(table.parts.pop, peers)], table.schema())
+            rows = folded.unionByName(rows, allowMissingColumns=True)
+
+    def _add_patch(self, write: Write, table: _Table, folder: str) -> DataFrame:
+        deleted = F.col(DELETED) if DELETED in write.rows.columns else F.lit(False)
+        rows = write.rows.withColumns({DELETED: deleted, PATCH_NUMBER: F.lit(self.version + 1)})
+        if len(table.patches) >= FOLD_AT:
+            merged = self._patches(write.table, table).unionByName(rows, allowMissingColumns=True)
+            rows, table.patches = latest_per_key(merged, table.key, PATCH_NUMBER), []
+        table.patches.append(folder)
+        return rows
 
     def _patches(self, name: str, table: _Table) -> DataFrame:
         schema = table.schema(**{DELETED: "boolean", PATCH_NUMBER: "integer"})

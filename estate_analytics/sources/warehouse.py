@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from estate_analytics.operators.joins import relevant_to
 from estate_analytics.sources.schemas import STATE_TABLES
 from estate_analytics.sources.scratch import new_folder
 from estate_analytics.sources.snapshots import Replace, SnapshotFolder, Write, empty_table
@@ -46,10 +47,10 @@ class Warehouse(Tables):
             return rows
         lowest, highest = rows.agg(F.min(key), F.max(key)).first()
         nearby = self.folder.read(name).where(F.col(key).between(lowest, highest))
-        return rows.join(nearby, key, "left_anti")
+        return rows.join(relevant_to(rows, nearby.select(key), key), key, "left_anti")
 
     def publish(self, *writes: Write, marks: Mapping[str, object] | None = None) -> None:
-        """Publish the writes together. A table's first change starts from a copy of the source's."""
+        """Publish the writes together. A table's first change starts from a copy of the input."""
         first_copies = [
             Replace(write.table, self.inputs.table(write.table))
             for write in writes

@@ -11,6 +11,23 @@ from estate_analytics.operators import joins
 from tests.compare import assert_matches_sql
 
 REPORT_NAMES = [name for name, query in QUERIES.items() if inspect.getmodule(query) in REPORTS]
+ROW_LEVEL_JOINS = [
+    "accrue_bonuses",
+    "admit_room_requests",
+    "asking_price_at_sale",
+    "avg_rating_sold_by",
+    "district_market_report",
+    "load_deal_files",
+    "max_flat_price_gap",
+    "migrate_legacy_listings",
+    "post_commission_pay",
+    "price_gaps",
+    "price_history_report",
+    "process_deal_changes",
+    "reject_low_rated_sales",
+    "room_area_ratio",
+    "stream_rating_intake",
+]
 
 
 @pytest.fixture(autouse=True)
@@ -59,42 +76,33 @@ def test_a_small_batch_filters_a_large_table_without_a_shuffle(spark):
     assert relevant.count() == 3
 
 
+@pytest.fixture
+def few_rows_are_hot(monkeypatch):
+    monkeypatch.setattr(joins, "MIN_SAMPLED_BYTES", 0)
+    monkeypatch.setattr(joins, "HOT_KEY_SAMPLE", 1.0)
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 8)
+
+
+@pytest.mark.parametrize("name", ROW_LEVEL_JOINS)
+def test_setting_hot_keys_aside_changes_no_result(spark, awkward, few_rows_are_hot, name):
+    assert_matches_sql(QUERIES[name](spark, awkward), QUERIES[name], awkward)
+
+
 @pytest.mark.parametrize(
-    "name",
-    [
-        "asking_price_at_sale",
-        "price_history_report",
-        "room_area_ratio",
-        "room_breakdown",
-        "sale_outcomes",
-    ],
+    "name", ["price_gaps", "room_area_ratio", "room_breakdown", "sale_outcomes"]
 )
-def test_a_listing_with_a_third_of_the_rows_is_split_in_row_level_joins(spark, settings, name):
-    settings(
-        {
-            "spark.sql.shuffle.partitions": "64",
-            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-        }
-    )
-    key, noise = F.col("id"), F.abs(F.hash("id")) / 7
-    listing = F.when(key % 3 == 0, 1).otherwise(key % 2000)
-    rows = spark.range(60_000).withColumns(
-        {
-            **dict.fromkeys(["object_id", "new_object_id"], listing),
-            **dict.fromkeys(["cost", "new_cost", "square"], noise),
-            **{
-                "seq": key,
-                "op": F.lit("INSERT"),
-                "ts": F.lit("2023-06-01"),
-                "room_type_id": F.lit(1),
-            },
-        }
+def test_no_task_gets_a_third_of_the_rows_even_if_they_are_copies(
+    spark, settings, few_rows_are_hot, name
+):
+    settings({"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.enabled": "false"})
+    key = F.when(F.col("id") % 3 == 0, 1).otherwise(F.col("id"))
+    rows = spark.range(0, 30_000, numPartitions=16).withColumns(
+        {"object_id": key, "realtor_id": key, "floor": F.lit(2), "square": F.lit(5.0)}
     )
-    facts = dict.fromkeys(["deals", "deal_changes", "listing_changes", "listing_rooms"], rows)
 
-    result = QUERIES[name](spark, {**facts, "listings": rows.where(key < 2000)})
-    result.collect()
+    result = QUERIES[name](
+        spark, dict.fromkeys(["deals", "listing_rooms", "listings", "realtors"], rows)
+    )
 
-    assert "skew=true" in plan_of(result)
+    sizes = [row["count"] for row in result.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 30_000 and max(sizes) < 2_000

@@ -1,6 +1,6 @@
 """A parameter changes a report just as the matching edit changes the report's plain SQL."""
 
-from datetime import date, time
+from datetime import date, datetime, time
 
 import pytest
 
@@ -100,6 +100,12 @@ EDITS = [
             ", r.s_name, r.f_name, r.t_name": "",
         },
     ),
+    ("monthly_payroll", {"team_goal": "no_lateness"}, {"max(overtime)": "max(late)"}),
+    (
+        "room_breakdown",
+        {"labels": ["Кухня", "Гостиная", "Спальня", "Спальня"]},
+        {"Туалет": "Спальня"},
+    ),
     ("quickly_sold_flats", {"min_months": 0, "max_months": 3}, {"1 AND 4": "0 AND 3"}),
     (
         "recent_bargains",
@@ -205,6 +211,31 @@ def test_a_namesakes_sale_elsewhere_counts_only_if_its_type_does(spark, source):
     assert rows_of(QUERIES["sold_here_not_there"](spark, folder, type_name=HOUSE)) == [("A  ",)]
 
 
+def test_leaving_early_can_count_as_lateness(spark, source):
+    exits = [time(12, 50), time(13), time(17, 55)]
+    swipes = [
+        {"realtor_id": 1, "action_type": 2, "action_time": datetime.combine(date(2023, 5, 2), at)}
+        for at in exits
+    ]
+    folder = source(realtors=numbered({"base_salary": 1000}), badge_events=numbered(*swipes))
+
+    def pay(schedule):
+        return (
+            QUERIES["monthly_payroll"](spark, folder, schedule=schedule, team_goal="no_lateness")
+            .first()
+            .pay
+        )
+
+    assert pay(Schedule()) == 1000 + 1000 + 200 + 300 + 250
+    assert pay(Schedule(early_exits_count=True)) == 1000 + 950 + 200 + 250
+
+
+def test_a_month_without_postings_has_an_empty_pay_range(spark, awkward):
+    assert rows_of(QUERIES["pay_range"](spark, awkward, year=1990, month=1)) == [
+        (1990, 1, None, None)
+    ]
+
+
 def test_a_million_equal_prices_are_all_equal_to_their_mean(spark):
     listings = spark.range(1_000_000, numPartitions=1).selectExpr(
         "id", "1 AS district_id", "1 AS cost", "10 AS square"

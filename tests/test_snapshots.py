@@ -70,7 +70,7 @@ def test_a_labelled_append_replaces_only_its_own_rows(folder, rows):
 
 
 def test_patches_survive_being_folded(spark, target, folder, rows, monkeypatch):
-    monkeypatch.setattr(snapshots, "MAX_PATCHES", 2)
+    monkeypatch.setattr(snapshots, "FOLD_AT", 2)
     folder.publish(Replace("a", rows(1, 4, "base")))
     folder.publish(Upsert("a", rows(3, 4, "gone").withColumn(DELETED, F.lit(True))))
     folder.publish(Upsert("a", rows(2, 2, "older")))
@@ -82,6 +82,18 @@ def test_patches_survive_being_folded(spark, target, folder, rows, monkeypatch):
     ]
 
 
+def test_many_appends_end_up_in_few_folders(spark, target, folder, rows, monkeypatch):
+    monkeypatch.setattr(snapshots, "FOLD_AT", 2)
+    folder.publish(Append("a", rows(0, 0, "kept apart"), label="may"))
+    for key in range(1, 11):
+        folder.publish(Append("a", rows(key, key, "batch")))
+
+    table = stored(spark, target, "a")
+    assert sorted(row.id for row in table.collect()) == list(range(11))
+    assert len({Path(file).parent for file in table.inputFiles()}) == 3
+    assert rows_of(folder.read_appended("a", "may")) == [(0, "kept apart")]
+
+
 def test_a_column_cannot_change_its_type(folder, rows):
     folder.publish(Replace("a", rows(1, 1, "text")))
     with pytest.raises(TypeError, match="value"):
