@@ -65,20 +65,21 @@ def _entries(feed: str, judged: DataFrame) -> Append:
 
 
 def _pending(warehouse: Warehouse, feed: str, *operations: str) -> DataFrame:
-    return warehouse.not_yet_in(
-        _journal(feed), distinct_changes(warehouse.table(feed), *operations)
-    )
+    changes = distinct_changes(warehouse.table(feed), *operations)
+    return warehouse.not_yet_in(_journal(feed), changes)
 
 
-def _feed_writes(warehouse: Warehouse, scratch: Scratch) -> list[Write]:
-    applied = warehouse.stored_or_empty(
-        _journal("listing_changes"), schema_of(seq=LONG, object_id=LONG)
-    )
+def _judged_listing_changes(warehouse: Warehouse) -> DataFrame:
+    """The new listing changes. One that is older than an earlier run's is passed over."""
+    keys = schema_of(seq=LONG, object_id=LONG)
+    applied = warehouse.stored_or_empty(_journal("listing_changes"), keys)
     sent = derive_listing_cost(_pending(warehouse, "listing_changes", INSERT, UPDATE, DELETE))
     verdict = first_that_applies({"superseded": F.col("stale")}, ACCEPTED)
-    listing_changes = scratch.keep(
-        with_stale_flag(sent, applied, "object_id").withColumn("verdict", verdict)
-    )
+    return with_stale_flag(sent, applied, "object_id").withColumn("verdict", verdict)
+
+
+def _feed_writes(warehouse: Warehouse, scratch: Scratch) -> list[Write]:
+    listing_changes = scratch.keep(_judged_listing_changes(warehouse))
     current_changes = listing_changes.where(is_accepted())
     balances = warehouse.stored_or_empty("bonuses", BALANCES)
     deals, rooms, writes = cascade.run_cascade(
@@ -93,6 +94,7 @@ def _feed_writes(warehouse: Warehouse, scratch: Scratch) -> list[Write]:
     history = writes.where(~F.col(DELETED)).select(
         "object_id", "new_price", F.col("ts").alias("date_changed")
     )
+    seller = F.coalesce("new_realtor_id", "old_realtor_id")
     return [
         Upsert("listings", cascade.listing_upserts(writes, current_changes, warehouse.listings)),
         Append("price_history", history),
@@ -102,10 +104,7 @@ def _feed_writes(warehouse: Warehouse, scratch: Scratch) -> list[Write]:
         Append("deal_log", audit_sales(sales)),
         _entries("listing_changes", listing_changes),
         _entries("room_requests", rooms),
-        _entries(
-            "deal_changes",
-            deals.withColumn("realtor_id", F.coalesce("new_realtor_id", "old_realtor_id")),
-        ),
+        _entries("deal_changes", deals.withColumn("realtor_id", seller)),
     ]
 
 

@@ -37,9 +37,9 @@ def _load(spark: SparkSession, table: str, warehouse: Warehouse, strict: bool) -
             rejected.select("line_no", "verdict"), allowMissingColumns=True
         )
         warehouse.publish(
-            Append(
-                table, conform_schema(loaded, table)
-            ), _quarantine(rejected), Append(log, entries)
+            Append(table, conform_schema(loaded, table)),
+            _quarantine(rejected),
+            Append(log, entries),
         )
     return warehouse.table(log)
 

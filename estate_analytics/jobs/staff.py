@@ -75,9 +75,8 @@ def monthly_payroll(
     if year is None:
         swipes, period = warehouse.badge_events, f"{month:02d}"
     else:
-        swipes, period = warehouse.during(
-            "badge_events", Period.month(year, month)
-        ), f"{year}-{month:02d}"
+        swipes = warehouse.during("badge_events", Period.month(year, month))
+        period = f"{year}-{month:02d}"
     with Scratch(spark) as scratch:
         staff = scratch.keep(
             with_attendance(warehouse.realtors, attendance_totals(swipes, schedule))
@@ -113,9 +112,8 @@ def post_commission_pay(
         F.lit(start.year).alias("year"),
         F.col("pay").alias("salary"),
     )
-    stamped = conform_schema(postings, "salary_postings").withColumn(
-        "posting_id", F.lit(posting_id)
-    )
+    typed = conform_schema(postings, "salary_postings")
+    stamped = typed.withColumn("posting_id", F.lit(posting_id))
     warehouse.publish(Append("salary_postings", stamped, label=posting_id))
     is_new = holds(F.col("posting_id") == posting_id).alias("is_new")
     return warehouse.salary_postings.select(*SCHEMAS["salary_postings"].names, is_new)

@@ -59,9 +59,8 @@ def with_time_added(events: DataFrame, schedule: Schedule = OFFICE_HOURS) -> Dat
     late = F.when(is_entry(), past(start, lunch_start) + past(lunch_end, end))
     if schedule.early_exits_count:
         late = late.when(is_exit(), short_of(start, lunch_start) + short_of(lunch_end, end))
-    overtime = F.when(is_entry(), start - clock).when(
-        is_exit(), past(lunch_start, lunch_end) + past(end, 24 * MICROS_PER_HOUR)
-    )
+    stayed_on = past(lunch_start, lunch_end) + past(end, 24 * MICROS_PER_HOUR)
+    overtime = F.when(is_entry(), start - clock).when(is_exit(), stayed_on)
     timed = events.withColumn("_clock", micros_since_midnight(F.col("action_time")))
     added = {"late_micros": late, "overtime_micros": overtime}
     never_negative = {name: F.greatest(value, F.lit(0)) for name, value in added.items()}

@@ -27,7 +27,7 @@ from estate_analytics.operators.deal_rules import (
 )
 from estate_analytics.operators.feeds import DELETE, DELETED, INSERT, latest_per_key, op_is
 from estate_analytics.operators.integrity import with_unknown_reference
-from estate_analytics.operators.joins import attach
+from estate_analytics.operators.joins import attach, keyed, relevant_to
 from estate_analytics.operators.ordering import last_before, max_before, with_running
 from estate_analytics.operators.room_rules import judge_room_requests
 from estate_analytics.operators.screening import ACCEPTED, is_accepted
@@ -73,11 +73,8 @@ def run_cascade(
     )
     judged = scratch.keep(_with_status_verdicts(settled))
     asking_price = F.when(F.col("rewritten"), _cost_on_write()).otherwise(F.col("listing.cost"))
-    deals = judged.where(_from(DEAL_FEED)).select(
-        *deal_changes.columns, "object_id", "verdict", price_warning(asking_price).alias(
-            "price_warning"
-        )
-    )
+    warned = judged.where(_from(DEAL_FEED)).withColumn("price_warning", price_warning(asking_price))
+    deals = warned.select(*deal_changes.columns, "object_id", "verdict", "price_warning")
     return Cascade(deals, scratch.keep(judge_room_requests(requests, scratch)), _writes(judged))
 
 
@@ -85,18 +82,15 @@ def listing_upserts(
     writes: DataFrame, listing_changes: DataFrame, listings: DataFrame
 ) -> DataFrame:
     """The final row of every written listing: its latest version, as its last write left it."""
-    outcome = writes.select(
-        "object_id", "status", "cost", DELETED, F.struct(*POSITION).alias("when")
-    )
-    last_writes = latest_per_key(outcome, ["object_id"], "when").drop("when")
+    positioned = writes.withColumn("position", F.struct(*POSITION))
+    outcomes = positioned.select("object_id", "position", "status", "cost", DELETED)
+    last_writes = latest_per_key(outcomes, ["object_id"], "position")
     rest = F.struct(*[name for name in LISTING_VALUES if name not in ("status", "cost")])
-    sent = latest_per_key(
-        listing_changes.select("object_id", "seq", rest.alias("sent")), ["object_id"]
-    )
+    versions = listing_changes.select("object_id", "seq", rest.alias("sent"))
     stored = listings.select(F.col("id").alias("object_id"), rest.alias("stored"))
     return (
-        last_writes.join(sent, "object_id", "left")
-        .join(stored, "object_id", "left")
+        last_writes.join(latest_per_key(versions, ["object_id"]), "object_id", "left")
+        .join(relevant_to(writes, stored, "object_id"), "object_id", "left")
         .withColumn("rest", F.coalesce("sent", "stored"))
         .select(F.col("object_id").alias("id"), "status", "cost", "rest.*", DELETED)
     )
@@ -120,9 +114,8 @@ def realtors_after_swipes(realtors: DataFrame, swipes: DataFrame) -> DataFrame:
     so_far = {name: F.col(name) if name in realtors.columns else F.lit(0) for name in TOTALS}
     totals = {name: add_present(so_far[name], F.col("added")[name]) for name in TOTALS}
     phone = F.when(changed, formatted_phone_once(F.col("contacts"))).otherwise(F.col("contacts"))
-    return (
-        realtors.join(added, "id", "left").withColumns({**totals, "contacts": phone}).drop("added")
-    )
+    joined = realtors.join(added, "id", "left")
+    return joined.withColumns({**totals, "contacts": phone}).drop("added")
 
 
 def _from(feed: int) -> Column:
@@ -172,12 +165,6 @@ def _with_listing_as_found(timeline: DataFrame, tables: Tables) -> DataFrame:
     ``since`` names the last listing change or attempted sale before the event. The withdrawals that
     share it with a sale are those that could have put the listing back on the market for that sale.
     """
-    stored = tables.listings.select(
-        F.col("id").alias("object_id"), _version(F.lit(True)).alias("stored")
-    )
-    facts = stored.join(low_rated_listings(tables.ratings), "object_id", "full").join(
-        room_totals(tables.listing_rooms), "object_id", "full"
-    )
     is_attempt = op_is(INSERT) & ~is_incomplete() & ~F.col("unknown_reference")
     ordered = with_running(
         timeline,
@@ -186,16 +173,28 @@ def _with_listing_as_found(timeline: DataFrame, tables: Tables) -> DataFrame:
         earlier=last_before(F.col("version")),
         since=last_before(F.when(_from(LISTING_FEED) | is_attempt, F.struct("feed", "seq"))),
     )
+    objection = F.when(_from(DEAL_FEED), standing_objection(F.col("listing.known")))
     return (
-        attach(ordered, facts, ["object_id"], sample_from=timeline)
+        attach(ordered, _stored_facts(timeline, tables), ["object_id"], sample_from=timeline)
         .withColumn("listing", F.coalesce("version", "earlier", "stored"))
-        .withColumn(
-            "objection", F.when(_from(DEAL_FEED), standing_objection(F.col("listing.known")))
-        )
+        .withColumn("objection", objection)
         .drop("version", "earlier", "stored")
     )
 
 
+def _stored_facts(timeline: DataFrame, tables: Tables) -> DataFrame:
+    """Per ``object_id``: the ``stored`` listing, if any, its ``room_area`` and ``low_rated``."""
+    versions = keyed(
+        tables.listings.withColumn("stored", _version(F.lit(True))), "object_id", "stored"
+    )
+    listings, ratings, rooms = (
+        relevant_to(timeline, table, "object_id")
+        for table in (versions, tables.ratings, tables.listing_rooms)
+    )
+    rated = listings.join(low_rated_listings(ratings), "object_id", "full")
+    return rated.join(room_totals(rooms), "object_id", "full")
+
+
 def _judge_withdrawals(events: DataFrame, balances: DataFrame, scratch: Scratch) -> DataFrame:
     """The withdrawals of sales, each with the bonus rule's ``objection`` if it has one.
 
@@ -225,21 +224,21 @@ def _judge_withdrawals(events: DataFrame, balances: DataFrame, scratch: Scratch)
 
 def _with_status_verdicts(events: DataFrame) -> DataFrame:
     """Add the ``verdict`` to sales, and whether an earlier one has ``rewritten`` the listing."""
-    sent_status = F.col("listing.status")
-    # A listing change may set a null status, so the status travels inside a struct.
-    setting = F.when(_from(LISTING_FEED), F.struct(sent_status.alias("status"))).when(
-        status_left().isNotNull(), F.struct(status_left().alias("status"))
-    )
+    own_status = F.col("listing.status")
+    # A listing change may set a null status, so it does not pass its status on. It only cancels
+    # what sales have set, after which the listing's own status applies again.
+    sets_status = _from(LISTING_FEED) | status_left().isNotNull()
     # A withdrawal always writes, and so does the first sale of a listing that was not sold.
-    writes = _from(DEAL_FEED) & (status_left() | (~status_left() & ~holds(~sent_status)))
+    writes = status_left().isNotNull() & (op_is(DELETE) | ~holds(~own_status))
     ordered = with_running(
-        events, "object_id", POSITION, last_setting=last_before(
-            setting
-        ), rewritten=max_before(writes)
-    )
-    status = F.when(F.col("last_setting").isNull(), sent_status).otherwise(
-        F.col("last_setting.status")
+        events,
+        "object_id",
+        POSITION,
+        set_by_sale=last_before(F.when(sets_status, _from(DEAL_FEED))),
+        status_set=last_before(status_left()),
+        rewritten=max_before(_from(DEAL_FEED) & writes),
     )
+    status = F.when(F.col("set_by_sale"), F.col("status_set")).otherwise(own_status)
     return ordered.withColumn("verdict", F.when(_from(DEAL_FEED), verdict_given(status)))
 
 

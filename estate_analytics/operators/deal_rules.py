@@ -118,15 +118,9 @@ def judge_deal_changes(changes: DataFrame, tables: Tables, scratch: Scratch) ->
     """Each change once, with its ``verdict`` and ``price_warning`` as if taken in ``seq`` order."""
     placed = with_object_id(changes)
     listings = keyed(tables.listings, "object_id", "status", asking_price="cost")
-    facts = (
-        relevant_to(placed, listings, "object_id")
-        .withColumn("known", F.lit(True))
-        .join(
-            low_rated_listings(relevant_to(placed, tables.ratings, "object_id")),
-            "object_id",
-            "full",
-        )
-    )
+    known = relevant_to(placed, listings, "object_id").withColumn("known", F.lit(True))
+    low_rated = low_rated_listings(relevant_to(placed, tables.ratings, "object_id"))
+    facts = known.join(low_rated, "object_id", "full")
     staffed = with_unknown_reference(placed, tables, ["realtor_id"], "new_")
     informed = distinct_changes(attach(staffed, facts, ["object_id"], sample_from=placed))
     screened = scratch.keep(informed.withColumn("objection", standing_objection(F.col("known"))))
@@ -144,16 +138,10 @@ def deal_upserts(accepted: DataFrame, deals: DataFrame) -> DataFrame:
         *[F.max_by(name, "seq").alias(name) for name in values],
         F.max_by(op_is(INSERT), F.when(~op_is(UPDATE), F.col("seq"))).alias("created"),
     )
-    stored = relevant_to(accepted, keyed(deals, "deal_id"), "deal_id").withColumn(
-        "stored", F.lit(True)
-    )
-    exists = holds(F.coalesce("created", "stored"))
-    decided = outcomes.join(stored, "deal_id", "left")
-    return as_upserts(
-        decided.withColumn(
-            "op", F.when(exists, UPDATE).otherwise(DELETE)
-        ), "deal_id", DEAL_VALUES, "new_"
-    )
+    stored = relevant_to(accepted, keyed(deals, "deal_id"), "deal_id")
+    decided = outcomes.join(stored.withColumn("stored", F.lit(True)), "deal_id", "left")
+    net_effect = F.when(F.coalesce("created", "stored"), UPDATE).otherwise(DELETE)
+    return as_upserts(decided.withColumn("op", net_effect), "deal_id", DEAL_VALUES, "new_")
 
 
 def sync_listing_status(listings: DataFrame, changes: DataFrame, newer_only: bool) -> DataFrame:

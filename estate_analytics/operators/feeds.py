@@ -69,9 +69,8 @@ def with_stale_flag(changes: DataFrame, applied: DataFrame, key: str) -> DataFra
 
 def deciding_changes(changes: DataFrame, applied: DataFrame, key: str) -> DataFrame:
     """Each key's last change, unless a later one has been applied already."""
-    latest = latest_per_key(changes, [key]).join(
-        _newest_applied(changes, applied, key), key, "left"
-    )
+    newest = _newest_applied(changes, applied, key)
+    latest = latest_per_key(changes, [key]).join(newest, key, "left")
     return latest.where(~_is_stale()).drop("_applied_seq")
 
 

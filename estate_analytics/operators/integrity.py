@@ -33,7 +33,8 @@ def length_faults(table: str) -> dict[str, Column]:
 def room_faults() -> dict[str, Column]:
     """Per limited column of a room, the condition that its value is out of range."""
     return {
-        "room_type_id": ~F.col("room_type_id").isin(*ROOM_TYPES), "square": F.col("square") <= 0
+        "room_type_id": ~F.col("room_type_id").isin(*ROOM_TYPES),
+        "square": F.col("square") <= 0,
     }
 
 
@@ -71,7 +72,7 @@ def find_violations(tables: Tables, scratch: Scratch) -> DataFrame:
     second pass broadcasts them to find the rows, and no table is shuffled row by row.
     """
     found = [suspects for table in STATE_TABLES for suspects in _suspect_keys(tables, table)]
-    suspects = scratch.keep(reduce(DataFrame.unionByName, found))
+    suspects = scratch.keep(reduce(DataFrame.union, found).toDF("place", "suspect"))
     findings = [rows for table in STATE_TABLES for rows in _findings(tables, table, suspects)]
     return (
         reduce(DataFrame.unionByName, findings)
@@ -99,16 +100,12 @@ def _suspect_keys(tables: Tables, table: str) -> Iterator[DataFrame]:
     rows = tables.table(table)
     if "id" in rows.columns:
         surplus = F.count("*") - count_distinct_below_64(F.pmod("id", F.lit(64)))
-        blocks = rows.groupBy(_id_block().alias("suspect")).agg(surplus.alias("surplus"))
-        yield blocks.where(F.col("surplus") > 0).select(
-            F.lit(f"{table}.id").alias("place"), "suspect"
-        )
+        blocks = rows.groupBy(_id_block().alias("block")).agg(surplus.alias("surplus"))
+        yield blocks.where(F.col("surplus") > 0).select(F.lit(f"{table}.id"), "block")
     for column in foreign_keys(table):
         values = rows.select(column).where(F.col(column).isNotNull()).distinct()
         dangling = values.join(_parent_keys(tables, column, column), column, "left_anti")
-        yield dangling.select(
-            F.lit(f"{table}.{column}").alias("place"), F.col(column).alias("suspect")
-        )
+        yield dangling.select(F.lit(f"{table}.{column}"), column)
 
 
 def _findings(tables: Tables, table: str, suspects: DataFrame) -> Iterator[DataFrame]:
@@ -116,12 +113,14 @@ def _findings(tables: Tables, table: str, suspects: DataFrame) -> Iterator[DataF
     row_id = F.col("id") if "id" in rows.columns else F.lit(None).cast("long")
     located = [F.lit(table).alias("table_name"), row_id.alias("row_id")]
 
-    def suspects_in(column: str) -> DataFrame:
-        values = suspects.where(F.col("place") == f"{table}.{column}").select("suspect")
-        return broadcast_if_small(values.toDF(f"suspect_{column}"), bounded_by=suspects)
+    def suspects_in(column: str, key: str) -> DataFrame:
+        values = suspects.where(F.col("place") == f"{table}.{column}")
+        flagged = values.select(F.col("suspect").alias(key), F.lit(True).alias(f"{key}_is_suspect"))
+        return broadcast_if_small(flagged, bounded_by=suspects)
 
     if "id" in rows.columns:
-        nearby = rows.join(suspects_in("id"), _id_block() == F.col("suspect_id"), "left_semi")
+        blocked = rows.withColumn("block", _id_block())
+        nearby = attach(blocked, suspects_in("id", "block"), ["block"], "inner")
         ids = nearby.groupBy("id").agg(F.count("*").alias("violations"))
         bad_ids = ids.where(F.col("id").isNull() | (F.col("violations") > 1))
         yield bad_ids.select(*located, F.inline(F.array(_rule("id", "bad_key"))), "violations")
@@ -130,13 +129,11 @@ def _findings(tables: Tables, table: str, suspects: DataFrame) -> Iterator[DataF
     if table == "listing_rooms":
         faults |= {(column, "out_of_range"): fault for column, fault in room_faults().items()}
     for column in foreign_keys(table):
-        rows = rows.join(suspects_in(column), F.col(column) == F.col(f"suspect_{column}"), "left")
-        faults[column, "orphan"] = F.col(f"suspect_{column}").isNotNull()
-    broken = F.array_compact(
-        F.array(*[F.when(fault, _rule(*rule)) for rule, fault in faults.items()])
-    )
-    offenders = rows.where(any_of(faults.values()))
-    yield offenders.select(*located, F.inline(broken), F.lit(1).alias("violations"))
+        rows = attach(rows, suspects_in(column, column), [column], sample_from=tables.table(table))
+        faults[column, "orphan"] = F.col(f"{column}_is_suspect")
+    broken = F.array(*[F.when(fault, _rule(*rule)) for rule, fault in faults.items()])
+    offenders = rows.where(any_of(faults.values())).withColumn("violations", F.lit(1))
+    yield offenders.select(*located, F.inline(F.array_compact(broken)), "violations")
 
 
 def _rule(column: str, rule: str) -> Column:

@@ -73,6 +73,8 @@ def attach(
         same_key = [own.eqNullSafe(other) if nulls_match else own == other for own, other in pairs]
         return left.join(right.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
+    if facts.select(*on).dtypes != table.select(*on).dtypes:
+        raise TypeError(f"{on} must have the same types on both sides, or they would hash apart")
     sampled = facts if sample_from is None else sample_from
     hot = [] if _gets_broadcast(table) else _hot_key_hashes(sampled, on)
     if not hot:

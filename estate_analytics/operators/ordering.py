@@ -102,27 +102,25 @@ def with_running(rows: DataFrame, key: str, order: Sequence[str], **values: Runn
     cuts = hot_positions[SAMPLES_PER_SLICE // 2 :: SAMPLES_PER_SLICE]
     sliced = _with_slice(rows, is_hot, position, cuts)
 
-    summaries = [
-        run.summarise(run.value, F.struct(*order)).alias(name) for name, run in values.items()
-    ]
-    per_slice = sliced.where(is_hot).groupBy(key, SLICE).agg(*summaries)
-    earlier = [
-        run.fold(F.col(name)).over(_before([key], [SLICE])).alias(name)
-        for name, run in values.items()
-    ]
-    carried = per_slice.select(key, SLICE, F.struct(*earlier)).toDF(
-        "_key", "_for_slice", "_carried"
-    )
-
-    # ``carried`` has at most one row per slice and one more per hot key; MAX_SLICES bounds both.
-    same_slice = (F.col(SLICE) == F.col("_for_slice")) & F.col(key).eqNullSafe(F.col("_key"))
-    joined = _fold(sliced, _before([key, SLICE], order), values).join(
-        F.broadcast(carried), same_slice, "left"
-    )
+    local = _fold(sliced, _before([key, SLICE], order), values)
+    # There is at most one carried row per slice and one more per hot key; MAX_SLICES bounds both.
+    carried = F.broadcast(_carried_into_slices(sliced.where(is_hot), key, order, values))
+    same_slice = (F.col(SLICE) == F.col("_into")) & F.col(key).eqNullSafe(F.col("_key"))
     totals = {
         name: run.combine(F.col("_carried")[name], F.col(name)) for name, run in values.items()
     }
-    return joined.withColumns(totals).drop(SLICE, *carried.columns)
+    return local.join(carried, same_slice, "left").withColumns(totals).drop(SLICE, *carried.columns)
+
+
+def _carried_into_slices(
+    sliced: DataFrame, key: str, order: Sequence[str], values: Mapping[str, Running]
+) -> DataFrame:
+    """For each slice of each key, the values over all the key's earlier slices."""
+    place, earlier = F.struct(*order), _before([key], [SLICE])
+    own = [run.summarise(run.value, place).alias(name) for name, run in values.items()]
+    carried = [run.fold(F.col(name)).over(earlier).alias(name) for name, run in values.items()]
+    per_slice = sliced.groupBy(key, SLICE).agg(*own)
+    return per_slice.select(key, SLICE, F.struct(*carried)).toDF("_key", "_into", "_carried")
 
 
 def _before(group: Sequence[str], order: Sequence[str]) -> WindowSpec:
@@ -143,11 +141,8 @@ def _sample(rows: DataFrame, position: Sequence[str]) -> list[Row]:
     wanted = slices * SAMPLES_PER_SLICE
     drawn = rows.select(*position).sample(min(wanted / total, 1.0), seed=0)
     ascending = drawn.orderBy(*position).limit(2 * wanted)
-    return (
-        ascending.select(position[0], F.to_json(F.struct(*position)))
-        .toDF("key", "position")
-        .collect()
-    )
+    whole = F.to_json(F.struct(*position)).alias("position")
+    return ascending.select(F.col(position[0]).alias("key"), whole).collect()
 
 
 def _with_slice(
@@ -157,7 +152,8 @@ def _with_slice(
     cuts_type = ArrayType(StructType([rows.schema[name] for name in position]))
     sliced = rows.withColumn(SLICE, F.when(is_hot, 0))
     for bit in reversed(range(len(cuts).bit_length())):
-        middles = F.from_json(F.lit(f"[{','.join(cuts[2**bit - 1 :: 2 ** (bit + 1)])}]"), cuts_type)
-        in_upper_half = holds(F.get(middles, F.col(SLICE)) <= F.struct(*position))
+        middles = ",".join(cuts[2**bit - 1 :: 2 ** (bit + 1)])
+        middle = F.get(F.from_json(F.lit(f"[{middles}]"), cuts_type), F.col(SLICE))
+        in_upper_half = holds(middle <= F.struct(*position))
         sliced = sliced.withColumn(SLICE, 2 * F.col(SLICE) + in_upper_half.cast("int"))
     return sliced

@@ -75,9 +75,8 @@ def _performance_percent() -> Column:
     """100, raised by overtime for those never late, else lowered by lateness with no floor."""
     late = F.col("late_micros")
     reward = OVERTIME_PERCENT_PER_HOUR * whole_units(F.col("overtime_micros"), MICROS_PER_HOUR)
-    per_span = F.when(late > MILD_LATENESS, SEVERE_PERCENT_PER_SPAN).otherwise(
-        MILD_PERCENT_PER_SPAN
-    )
+    is_mild = late <= MILD_LATENESS
+    per_span = F.when(is_mild, MILD_PERCENT_PER_SPAN).otherwise(SEVERE_PERCENT_PER_SPAN)
     return 100 + F.when(late == 0, reward).otherwise(-per_span * whole_units(late, LATE_SPAN))
 
 

@@ -9,8 +9,6 @@ import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
-from functools import reduce
-from operator import add
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
@@ -57,12 +55,9 @@ class PriceModel:
         """The expected sale price of a row with ``date``, ``square`` and the factors."""
         effects = constant(self.effects, "map<string, double>")
         terms = [F.coalesce(F.try_element_at(effects, level), F.lit(0.0)) for level in _levels()]
-        log_price = reduce(
-            add, terms, F.log("square") + self.intercept + self.yearly_trend * _years()
-        )
-        return F.exp(
-            F.least(F.greatest(log_price, F.lit(-LOG_PRICE_LIMIT)), F.lit(LOG_PRICE_LIMIT))
-        )
+        log_price = F.log("square") + self.intercept + self.yearly_trend * _years() + sum(terms)
+        limit = F.lit(LOG_PRICE_LIMIT)
+        return F.exp(F.least(F.greatest(log_price, -limit), limit))
 
 
 def fit_price_model(sales: DataFrame) -> PriceModel | None:
@@ -103,9 +98,8 @@ def _typical_prices(sales: DataFrame) -> DataFrame:
         )
     )
     whole_cell = Window.partitionBy(*cell)
-    past_half = 2 * F.sum("weight").over(
-        whole_cell.orderBy("bin")
-    ) >= F.sum("weight").over(whole_cell)
+    so_far = F.sum("weight").over(whole_cell.orderBy("bin"))
+    past_half = 2 * so_far >= F.sum("weight").over(whole_cell)
     median_bin = F.min(F.when(F.col("past_half"), F.col("bin"))).over(whole_cell)
     centred = bins.withColumn("past_half", past_half).withColumn("off", F.col("bin") - median_bin)
     means = [(F.sum(name) / F.sum("weight")).alias(name) for name in ("years", "label")]

@@ -39,9 +39,8 @@ def busy_districts(
     tables = open_tables(spark, source)
     listings = where_named(tables.listings, tables.lookups, type=type_name)
     sold = with_listing(deal_totals(tables.deals, "object_id"), listings, "district_id")
-    counts = (
-        with_names(sold, tables.lookups, "district").groupBy("district").agg(summed("deal_count"))
-    )
+    named = with_names(sold, tables.lookups, "district")
+    counts = named.groupBy("district").agg(summed("deal_count"))
     return counts.where(F.col("deal_count") > min_sales)
 
 
@@ -72,9 +71,8 @@ def district_sales_yoy(
         .agg(summed("n_prev"), summed("n_cur"))
         .where((n_prev > 0) & (n_cur > 0))
     )
-    change = ((n_cur - n_prev) * 100).cast("decimal(20, 0)") / (
-        n_cur if base == "current" else n_prev
-    )
+    base_count = n_cur if base == "current" else n_prev
+    change = ((n_cur - n_prev) * 100).cast("decimal(20, 0)") / base_count
     return with_names(districts, tables.lookups, "district").select(
         "district_id", "district", n_prev, n_cur, F.round(change).cast("long").alias("delta")
     )
@@ -183,10 +181,9 @@ def district_market_report(spark: SparkSession, source: Source) -> DataFrame:
         F.count_if("status").alias("for_sale_count"),
         F.avg(unit_price()).alias("mean_unit_price"),
     )
+    placed_deals = attach_listing(tables.deals, listings, "district_id")
     sales = (
-        deal_totals(
-            attach_listing(tables.deals, listings, "district_id"), "district_id", "realtor_id"
-        )
+        deal_totals(placed_deals, "district_id", "realtor_id")
         .groupBy("district_id")
         .agg(summed("deal_count"), summed("revenue"), F.count("realtor_id").alias("realtor_count"))
     )

@@ -220,9 +220,9 @@ def sale_speed(spark: SparkSession, source: Source, *, object_id: int | None = N
         vocabulary.VERY_SLOW: age >= 360,
     }
     return listings.withColumn("age", calendar_age(posted, sold)).select(
-        "id", first_that_applies(speeds).alias("message"), whole_months(
-            posted, sold
-        ).alias("months")
+        "id",
+        first_that_applies(speeds).alias("message"),
+        whole_months(posted, sold).alias("months"),
     )
 
 
@@ -230,9 +230,10 @@ def asking_price_at_sale(spark: SparkSession, source: Source) -> DataFrame:
     """Each newly recorded sale against the asking price that was in force at that moment."""
     tables = open_tables(spark, source)
     sales = tables.deal_changes.where(op_is(INSERT)).select(
-        "seq", "ts", F.col(
-            "new_object_id"
-        ).alias("object_id"), F.col("new_cost").alias("sale_price")
+        "seq",
+        "ts",
+        F.col("new_object_id").alias("object_id"),
+        F.col("new_cost").alias("sale_price"),
     )
     return with_price_in_force(sales, tables.listing_changes, tables.listings).select(
         "seq",

@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM only interprets a longer method, which is slower than not fusing its operators.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Increments and batches repeat the same plans, and more of them than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python stack for every column expression slows down building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

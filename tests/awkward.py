@@ -200,7 +200,9 @@ class _Maker(random.Random):
             fields[self.randrange(len(fields))] = self.choice(BAD_FIELDS)
         shaped = self.choice([fields] * 12 + [fields[:2], [*fields, ""], [], ["", ""]])
         return {
-            "line_no": 3 * number, "table_name": table, "raw_line": self.some(["\t".join(shaped)])
+            "line_no": 3 * number,
+            "table_name": table,
+            "raw_line": self.some(["\t".join(shaped)]),
         }
 
 

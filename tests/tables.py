@@ -54,7 +54,11 @@ def numbered(*rows: dict) -> Rows:
 def change(seq: int, op: str | None = None, **values: object) -> dict:
     """A feed row that was made ``seq`` minutes after the feeds start."""
     return {
-        "seq": seq, "op": op, "ts": FEED_START + timedelta(minutes=seq), "actor": "clerk", **values
+        "seq": seq,
+        "op": op,
+        "ts": FEED_START + timedelta(minutes=seq),
+        "actor": "clerk",
+        **values,
     }
 
 
@@ -63,7 +67,10 @@ def deal_values(
 ) -> dict:
     """The ``old`` or the ``new`` side of a change to a deal."""
     values = {
-        "object_id": object_id, "date": date(2023, 6, 1), "realtor_id": realtor_id, "cost": cost
+        "object_id": object_id,
+        "date": date(2023, 6, 1),
+        "realtor_id": realtor_id,
+        "cost": cost,
     }
     return {f"{side}_{name}": value for name, value in values.items()}
 

@@ -21,7 +21,9 @@ def assert_equals_replay(spark, target, tables, journal):
     agency = Agency(tables, cascading=True)
     expected = agency.apply_feeds(tables)
     details = {
-        "listing_changes": (), "room_requests": ("excess",), "deal_changes": ("price_warning",)
+        "listing_changes": (),
+        "room_requests": ("excess",),
+        "deal_changes": ("price_warning",),
     }
     outcomes = [
         ((row.feed, row.seq), (row.verdict, *[row[name] for name in details[row.feed]]))
@@ -88,7 +90,10 @@ def test_later_runs_add_only_what_is_new(spark, source, target, stop_at_publish)
     journal = cascade_all_rules(spark, folder, target=target)
 
     assert dict(rows_of(journal, "seq", "verdict")) == {
-        1: "accepted", 2: "accepted", 4: "superseded", 5: "accepted"
+        1: "accepted",
+        2: "accepted",
+        4: "superseded",
+        5: "accepted",
     }
     assert rows_of(stored(spark, target, "listings"), "id", "cost") == [(1, 100.0)]
     assert sorted(rows_of(stored(spark, target, "realtors"), "id", "contacts", "late_micros")) == [

@@ -86,9 +86,8 @@ def test_the_model_finds_a_known_rule_despite_typing_errors_and_never_peeks(spar
     deals, fair_prices = [], {}
     for listing in listings:
         key, year = listing["id"], draw.randrange(2012, 2024)
-        fair_prices[key] = listing["square"] * 1000 * (
-            1 + listing["district_id"]
-        ) * 1.1 ** (year - 2012)
+        unit_price = 1000 * (1 + listing["district_id"]) * 1.1 ** (year - 2012)
+        fair_prices[key] = listing["square"] * unit_price
         typed = fair_prices[key] * (1000 if key % 25 == 0 else 1)
         deals.append(
             {

@@ -94,9 +94,11 @@ def test_a_late_listing_change_enters_only_the_history(spark, source, target):
 
 def test_a_late_sale_is_judged_against_the_tables_as_they_stand(spark, source, target):
     folder = source(
-        listings=numbered(
-            {"status": True}
-        ), realtors=numbered({}), deals=[], ratings=[], deal_changes=[sale(9)]
+        listings=numbered({"status": True}),
+        realtors=numbered({}),
+        deals=[],
+        ratings=[],
+        deal_changes=[sale(9)],
     )
     feeds.process_deal_changes(spark, folder, target=target)
 
@@ -115,7 +117,11 @@ def test_bonus_through_a_correction_and_a_withdrawal(spark, source, target):
         **deal_values("new", 1, 1, 2000.0),
     )
     changes = [
-        withdrawal(1), sale(2), correction, withdrawal(4, cost=2000.0), sale(5, new_date=None)
+        withdrawal(1),
+        sale(2),
+        correction,
+        withdrawal(4, cost=2000.0),
+        sale(5, new_date=None),
     ]
 
     balances = feeds.accrue_bonuses(spark, source(deal_changes=changes), target=target)

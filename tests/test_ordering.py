@@ -6,6 +6,7 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from estate_analytics.operators import ordering
 from estate_analytics.operators.ordering import (
     last_before,
     max_before,
@@ -67,9 +68,12 @@ def test_running_values_equal_a_loop(spark, hot_keys):
     value = F.col("value")
 
     result = with_running(
-        frame, "key", [
-            "ts", "seq"
-        ], total=sum_before(value), top=max_before(value), last=last_before(value)
+        frame,
+        "key",
+        ["ts", "seq"],
+        total=sum_before(value),
+        top=max_before(value),
+        last=last_before(value),
     )
 
     seen, expected = {}, []
@@ -83,7 +87,10 @@ def test_running_values_equal_a_loop(spark, hot_keys):
     assert sorted(rows_of(result, "seq", "total", "top", "last")) == sorted(expected)
 
 
-def test_a_single_key_is_spread_over_tasks(spark):
+def test_a_single_key_is_spread_over_thousands_of_slices(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "ROWS_PER_SLICE", 20)
     frame = spark.range(50_000).withColumn("key", (F.col("id") < 0).cast("long"))
     result = with_running(frame, "key", ["id"], total=sum_before(F.col("id")))
-    assert largest_share(result.where(F.col("total") == F.col("id") * (F.col("id") - 1) / 2)) < 0.5
+    right = result.where(F.col("total") == F.col("id") * (F.col("id") - 1) / 2)
+    assert right.count() == 49_999
+    assert largest_share(right) < 0.05

@@ -1,5 +1,7 @@
 """Every query returns what its plain SQL does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from estate_analytics.catalog import QUERIES, plain_sql
@@ -18,20 +20,28 @@ TIMED = [
 
 
 @pytest.fixture(scope="module")
-def sample(data_dir):
-    return str(data_dir / "sf0.01")
+def comparisons(request, spark, data_dir, awkward, awkward_rows, tmp_path_factory):
+    """The selected comparisons, run side by side since none of them keeps all cores busy."""
+    no_rows = dict.fromkeys(awkward_rows, [])
+    folders = {
+        "sample": str(data_dir / "sf0.01"),
+        "awkward": awkward,
+        "empty": write_tables(tmp_path_factory.mktemp("empty"), **no_rows),
+    }
 
+    def compare(name, tables):
+        assert_matches_sql(QUERIES[name](spark, folders[tables]), QUERIES[name], folders[tables])
 
-@pytest.fixture(scope="module")
-def empty(awkward_rows, tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(awkward_rows, []))
+    selected = [item for item in request.session.items if "comparisons" in item.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        yield {item: pool.submit(compare, **item.callspec.params) for item in selected}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_sql(spark, request, name, tables):
-    folder = request.getfixturevalue(tables)
-    assert_matches_sql(QUERIES[name](spark, folder), QUERIES[name], folder)
+def test_query_matches_its_sql(request, comparisons, name, tables):
+    comparisons[request.node].result()
 
 
 @pytest.mark.parametrize("name", TIMED)

@@ -78,7 +78,9 @@ def test_patches_survive_being_folded(spark, target, folder, rows, monkeypatch):
     folder.publish(Append("a", rows(4, 4, "again")))
 
     assert sorted(rows_of(stored(spark, target, "a"))) == [
-        (1, "base", None), (2, "newer", "added"), (4, "again", None)
+        (1, "base", None),
+        (2, "newer", "added"),
+        (4, "again", None),
     ]
 
 
