@@ -109,17 +109,16 @@ def is_under(hours: float, worked_micros: Column) -> Column:
 def pair_swipes(events: DataFrame) -> DataFrame:
     """One timesheet row per realtor and day. An entry directly followed by an exit is a stay."""
     moment = F.col("action_time")
+    clock, day = F.col("clock"), ["realtor_id", "work_date"]
+    timed = usable_swipes(events).withColumns(
+        {"work_date": moment.cast("date"), "clock": micros_since_midnight(moment)}
+    )
     swipes = with_running(
-        usable_swipes(events),
-        "realtor_id",
-        ["action_time", "id"],
-        previous_time=last_before(moment),
-        follows_entry=last_before(is_entry()),
+        timed, day, ["clock", "id"], since=last_before(clock), was_inside=last_before(is_entry())
     )
-    same_day = F.col("previous_time").cast("date") == moment.cast("date")
-    length = micros_since_midnight(moment) - micros_since_midnight(F.col("previous_time"))
-    stays = swipes.withColumn("stay", F.when(is_exit() & F.col("follows_entry") & same_day, length))
-    return stays.groupBy("realtor_id", moment.cast("date").alias("work_date")).agg(
+    stay = F.when(is_exit() & F.col("was_inside"), clock - F.col("since"))
+    stays = swipes.withColumn("stay", stay)
+    return stays.groupBy(*day).agg(
         F.min(F.when(is_entry(), moment)).alias("first_entry"),
         F.max(F.when(is_exit(), moment)).alias("last_exit"),
         F.count("stay").alias("stays"),

@@ -155,7 +155,7 @@ def _interleave(
     )
     # The feed leads the struct, so the times of an earlier feed never win the comparison.
     own = F.struct("feed", "ts")
-    reached = with_running(events, "object_id", ["feed", "seq"], at=max_before(own))
+    reached = with_running(events, ["object_id"], ["feed", "seq"], at=max_before(own))
     return scratch.keep(reached.withColumn("at", F.greatest("at", own)["ts"]))
 
 
@@ -168,7 +168,7 @@ def _with_listing_as_found(timeline: DataFrame, tables: Tables) -> DataFrame:
     is_attempt = op_is(INSERT) & ~is_incomplete() & ~F.col("unknown_reference")
     ordered = with_running(
         timeline,
-        "object_id",
+        ["object_id"],
         POSITION,
         earlier=last_before(F.col("version")),
         since=last_before(F.when(_from(LISTING_FEED) | is_attempt, F.struct("feed", "seq"))),
@@ -232,7 +232,7 @@ def _with_status_verdicts(events: DataFrame) -> DataFrame:
     writes = status_left().isNotNull() & (op_is(DELETE) | ~holds(~own_status))
     ordered = with_running(
         events,
-        "object_id",
+        ["object_id"],
         POSITION,
         set_by_sale=last_before(F.when(sets_status, _from(DEAL_FEED))),
         status_set=last_before(status_left()),

@@ -124,7 +124,7 @@ def judge_deal_changes(changes: DataFrame, tables: Tables, scratch: Scratch) ->
     staffed = with_unknown_reference(placed, tables, ["realtor_id"], "new_")
     informed = distinct_changes(attach(staffed, facts, ["object_id"], sample_from=placed))
     screened = scratch.keep(informed.withColumn("objection", standing_objection(F.col("known"))))
-    ordered = with_running(screened, "object_id", ["seq"], status_set=last_before(status_left()))
+    ordered = with_running(screened, ["object_id"], ["seq"], status_set=last_before(status_left()))
     judged = ordered.withColumn("verdict", verdict_given(F.coalesce("status_set", "status")))
     warning = price_warning(F.col("asking_price")).alias("price_warning")
     return scratch.keep(judged.select(*changes.columns, "verdict", warning))

@@ -6,9 +6,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from estate_analytics.functions.conditions import any_of, first_that_applies, holds
+from estate_analytics.functions.conditions import any_of, first_that_applies
 from estate_analytics.functions.numeric import count_distinct_below_64
-from estate_analytics.operators.joins import attach, broadcast_if_small, relevant_to
+from estate_analytics.operators.joins import attach, broadcast_if_small, flag_unmatched, keyed
 from estate_analytics.operators.lookups import KINDS
 from estate_analytics.operators.screening import ACCEPTED
 from estate_analytics.sources.schemas import MAX_LENGTHS, SCHEMAS, STATE_TABLES
@@ -42,27 +42,22 @@ def with_unknown_reference(
     rows: DataFrame, tables: Tables, columns: Sequence[str], prefix: str = ""
 ) -> DataFrame:
     """Add ``unknown_reference``: one of the foreign keys is given but matches nothing."""
-    flagged = rows.withColumn("unknown_reference", F.lit(False))
-    for column in columns:
+    flags = {column: f"_unknown_{column}" for column in columns}
+    for column, flag in flags.items():
         key = prefix + column
-        parents = relevant_to(rows, _parent_keys(tables, column, key), key)
-        dangling = F.col(key).isNotNull() & F.col("_exists").isNull()
-        flagged = (
-            attach(flagged, parents, [key], sample_from=rows)
-            .withColumn("unknown_reference", F.col("unknown_reference") | dangling)
-            .drop("_exists")
-        )
-    return flagged
+        rows = flag_unmatched(rows, _parent_keys(tables, column, key), key, flag)
+    unknown = any_of(map(F.col, flags.values()))
+    return rows.withColumn("unknown_reference", unknown).drop(*flags.values())
 
 
 def check_rating_range(ratings: DataFrame, tables: Tables, low: float, high: float) -> DataFrame:
-    """Add a ``verdict`` on each rating's score and, if that passes, its references."""
-    off_scale = holds(~F.col("rate").between(low, high))
-    checked = with_unknown_reference(ratings.where(~off_scale), tables, foreign_keys("ratings"))
-    verdict = first_that_applies({"unknown_reference": F.col("unknown_reference")}, ACCEPTED)
-    return checked.select(*ratings.columns, verdict.alias("verdict")).unionByName(
-        ratings.where(off_scale).withColumn("verdict", F.lit("out_of_range"))
-    )
+    """Add a ``verdict`` on each rating's score and references. A null breaks no rule."""
+    checked = with_unknown_reference(ratings, tables, foreign_keys("ratings"))
+    rules = {
+        "out_of_range": ~F.col("rate").between(low, high),
+        "unknown_reference": F.col("unknown_reference"),
+    }
+    return checked.select(*ratings.columns, first_that_applies(rules, ACCEPTED).alias("verdict"))
 
 
 def find_violations(tables: Tables, scratch: Scratch) -> DataFrame:
@@ -83,11 +78,10 @@ def find_violations(tables: Tables, scratch: Scratch) -> DataFrame:
 
 def _parent_keys(tables: Tables, column: str, alias: str) -> DataFrame:
     """The ids that a foreign key may hold."""
-    found = [F.col("id").alias(alias), F.lit(True).alias("_exists")]
     if column in PARENT_TABLES:
-        return tables.table(PARENT_TABLES[column]).select(*found)
+        return keyed(tables.table(PARENT_TABLES[column]), alias)
     of_kind = tables.lookups.where(F.col("kind") == PARENT_KINDS[column])
-    return broadcast_if_small(of_kind.select(*found), bounded_by=tables.lookups)
+    return broadcast_if_small(keyed(of_kind, alias), bounded_by=tables.lookups)
 
 
 def _id_block() -> Column:

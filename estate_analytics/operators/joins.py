@@ -2,9 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from estate_analytics.sources.scratch import checkpointed
+
 MAX_BROADCAST_BYTES = 8 * 1024 * 1024
 MAX_BROADCAST_ROWS = 500_000
 
@@ -31,12 +33,13 @@ def broadcast_if_small(rows: DataFrame, bounded_by: DataFrame) -> DataFrame:
 
 
 def broadcast_if_few(rows: DataFrame) -> DataFrame:
-    """Count narrow rows, and broadcast them if they are few enough.
+    """Compute and count narrow rows, and broadcast them if they are few enough.
 
     This spares the other side a shuffle that adaptive execution would start before it learns the
     size of an aggregate.
     """
-    return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
+    computed = checkpointed(rows)
+    return F.broadcast(computed) if computed.count() <= MAX_BROADCAST_ROWS else computed
 
 
 def relevant_to(batch: DataFrame, table: DataFrame, key: str) -> DataFrame:
@@ -76,22 +79,45 @@ def attach(
     if facts.select(*on).dtypes != table.select(*on).dtypes:
         raise TypeError(f"{on} must have the same types on both sides, or they would hash apart")
     sampled = facts if sample_from is None else sample_from
-    hot = [] if _gets_broadcast(table) else _hot_key_hashes(sampled, on)
-    if not hot:
+    is_hot = None if _gets_broadcast(table) else find_hot_keys(sampled, on)
+    if is_hot is None:
         return join(facts, table)
-    is_hot = F.xxhash64(*on).isin(hot)
     hot_facts = join(facts.where(is_hot), F.broadcast(table.where(is_hot)))
     return join(facts.where(~is_hot), table).unionByName(hot_facts)
 
 
-def _hot_key_hashes(facts: DataFrame, on: Sequence[str]) -> list[int]:
-    """The hottest keys, as hashes so that null and compound keys need no special care."""
-    if _size(facts) < MIN_SAMPLED_BYTES:
-        return []
+def flag_unmatched(facts: DataFrame, parents: DataFrame, key: str, flag: str) -> DataFrame:
+    """Add a flag for the facts whose key is given but is not among the parents' keys.
+
+    Where the parents are too many to broadcast, the keys without a parent usually are not.
+    """
+    given = F.col(key).isNotNull()
+    if _gets_broadcast(parents):
+        marked = facts.join(parents.toDF("_mark"), F.col(key) == F.col("_mark"), "left")
+        return marked.withColumn(flag, given & F.col("_mark").isNull()).drop("_mark")
+    used = facts.where(given).select(key).distinct()
+    unmatched = used.join(relevant_to(facts, parents, key), key, "left_anti")
+    marked = attach(facts, broadcast_if_few(unmatched.withColumn("_mark", F.lit(True))), [key])
+    return marked.withColumn(flag, F.col("_mark").isNotNull()).drop("_mark")
+
+
+def fits_one_task(rows: DataFrame) -> bool:
+    """The rows are so few that a hot key among them does no harm."""
+    return _size(rows) < MIN_SAMPLED_BYTES
+
+
+def find_hot_keys(facts: DataFrame, on: Sequence[str]) -> Column | None:
+    """The condition that a row has one of at most ``MAX_HOT_KEYS`` hot keys; None without any.
+
+    Keys are compared by hash, so that null and compound keys need no special care.
+    """
+    if fits_one_task(facts):
+        return None
     sample = facts.select(*on).sample(HOT_KEY_SAMPLE, seed=0)
     counts = sample.groupBy(F.xxhash64(*on).alias("hash")).count()
     hot = counts.where(F.col("count") >= HOT_KEY_ROWS * HOT_KEY_SAMPLE)
-    return [row.hash for row in hot.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
+    hashes = [row.hash for row in hot.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
+    return F.xxhash64(*on).isin(hashes) if hashes else None
 
 
 def keyed(parents: DataFrame, key: str, *columns: str, **renamed: str) -> DataFrame:

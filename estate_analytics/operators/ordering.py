@@ -13,6 +13,7 @@ from pyspark.sql.types import ArrayType, StructType
 from estate_analytics.functions.conditions import holds
 from estate_analytics.functions.literals import constant
 from estate_analytics.functions.numeric import add_present
+from estate_analytics.operators.joins import attach, fits_one_task
 from estate_analytics.sources.scratch import checkpointed
 
 SLICE = "_slice"
@@ -75,10 +76,12 @@ def last_before(value: Column) -> Running:
     )
 
 
-def with_running(rows: DataFrame, key: str, order: Sequence[str], **values: Running) -> DataFrame:
+def with_running(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], **values: Running
+) -> DataFrame:
     """Add running values over each row's predecessors with the same key.
 
-    ``order`` is ascending and must tell a key's rows apart. Rows without a key form one group.
+    ``order`` is ascending and must tell a key's rows apart. Null keys equal each other.
 
     A window sorts each key in a single task, so hot keys are first cut into slices at sampled rows.
     The window runs inside the slices, and a summary with one row per slice carries the values from
@@ -88,39 +91,37 @@ def with_running(rows: DataFrame, key: str, order: Sequence[str], **values: Runn
     Evenly spread data costs one ordinary window. ``rows`` is read several times, so it should come
     from files or a checkpoint.
     """
-    position = [key, *order]
-    sample = _sample(rows, position)
-    counts = Counter(row.key for row in sample)
-    hot_keys = {value for value, count in counts.items() if count >= SAMPLES_PER_SLICE}
-    if not hot_keys:
-        return _fold(rows, _before([key], order), values)
-
-    is_hot = F.col(key).isin([value for value in hot_keys if value is not None])
-    if None in hot_keys:
-        is_hot |= F.col(key).isNull()
-    hot_positions = [row.position for row in sample if row.key in hot_keys]
+    position = [*key, *order]
+    sample = [] if fits_one_task(rows) else _sample(rows, key, position)
+    counts = Counter(row.hash for row in sample)
+    hot_hashes = {value for value, count in counts.items() if count >= SAMPLES_PER_SLICE}
+    if not hot_hashes:
+        return _fold(rows, _before(key, order), values)
+
+    is_hot = F.xxhash64(*key).isin(hot_hashes)
+    hot_positions = [row.position for row in sample if row.hash in hot_hashes]
     cuts = hot_positions[SAMPLES_PER_SLICE // 2 :: SAMPLES_PER_SLICE]
     sliced = _with_slice(rows, is_hot, position, cuts)
 
-    local = _fold(sliced, _before([key, SLICE], order), values)
+    local = _fold(sliced, _before([*key, SLICE], order), values)
     # There is at most one carried row per slice and one more per hot key; MAX_SLICES bounds both.
     carried = F.broadcast(_carried_into_slices(sliced.where(is_hot), key, order, values))
-    same_slice = (F.col(SLICE) == F.col("_into")) & F.col(key).eqNullSafe(F.col("_key"))
     totals = {
         name: run.combine(F.col("_carried")[name], F.col(name)) for name, run in values.items()
     }
-    return local.join(carried, same_slice, "left").withColumns(totals).drop(SLICE, *carried.columns)
+    joined = attach(local, carried, [*key, SLICE], nulls_match=True)
+    return joined.withColumns(totals).drop(SLICE, "_carried")
 
 
 def _carried_into_slices(
-    sliced: DataFrame, key: str, order: Sequence[str], values: Mapping[str, Running]
+    sliced: DataFrame, key: Sequence[str], order: Sequence[str], values: Mapping[str, Running]
 ) -> DataFrame:
     """For each slice of each key, the values over all the key's earlier slices."""
-    place, earlier = F.struct(*order), _before([key], [SLICE])
+    place, earlier = F.struct(*order), _before(key, [SLICE])
     own = [run.summarise(run.value, place).alias(name) for name, run in values.items()]
     carried = [run.fold(F.col(name)).over(earlier).alias(name) for name, run in values.items()]
-    per_slice = sliced.groupBy(key, SLICE).agg(*own)
-    return per_slice.select(key, SLICE, F.struct(*carried)).toDF("_key", "_into", "_carried")
+    per_slice = sliced.groupBy(*key, SLICE).agg(*own)
+    return per_slice.select(*key, SLICE, F.struct(*carried).alias("_carried"))
 
 
 def _before(group: Sequence[str], order: Sequence[str]) -> WindowSpec:
@@ -133,8 +134,8 @@ def _fold(rows: DataFrame, window: WindowSpec, values: Mapping[str, Running]) ->
     )
 
 
-def _sample(rows: DataFrame, position: Sequence[str]) -> list[Row]:
-    """A few random rows per slice, ascending: each one's key, and its whole position as JSON."""
+def _sample(rows: DataFrame, key: Sequence[str], position: Sequence[str]) -> list[Row]:
+    """A few random rows per slice, ascending: each one's key hash, and its position as JSON."""
     total = max(rows.count(), 1)
     cores = rows.sparkSession.sparkContext.defaultParallelism
     slices = min(max(SLICES_PER_CORE * cores, math.ceil(total / ROWS_PER_SLICE)), MAX_SLICES)
@@ -142,7 +143,7 @@ def _sample(rows: DataFrame, position: Sequence[str]) -> list[Row]:
     drawn = rows.select(*position).sample(min(wanted / total, 1.0), seed=0)
     ascending = drawn.orderBy(*position).limit(2 * wanted)
     whole = F.to_json(F.struct(*position)).alias("position")
-    return ascending.select(F.col(position[0]).alias("key"), whole).collect()
+    return ascending.select(F.xxhash64(*key).alias("hash"), whole).collect()
 
 
 def _with_slice(

@@ -14,7 +14,6 @@ from estate_analytics.functions.money import cost_from_unit_price, unit_price
 from estate_analytics.operators.feeds import DELETE, INSERT, UPDATE, distinct_changes, op_is
 from estate_analytics.operators.joins import attach, keyed, per_listing
 from estate_analytics.operators.ordering import last_before, with_running
-from estate_analytics.operators.summaries import rating_totals
 from estate_analytics.sources.scratch import checkpointed
 
 # From the deepest cut down: months on the market, the mean rating to be under, the price factor.
@@ -30,12 +29,12 @@ def markdown_factor(mean_rate: Column, as_of: date) -> Column:
     return first_that_applies(cuts, 1.0)
 
 
-def with_markdown(listings: DataFrame, ratings: DataFrame, as_of: date) -> DataFrame:
+def with_markdown(listings: DataFrame, mean_rates: DataFrame, as_of: date) -> DataFrame:
     """Add ``mean_rate``, ``factor`` and ``new_cost`` to every listing.
 
     The cut applies to the unit price, so a listing without a usable area ends up without a price.
     """
-    rated = per_listing(listings, rating_totals(ratings).select("object_id", "mean_rate"))
+    rated = per_listing(listings, mean_rates)
     cut = rated.withColumn("factor", markdown_factor(F.col("mean_rate"), as_of))
     return cut.withColumn("new_cost", unit_price() * F.col("factor") * F.col("square"))
 
@@ -95,7 +94,7 @@ def with_price_in_force(
     )
     ordered = with_running(
         checkpointed(timeline),
-        "object_id",
+        ["object_id"],
         ["ts", "is_event", "seq"],
         offer=last_before(F.when(~F.col("is_event"), F.struct("seq", "offered"))),
     )

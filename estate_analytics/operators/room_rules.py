@@ -65,7 +65,7 @@ def judge_room_requests(requests: DataFrame, scratch: Scratch) -> DataFrame:
     timeline = requests.unionByName(areas, allowMissingColumns=True)
     ordered = with_running(
         timeline.withColumn("is_area", F.col("admitted_area").isNotNull()),
-        "object_id",
+        ["object_id"],
         ["seq", "is_area"],
         added=sum_before(F.col("admitted_area")),
     )
@@ -97,7 +97,7 @@ def _admit(waiting: DataFrame, scratch: Scratch) -> Iterator[DataFrame]:
             return
 
         rest = scratch.keep(_after(waiting, unfinished).where(fits))
-        stacked = with_running(rest, "object_id", ["seq"], added=sum_before(F.col("square")))
+        stacked = with_running(rest, ["object_id"], ["seq"], added=sum_before(F.col("square")))
         if_all_fit = scratch.keep(
             stacked.withColumn("held", add_present(F.col("held"), F.col("added")))
         )

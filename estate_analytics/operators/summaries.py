@@ -6,12 +6,20 @@ star realtor, however many facts it has, and one table's rows never multiply ano
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from estate_analytics.functions.money import commission, unit_price
 from estate_analytics.functions.numeric import add_present, below_mean, steady_mean
-from estate_analytics.operators.joins import attach, broadcast_if_small, keyed, relevant_to
+from estate_analytics.operators.joins import (
+    attach,
+    broadcast_if_few,
+    broadcast_if_small,
+    find_hot_keys,
+    keyed,
+    relevant_to,
+    with_listing,
+)
 from estate_analytics.operators.lookups import where_known
 
 
@@ -57,10 +65,29 @@ def added_to_stored(totals: DataFrame, stored: DataFrame, key: Sequence[str]) ->
     return totals.join(earlier, list(key), "left").select(*key, *sums)
 
 
-def room_totals(rooms: DataFrame, *also_by: str) -> DataFrame:
+def room_totals(rooms: DataFrame) -> DataFrame:
     """Per ``object_id``: the ``room_area`` that its rooms add up to."""
     placed = rooms.where(F.col("object_id").isNotNull())
-    return placed.groupBy("object_id", *also_by).agg(F.sum("square").alias("room_area"))
+    return placed.groupBy("object_id").agg(F.sum("square").alias("room_area"))
+
+
+def with_areas(rooms: DataFrame, listings: DataFrame) -> DataFrame:
+    """The listings' rooms, with the listing's ``whole_area`` and its ``type_area`` of that type.
+
+    One shuffle serves both the join and a window. Listings with too many rooms for a window get
+    their totals from an aggregate instead.
+    """
+    same_type = ["object_id", "room_type_id"]
+    is_hot = find_hot_keys(rooms, ["object_id"])
+    usual = rooms if is_hot is None else rooms.where(~is_hot)
+    placed = with_listing(usual, listings, whole_area="square")
+    sized = placed.withColumn("type_area", F.sum("square").over(Window.partitionBy(*same_type)))
+    if is_hot is None:
+        return sized
+    crowded = rooms.where(is_hot)
+    totals = crowded.groupBy(*same_type).agg(F.sum("square").alias("type_area"))
+    areas = broadcast_if_few(with_listing(totals, listings, whole_area="square"))
+    return sized.unionByName(attach(crowded, areas, same_type, "inner", nulls_match=True))
 
 
 def mean_unit_prices(listings: DataFrame, by: Sequence[str] = ("district_id",)) -> DataFrame:

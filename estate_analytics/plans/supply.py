@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from estate_analytics import defaults
 from estate_analytics.functions.conditions import equals_if_given, label_of
 from estate_analytics.functions.numeric import to_hundredths, without_noise
-from estate_analytics.operators.joins import attach, attach_listing, with_listing
+from estate_analytics.operators.joins import attach_listing, with_listing
 from estate_analytics.operators.lookups import where_named, with_names
-from estate_analytics.operators.summaries import room_totals
+from estate_analytics.operators.summaries import room_totals, with_areas
 from estate_analytics.sources.tables import Source, open_tables
 from estate_analytics.vocabulary import ROOM_COUNTS, ROOM_TYPES
 
@@ -120,11 +120,9 @@ def room_area_ratio(
     """For each room, how many times it fits in its listing, and its type's share of the area."""
     tables = open_tables(spark, source)
     listings = tables.listings.where(equals_if_given(address=address))
-    rooms = tables.listing_rooms.where(F.col("object_id").isNotNull())
-    types = with_listing(room_totals(rooms, "room_type_id"), listings, whole_area="square")
-    return attach(rooms, types, ["object_id", "room_type_id"], "inner", nulls_match=True).select(
+    return with_areas(tables.listing_rooms, listings).select(
         "object_id",
         "room_type_id",
         to_hundredths(F.try_divide("whole_area", "square")).alias("ratio"),
-        F.try_divide(100 * F.col("room_area"), "whole_area").alias("type_share"),
+        F.try_divide(100 * F.col("type_area"), "whole_area").alias("type_share"),
     )

@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from estate_analytics.operators import joins, ordering
 from estate_analytics.session import build_session
 from estate_analytics.sources import files
 from tests.awkward import awkward_tables
@@ -74,6 +75,16 @@ def settings(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]:
         spark.conf.set(name, value)
 
 
+@pytest.fixture
+def few_rows_are_hot(monkeypatch: pytest.MonkeyPatch) -> None:
+    """Makes small tables take the paths that large tables with hot keys take."""
+    monkeypatch.setattr(joins, "MIN_SAMPLED_BYTES", 0)
+    monkeypatch.setattr(joins, "HOT_KEY_SAMPLE", 1.0)
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 8)
+    monkeypatch.setattr(ordering, "ROWS_PER_SLICE", 4)
+    monkeypatch.setattr(ordering, "SAMPLES_PER_SLICE", 4)
+
+
 @pytest.fixture
 def stop_at_publish(monkeypatch: pytest.MonkeyPatch) -> Callable[..., None]:
     """Makes a job stop once: just before its nth snapshot becomes visible, or just after."""

@@ -41,7 +41,7 @@ def assert_equals_replay(spark, target, tables, journal):
 
 
 @pytest.mark.parametrize("seed", [1, 2, 3])
-def test_awkward_feeds(spark, source, target, seed):
+def test_awkward_feeds(spark, source, target, few_rows_are_hot, seed):
     tables = awkward_tables(seed)
     folder = source(**tables)
 

@@ -6,7 +6,7 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from estate_analytics.operators import ordering
+from estate_analytics.operators import joins, ordering
 from estate_analytics.operators.ordering import (
     last_before,
     max_before,
@@ -18,7 +18,8 @@ from tests.compare import rows_of
 
 
 @pytest.fixture(autouse=True)
-def many_tasks(settings):
+def many_tasks(settings, monkeypatch):
+    monkeypatch.setattr(joins, "MIN_SAMPLED_BYTES", 0)
     settings(
         {
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
@@ -69,7 +70,7 @@ def test_running_values_equal_a_loop(spark, hot_keys):
 
     result = with_running(
         frame,
-        "key",
+        ["key"],
         ["ts", "seq"],
         total=sum_before(value),
         top=max_before(value),
@@ -90,7 +91,7 @@ def test_running_values_equal_a_loop(spark, hot_keys):
 def test_a_single_key_is_spread_over_thousands_of_slices(spark, monkeypatch):
     monkeypatch.setattr(ordering, "ROWS_PER_SLICE", 20)
     frame = spark.range(50_000).withColumn("key", (F.col("id") < 0).cast("long"))
-    result = with_running(frame, "key", ["id"], total=sum_before(F.col("id")))
+    result = with_running(frame, ["key"], ["id"], total=sum_before(F.col("id")))
     right = result.where(F.col("total") == F.col("id") * (F.col("id") - 1) / 2)
     assert right.count() == 49_999
     assert largest_share(right) < 0.05

@@ -11,11 +11,12 @@ from estate_analytics.operators import joins
 from tests.compare import assert_matches_sql
 
 REPORT_NAMES = [name for name, query in QUERIES.items() if inspect.getmodule(query) in REPORTS]
-ROW_LEVEL_JOINS = [
+MEET_HOT_KEYS = [
     "accrue_bonuses",
     "admit_room_requests",
     "asking_price_at_sale",
     "avg_rating_sold_by",
+    "daily_timesheets",
     "district_market_report",
     "load_deal_files",
     "max_flat_price_gap",
@@ -60,7 +61,13 @@ def test_only_district_means_are_shuffled_to_find_cheap_listings(spark, awkward)
 
 
 @pytest.mark.parametrize(
-    "name", ["below_district_unit_price", "unit_price_vs_district", "check_integrity"]
+    "name",
+    [
+        "below_district_unit_price",
+        "unit_price_vs_district",
+        "check_integrity",
+        "load_listing_files",
+    ],
 )
 def test_beyond_the_size_limits_nothing_is_broadcast(spark, awkward, monkeypatch, name):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
@@ -76,14 +83,7 @@ def test_a_small_batch_filters_a_large_table_without_a_shuffle(spark):
     assert relevant.count() == 3
 
 
-@pytest.fixture
-def few_rows_are_hot(monkeypatch):
-    monkeypatch.setattr(joins, "MIN_SAMPLED_BYTES", 0)
-    monkeypatch.setattr(joins, "HOT_KEY_SAMPLE", 1.0)
-    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 8)
-
-
-@pytest.mark.parametrize("name", ROW_LEVEL_JOINS)
+@pytest.mark.parametrize("name", MEET_HOT_KEYS)
 def test_setting_hot_keys_aside_changes_no_result(spark, awkward, few_rows_are_hot, name):
     assert_matches_sql(QUERIES[name](spark, awkward), QUERIES[name], awkward)
 

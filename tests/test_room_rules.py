@@ -46,7 +46,7 @@ def test_a_refused_room_leaves_its_area_free(spark, source):
     ]
 
 
-def test_listings_with_far_more_requests_than_a_block(spark, source, target):
+def test_listings_with_far_more_requests_than_a_block(spark, source, target, few_rows_are_hot):
     draw = random.Random(3)
     squares = [round(draw.uniform(0.1, 30), 1) for _ in range(4 * room_rules.BLOCK)]
     areas = [60.0, 9_000.0, 1e9, None]
