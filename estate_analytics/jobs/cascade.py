@@ -45,6 +45,7 @@ def cascade_all_rules(
     price again, which enters the price history. Rooms must fit the area of the moment. A swipe
     that adds lateness or overtime rewrites its realtor, which lays out their phone number.
 
+    A change that arrives after a run is judged by the next, on the tables as they then stand.
     This takes the place of the jobs for the single feeds; do not run both on one target.
     """
     warehouse = Warehouse(spark, source, target)

@@ -1,15 +1,9 @@
 """Applying the change feeds to the stored tables.
 
-Each job keeps a ledger of the ``seq`` values that it has dealt with, and publishes the ledger with
-the tables. A run takes what the ledger lacks, so a repeated change counts once, a late one is not
-lost, and a stopped job resumes. ``increments`` cuts a backlog into ranges of ``seq`` that are
-published one by one, which limits how much work a failure can cost.
-
-Where order decides a verdict, a change that turns up after later ones were published is judged
-against the tables as they then stand. Published verdicts are never revised.
+A run applies what earlier runs have not, in as many separately published ``increments`` as asked.
+``backlog`` explains how repeats, late changes and stops are dealt with.
 """
 
-from collections.abc import Iterator
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +11,7 @@ from pyspark.sql import functions as F
 
 from estate_analytics import defaults
 from estate_analytics.functions.conditions import first_that_applies, holds
+from estate_analytics.jobs.backlog import backlog, ordered_backlog
 from estate_analytics.operators import deal_rules
 from estate_analytics.operators.bonuses import (
     BALANCES,
@@ -30,7 +25,6 @@ from estate_analytics.operators.feeds import (
     UPDATE,
     as_upserts,
     deciding_changes,
-    in_increments,
     op_is,
 )
 from estate_analytics.operators.pricing import capture_price_history, derive_listing_cost
@@ -43,17 +37,6 @@ from estate_analytics.sources.tables import Source
 from estate_analytics.sources.warehouse import Warehouse
 
 
-def _backlog(
-    warehouse: Warehouse, ledger: str, feed: DataFrame, increments: int, scratch: Scratch
-) -> Iterator[DataFrame]:
-    """The rows of a feed that the ledger lacks, in increments. Copies stay together."""
-    if ledger in warehouse.folder:
-        feed = scratch.keep(warehouse.not_yet_in(ledger, feed))
-        if feed.isEmpty():
-            return
-    yield from in_increments(feed, increments)
-
-
 def _row_changes(feed: DataFrame) -> DataFrame:
     return feed.where(op_is(INSERT, UPDATE, DELETE))
 
@@ -69,7 +52,7 @@ def merge_deal_changes(
     ledger = "merged_deal_changes"
     with Scratch(spark) as scratch:
         feed = _row_changes(warehouse.deal_changes)
-        for changes in _backlog(warehouse, ledger, feed, increments, scratch):
+        for changes in backlog(warehouse, ledger, feed, increments, scratch):
             entries = changes.select("seq", "deal_id").distinct()
             applied = warehouse.stored_or_empty(ledger, entries.schema)
             deciding = deciding_changes(changes, applied, "deal_id")
@@ -88,7 +71,7 @@ def process_listing_changes(
     ledger = "applied_listing_changes"
     with Scratch(spark) as scratch:
         feed = derive_listing_cost(_row_changes(warehouse.listing_changes))
-        for changes in _backlog(warehouse, ledger, feed, increments, scratch):
+        for changes in backlog(warehouse, ledger, feed, increments, scratch):
             entries = changes.select("seq", "object_id").distinct()
             applied = warehouse.stored_or_empty(ledger, entries.schema)
             deciding = deciding_changes(changes, applied, "object_id")
@@ -107,6 +90,7 @@ def accrue_bonuses(
     target: str | None = None,
     increments: int = 3,
     rate: Decimal = BONUS_RATE,
+    strict: bool = False,
 ) -> DataFrame:
     """Keep each realtor's bonus balance from the sales feed.
 
@@ -116,19 +100,20 @@ def accrue_bonuses(
     ledger = "bonus_ledger"
     with Scratch(spark) as scratch:
         feed = _row_changes(warehouse.deal_changes)
-        for changes in _backlog(warehouse, ledger, feed, increments, scratch):
+        for changes, marks in ordered_backlog(warehouse, ledger, feed, increments, scratch):
             balances = warehouse.stored_or_empty("bonuses", BALANCES)
-            accepted, rejected = split_by_verdict(judge_bonus_changes(changes.distinct(), balances))
+            judged = judge_bonus_changes(changes.distinct(), balances)
+            accepted, rejected = split_by_verdict(judged).checked(strict)
             warehouse.publish(
                 Upsert("bonuses", updated_balances(accepted, balances, rate), ["realtor_id"]),
                 Append("rejected_bonus_changes", rejected),
                 Append(ledger, changes.select("seq").distinct()),
+                marks=marks,
             )
     bonus = F.col("bonus")
     net_bonus = F.coalesce(bonus - F.col("superseded"), bonus).alias("net_bonus")
-    return (
-        warehouse.table("bonuses").where(bonus.isNotNull()).select("realtor_id", bonus, net_bonus)
-    )
+    open_balances = warehouse.table("bonuses").where(bonus.isNotNull())
+    return open_balances.select("realtor_id", bonus, net_bonus)
 
 
 def process_deal_changes(
@@ -148,7 +133,7 @@ def process_deal_changes(
     ledger = "deal_verdicts"
     with Scratch(spark) as scratch:
         feed = _row_changes(warehouse.deal_changes)
-        for changes in _backlog(warehouse, ledger, feed, increments, scratch):
+        for changes, marks in ordered_backlog(warehouse, ledger, feed, increments, scratch):
             judged = deal_rules.judge_deal_changes(changes, warehouse, scratch)
             accepted, rejected = split_by_verdict(judged).checked(strict)
             statuses = deal_rules.sync_listing_status(
@@ -163,6 +148,7 @@ def process_deal_changes(
                 Append("deal_log", deal_rules.audit_sales(accepted)),
                 Append("rejected_deal_changes", rejected.drop("price_warning")),
                 Append(ledger, judged.select("seq", "op", "deal_id", "verdict", "price_warning")),
+                marks=marks,
             )
     return warehouse.table(ledger)
 
@@ -179,7 +165,8 @@ def admit_room_requests(
     warehouse = Warehouse(spark, source, target)
     ledger = "room_verdicts"
     with Scratch(spark) as scratch:
-        for requests in _backlog(warehouse, ledger, warehouse.room_requests, increments, scratch):
+        feed = warehouse.room_requests
+        for requests, marks in ordered_backlog(warehouse, ledger, feed, increments, scratch):
             listings, rooms = warehouse.listings, warehouse.listing_rooms
             judged = scratch.keep(check_room_capacity(requests, listings, rooms, scratch))
             accepted, rejected = split_by_verdict(judged).checked(strict)
@@ -187,6 +174,7 @@ def admit_room_requests(
                 Append("listing_rooms", accepted.select(*ROOM_VALUES)),
                 Append("rejected_room_requests", rejected),
                 Append(ledger, judged.select("seq", "object_id", "excess", "verdict")),
+                marks=marks,
             )
     return warehouse.table(ledger)
 

@@ -29,10 +29,12 @@ OFFICE_HOURS = Schedule()
 
 
 def is_entry() -> Column:
+    """The swipe lets someone in."""
     return F.col("action_type") == ENTRY
 
 
 def is_exit() -> Column:
+    """The swipe lets someone out."""
     return F.col("action_type") == EXIT
 
 

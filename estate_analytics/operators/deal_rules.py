@@ -44,6 +44,7 @@ def price_ratio(asking_price: Column) -> Column:
 
 
 def is_off_price(ratio: Column, low: float = LOWEST_RATIO, high: float = HIGHEST_RATIO) -> Column:
+    """The ratio is known and lies outside the band."""
     return holds(~ratio.between(low, high))
 
 

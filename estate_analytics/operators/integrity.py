@@ -68,7 +68,10 @@ def find_violations(tables: Tables, scratch: Scratch) -> DataFrame:
     """
     found = [suspects for table in STATE_TABLES for suspects in _suspect_keys(tables, table)]
     suspects = scratch.keep(reduce(DataFrame.union, found).toDF("place", "suspect"))
-    findings = [rows for table in STATE_TABLES for rows in _findings(tables, table, suspects)]
+    places = {row.place for row in suspects.select("place").distinct().collect()}
+    findings = [
+        rows for table in STATE_TABLES for rows in _findings(tables, table, suspects, places)
+    ]
     return (
         reduce(DataFrame.unionByName, findings)
         .groupBy("table_name", "row_id", "column_name", "rule")
@@ -102,7 +105,10 @@ def _suspect_keys(tables: Tables, table: str) -> Iterator[DataFrame]:
         yield dangling.select(F.lit(f"{table}.{column}"), column)
 
 
-def _findings(tables: Tables, table: str, suspects: DataFrame) -> Iterator[DataFrame]:
+def _findings(
+    tables: Tables, table: str, suspects: DataFrame, places: set[str]
+) -> Iterator[DataFrame]:
+    """A table's violations. Key columns that are not among the suspects' places are not read."""
     rows = tables.table(table)
     row_id = F.col("id") if "id" in rows.columns else F.lit(None).cast("long")
     located = [F.lit(table).alias("table_name"), row_id.alias("row_id")]
@@ -112,7 +118,7 @@ def _findings(tables: Tables, table: str, suspects: DataFrame) -> Iterator[DataF
         flagged = values.select(F.col("suspect").alias(key), F.lit(True).alias(f"{key}_is_suspect"))
         return broadcast_if_small(flagged, bounded_by=suspects)
 
-    if "id" in rows.columns:
+    if f"{table}.id" in places:
         blocked = rows.withColumn("block", _id_block())
         nearby = attach(blocked, suspects_in("id", "block"), ["block"], "inner")
         ids = nearby.groupBy("id").agg(F.count("*").alias("violations"))
@@ -122,9 +128,11 @@ def _findings(tables: Tables, table: str, suspects: DataFrame) -> Iterator[DataF
     faults = {(column, "too_long"): fault for column, fault in length_faults(table).items()}
     if table == "listing_rooms":
         faults |= {(column, "out_of_range"): fault for column, fault in room_faults().items()}
-    for column in foreign_keys(table):
+    for column in [name for name in foreign_keys(table) if f"{table}.{name}" in places]:
         rows = attach(rows, suspects_in(column, column), [column], sample_from=tables.table(table))
         faults[column, "orphan"] = F.col(f"{column}_is_suspect")
+    if not faults:
+        return
     broken = F.array(*[F.when(fault, _rule(*rule)) for rule, fault in faults.items()])
     offenders = rows.where(any_of(faults.values())).withColumn("violations", F.lit(1))
     yield offenders.select(*located, F.inline(F.array_compact(broken)), "violations")

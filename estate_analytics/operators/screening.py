@@ -27,6 +27,7 @@ class Screened(NamedTuple):
 
 
 def is_accepted() -> Column:
+    """The row broke no rule."""
     return F.col("verdict") == ACCEPTED
 
 

@@ -40,9 +40,12 @@ def read_csv(spark: SparkSession, table: str, path: str) -> DataFrame:
     """Read a table from a CSV export whose header uses current or older column names.
 
     Omitted columns get their defaults. An unreadable value fails the query; use the load jobs
-    where bad lines should be set aside instead.
+    where bad lines should be set aside instead. Quoted values may span lines, so a file cannot be
+    split between tasks, and a large export should come as many files.
     """
-    texts = spark.read.csv(path, header=True, escape='"', multiLine=True, enforceSchema=False)
+    texts = spark.read.csv(
+        path, header=True, escape='"', multiLine=True, enforceSchema=False, mode="FAILFAST"
+    )
     texts = with_current_names(texts, table)
     present = [field for field in SCHEMAS[table] if field.name in texts.columns]
     return conform_schema(texts.select(*map(_parsed_or_error, present)), table)

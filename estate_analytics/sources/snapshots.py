@@ -13,6 +13,7 @@ import uuid
 from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, field
+from typing import Self
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -100,16 +101,16 @@ def empty_table(spark: SparkSession, schema: T.StructType) -> DataFrame:
 
 
 class SnapshotFolder:
-    """The tables published in a folder, as of when it was opened or last published to.
+    """The tables published in a folder, as of a version or else of when it was opened.
 
     ``marks`` are small notes of progress, such as a stream's last batch. They are published with
     the tables, so a job can tell after a stop whether its work became visible.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, version: int | None = None):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self.version = self._latest_version()
+        self.version = self._latest_version() if version is None else version
         self.marks: dict[str, object] = {}
         self._tables: dict[str, _Table] = {}
         if self.version:
@@ -142,6 +143,10 @@ class SnapshotFolder:
         table = self._tables[name]
         return self._scan(name, [{**table.parts, **table.yearly_parts}[label]], table.schema())
 
+    def continue_from(self, earlier: Self) -> None:
+        """Work on an earlier snapshot's tables. Other readers notice only at the next publish."""
+        self._tables, self.marks = earlier._tables, earlier.marks
+
     def publish(self, *writes: Write, marks: Mapping[str, object] | None = None) -> None:
         """Run the writes side by side, then make them all visible in one step."""
         tables = copy.deepcopy(self._tables)

@@ -25,7 +25,8 @@ def load_table(
     """Read a file or a folder of files with a table's declared schema."""
     if file_format == "csv":
         return read_csv(spark, name, path)
-    return spark.read.schema(SCHEMAS[name]).format(file_format).load(path)
+    schema = SCHEMAS[name]
+    return spark.read.schema(schema).format(file_format).load(path).select(*schema.names)
 
 
 class Tables(ABC):

@@ -7,6 +7,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from estate_analytics.sources import files
 from estate_analytics.sources.schemas import SCHEMAS
 from estate_analytics.sources.snapshots import Write, empty_table
 from estate_analytics.sources.warehouse import Warehouse
@@ -14,6 +15,9 @@ from estate_analytics.sources.warehouse import Warehouse
 Folder = str | PathLike
 BatchWrites = Callable[[DataFrame, Warehouse], Sequence[Write]]
 
+# Spark would otherwise pass over a file that is dated a week before the newest.
+ANY_AGE = "36500d"
+
 
 class Pace(NamedTuple):
     """How a stream takes its input.
@@ -38,13 +42,16 @@ class Follower:
 
     def read(self, table: str) -> DataFrame:
         """A table as a stream, with its declared schema. It may be one file or a growing folder."""
+        if not files.exists(self._spark, f"{self._source}/{table}.parquet"):
+            raise LookupError(f"There are no Parquet files of {table} to follow")
         # A file stream wants a folder or a pattern, so the path becomes a pattern for just itself.
         folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(self._source).rstrip("/"))
         return (
             self._spark.readStream.schema(SCHEMAS[table])
             .option("maxFilesPerTrigger", self._pace.files_per_batch)
-            .option("maxFileAge", "36500d")
+            .option("maxFileAge", ANY_AGE)
             .parquet(f"{folder}/{{{table}.parquet}}")
+            .select(*SCHEMAS[table].names)
         )
 
     def run(self, name: str, stream: DataFrame, writes_for: BatchWrites) -> Warehouse:

@@ -40,8 +40,10 @@ def assert_equals_replay(spark, target, tables, journal):
     assert sorted(row.id for row in stored(spark, target, "deal_log").collect()) == agency.log
 
 
-@pytest.mark.parametrize("seed", [1, 2, 3])
-def test_awkward_feeds(spark, source, target, few_rows_are_hot, seed):
+@pytest.mark.parametrize(("seed", "hot_keys"), [(1, False), (2, False), (3, True)])
+def test_awkward_feeds(spark, source, target, request, seed, hot_keys):
+    if hot_keys:
+        request.getfixturevalue("few_rows_are_hot")
     tables = awkward_tables(seed)
     folder = source(**tables)
 

@@ -11,7 +11,7 @@ from estate_analytics.sources.snapshots import SnapshotFolder
 from tests.compare import assert_matches_sql, assert_same_rows, assert_stores, rows_of
 from tests.conftest import Stopped
 from tests.replay import Agency, in_seq_order
-from tests.tables import change, deal_values, numbered, sale, stored, withdrawal
+from tests.tables import change, deal_values, numbered, sale, stored, withdrawal, write_tables
 
 INCREMENTAL = [
     feeds.accrue_bonuses,
@@ -20,6 +20,19 @@ INCREMENTAL = [
     feeds.process_deal_changes,
     feeds.process_listing_changes,
 ]
+ORDER_DEPENDENT = {
+    feeds.accrue_bonuses: "deal_changes",
+    feeds.admit_room_requests: "room_requests",
+    feeds.process_deal_changes: "deal_changes",
+}
+
+
+def assert_recorded_sales(spark, target, agency):
+    assert_stores(spark, target, "deals", agency.table("deals"))
+    assert_stores(spark, target, "listings", agency.table("listings"))
+    bonuses = stored(spark, target, "bonuses").dropna(subset="bonus")
+    assert dict(rows_of(bonuses, "realtor_id", "bonus")) == agency.bonuses
+    assert sorted(row.id for row in stored(spark, target, "deal_log").collect()) == agency.log
 
 
 @pytest.mark.parametrize("job", INCREMENTAL)
@@ -46,11 +59,7 @@ def test_recording_sales_keeps_every_table(spark, awkward, awkward_rows, target,
 
     feeds.process_deal_changes(spark, awkward, target=target, increments=increments)
 
-    assert_stores(spark, target, "deals", agency.table("deals"))
-    assert_stores(spark, target, "listings", agency.table("listings"))
-    bonuses = stored(spark, target, "bonuses").dropna(subset="bonus")
-    assert dict(rows_of(bonuses, "realtor_id", "bonus")) == agency.bonuses
-    assert sorted(row.id for row in stored(spark, target, "deal_log").collect()) == agency.log
+    assert_recorded_sales(spark, target, agency)
     assert_same_rows(
         rows_of(stored(spark, target, "rejected_deal_changes"), "seq", "verdict"),
         [(seq, verdict) for seq, verdict in verdicts.items() if verdict != "accepted"],
@@ -92,17 +101,51 @@ def test_a_late_listing_change_enters_only_the_history(spark, source, target):
     assert rows_of(stored(spark, target, "price_history"), "seq", "new_price") == [(2, 50.0)]
 
 
-def test_a_late_sale_is_judged_against_the_tables_as_they_stand(spark, source, target):
+@pytest.mark.parametrize("job", ORDER_DEPENDENT)
+def test_deliveries_in_any_order_end_as_one_delivery_would(
+    spark, awkward_rows, source, target, job
+):
+    name = ORDER_DEPENDENT[job]
+    rows = in_seq_order(awkward_rows[name])
+    slightly_late, very_late = rows[-40::3], rows[1:60:3]
     folder = source(
-        listings=numbered({"status": True}),
-        realtors=numbered({}),
-        deals=[],
-        ratings=[],
-        deal_changes=[sale(9)],
+        **awkward_rows | {name: [row for row in rows if row not in slightly_late + very_late]}
     )
+    job(spark, folder, target=target, increments=2)
+
+    for delivery in (slightly_late, very_late + slightly_late):
+        source(**{name: delivery})
+        assert_matches_sql(job(spark, folder, target=target, increments=1), job, folder)
+
+    agency = Agency(awkward_rows)
+    if job is feeds.process_deal_changes:
+        for row in rows:
+            agency.change_deal(row)
+        assert_recorded_sales(spark, target, agency)
+    elif job is feeds.admit_room_requests:
+        for row in rows:
+            agency.request_room(row)
+        assert_stores(spark, target, "listing_rooms", agency.table("listing_rooms"))
+
+
+@pytest.mark.parametrize("obstacle", ["another job published", "the feed was trimmed"])
+def test_a_late_sale_is_judged_as_things_stand_if_a_replay_would_lose_work(
+    spark, target, tmp_path, obstacle
+):
+    tables = {
+        "listings": numbered({"status": True}),
+        "realtors": numbered({}),
+        "deals": [],
+        "ratings": [],
+    }
+    folder = write_tables(tmp_path / "first", **tables, deal_changes=[sale(9)])
     feeds.process_deal_changes(spark, folder, target=target)
 
-    source(deal_changes=[sale(2), change(3, "TRUNCATE", deal_id=1)])
+    feed = [sale(2), change(3, "TRUNCATE", deal_id=1)]
+    if obstacle == "another job published":
+        feeds.reject_resales(spark, folder, target=target)
+        feed.append(sale(9))
+    folder = write_tables(tmp_path / "second", **tables, deal_changes=feed)
     verdicts = feeds.process_deal_changes(spark, folder, target=target)
 
     assert dict(rows_of(verdicts, "seq", "verdict")) == {9: "accepted", 2: "already_sold"}
@@ -149,7 +192,9 @@ def test_resales_are_delivered_apart_under_either_reading(
     assert stored(spark, target, "resale_accepted").count() == 3
 
 
-@pytest.mark.parametrize("job", [feeds.process_deal_changes, feeds.reject_low_rated_sales])
+@pytest.mark.parametrize(
+    "job", [feeds.accrue_bonuses, feeds.process_deal_changes, feeds.reject_low_rated_sales]
+)
 def test_a_strict_job_publishes_nothing_if_a_row_is_rejected(spark, awkward, target, job):
     with pytest.raises(RejectedRowsError):
         job(spark, awkward, target=target, strict=True)

@@ -1,5 +1,6 @@
 """Streams end in the same tables whatever the batches, the restarts and the arrival order."""
 
+import os
 from concurrent.futures import ThreadPoolExecutor
 from time import monotonic, sleep
 
@@ -55,6 +56,20 @@ def test_a_stream_can_start_before_its_first_file(
     assert_matches_sql(stream(spark, folder, target=target), stream, folder)
 
 
+def test_a_stream_refuses_a_source_without_its_table(spark, source):
+    with pytest.raises(LookupError, match="deal_changes"):
+        changes.stream_deal_audit(spark, source(deals=[]))
+
+
+def test_a_file_with_an_old_date_in_an_oddly_named_folder_is_read(spark, target, tmp_path):
+    folder = tmp_path / "feeds 2023, June"
+    changes.stream_deal_audit(spark, write_tables(folder, deal_changes=[sale(2)]), target=target)
+    write_tables(folder, deal_changes=[sale(1)])
+    os.utime(folder / "deal_changes.parquet" / "part-001.parquet", (1e9, 1e9))
+
+    assert changes.stream_deal_audit(spark, folder, target=target).count() == 2
+
+
 def test_a_polling_stream_takes_new_files_until_it_is_stopped(spark, source, target, tmp_path):
     folder = source(deal_changes=[sale(1)])
     write_tables(tmp_path / "next", deal_changes=[sale(1), sale(2)])
