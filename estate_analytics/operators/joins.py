@@ -27,6 +27,10 @@ def _gets_broadcast(rows: DataFrame) -> bool:
     return hinted or _size(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def _is_lopsided(batch: DataFrame, table: DataFrame) -> bool:
+    return not _gets_broadcast(table) and _size(batch) <= MAX_BROADCAST_BYTES < _size(table)
+
+
 def broadcast_if_small(rows: DataFrame, bounded_by: DataFrame) -> DataFrame:
     """Broadcast rows if the table that bounds their number is small; else let them be shuffled."""
     return F.broadcast(rows) if _size(bounded_by) <= MAX_BROADCAST_BYTES else rows
@@ -48,8 +52,8 @@ def relevant_to(batch: DataFrame, table: DataFrame, key: str) -> DataFrame:
     An outer join cannot broadcast the side that it keeps whole, so a small batch would make Spark
     shuffle all of a large table. Here the batch's keys filter that table as it is scanned.
     """
-    if not _gets_broadcast(table) and _size(batch) <= MAX_BROADCAST_BYTES < _size(table):
-        return table.join(F.broadcast(batch.select(key)), key, "left_semi")
+    if _is_lopsided(batch, table):
+        return table.join(F.broadcast(batch.select(key).distinct()), key, "left_semi")
     return table
 
 

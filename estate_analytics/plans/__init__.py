@@ -1,5 +1,5 @@
 """Read-only reports.
 
 Each is a function of ``(spark, source, **parameters)`` that returns a DataFrame. ``source`` is
-anything that ``open_tables`` accepts. A name parameter set to None switches its filter off.
+anything that ``open_tables`` accepts. An optional filter is off while it is None.
 """

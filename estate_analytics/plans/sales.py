@@ -32,7 +32,7 @@ from estate_analytics.operators.valuation import FACTORS, fit_price_model
 from estate_analytics.sources.tables import Source, Tables, open_tables
 from estate_analytics.vocabulary import FLAT
 
-REVIEW_AFTER, REVIEW_BEFORE = date(2017, 10, 20), date(2017, 10, 25)
+SOLD_AFTER, SOLD_BEFORE = date(2017, 10, 20), date(2017, 10, 25)
 
 
 def _flats(tables: Tables) -> DataFrame:
@@ -90,7 +90,7 @@ def max_flat_price_gap(spark: SparkSession, source: Source, *, with_rows: bool =
 
 
 def min_flat_sale(
-    spark: SparkSession, source: Source, *, after: date = REVIEW_AFTER, before: date = REVIEW_BEFORE
+    spark: SparkSession, source: Source, *, after: date = SOLD_AFTER, before: date = SOLD_BEFORE
 ) -> DataFrame:
     """The lowest price that a flat sold for strictly between two days."""
     tables = open_tables(spark, source)
@@ -99,7 +99,7 @@ def min_flat_sale(
 
 
 def avg_sale_unit_price(
-    spark: SparkSession, source: Source, *, after: date = REVIEW_AFTER, before: date = REVIEW_BEFORE
+    spark: SparkSession, source: Source, *, after: date = SOLD_AFTER, before: date = SOLD_BEFORE
 ) -> DataFrame:
     """The mean price per square metre over the sales of flats strictly between two days."""
     tables = open_tables(spark, source)

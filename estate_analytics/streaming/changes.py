@@ -18,9 +18,11 @@ from estate_analytics.streaming.runner import CATCH_UP, BatchWrites, Folder, Fol
 
 def _append_once(table: str, key: str = "seq") -> BatchWrites:
     """Append the rows of a batch that are neither repeats within it nor stored already."""
-    return lambda batch, warehouse: [
-        Append(table, warehouse.not_yet_in(table, batch.distinct(), key))
-    ]
+
+    def writes_for(batch: DataFrame, warehouse: Warehouse) -> list[Write]:
+        return [Append(table, warehouse.not_yet_in(table, batch.distinct(), key))]
+
+    return writes_for
 
 
 def stream_listing_status(
@@ -52,9 +54,8 @@ def stream_price_deviation_alerts(
 
     def writes_for(batch: DataFrame, warehouse: Warehouse) -> list[Write]:
         unseen = warehouse.not_yet_in(table, batch)
-        return [
-            Append(table, deal_rules.price_deviation_alerts(unseen, warehouse.listings, low, high))
-        ]
+        alerts = deal_rules.price_deviation_alerts(unseen, warehouse.listings, low, high)
+        return [Append(table, alerts)]
 
     follower = Follower(spark, source, target, pace)
     changes = follower.read("deal_changes").select(

@@ -75,6 +75,12 @@ def settings(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]:
         spark.conf.set(name, value)
 
 
+@pytest.fixture
+def batches_are_small(monkeypatch: pytest.MonkeyPatch) -> None:
+    """Makes every batch take the paths of a small batch that meets large stored tables."""
+    monkeypatch.setattr(joins, "_is_lopsided", lambda batch, table: True)
+
+
 @pytest.fixture
 def few_rows_are_hot(monkeypatch: pytest.MonkeyPatch) -> None:
     """Makes small tables take the paths that large tables with hot keys take."""

@@ -40,10 +40,12 @@ def assert_equals_replay(spark, target, tables, journal):
     assert sorted(row.id for row in stored(spark, target, "deal_log").collect()) == agency.log
 
 
-@pytest.mark.parametrize(("seed", "hot_keys"), [(1, False), (2, False), (3, True)])
-def test_awkward_feeds(spark, source, target, request, seed, hot_keys):
-    if hot_keys:
-        request.getfixturevalue("few_rows_are_hot")
+@pytest.mark.parametrize(
+    ("seed", "paths"), [(1, None), (2, "batches_are_small"), (3, "few_rows_are_hot")]
+)
+def test_awkward_feeds(spark, source, target, request, seed, paths):
+    if paths:
+        request.getfixturevalue(paths)
     tables = awkward_tables(seed)
     folder = source(**tables)
 

@@ -37,7 +37,7 @@ def assert_recorded_sales(spark, target, agency):
 
 @pytest.mark.parametrize("job", INCREMENTAL)
 def test_a_stopped_job_resumes_and_a_rerun_changes_nothing(
-    spark, awkward, target, stop_at_publish, job
+    spark, awkward, target, stop_at_publish, batches_are_small, job
 ):
     stop_at_publish(2)
     with pytest.raises(Stopped):

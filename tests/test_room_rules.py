@@ -73,3 +73,11 @@ def test_verdicts_that_keep_alternating_take_several_passes(spark, source, targe
         listing_rooms=[],
         room_requests=requests_for(1, squares),
     )
+
+
+def test_each_task_keeps_only_one_block_per_listing_before_the_shuffle(spark):
+    columns = ["id % 3 AS object_id", "id AS seq", "1D AS square", "9D AS area", "0D AS held"]
+    waiting = spark.range(10 * room_rules.BLOCK).selectExpr(*columns)
+    blocks = room_rules._try_first_block(waiting)
+    plan = blocks._jdf.queryExecution().executedPlan().toString()
+    assert f"{room_rules.BLOCK}, Partial" in plan

@@ -26,7 +26,7 @@ FOLLOWED = {
 
 @pytest.mark.parametrize("stream", FOLLOWED)
 def test_stops_on_either_side_of_a_publish_lose_and_double_nothing(
-    spark, awkward_rows, source, target, stop_at_publish, stream
+    spark, awkward_rows, source, target, stop_at_publish, batches_are_small, stream
 ):
     table = FOLLOWED[stream]
     first, second, third = (awkward_rows[table][start::3] for start in range(3))
