@@ -60,8 +60,8 @@ def nearest_neighbours(
     queries: DataFrame,
     *,
     k: int = 5,
-    search_share: float = 0.4,
-    min_candidates: int = 384,
+    search_share: float = 0.35,
+    extra_candidates: int = 640,
     block_rows: int = 4096,
 ) -> DataFrame:
     """Each query's ``k`` nearest rows found: ``query_id``, ``rank``, ``vec_id`` and ``score``.
@@ -70,15 +70,14 @@ def nearest_neighbours(
     id. A query meets only vectors of its own length, never its own id. Queries that could not be
     indexed get no rows.
 
-    In each shard, ``search_share`` of the vectors, and at least ``min_candidates``, are ranked. The
-    default gives a recall above 0.9 even on vectors without any structure; real embeddings need far
-    less.
+    In each shard, ``search_share`` of the vectors and ``extra_candidates`` more are ranked. The
+    defaults give a recall above 0.9 even on vectors without any structure; clustered ones need less.
     """
     vectors, blocks = _deal(queries, "block", block_rows)
 
     def search(shard: pa.Table, block: pa.Table) -> Columns:
         forest = _Forest.from_bytes(shard["forest"][0].as_py())
-        wanted = max(math.ceil(search_share * len(forest.ids)), min_candidates, k + 1)
+        wanted = max(math.ceil(search_share * len(forest.ids)) + extra_candidates, k + 1)
         query_ids, points = _matrix(block)
         found = [forest.nearest(*query, k, wanted) for query in zip(query_ids, points)]
         ids, scores = zip(*found)
