@@ -1,14 +1,16 @@
 """Encoding texts with a tokenizer file of the ``tokenizers`` library, one distinct word at a time.
 
-A word here is a stretch of text from one safe cut to the next. A cut is safe before a space or line
-break that follows a visible character, since no pre-token reaches across it. The ids of a text are
-then the ids of its words in a row, and the library is only asked about words not seen before.
+A word here is a stretch of text from one safe cut to the next. No pre-token reaches across such a
+cut: it lies before a space or line break that follows a visible character, or between a letter and
+a punctuation mark. The ids of a text are then the ids of its words in a row, and the library is only
+asked about words not seen before.
 """
 
 import os
 import re
+import string
 from functools import lru_cache
-from itertools import islice, pairwise
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -20,11 +22,13 @@ from estate_analytics.llm.batches import bytes_of
 from estate_analytics.llm.words import Words, split_at
 
 ID_TYPE = np.dtype("<u4")
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000
 WORDS_PER_CALL = 512
 
 SAFE_CUT = re.compile(r"(?<=\S)(?=[ \n])")
-PROBE = "It's  12,345 cafés.\n\n  Next\u00a0 line!\nend "
+IS_MARK = np.isin(np.arange(256), list(b"!#$%&*,.:;?"))
+IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+PROBE = "It's  12,345 cafés, etc.\n\n  Next\u00a0 line!\nthe end: "
 
 
 def tokenizer_path(name: str) -> str:
@@ -42,6 +46,8 @@ def split_at_safe_cuts(texts: pa.Array) -> Words:
     # In UTF-8, white space beyond ASCII starts with C2 (two bytes) or E1 to E3 (three bytes).
     is_cut[2:] &= data[:-2] != 0xC2
     is_cut[3:] &= (data[:-3] < 0xE1) | (data[:-3] > 0xE3)
+    marks = np.flatnonzero(IS_MARK[data])
+    is_cut[marks] = IS_LETTER[data[marks - 1]]
     return split_at(offsets, data, is_cut)
 
 
@@ -54,24 +60,24 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._known: dict[str, bytes] = {}
-        whole = np.array(self._tokenizer.encode(PROBE, add_special_tokens=False).ids, ID_TYPE)
-        if b"".join(self.encode_words(SAFE_CUT.split(PROBE))) != whole.tobytes():
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        probe = PROBE + " ".join(added)
+        whole = self._tokenizer.encode(probe, add_special_tokens=False).ids
+        if self.encode(pa.array([probe]), end_id=0)[1].tolist() != [*whole, 0]:
             raise ValueError("This tokenizer forms tokens across the end of a word")
 
     def encode_words(self, words: list[str]) -> list[bytes]:
         """The packed ids of each word."""
-        if len(self._known) > CACHED_WORDS:
-            # The words met first are mostly the common ones.
-            self._known = dict(islice(self._known.items(), CACHED_WORDS // 2))
-        known = self._known
-        new = [word for word in words if word not in known]
+        # The words met last go first, since those met early are mostly the common ones.
+        for _ in range(len(self._known) - CACHED_WORDS):
+            self._known.popitem()
+        found = list(map(self._known.get, words))
+        new = [place for place, packed in enumerate(found) if packed is None]
         for start in range(0, len(new), WORDS_PER_CALL):
-            asked = new[start : start + WORDS_PER_CALL]
-            encoding = self._tokenizer.encode(asked, is_pretokenized=True, add_special_tokens=False)
-            packed = np.array(encoding.ids, ID_TYPE).tobytes()
-            cuts = np.searchsorted(encoding.word_ids, np.arange(len(asked) + 1)) * ID_TYPE.itemsize
-            known.update(zip(asked, [packed[low:high] for low, high in pairwise(cuts.tolist())]))
-        return [known[word] for word in words]
+            places = new[start : start + WORDS_PER_CALL]
+            for place, packed in zip(places, self._ask([words[place] for place in places])):
+                found[place] = self._known[words[place]] = packed
+        return found
 
     def encode_vocabulary(self, words: Words) -> pa.Array:
         """The packed ids of each entry of a batch's vocabulary."""
@@ -86,6 +92,12 @@ class Encoder:
         ids = np.insert(packed.view(ID_TYPE), offsets[1:], end_id)
         return offsets + np.arange(len(offsets)), ids
 
+    def _ask(self, words: list[str]) -> list[bytes]:
+        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        packed = np.array(encoding.ids, ID_TYPE).tobytes()
+        cuts = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)) * ID_TYPE.itemsize
+        return [packed[low:high] for low, high in pairwise(cuts.tolist())]
+
 
 _load_encoder = lru_cache(maxsize=1)(Encoder)
 
