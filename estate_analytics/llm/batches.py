@@ -35,6 +35,15 @@ def text_bytes(documents: DataFrame) -> int:
     return documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
 
+def share_package() -> None:
+    """Let local workers import this package from where it lies. A cluster uses ``--py-files``."""
+    context = SparkSession.active().sparkContext
+    root = str(Path(__file__).resolve().parents[2])
+    paths = context.environment.get("PYTHONPATH", "").split(os.pathsep)
+    if context.master.startswith("local") and root not in paths:
+        context.environment["PYTHONPATH"] = os.pathsep.join(filter(None, [*paths, root]))
+
+
 def per_text(function: Callable[[pa.Array], Columns], fields: str, text: Column | str) -> Column:
     """A struct column that a function computes from an array of texts, one value for each."""
     schema, arrow_schema = _prepare(fields)
@@ -143,14 +152,6 @@ def _slices(values: pa.Array) -> list[slice]:
 
 
 def _prepare(fields: str) -> tuple[StructType, pa.Schema]:
-    """Parse a result's fields, and let local workers import this package from where it lies.
-
-    On a cluster, the package is installed or comes with ``--py-files``.
-    """
-    context = SparkSession.active().sparkContext
-    root = str(Path(__file__).resolve().parents[2])
-    paths = context.environment.get("PYTHONPATH", "").split(os.pathsep)
-    if context.master.startswith("local") and root not in paths:
-        context.environment["PYTHONPATH"] = os.pathsep.join(filter(None, [*paths, root]))
+    share_package()
     schema = StructType.fromDDL(fields)
     return schema, to_arrow_schema(schema)

@@ -23,9 +23,11 @@ from sentencepiece import SentencePieceProcessor
 SPACE_MARK = "▁"
 PROBE = " Two  ﬁne\tlines\n"
 
-# A merge is one number: its rank, its place in the word, and which better merges it sets off.
-RANK_BITS, PLACE_BITS, CHAIN_BITS = 22, 20, 20
-NO_MORE_MERGES = 1 << RANK_BITS + PLACE_BITS + CHAIN_BITS
+# Edges and paths are flat lists of numbers. A merge is its rank, its place in the word, and which
+# better merges it sets off. A piece is its end, its start and its id, and sorts after every merge.
+RANK_BITS, PLACE_BITS, CHAIN_BITS = 22, 16, 24
+PIECE = 1 << RANK_BITS + PLACE_BITS + CHAIN_BITS
+ID_BITS = 20
 
 Merge = tuple[int, int]
 
@@ -48,7 +50,7 @@ class PieceModel:
         self._ranks = dict(zip(self.ids, ranks[1].tolist()))
 
         unchanged = library.normalize(PROBE) == f" {PROBE}".replace(" ", SPACE_MARK)
-        small = len(library) < 1 << CHAIN_BITS
+        small = len(library) < 1 << ID_BITS
         if not (small and unchanged and library.is_byte(self.first_byte_id) and _is_bpe(library)):
             raise ValueError(f"{path} is not a BPE model with byte fallback and no normalisation")
 
@@ -101,47 +103,51 @@ def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
     """
     keys = [name for name in words.columns if name != "word"]
     start, stop = F.col("start"), F.col("stop")
-    starts = F.sequence(F.lit(0), F.length("word") - 1)
-    rests = words.withColumn("start", F.explode(starts)).withColumn(
-        "rest", F.substring("word", start + 1, model.longest_piece)
-    )
-    spans = rests.withColumn("stop", F.explode(F.sequence(start + 1, start + F.length("rest"))))
-    spans = spans.withColumn("piece", F.left("rest", stop - start))
-
-    # The model has fewer than 2**CHAIN_BITS pieces.
+    ends = words.withColumn("stop", F.explode(F.sequence(F.lit(1), F.length("word"))))
+    starts = F.sequence(F.greatest(stop - model.longest_piece, F.lit(0)), stop - 1)
+    spans = ends.withColumn("start", F.explode(starts))
+    spans = spans.withColumn("piece", F.substring("word", start + 1, stop - start))
+
+    # The model has fewer than 2**ID_BITS pieces.
     pieces = F.broadcast(words.sparkSession.createDataFrame(model.table))
     known = F.col("id").isNotNull()
     edges = spans.join(pieces, "piece", "left").where(known | (stop == start + 1))
-    ids = F.when(known, F.array("id")).otherwise(_byte_ids(F.col("piece"), model.first_byte_id))
-    merges = F.coalesce("merges", F.array().cast("array<long>"))
-    edge = F.struct("stop", "start", ids.alias("ids"), merges.alias("merges")).alias("edge")
-    lattices = edges.select(*keys, edge).groupBy(*keys)
+    lattices = edges.select(*keys, _edge(model).alias("edge")).groupBy(*keys)
     return lattices.agg(_best_path(F.sort_array(F.collect_list("edge"))).alias("ids"))
 
 
+def _edge(model: PieceModel) -> Column:
+    """A piece and then its merges, placed in the word. An unknown character is its bytes' pieces."""
+    shift = F.shiftleft(F.col("start").cast("long"), CHAIN_BITS)
+    placed = PIECE + F.shiftleft(F.col("stop").cast("long"), PLACE_BITS + CHAIN_BITS) + shift
+    # Spelled out, these arrays are compiled, where ``transform`` would be interpreted.
+    merges = [F.get("merges", at) + shift for at in range(model.longest_piece - 1)]
+    known = F.slice(F.array(placed + F.col("id"), *merges), 1, F.size("merges") + 1)
+    digits = F.rpad(F.hex("piece"), 8, "0")
+    values = [F.conv(F.substring(digits, at, 2), 16, 10).cast("int") for at in (1, 3, 5, 7)]
+    ids = [placed + (at << ID_BITS) + model.first_byte_id + value for at, value in enumerate(values)]
+    unknown = F.slice(F.array(*ids), 1, F.octet_length("piece"))
+    return F.when(F.col("id").isNull(), unknown).otherwise(known)
+
+
 def _best_path(edges: Column) -> Column:
     """Fold edges, in the order of their ends, into the best path to each place in the word."""
 
+    def place(piece: Column, lowest_bit: int) -> Column:
+        return F.shiftright(piece, lowest_bit).bitwiseAND(2**PLACE_BITS - 1).cast("int")
+
     def relax(paths: Column, edge: Column) -> Column:
-        before, shift = paths[edge["start"]], F.shiftleft(edge["start"].cast("long"), CHAIN_BITS)
-        merges = F.transform(edge["merges"], lambda merge: merge + shift)
-        path = F.struct(
-            F.sort_array(F.concat(before["merges"], merges)).alias("merges"),
-            F.concat(before["ids"], edge["ids"]).alias("ids"),
+        start, stop = place(edge[0], CHAIN_BITS), place(edge[0], CHAIN_BITS + PLACE_BITS)
+        path = F.sort_array(F.concat(paths[start], edge))
+        return (
+            F.when(F.size(paths) == stop, F.concat(paths, F.array(path)))
+            .when(path < paths[stop], F.concat(F.slice(paths, 1, stop), F.array(path)))
+            .otherwise(paths)
         )
-        best = F.least(F.get(paths, edge["stop"]), path)
-        return F.concat(F.slice(paths, 1, edge["stop"]), F.array(best))
-
-    empty = F.array(F.struct(F.array(F.lit(NO_MORE_MERGES)), F.array()))
-    paths = F.aggregate(edges, empty.cast("array<struct<merges:array<long>,ids:array<int>>>"), relax)
-    return F.element_at(paths, -1)["ids"]
 
-
-def _byte_ids(character: Column, first_byte_id: int) -> Column:
-    digits = F.rpad(F.hex(character), 8, "0")
-    values = [F.conv(F.substring(digits, at, 2), 16, 10).cast("int") for at in (1, 3, 5, 7)]
-    ids = F.array(*[value + first_byte_id for value in values])
-    return F.slice(ids, 1, F.octet_length(character))
+    best = F.element_at(F.aggregate(edges, F.array(F.array()).cast("array<array<long>>"), relax), -1)
+    pieces = F.filter(best, lambda number: number >= PIECE)
+    return F.transform(pieces, lambda piece: piece.bitwiseAND(2**ID_BITS - 1).cast("int"))
 
 
 def _followers(chain: list[Merge]) -> tuple[Merge, ...]:

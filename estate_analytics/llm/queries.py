@@ -14,7 +14,7 @@ from estate_analytics.llm.neighbours import build_index, nearest_neighbours
 from estate_analytics.llm.packing import cut_pieces, place_pieces
 from estate_analytics.llm.quality import STATISTICS, assess_quality
 from estate_analytics.llm.reply_trees import thread_turns
-from estate_analytics.llm.sentence_pieces import decode_ids, encode_documents
+from estate_analytics.llm.sentence_pieces import encode_documents
 from estate_analytics.llm.token_files import read_token_files, with_checksums, write_token_files
 from estate_analytics.llm.tokenizer import tokenizer_path
 from estate_analytics.llm.toxicity import ToxicityModel, fit_toxicity_model, score_toxicity
@@ -67,11 +67,8 @@ def duplicate_classes(spark: SparkSession, source: str) -> DataFrame:
 
 def piece_encodings(spark: SparkSession, source: str) -> DataFrame:
     """Every document's SentencePiece ids, and whether decoding them gives its text back."""
-    model = tokenizer_path(PIECE_MODEL)
-    encoded = encode_documents(corpus_table(spark, source, "documents"), model)
-    restored = F.xxhash64(decode_ids("ids", model)) == F.col("text_hash")
-    n_tokens = F.size("ids").cast("long").alias("n_tokens")
-    return encoded.select("doc_id", n_tokens, "ids", restored.alias("round_trip"))
+    encoded = encode_documents(corpus_table(spark, source, "documents"), tokenizer_path(PIECE_MODEL))
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", "round_trip")
 
 
 def similar_vectors(spark: SparkSession, source: str) -> DataFrame:

@@ -7,6 +7,7 @@ across the corpus, and a document crosses one shuffle, as a compact list of word
 """
 
 import math
+from contextlib import suppress
 from functools import lru_cache
 from itertools import pairwise
 from pathlib import Path
@@ -15,6 +16,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -25,6 +27,7 @@ from estate_analytics.llm.batches import (
     lists_from,
     map_batches,
     offsets_of,
+    share_package,
     squeeze,
     text_bytes,
     texts_of,
@@ -34,11 +37,11 @@ from estate_analytics.llm.batches import (
 from estate_analytics.llm.piece_lattice import SPACE_MARK, PieceModel, segment_words
 from estate_analytics.llm.words import Words, split_at
 
-KEY = ["doc_id", "text_hash"]
 # The lattice takes words up to this size. The library encodes longer ones, in less than n² steps.
 LATTICE_BYTES = 256
 TEXT_BYTES_PER_TASK = 4 * 2**20
 WORDS_PER_TASK = 16_384
+SPARK_HASH_SEED = 42
 NONCHARACTER = "\U0010ffff"
 
 # The numbers of words in a draft.
@@ -52,8 +55,9 @@ def encode_documents(
     common_words: int = 2**19,
     sample_bytes: int = 2**28,
 ) -> DataFrame:
-    """The ``ids`` of each different ``doc_id`` and text, with the text's xxHash64 as ``text_hash``.
+    """The ``ids`` of each different ``doc_id`` and text, and whether they decode to it again.
 
+    That is ``round_trip``, which is false only for a text that holds SentencePiece's own space mark.
     A null or empty text has no ids, and repeated rows give one row. At most ``common_words`` are
     broadcast, chosen from about ``sample_bytes`` of text; neither number affects the result.
     """
@@ -67,7 +71,7 @@ def encode_documents(
     sample = texts.sample(min(sample_bytes / size, 1.0), seed=0)
     shared = context.broadcast(_learn_common_words(sample, model, common_words, tasks))
     key = "key struct<doc_id: long, text_hash: long>"
-    texts = texts.select(F.struct(*KEY).alias("key"), "text")
+    texts = texts.select(F.struct("doc_id", "text_hash").alias("key"), "text")
 
     rare = map_batches(texts, lambda batch: shared.value.rare(batch), f"{key}, words array<string>")
     rare = rare.repartition(tasks, "key").dropDuplicates()
@@ -80,7 +84,7 @@ def encode_documents(
     fields = f"{key}, numbers binary, long_ids array<array<int>>"
     drafts = map_batches(texts, lambda batch: shared.value.draft(batch), fields)
     drafts = drafts.repartition(tasks, "key").dropDuplicates().join(rare, "key", "left")
-    fields = "doc_id long, text_hash long, ids array<int>"
+    fields = "doc_id long, ids array<int>, round_trip boolean"
     return map_batches(drafts, lambda batch: shared.value.fill_in(batch), fields, "numbers")
 
 
@@ -90,19 +94,11 @@ def decode_ids(ids: Column | str, model_path: str) -> Column:
     It is the text that was encoded, except that SentencePiece turns its own space mark into a space.
     """
     proto = SparkSession.active().sparkContext.broadcast(Path(model_path).read_bytes())
+    share_package()
 
     @F.arrow_udf("string")
     def decode(lists: pa.Array) -> pa.Array:
-        library = SentencePieceProcessor(model_proto=proto.value)
-
-        def text(own: pa.Array | None) -> str | None:
-            if own is None or own.null_count:
-                return None
-            values = own.to_numpy()
-            known = ((values >= 0) & (values < len(library))).all()
-            return (library.decode(values.tolist()) or "") if known else None
-
-        return pa.array([text(each.values) for each in lists], pa.string())
+        return pa.array([_decode(proto.value, each.values) for each in lists], pa.string())
 
     return decode(ids)
 
@@ -142,7 +138,10 @@ class _CommonWords(NamedTuple):
             table = pa.concat_arrays([table, own])
         per_word = table.take(entries)
         offsets = per_word.offsets.to_numpy()[offsets_of([len(draft) for draft in drafts])]
-        return dict(zip(KEY, batch["key"].flatten())) | {"ids": lists_from(offsets, per_word.values)}
+        ids, (doc_ids, hashes) = lists_from(offsets, per_word.values), batch["key"].flatten()
+        texts = (_decode(self.proto, each.values).encode() for each in ids)
+        restored = np.array([xxhash.xxh64_intdigest(text, SPARK_HASH_SEED) for text in texts], "u8")
+        return {"doc_id": doc_ids, "ids": ids, "round_trip": pc.equal(hashes, restored.view("i8"))}
 
     def _number(self, texts: pa.Array) -> tuple[Words, np.ndarray]:
         words = _split(texts, self.joinable)
@@ -190,3 +189,31 @@ def _encode_word(proto: bytes, word: str) -> list[int]:
     """A word's ids from the library, whose leading space a noncharacter keeps away from the word."""
     library = _library(proto)
     return library.encode(NONCHARACTER + word)[len(library.encode(NONCHARACTER)) :]
+
+
+@lru_cache(maxsize=1)
+def _surfaces(proto: bytes) -> pa.Array:
+    """The bytes that each id stands for. Special ids get a byte that UTF-8 never has."""
+    library = _library(proto)
+
+    def surface(at: int) -> bytes:
+        if library.is_control(at) or library.is_unknown(at):
+            return b"\xff"
+        piece = library.id_to_piece(at)
+        return bytes.fromhex(piece[3:5]) if library.is_byte(at) else piece.replace(SPACE_MARK, " ").encode()
+
+    return pa.array(map(surface, range(len(library))), pa.large_binary())
+
+
+def _decode(proto: bytes, ids: pa.Array | None) -> str | None:
+    """Join the ids' bytes. The library settles sequences that no text is encoded as."""
+    if ids is None or ids.null_count:
+        return None
+    try:
+        _, data = bytes_of(_surfaces(proto).take(ids))
+    except IndexError:
+        return None
+    if len(ids) and not _library(proto).is_byte(ids[0].as_py()):
+        with suppress(UnicodeDecodeError):
+            return data.tobytes().decode().removeprefix(" ")
+    return _library(proto).decode(ids.to_pylist()) or ""
