@@ -123,7 +123,7 @@ class _Tree:
         last, _, end = self._leaf_at(max(min(stop, len(text) - 1), 0))
         region = text[begin:start] + inserted + text[stop:end]
         words = SAFE_CUT.split(region)
-        tokens = [len(packed) // ID_TYPE.itemsize for packed in encoder.encode_words(words)]
+        tokens = list(map(encoder.count_word, words))
 
         count = last - first + 1
         fits = len(words) <= count * LEAF_WORDS * LEAF_STRETCH

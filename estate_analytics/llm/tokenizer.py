@@ -15,14 +15,18 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from estate_analytics.llm.batches import bytes_of
+from estate_analytics.llm.batches import binaries_from, bytes_of
 from estate_analytics.llm.words import Words, split_at
 
 ID_TYPE = np.dtype("<u4")
+# Batches share a memory of this many words of bounded size; single words have a smaller one.
 CACHED_WORDS = 1_000_000
+CACHED_WORD_BYTES = 64
+CACHED_SINGLE_WORDS = 100_000
 WORDS_PER_CALL = 512
 
 SAFE_CUT = re.compile(r"(?<=\S)(?=[ \n])")
@@ -59,30 +63,24 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[str, bytes] = {}
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.large_binary())
+        self.count_word = lru_cache(CACHED_SINGLE_WORDS)(self._count)
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         probe = PROBE + " ".join(added)
         whole = self._tokenizer.encode(probe, add_special_tokens=False).ids
         if self.encode(pa.array([probe]), end_id=0)[1].tolist() != [*whole, 0]:
             raise ValueError("This tokenizer forms tokens across the end of a word")
 
-    def encode_words(self, words: list[str]) -> list[bytes]:
-        """The packed ids of each word."""
-        # The words met last go first, since those met early are mostly the common ones.
-        for _ in range(len(self._known) - CACHED_WORDS):
-            self._known.popitem()
-        found = list(map(self._known.get, words))
-        new = [place for place, packed in enumerate(found) if packed is None]
-        for start in range(0, len(new), WORDS_PER_CALL):
-            places = new[start : start + WORDS_PER_CALL]
-            for place, packed in zip(places, self._ask([words[place] for place in places])):
-                found[place] = self._known[words[place]] = packed
-        return found
-
     def encode_vocabulary(self, words: Words) -> pa.Array:
         """The packed ids of each entry of a batch's vocabulary."""
-        entries = words.vocabulary.to_numpy(zero_copy_only=False).tolist()
-        return pa.array(self.encode_words(entries), pa.large_binary())
+        entries = pc.index_in(self._words, words.vocabulary)
+        known = entries.drop_null().to_numpy()
+        new = np.delete(np.arange(len(words.vocabulary)), known)
+        asked = words.vocabulary.take(new)
+        calls = (asked[at : at + WORDS_PER_CALL] for at in range(0, len(new), WORDS_PER_CALL))
+        ids = pa.concat_arrays([self._ids.filter(entries.is_valid()), *map(self._ask, calls)])
+        self._remember(asked, ids[len(known) :])
+        return ids.take(np.argsort(np.concatenate([known, new])))
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Where each text's ids start, and all the ids, with ``end_id`` after each text."""
@@ -92,11 +90,21 @@ class Encoder:
         ids = np.insert(packed.view(ID_TYPE), offsets[1:], end_id)
         return offsets + np.arange(len(offsets)), ids
 
-    def _ask(self, words: list[str]) -> list[bytes]:
-        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        packed = np.array(encoding.ids, ID_TYPE).tobytes()
-        cuts = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)) * ID_TYPE.itemsize
-        return [packed[low:high] for low, high in pairwise(cuts.tolist())]
+    def _count(self, word: str) -> int:
+        return len(self._tokenizer.encode(word, add_special_tokens=False))
+
+    def _ask(self, words: pa.Array) -> pa.Array:
+        strings = words.to_numpy(zero_copy_only=False).tolist()
+        encoding = self._tokenizer.encode(strings, is_pretokenized=True, add_special_tokens=False)
+        cuts = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
+        return binaries_from(cuts * ID_TYPE.itemsize, np.array(encoding.ids, ID_TYPE))
+
+    def _remember(self, words: pa.Array, ids: pa.Array) -> None:
+        """A full memory keeps its older part, since the words met first are mostly common ones."""
+        kept = len(self._words) if len(self._words) < CACHED_WORDS else CACHED_WORDS * 3 // 4
+        is_short = pc.less_equal(pc.binary_length(words), CACHED_WORD_BYTES)
+        self._words = pa.concat_arrays([self._words[:kept], words.filter(is_short)])
+        self._ids = pa.concat_arrays([self._ids[:kept], ids.filter(is_short)])
 
 
 _load_encoder = lru_cache(maxsize=1)(Encoder)
