@@ -15,6 +15,8 @@ HOT_KEY_ROWS = 50_000
 HOT_KEY_SAMPLE = 0.0005
 MIN_SAMPLED_BYTES = 2 * 1024 * 1024
 MAX_HOT_KEYS = 5_000
+# A hot key gets about one salt for each of its sampled rows.
+MAX_SALTS = 16_384
 
 
 def _size(rows: DataFrame) -> int:
@@ -65,17 +67,21 @@ def attach(
     *,
     nulls_match: bool = False,
     sample_from: DataFrame | None = None,
+    spread_by: Sequence[str] = ("seq", "id"),
 ) -> DataFrame:
     """Join facts, any share of which may have one key, to a table with one row per key.
 
-    Facts with a hot key are not shuffled: the table's few rows for those keys are broadcast to
-    them. All other facts take an ordinary join, so the sample never affects the result.
+    Facts with a hot key are salted by whichever of the ``spread_by`` columns they have, and the
+    table's row for that key is copied for each salt. Facts without such a column may be exact
+    copies, which no salt could part. Those are not shuffled at all: the table's few rows for the
+    hot keys are broadcast to them. Either way, the sample that finds the keys never affects the
+    result.
 
     ``sample_from`` is a cheaper table with the same keys, for facts that are costly to compute.
     """
 
-    def join(left: DataFrame, right: DataFrame) -> DataFrame:
-        aliases = {name: f"_attached_{name}" for name in on}
+    def join(left: DataFrame, right: DataFrame, keys: Sequence[str] = on) -> DataFrame:
+        aliases = {name: f"_attached_{name}" for name in keys}
         pairs = [(F.col(name), F.col(alias)) for name, alias in aliases.items()]
         same_key = [own.eqNullSafe(other) if nulls_match else own == other for own, other in pairs]
         return left.join(right.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
@@ -83,9 +89,15 @@ def attach(
     if facts.select(*on).dtypes != table.select(*on).dtypes:
         raise TypeError(f"{on} must have the same types on both sides, or they would hash apart")
     sampled = facts if sample_from is None else sample_from
-    is_hot = None if _gets_broadcast(table) else find_hot_keys(sampled, on)
-    if is_hot is None:
+    counts = {} if _gets_broadcast(table) else _sample_hot_keys(sampled, on)
+    if not counts:
         return join(facts, table)
+    is_hot = F.xxhash64(*on).isin(*counts)
+    if row_ids := [name for name in spread_by if name in facts.columns and name not in on]:
+        salts = F.when(is_hot, min(sum(counts.values()) // len(counts), MAX_SALTS)).otherwise(1)
+        salted = facts.withColumn("_salt", F.pmod(F.hash(*row_ids), salts))
+        copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        return join(salted, copies, [*on, "_salt"]).drop("_salt")
     hot_facts = join(facts.where(is_hot), F.broadcast(table.where(is_hot)))
     return join(facts.where(~is_hot), table).unionByName(hot_facts)
 
@@ -115,13 +127,18 @@ def find_hot_keys(facts: DataFrame, on: Sequence[str]) -> Column | None:
 
     Keys are compared by hash, so that null and compound keys need no special care.
     """
+    counts = _sample_hot_keys(facts, on)
+    return F.xxhash64(*on).isin(*counts) if counts else None
+
+
+def _sample_hot_keys(facts: DataFrame, on: Sequence[str]) -> dict[int, int]:
+    """The hashes of the hottest keys, with the number of their rows in a sample."""
     if fits_one_task(facts):
-        return None
+        return {}
     sample = facts.select(*on).sample(HOT_KEY_SAMPLE, seed=0)
     counts = sample.groupBy(F.xxhash64(*on).alias("hash")).count()
     hot = counts.where(F.col("count") >= HOT_KEY_ROWS * HOT_KEY_SAMPLE)
-    hashes = [row.hash for row in hot.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
-    return F.xxhash64(*on).isin(hashes) if hashes else None
+    return dict(hot.orderBy(F.desc("count")).take(MAX_HOT_KEYS))
 
 
 def keyed(parents: DataFrame, key: str, *columns: str, **renamed: str) -> DataFrame:

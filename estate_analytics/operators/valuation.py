@@ -2,27 +2,25 @@
 
 The logarithm of the unit price is fitted as a yearly trend plus one effect per district, type and
 material. Past sales are first reduced to one typical price per combination of those and year.
-That is the only pass over the sales, and it keeps mistyped prices from pulling the fit.
+That is the only pass over the sales, and it keeps mistyped prices from pulling the fit. The terms
+are then fitted in turn, each to what the others leave, and the effects stay in tables throughout.
 """
 
 import math
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from estate_analytics.functions.literals import constant
 from estate_analytics.functions.money import unit_price
+from estate_analytics.operators.joins import attach, broadcast_if_few
 from estate_analytics.operators.summaries import summed
 from estate_analytics.sources.scratch import Scratch
 
 FACTORS = ("district_id", "type_id", "material_id")
-# The most frequent ids get an effect of their own; rare, unseen and missing ones are average.
-MAX_EFFECTS = 1_000
+SWEEPS = 3
 # Pulls effects towards zero about as much as this many average sales would.
 SHRINKAGE_SALES = 1.0
 # Unit prices are binned by doubling. Those over two bins from the median count as mistyped.
@@ -38,50 +36,63 @@ def _years() -> Column:
     return F.datediff("date", F.lit(TREND_ORIGIN)) / DAYS_PER_YEAR
 
 
-def _levels() -> list[Column]:
-    """Each factor's value as a text such as ``type_id=2``."""
-    return [F.concat(F.lit(f"{factor}="), F.col(factor).cast("string")) for factor in FACTORS]
-
-
 @dataclass(frozen=True)
 class PriceModel:
-    """The fitted terms of the log unit price."""
+    """The terms of the log unit price. Each factor has a table of all its ids seen in training."""
 
     intercept: float
     yearly_trend: float
-    effects: Mapping[str, float]
+    effects: Mapping[str, DataFrame]
 
-    def estimate(self) -> Column:
-        """The expected sale price of a row with ``date``, ``square`` and the factors."""
-        effects = constant(self.effects, "map<string, double>")
-        terms = [F.coalesce(F.try_element_at(effects, level), F.lit(0.0)) for level in _levels()]
-        log_price = F.log("square") + self.intercept + self.yearly_trend * _years() + sum(terms)
+    def with_estimate(self, sales: DataFrame) -> DataFrame:
+        """Add the expected price to rows with ``date``, ``square`` and the factors."""
+        log_price = self.intercept + self.yearly_trend * _years() + F.col("effect")
         limit = F.lit(LOG_PRICE_LIMIT)
-        return F.exp(F.least(F.greatest(log_price, -limit), limit))
+        estimate = F.exp(F.least(F.greatest(F.log("square") + log_price, -limit), limit))
+        return _with_effect(sales, self.effects).withColumn("estimate", estimate).drop("effect")
 
 
 def fit_price_model(sales: DataFrame) -> PriceModel | None:
     """Learn from sales with a positive ``cost`` and ``square``; None if there are none."""
     with Scratch(sales.sparkSession) as scratch:
-        cells = scratch.keep(_typical_prices(sales).withColumn("levels", F.array(*_levels())))
-        sale_count = cells.agg(F.sum("weight")).first()[0]
-        if not sale_count:
+        cells = scratch.keep(_typical_prices(sales))
+        if cells.isEmpty():
             return None
-        levels = _frequent_levels(cells)
-        indicators = F.transform(
-            constant(levels, "array<string>"),
-            lambda level: F.when(F.array_contains("levels", level), 1.0).otherwise(0.0),
-        )
-        features = array_to_vector(F.array_prepend(indicators, F.col("years")))
-        regression = LinearRegression(
-            weightCol="weight",
-            regParam=SHRINKAGE_SALES / sale_count,
-            standardization=False,
-            solver="normal",
-        )
-        fitted = regression.fit(cells.withColumn("features", features))
-    trend, *effects = fitted.coefficients.toArray().tolist()
-    return PriceModel(fitted.intercept, trend, dict(zip(levels, effects)))
+        model = _fit_trend(cells, {})
+        for _ in range(SWEEPS):
+            for factor in FACTORS:
+                model = _fit_effects(cells, model, factor)
+            model = _fit_trend(cells, model.effects)
+    return model
+
+
+def _with_effect(rows: DataFrame, effects: Mapping[str, DataFrame]) -> DataFrame:
+    """Add the sum of the effects. An id that is missing or unseen has none."""
+    joined = rows
+    for factor, table in effects.items():
+        joined = attach(joined, table, [factor], sample_from=rows)
+    names = [f"{factor}_effect" for factor in effects]
+    return joined.withColumn("effect", sum(map(F.zeroifnull, names), F.lit(0.0))).drop(*names)
+
+
+def _fit_trend(cells: DataFrame, effects: Mapping[str, DataFrame]) -> PriceModel:
+    """The weighted least-squares line through what the effects leave."""
+    years, rest = F.col("years"), F.col("label") - F.col("effect")
+    terms = (F.lit(1), years, rest, years * years, years * rest)
+    sums = _with_effect(cells, effects).agg(*[F.sum(F.col("weight") * term) for term in terms])
+    weight, x, y, xx, xy = sums.first()
+    trend = (xy - x * y / weight) / (xx - x * x / weight + SHRINKAGE_SALES)
+    return PriceModel((y - trend * x) / weight, trend, effects)
+
+
+def _fit_effects(cells: DataFrame, model: PriceModel, factor: str) -> PriceModel:
+    """Give each id of a factor the shrunken mean of what the other terms leave."""
+    others = {name: table for name, table in model.effects.items() if name != factor}
+    rest = F.col("label") - model.intercept - model.yearly_trend * F.col("years") - F.col("effect")
+    mean = F.sum(F.col("weight") * rest) / (F.sum("weight") + SHRINKAGE_SALES)
+    by_id = _with_effect(cells.dropna(subset=factor), others).groupBy(factor)
+    own = broadcast_if_few(by_id.agg(mean.alias(f"{factor}_effect")))
+    return replace(model, effects={**others, factor: own})
 
 
 def _typical_prices(sales: DataFrame) -> DataFrame:
@@ -104,9 +115,3 @@ def _typical_prices(sales: DataFrame) -> DataFrame:
     centred = bins.withColumn("past_half", past_half).withColumn("off", F.col("bin") - median_bin)
     means = [(F.sum(name) / F.sum("weight")).alias(name) for name in ("years", "label")]
     return centred.where(F.abs("off") <= NEAR_BINS).groupBy(*cell).agg(summed("weight"), *means)
-
-
-def _frequent_levels(cells: DataFrame) -> list[str]:
-    weights = cells.select(F.explode("levels").alias("level"), "weight").dropna()
-    totals = weights.groupBy("level").agg(F.sum("weight").alias("weight"))
-    return [row.level for row in totals.orderBy(F.desc("weight"), "level").take(MAX_EFFECTS)]

@@ -1,14 +1,16 @@
 """The market by district, type and year."""
 
+from datetime import date
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from estate_analytics.functions.dates import Period
+from estate_analytics import defaults
+from estate_analytics.functions.dates import ONE_DAY, Period
 from estate_analytics.functions.money import unit_price
 from estate_analytics.functions.numeric import percent_change
-from estate_analytics.operators.joins import attach_listing, with_listing
+from estate_analytics.operators.joins import attach_listing, per_listing, with_listing
 from estate_analytics.operators.lookups import names_of, where_known, where_named, with_names
 from estate_analytics.operators.summaries import (
     deal_totals,
@@ -196,3 +198,47 @@ def district_market_report(spark: SparkSession, source: Source) -> DataFrame:
     for figures in (supply, sales, ratings):
         report = report.join(figures, "district_id", "left")
     return report.fillna(0, ["listing_count", "for_sale_count", "deal_count", "realtor_count"])
+
+
+def monthly_inventory(
+    spark: SparkSession, source: Source, *, as_of: date = defaults.AS_OF
+) -> DataFrame:
+    """Each district's unsold stock at the end of every whole month before a day, and its age.
+
+    A listing is on the market from its posting until its first sale on or after that day. Only
+    entries and exits are counted per month; the stock and its mean age are their running sums.
+    """
+    tables, last_day = open_tables(spark, source), as_of.replace(day=1) - ONE_DAY
+    in_time, month = F.col("date") <= last_day, F.col("month_start")
+    listings = where_known(tables.listings.where(in_time), tables.lookups, "district")
+    sales = attach_listing(tables.deals.where(in_time), listings, posted_on="date")
+    exits = sales.where("date >= posted_on").groupBy("object_id").agg(
+        F.min("date").alias("sold_on")
+    )
+
+    def move(day: str, step: int) -> Column:
+        return F.struct(F.trunc(day, "month").alias("month_start"), F.lit(step).alias("step"))
+
+    both = F.inline(F.array(move("date", 1), move("sold_on", -1)))
+    moves = per_listing(listings, exits).select(
+        "district_id", "date", both
+    ).where(month.isNotNull())
+    so_far = Window.partitionBy("district_id").orderBy(month)
+    busy = moves.groupBy("district_id", month).agg(
+        F.count_if(F.col("step") > 0).alias("posted"),
+        F.count_if(F.col("step") < 0).alias("sold"),
+        F.sum(F.sum("step")).over(so_far).alias("on_market"),
+        F.sum(F.sum(F.col("step") * F.unix_date("date"))).over(so_far).alias("entry_days"),
+        F.coalesce(F.lead(month).over(so_far) - 1, F.lit(last_day)).alias("quiet_until"),
+    )
+    months = F.posexplode(F.sequence(month, "quiet_until", F.expr("INTERVAL 1 MONTH")))
+    every = busy.select(*busy.drop("month_start").columns, months.alias("later", "month_start"))
+    waited = F.col("on_market") * F.unix_date(F.last_day(month)) - F.col("entry_days")
+    is_busy = F.col("later") == 0
+    return every.select(
+        "district_id",
+        month,
+        *[F.when(is_busy, F.col(name)).otherwise(0).alias(name) for name in ("posted", "sold")],
+        "on_market",
+        F.try_divide(waited, "on_market").alias("mean_days_waiting"),
+    )

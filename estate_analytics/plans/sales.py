@@ -17,10 +17,12 @@ from estate_analytics.functions.dates import (
 )
 from estate_analytics.functions.numeric import percent_change, to_hundredths
 from estate_analytics.functions.people import NAME_PARTS
+from estate_analytics.operators.comparables import SEGMENT, nearest_sales
 from estate_analytics.operators.feeds import INSERT, op_is
 from estate_analytics.operators.joins import (
     attach,
     attach_listing,
+    broadcast_if_few,
     keyed,
     per_listing,
     with_listing,
@@ -79,14 +81,17 @@ def price_gap_counts(spark: SparkSession, source: Source, *, min_gap: float = 10
 def max_flat_price_gap(spark: SparkSession, source: Source, *, with_rows: bool = True) -> DataFrame:
     """The sales of flats that fell furthest short of the asking price, or just that gap."""
     tables = open_tables(spark, source)
-    sales = attach_listing(tables.deals, _flats(tables), "address", asking_price="cost").select(
-        F.col("id").alias("deal_id"),
-        "object_id",
-        "address",
-        (F.col("asking_price") - F.col("cost")).alias("gap"),
-    )
-    widest = sales.agg(F.max("gap").alias("gap"))
-    return sales.where(F.col("gap") == widest.scalar()) if with_rows else widest
+    lowest = deal_totals(tables.deals, "object_id")
+    flats = with_listing(lowest, _flats(tables), "address", asking_price="cost")
+    gap = (F.col("asking_price") - F.col("min_price")).alias("gap")
+    gaps = flats.select("object_id", "address", "asking_price", gap)
+    widest = gaps.agg(F.max("gap").alias("gap"))
+    if not with_rows:
+        return widest
+    holders = broadcast_if_few(gaps.where(F.col("gap") == widest.scalar()))
+    sales = attach(tables.deals, holders, ["object_id"], "inner")
+    reaching = sales.where(F.col("asking_price") - F.col("cost") == F.col("gap"))
+    return reaching.select(F.col("id").alias("deal_id"), "object_id", "address", "gap")
 
 
 def min_flat_sale(
@@ -253,7 +258,34 @@ def estimate_sale_prices(
     listings = tables.listings.where(F.col("square") > 0)
     sales = attach_listing(tables.deals.where(F.col("cost") > 0), listings, "square", *FACTORS)
     model = fit_price_model(sales.where(F.col("date") < learn_before))
-    estimate = model.estimate() if model else F.lit(None).cast("double")
-    return sales.where(F.col("date") >= learn_before).select(
-        F.col("id").alias("deal_id"), F.col("cost").alias("sale_price"), estimate.alias("estimate")
+    later = sales.where(F.col("date") >= learn_before)
+    unknown = F.lit(None).cast("double")
+    valued = model.with_estimate(later) if model else later.withColumn("estimate", unknown)
+    return valued.select(
+        F.col("id").alias("deal_id"), F.col("cost").alias("sale_price"), "estimate"
+    )
+
+
+def comparable_sales(
+    spark: SparkSession,
+    source: Source,
+    *,
+    as_of: date = defaults.AS_OF,
+    months: int = 12,
+    count: int = 5,
+) -> DataFrame:
+    """For each listing on offer, the recent sales most like it and the price that each implies.
+
+    They are sales of other listings with the same district, type and rooms. The nearest in area
+    rank first, then the latest.
+    """
+    tables = open_tables(spark, source)
+    listings = tables.listings.where(F.col("square") > 0).dropna(subset=list(SEGMENT))
+    recent = tables.during("deals", Period(months_before(as_of, months), as_of - ONE_DAY))
+    found = nearest_sales(listings.where("status"), recent.where("cost > 0"), listings, count)
+    implied_price = F.col("sale_price") / F.col("sold_square") * F.col("square")
+    return found.select(
+        "object_id", "rank", "deal_id", "area_gap", "sale_price", implied_price.alias(
+            "implied_price"
+        )
     )

@@ -115,3 +115,20 @@ def test_little_or_nothing_to_learn_from(spark, source, earlier_sales, expected)
         deals=numbered({"object_id": 2, "date": date(2022, 1, 1), "cost": 5.0}, *earlier),
     )
     assert estimate_sale_prices(spark, folder).first().estimate == pytest.approx(expected)
+
+
+@pytest.mark.parametrize("districts", [900, 3000])
+def test_every_district_gets_its_own_price_however_many_there_are(spark, source, districts):
+    draw = random.Random(6)
+    prices = {key: 50 * draw.uniform(500, 4000) for key in range(1, districts + 1)}
+    listings = numbered(*[{"district_id": key, "square": 50.0} for key in prices])
+    deals = [
+        {"object_id": key, "date": date(year, 7, 1), "cost": price}
+        for key, price in prices.items()
+        for year in range(2010, 2023)
+    ]
+
+    result = rows_of(estimate_sale_prices(spark, source(listings=listings, deals=numbered(*deals))))
+
+    assert len(result) == districts
+    assert max(abs(estimate / price - 1) for _, price, estimate in result) < 0.12
