@@ -11,6 +11,7 @@ from estate_analytics.operators import deal_rules
 from estate_analytics.operators.integrity import check_rating_range
 from estate_analytics.operators.pricing import capture_price_history
 from estate_analytics.operators.screening import ACCEPTED, split_by_verdict
+from estate_analytics.sources.scratch import checkpointed
 from estate_analytics.sources.snapshots import Append, Upsert, Write
 from estate_analytics.sources.warehouse import Warehouse
 from estate_analytics.streaming.runner import CATCH_UP, BatchWrites, Folder, Follower, Pace
@@ -96,7 +97,8 @@ def stream_rating_intake(
     """Check arriving ratings, and route each to the accepted or to the rejected table."""
 
     def writes_for(batch: DataFrame, warehouse: Warehouse) -> list[Write]:
-        accepted, rejected = split_by_verdict(check_rating_range(batch, warehouse, low, high))
+        judged = checkpointed(check_rating_range(batch, warehouse, low, high))
+        accepted, rejected = split_by_verdict(judged)
         return [
             Append("accepted_ratings", accepted.drop("verdict")),
             Append("rejected_ratings", rejected),

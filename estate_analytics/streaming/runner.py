@@ -1,5 +1,6 @@
 """Following a table's files, and publishing the effects of each batch exactly once."""
 
+import json
 import re
 from collections.abc import Callable, Sequence
 from os import PathLike
@@ -19,6 +20,10 @@ BatchWrites = Callable[[DataFrame, Warehouse], Sequence[Write]]
 ANY_AGE = "36500d"
 
 
+class LostCheckpointError(RuntimeError):
+    """A stream's tables come from another checkpoint than the one that is now beside them."""
+
+
 class Pace(NamedTuple):
     """How a stream takes its input.
 
@@ -59,13 +64,19 @@ class Follower:
 
         After a stop Spark delivers its last batch again. The batch number is published together
         with the tables, so a batch that already took effect is recognised and changes nothing.
+        Those numbers only mean something for one checkpoint, so its id is published too.
         """
-        mark = f"stream {name}"
+        mark, owner_mark = f"stream {name}", f"checkpoint of {name}"
+        checkpoint = f"{self._target}/_streams/{name}"
+        owner = self._tables_now().folder.marks.get(owner_mark)
+        if owner and owner != self._id_of(checkpoint):
+            raise LostCheckpointError(f"Restore {checkpoint}, or run the stream into a new target")
 
         def publish_once(batch: DataFrame, number: int) -> None:
             warehouse = self._tables_now()
             if number > warehouse.folder.marks.get(mark, -1):
-                warehouse.publish(*writes_for(batch, warehouse), marks={mark: number})
+                marks = {mark: number, owner_mark: self._id_of(checkpoint)}
+                warehouse.publish(*writes_for(batch, warehouse), marks=marks)
             else:
                 # An aggregating stream saves its state only when the batch is computed.
                 batch.write.format("noop").mode("append").save()
@@ -73,7 +84,7 @@ class Follower:
         writer = (
             stream.writeStream.foreachBatch(publish_once)
             .outputMode("update")
-            .option("checkpointLocation", f"{self._target}/_streams/{name}")
+            .option("checkpointLocation", checkpoint)
         )
         if self._pace.poll_seconds is None:
             writer = writer.trigger(availableNow=True)
@@ -92,5 +103,10 @@ class Follower:
             warehouse.publish(*writes_for(nothing, warehouse), marks={mark: -1})
         return warehouse
 
+    def _id_of(self, checkpoint: str) -> str | None:
+        if not files.exists(self._spark, f"{checkpoint}/metadata"):
+            return None
+        return json.loads(files.read_text(self._spark, f"{checkpoint}/metadata"))["id"]
+
     def _tables_now(self) -> Warehouse:
         return Warehouse(self._spark, self._source, self._target)

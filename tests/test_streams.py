@@ -1,6 +1,7 @@
 """Streams end in the same tables whatever the batches, the restarts and the arrival order."""
 
 import os
+import shutil
 from concurrent.futures import ThreadPoolExecutor
 from time import monotonic, sleep
 
@@ -9,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from estate_analytics.sources.snapshots import SnapshotFolder
 from estate_analytics.streaming import changes, swipes
-from estate_analytics.streaming.runner import Pace
+from estate_analytics.streaming.runner import LostCheckpointError, Pace
 from tests.compare import assert_matches_sql, rows_of
 from tests.tables import sale, write_tables
 
@@ -56,6 +57,16 @@ def test_a_stream_can_start_before_its_first_file(
     assert_matches_sql(stream(spark, folder, target=target), stream, folder)
 
 
+def test_a_stream_refuses_tables_whose_checkpoint_is_lost(spark, source, target, tmp_path):
+    changes.stream_deal_audit(spark, source(deal_changes=[sale(1)]), target=target)
+    copy = shutil.copytree(target, tmp_path / "copy", ignore=shutil.ignore_patterns("_streams"))
+    folder = source(deal_changes=[sale(2)])
+
+    with pytest.raises(LostCheckpointError, match="_streams/deal_audit"):
+        changes.stream_deal_audit(spark, folder, target=str(copy))
+    assert changes.stream_deal_audit(spark, folder, target=target).count() == 2
+
+
 def test_a_stream_refuses_a_source_without_its_table(spark, source):
     with pytest.raises(LookupError, match="deal_changes"):
         changes.stream_deal_audit(spark, source(deals=[]))
