@@ -2,12 +2,15 @@
 
 import argparse
 import inspect
-from collections.abc import Sequence
+import json
+from collections.abc import Mapping, Sequence
 from datetime import date, datetime, time
 from decimal import Decimal
 from types import NoneType, UnionType
 from typing import Literal, get_args, get_origin, get_type_hints
 
+from pyspark.sql import Column
+
 from estate_analytics.catalog import QUERIES, Query
 from estate_analytics.session import build_session
 
@@ -66,13 +69,15 @@ def _is_group(parameter: inspect.Parameter) -> bool:
 
 def _add_option(command: argparse.ArgumentParser, name: str, kind: type, default: object) -> None:
     if get_origin(kind) is UnionType:
-        (kind,) = set(get_args(kind)) - {NoneType}
+        (kind,) = set(get_args(kind)) - {NoneType, Column}
     if kind is bool:
         reading = {"action": argparse.BooleanOptionalAction}
     elif get_origin(kind) is Literal:
         reading = {"choices": get_args(kind)}
     elif get_origin(kind) is Sequence:
         reading = {"nargs": "+"}
+    elif get_origin(kind) is Mapping:
+        reading = {"type": json.loads, "metavar": "JSON"}
     else:
         reading = {"type": READERS[kind]}
     flag = "--" + name.replace("_", "-").lower()

@@ -1,38 +1,40 @@
 """Every feed and every rule in one run."""
 
+from collections.abc import Callable, Iterable, Mapping
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estate_analytics.functions.conditions import first_that_applies
+from estate_analytics.functions.conditions import any_of
+from estate_analytics.jobs.backlog import restated
+from estate_analytics.jobs.effects import SALE_BONUS_LEDGER, room_writes, sale_writes
 from estate_analytics.operators import cascade
 from estate_analytics.operators.attendance import with_time_added
-from estate_analytics.operators.bonuses import BALANCES, updated_balances
-from estate_analytics.operators.deal_rules import audit_sales, deal_upserts
-from estate_analytics.operators.feeds import (
-    DELETE,
-    DELETED,
-    INSERT,
-    UPDATE,
-    distinct_changes,
-    with_stale_flag,
-)
+from estate_analytics.operators.bonuses import BALANCES
+from estate_analytics.operators.cascade import FEEDS
+from estate_analytics.operators.deal_rules import with_object_id
+from estate_analytics.operators.feeds import DELETE, DELETED, INSERT, UPDATE, distinct_changes
+from estate_analytics.operators.integrity import with_unknown_reference
+from estate_analytics.operators.joins import attach
 from estate_analytics.operators.pricing import derive_listing_cost
-from estate_analytics.operators.screening import ACCEPTED, is_accepted
-from estate_analytics.sources.schemas import LONG, ROOM_VALUES, schema_of
+from estate_analytics.operators.screening import is_accepted
 from estate_analytics.sources.scratch import Scratch
 from estate_analytics.sources.snapshots import Append, Replace, Upsert, Write
 from estate_analytics.sources.tables import Source
 from estate_analytics.sources.warehouse import Warehouse
 
-# What each input's journal keeps of a change. The journals are also the ledgers of work done.
-JOURNALS = {
+Feeds = Mapping[str, DataFrame]
+
+# Each input's journal holds its changes whole, and is the ledger of work done. This much is shown.
+SHOWN = {
     "deal_changes": ("seq", "op", "object_id", "realtor_id", "verdict", "price_warning"),
     "listing_changes": ("seq", "op", "object_id", "verdict"),
     "room_requests": ("seq", "object_id", "verdict", "excess"),
     "badge_events": ("seq", "realtor_id", "verdict", "late_micros", "overtime_micros"),
 }
+# What was stored about each listing before its first change.
+ORIGINS = "listing_origins"
 
 
 def cascade_all_rules(
@@ -45,74 +47,150 @@ def cascade_all_rules(
     price again, which enters the price history. Rooms must fit the area of the moment. A swipe
     that adds lateness or overtime rewrites its realtor, which lays out their phone number.
 
-    A change that arrives after a run is judged by the next, on the tables as they then stand.
-    This takes the place of the jobs for the single feeds; do not run both on one target.
+    A late change has its listing judged again from the start, and with it any listing whose
+    withdrawals then find another balance. This takes the place of the jobs for the single feeds; do
+    not run both on one target.
     """
     warehouse = Warehouse(spark, source, target)
     with Scratch(spark) as scratch:
         warehouse.publish(*_feed_writes(warehouse, scratch), *_swipe_writes(warehouse))
-    journals = [
-        warehouse.table(_journal(feed)).select(F.lit(feed).alias("feed"), "*") for feed in JOURNALS
-    ]
-    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), journals)
+    return _stacked(
+        warehouse.table(_journal(feed)).select(F.lit(feed).alias("feed"), *columns)
+        for feed, columns in SHOWN.items()
+    )
 
 
 def _journal(feed: str) -> str:
     return f"{feed}_journal"
 
 
-def _entries(feed: str, judged: DataFrame) -> Append:
-    return Append(_journal(feed), judged.select(*JOURNALS[feed]))
+def _stacked(tables: Iterable[DataFrame]) -> DataFrame:
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
 
 
-def _pending(warehouse: Warehouse, feed: str, *operations: str) -> DataFrame:
-    changes = distinct_changes(warehouse.table(feed), *operations)
-    return warehouse.not_yet_in(_journal(feed), changes)
+def _pending(warehouse: Warehouse, scratch: Scratch) -> Feeds:
+    def unseen(feed: str, *operations: str) -> DataFrame:
+        return distinct_changes(
+            warehouse.not_yet_in(_journal(feed), warehouse.table(feed)), *operations
+        )
 
-
-def _judged_listing_changes(warehouse: Warehouse) -> DataFrame:
-    """The new listing changes. One that is older than an earlier run's is passed over."""
-    keys = schema_of(seq=LONG, object_id=LONG)
-    applied = warehouse.stored_or_empty(_journal("listing_changes"), keys)
-    sent = derive_listing_cost(_pending(warehouse, "listing_changes", INSERT, UPDATE, DELETE))
-    verdict = first_that_applies({"superseded": F.col("stale")}, ACCEPTED)
-    return with_stale_flag(sent, applied, "object_id").withColumn("verdict", verdict)
+    sales = with_object_id(unseen("deal_changes", INSERT, UPDATE, DELETE))
+    changes = (
+        derive_listing_cost(unseen("listing_changes", INSERT, UPDATE, DELETE)),
+        unseen("room_requests"),
+        with_unknown_reference(sales, warehouse, ["realtor_id"], "new_"),
+    )
+    return dict(zip(FEEDS, map(scratch.keep, changes)))
 
 
 def _feed_writes(warehouse: Warehouse, scratch: Scratch) -> list[Write]:
-    listing_changes = scratch.keep(_judged_listing_changes(warehouse))
-    current_changes = listing_changes.where(is_accepted())
-    balances = warehouse.stored_or_empty("bonuses", BALANCES)
-    deals, rooms, writes = cascade.run_cascade(
-        current_changes,
-        _pending(warehouse, "room_requests"),
-        _pending(warehouse, "deal_changes", INSERT, UPDATE, DELETE),
-        balances,
-        warehouse,
-        scratch,
-    )
-    sales = deals.where(is_accepted())
+    new = _pending(warehouse, scratch)
+    touched = _stacked(changes.select("object_id") for changes in new.values())
+    facts = current = scratch.keep(cascade.stored_facts(touched, warehouse))
+    if ORIGINS in warehouse.folder:
+        outcome, earlier, facts = _judge_with_history(warehouse, new, current, scratch)
+    else:
+        outcome = cascade.run_cascade(new, facts, _opened_elsewhere(warehouse), scratch)
+        earlier = {}
+
+    judged, writes = outcome
     history = writes.where(~F.col(DELETED)).select(
-        "object_id", "new_price", F.col("ts").alias("date_changed")
+        "object_id", "new_price", F.col("ts").alias("date_changed"), "cause", "seq"
     )
-    seller = F.coalesce("new_realtor_id", "old_realtor_id")
+    causes = None
+    if earlier:
+        causes = _stacked(
+            rows.select(F.lit(feed).alias("cause"), "seq") for feed, rows in earlier.items()
+        )
+        sold = earlier["deal_changes"].where(is_accepted())
+        writes = _stacked(
+            [writes, cascade.restoring_writes(facts.join(sold, "object_id", "left_semi"))]
+        )
     return [
-        Upsert("listings", cascade.listing_upserts(writes, current_changes, warehouse.listings)),
-        Append("price_history", history),
-        Append("listing_rooms", rooms.where(is_accepted()).select(*ROOM_VALUES)),
-        Upsert("deals", deal_upserts(sales, warehouse.deals)),
-        Upsert("bonuses", updated_balances(sales, balances), ["realtor_id"]),
-        Append("deal_log", audit_sales(sales)),
-        _entries("listing_changes", listing_changes),
-        _entries("room_requests", rooms),
-        _entries("deal_changes", deals.withColumn("realtor_id", seller)),
+        Upsert(
+            "listings",
+            cascade.listing_upserts(writes, judged["listing_changes"], warehouse.listings),
+        ),
+        *restated("price_history", history, causes, cause="cause", seq="seq"),
+        *room_writes(judged["room_requests"], earlier.get("room_requests")),
+        *sale_writes(warehouse, judged["deal_changes"], earlier.get("deal_changes"), scratch),
+        *[
+            write
+            for feed in FEEDS
+            for write in restated(_journal(feed), judged[feed], earlier.get(feed))
+        ],
+        Append(ORIGINS, warehouse.not_yet_in(ORIGINS, current, "object_id")),
     ]
 
 
+def _judge_with_history(
+    warehouse: Warehouse, new: Feeds, current: DataFrame, scratch: Scratch
+) -> tuple[cascade.Cascade, Feeds, DataFrame]:
+    """The outcome, the journals' entries that it replaces, and the facts that it started from.
+
+    The listings to judge again start as those with a late change. They grow until every withdrawal
+    on another listing still has the verdict that its realtor's first credit calls for.
+    """
+    journals = {feed: warehouse.table(_journal(feed)) for feed in FEEDS}
+    redone = scratch.keep(_overtaken_listings(new, journals))
+    while True:
+        marks = redone.withColumn("redone", F.lit(True))
+        marked = {
+            feed: attach(rows, marks, ["object_id"], nulls_match=True)
+            for feed, rows in journals.items()
+        }
+        earlier = {feed: scratch.keep(rows.where("redone")) for feed, rows in marked.items()}
+        changes = {
+            feed: rows.union(earlier[feed].select(*rows.columns)) for feed, rows in new.items()
+        }
+        origins = warehouse.table(ORIGINS).join(redone, "object_id", "left_semi")
+        facts = scratch.keep(current.join(redone, "object_id", "left_anti").unionByName(origins))
+        settled = marked["deal_changes"].where(F.col("redone").isNull())
+        openings = scratch.keep(
+            cascade.first_credits(settled.where(is_accepted()), _opened_elsewhere(warehouse))
+        )
+        outcome = cascade.run_cascade(changes, facts, openings, scratch)
+
+        credits = cascade.first_credits(
+            outcome.judged["deal_changes"].where(is_accepted()), openings
+        )
+        upset = scratch.keep(cascade.upset_listings(settled, credits))
+        if upset.isEmpty():
+            return outcome, {} if redone.isEmpty() else earlier, facts
+        redone = redone.union(upset)
+
+
+def _overtaken_listings(new: Feeds, journals: Feeds) -> DataFrame:
+    """The listings with a new change that may take effect before one that is already judged."""
+
+    def extremes(feeds: Feeds, extreme: Callable[[str], Column], name: str) -> DataFrame:
+        places = _stacked(
+            rows.select("object_id", "ts", F.col("seq").alias(feed)) for feed, rows in feeds.items()
+        )
+        values = F.struct(*[extreme(column).alias(column) for column in ("ts", *FEEDS)])
+        return places.groupBy("object_id").agg(values.alias(name))
+
+    first, last = F.col("first"), F.col("last")
+    is_late = (first["ts"] <= last["ts"]) | any_of(first[feed] < last[feed] for feed in FEEDS)
+    spans = extremes(new, F.min, "first").join(extremes(journals, F.max, "last"), "object_id")
+    return spans.where(is_late).select("object_id")
+
+
+def _opened_elsewhere(warehouse: Warehouse) -> DataFrame:
+    """The realtors who had a balance before any recorded sale, as if credited before them all."""
+    balances = warehouse.stored_or_empty("bonuses", BALANCES).dropna(subset="bonus")
+    payees = balances.select(F.col("realtor_id").alias("payee"))
+    if SALE_BONUS_LEDGER in warehouse.folder:
+        once_closed = warehouse.table(SALE_BONUS_LEDGER).where(~F.col("was_open"))
+        payees = payees.join(once_closed.select("payee").distinct(), "payee", "left_anti")
+    return payees.withColumn("first_credit", F.lit(-(2**63)))
+
+
 def _swipe_writes(warehouse: Warehouse) -> list[Write]:
     events = warehouse.badge_events.withColumnRenamed("id", "seq")
     pending = with_time_added(warehouse.not_yet_in(_journal("badge_events"), events))
+    judged = cascade.judge_swipes(pending, warehouse).select(*SHOWN["badge_events"])
     return [
         Replace("realtors", cascade.realtors_after_swipes(warehouse.realtors, pending)),
-        _entries("badge_events", cascade.judge_swipes(pending, warehouse)),
+        Append(_journal("badge_events"), judged),
     ]

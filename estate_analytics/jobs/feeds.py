@@ -11,26 +11,22 @@ from pyspark.sql import functions as F
 
 from estate_analytics import defaults
 from estate_analytics.functions.conditions import first_that_applies, holds
-from estate_analytics.jobs.backlog import backlog, ordered_backlog
-from estate_analytics.operators import deal_rules
-from estate_analytics.operators.bonuses import (
-    BALANCES,
-    BONUS_RATE,
-    judge_bonus_changes,
-    updated_balances,
-)
+from estate_analytics.jobs.backlog import Ledger, backlog, restated
+from estate_analytics.jobs.effects import move_bonuses, room_writes, sale_writes
+from estate_analytics.operators import deal_rules, room_rules, room_updates
+from estate_analytics.operators.bonuses import BONUS_RATE
 from estate_analytics.operators.feeds import (
     DELETE,
     INSERT,
+    REVOKED,
     UPDATE,
     as_upserts,
     deciding_changes,
     op_is,
 )
 from estate_analytics.operators.pricing import capture_price_history, derive_listing_cost
-from estate_analytics.operators.room_rules import check_room_capacity
 from estate_analytics.operators.screening import ACCEPTED, is_accepted, split_by_verdict
-from estate_analytics.sources.schemas import DEAL_VALUES, LISTING_VALUES, ROOM_VALUES
+from estate_analytics.sources.schemas import DEAL_VALUES, LISTING_VALUES
 from estate_analytics.sources.scratch import Scratch
 from estate_analytics.sources.snapshots import Append, Replace, Upsert
 from estate_analytics.sources.tables import Source
@@ -100,16 +96,11 @@ def accrue_bonuses(
     ledger = "bonus_ledger"
     with Scratch(spark) as scratch:
         feed = _row_changes(warehouse.deal_changes)
-        for changes, marks in ordered_backlog(warehouse, ledger, feed, increments, scratch):
-            balances = warehouse.stored_or_empty("bonuses", BALANCES)
-            judged = judge_bonus_changes(changes.distinct(), balances)
-            accepted, rejected = split_by_verdict(judged).checked(strict)
-            warehouse.publish(
-                Upsert("bonuses", updated_balances(accepted, balances, rate), ["realtor_id"]),
-                Append("rejected_bonus_changes", rejected),
-                Append(ledger, changes.select("seq").distinct()),
-                marks=marks,
-            )
+        for changes in backlog(warehouse, ledger, feed, increments, scratch):
+            sent = changes.distinct().withColumn(REVOKED, F.lit(False))
+            judged, earlier, writes = move_bonuses(warehouse, ledger, sent, scratch, rate)
+            _, rejected = split_by_verdict(judged.select(*feed.columns, "verdict")).checked(strict)
+            warehouse.publish(*writes, *restated("rejected_bonus_changes", rejected, earlier))
     bonus = F.col("bonus")
     net_bonus = F.coalesce(bonus - F.col("superseded"), bonus).alias("net_bonus")
     open_balances = warehouse.table("bonuses").where(bonus.isNotNull())
@@ -127,30 +118,29 @@ def process_deal_changes(
     """Record sales end to end, and return the verdict on every change.
 
     Accepted changes update the deals, the listings' status, the bonus balances and the log.
-    Withdrawing a sale is always accepted, but debits only a realtor who has a balance.
+    Withdrawing a sale is always accepted, but debits only a realtor who has a balance. The table
+    ``sale_bonus_ledger`` says why an accepted change moved no bonus, as for an absurd price.
     """
     warehouse = Warehouse(spark, source, target)
-    ledger = "deal_verdicts"
     with Scratch(spark) as scratch:
+        ledger = Ledger(warehouse, "deal_verdicts", "object_id", scratch)
         feed = _row_changes(warehouse.deal_changes)
-        for changes, marks in ordered_backlog(warehouse, ledger, feed, increments, scratch):
-            judged = deal_rules.judge_deal_changes(changes, warehouse, scratch)
-            accepted, rejected = split_by_verdict(judged).checked(strict)
+        for changes in backlog(warehouse, ledger.name, feed, increments, scratch):
+            informed = scratch.keep(deal_rules.with_standing(changes, warehouse))
+            pending, earlier = ledger.resume(informed, "status")
+            judged = scratch.keep(deal_rules.judge_deal_changes(pending))
+            screened = split_by_verdict(judged.select(*feed.columns, "verdict"))
+            accepted, rejected = screened.checked(strict)
             statuses = deal_rules.sync_listing_status(
                 warehouse.listings, accepted, newer_only=False
             )
-            balances = warehouse.stored_or_empty("bonuses", BALANCES)
-            payable = judge_bonus_changes(accepted, balances).where(is_accepted())
             warehouse.publish(
-                Upsert("deals", deal_rules.deal_upserts(accepted, warehouse.deals)),
                 Upsert("listings", statuses),
-                Upsert("bonuses", updated_balances(payable, balances), ["realtor_id"]),
-                Append("deal_log", deal_rules.audit_sales(accepted)),
-                Append("rejected_deal_changes", rejected.drop("price_warning")),
-                Append(ledger, judged.select("seq", "op", "deal_id", "verdict", "price_warning")),
-                marks=marks,
+                *sale_writes(warehouse, judged, earlier, scratch),
+                *restated("rejected_deal_changes", rejected, earlier),
+                *restated(ledger.name, judged, earlier),
             )
-    return warehouse.table(ledger)
+    return warehouse.table(ledger.name).select("seq", "op", "deal_id", "verdict", "price_warning")
 
 
 def admit_room_requests(
@@ -163,20 +153,58 @@ def admit_room_requests(
 ) -> DataFrame:
     """Add requested rooms to their listings while they fit, and return the verdict on each."""
     warehouse = Warehouse(spark, source, target)
-    ledger = "room_verdicts"
     with Scratch(spark) as scratch:
+        ledger = Ledger(warehouse, "room_verdicts", "object_id", scratch)
+        feed = warehouse.room_requests
+        for requests in backlog(warehouse, ledger.name, feed, increments, scratch):
+            informed = room_rules.with_capacity(
+                requests, warehouse.listings, warehouse.listing_rooms
+            )
+            pending, earlier = ledger.resume(scratch.keep(informed), "room_area")
+            judged = scratch.keep(room_rules.judge_room_requests(pending, scratch))
+            screened = split_by_verdict(judged.select(*feed.columns, "excess", "verdict"))
+            warehouse.publish(
+                *room_writes(judged, earlier),
+                *restated("rejected_room_requests", screened.checked(strict).rejected, earlier),
+                *restated(ledger.name, judged, earlier),
+            )
+    return warehouse.table(ledger.name).select("seq", "object_id", "excess", "verdict")
+
+
+def remeasure_rooms(
+    spark: SparkSession,
+    source: Source,
+    *,
+    target: str | None = None,
+    increments: int = 1,
+    strict: bool = False,
+) -> DataFrame:
+    """Take the room requests as new areas for stored rooms, and return the verdict on each.
+
+    A request is for the room of its listing and type that was the largest at first. The new area
+    must fit on top of all the listing's rooms, the old area of that room included.
+    """
+    warehouse = Warehouse(spark, source, target)
+    with Scratch(spark) as scratch:
+        ledger = Ledger(warehouse, "room_update_verdicts", "object_id", scratch)
         feed = warehouse.room_requests
-        for requests, marks in ordered_backlog(warehouse, ledger, feed, increments, scratch):
-            listings, rooms = warehouse.listings, warehouse.listing_rooms
-            judged = scratch.keep(check_room_capacity(requests, listings, rooms, scratch))
-            accepted, rejected = split_by_verdict(judged).checked(strict)
+        for sent in backlog(warehouse, ledger.name, feed, increments, scratch):
+            earlier = ledger.overtaken_by(sent, whole=True)
+            updates = sent if earlier is None else sent.union(earlier.select(*sent.columns))
+            rooms = scratch.keep(
+                room_updates.rooms_concerned(sent, warehouse.listing_rooms, earlier)
+            )
+            judged = room_updates.judge_room_updates(updates.distinct(), warehouse.listings, rooms)
+            judged = scratch.keep(judged)
+            screened = split_by_verdict(judged.select(*feed.columns, "excess", "verdict"))
             warehouse.publish(
-                Append("listing_rooms", accepted.select(*ROOM_VALUES)),
-                Append("rejected_room_requests", rejected),
-                Append(ledger, judged.select("seq", "object_id", "excess", "verdict")),
-                marks=marks,
+                Upsert("listing_rooms", room_updates.remeasured(rooms, judged), ["object_id"]),
+                *restated("rejected_room_updates", screened.checked(strict).rejected, earlier),
+                *restated(ledger.name, judged, earlier),
             )
-    return warehouse.table(ledger)
+    return warehouse.table(ledger.name).select(
+        "seq", "object_id", "old_square", "excess", "verdict"
+    )
 
 
 def _screen(

@@ -76,7 +76,7 @@ def migrate_legacy_listings(
     log = "legacy_load_log"
     with Scratch(spark) as scratch:
         parsed = scratch.keep(parse_lines(_unseen_lines(warehouse, "reo", log), LEGACY_LISTINGS))
-        judged = judge_legacy_lines(parsed, warehouse.listings)
+        judged = scratch.keep(judge_legacy_lines(parsed, warehouse.listings))
         accepted, rejected = split_by_verdict(judged, LOADED).checked(strict)
         migrated = conform_schema(accepted, "listings")
         warehouse.publish(
@@ -104,7 +104,7 @@ def generate_dataset(
     warehouse = Warehouse(spark, source, target)
     size = round(scale * warehouse.inputs.listings.count()) if listings is None else listings
     tables = generate_tables(spark, size, seed)
-    warehouse.publish(*[Replace(name, rows) for name, rows in tables.items()])
+    warehouse.folder.publish(*[Replace(name, rows) for name, rows in tables.items()])
     counts = [
         warehouse.table(name).agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
         for name in tables

@@ -2,6 +2,7 @@
 
 import uuid
 from datetime import date
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from estate_analytics import defaults
 from estate_analytics.functions.conditions import equals_if_given, holds
 from estate_analytics.functions.dates import Period
+from estate_analytics.jobs.statements import Delete, Update, run_statements
 from estate_analytics.operators.attendance import (
     OFFICE_HOURS,
     TOTALS,
@@ -23,7 +25,7 @@ from estate_analytics.operators.summaries import pay_per_surname
 from estate_analytics.sources.schemas import SCHEMAS, conform_schema
 from estate_analytics.sources.scratch import Scratch
 from estate_analytics.sources.snapshots import Append, Replace
-from estate_analytics.sources.tables import Source
+from estate_analytics.sources.tables import Source, Tables
 from estate_analytics.sources.warehouse import Warehouse
 
 
@@ -37,16 +39,24 @@ def onboard_realtors(
 ) -> DataFrame:
     """Treat the source's realtors as new hires, and store those with a sound passport and name.
 
-    Stored realtors are left alone, so no phone is formatted twice. Rejected hires are judged again
-    on every run, in case they were corrected. ``digits_only`` also refuses letters in a passport.
+    A ledger of the accepted ids ensures that no phone is formatted twice. Rejected hires leave the
+    stored staff, and are judged again on every run in case they were corrected. ``digits_only``
+    also refuses letters in a passport.
     """
     warehouse = Warehouse(spark, source, target)
     judged = screen_hires(warehouse.inputs.realtors, digits_only)
-    newcomers = warehouse.not_yet_in("realtors", judged, "id")
+    newcomers = warehouse.not_yet_in("hires", judged, "id")
     accepted, rejected = split_by_verdict(newcomers).checked(strict)
     no_time_yet = {name: F.lit(0).cast("long") for name in TOTALS}
-    hired = format_phones(conform_schema(accepted, "realtors")).withColumns(no_time_yet)
-    warehouse.folder.publish(Append("realtors", hired), Replace("rejected_hires", rejected))
+    staff = format_phones(conform_schema(accepted, "realtors")).withColumns(no_time_yet)
+    if "realtors" in warehouse.folder:
+        others = warehouse.realtors.join(newcomers, "id", "left_anti")
+        staff = staff.unionByName(others, allowMissingColumns=True)
+    warehouse.publish(
+        Replace("realtors", staff),
+        Append("hires", accepted.select("id")),
+        Replace("rejected_hires", rejected),
+    )
     return format_phones(judged).select(
         "id",
         "passport_ok",
@@ -86,6 +96,39 @@ def monthly_payroll(
     return warehouse.folder.read_appended("payroll", period).drop("period")
 
 
+def roll_over_staff_month(
+    spark: SparkSession,
+    source: Source,
+    *,
+    target: str | None = None,
+    first_day: date = date(2023, 5, 1),
+    default_salary: Decimal = Decimal(10_000),
+    schedule: Schedule = OFFICE_HOURS,
+) -> DataFrame:
+    """Start a staff month: clear earlier swipes, fill in missing salaries and restart the counters.
+
+    Returns every realtor afterwards, with the numbers of their swipes that this run cleared and
+    kept.
+    """
+    warehouse = Warehouse(spark, source, target)
+    is_old = holds(F.col("action_time") < F.lit(first_day).cast("timestamp_ntz"))
+    swipes = warehouse.badge_events.groupBy(F.col("realtor_id").alias("id")).agg(
+        F.count_if(is_old).alias("cleared_swipes"), F.count_if(~is_old).alias("kept_swipes")
+    )
+
+    def restart_counters(tables: Tables) -> Update:
+        totals = attendance_totals(tables.badge_events, schedule)
+        fresh = totals.select(F.col("realtor_id").alias("id"), F.struct(*TOTALS).alias("fresh"))
+        counters = {name: F.zeroifnull(F.col("fresh")[name]) for name in TOTALS}
+        return Update("realtors", "true", counters, using=fresh)
+
+    unpaid = F.col("base_salary").isNull() | (F.col("base_salary") == 0)
+    salaries = Update("realtors", unpaid, {"base_salary": F.lit(default_salary)})
+    run_statements(warehouse, [Delete("badge_events", is_old), salaries, restart_counters])
+    counted = warehouse.realtors.join(swipes, "id", "left").fillna(0, swipes.columns[1:])
+    return counted.select("id", "base_salary", *swipes.columns[1:], *TOTALS)
+
+
 def post_commission_pay(
     spark: SparkSession,
     source: Source,

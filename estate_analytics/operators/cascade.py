@@ -6,16 +6,17 @@ own order and interleaves the feeds by time. At the same moment, listing changes
 rooms, then sales.
 """
 
+from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from estate_analytics.functions.conditions import first_that_applies, holds
+from estate_analytics.functions.conditions import first_that_applies, holds, label_of
 from estate_analytics.functions.numeric import add_present
 from estate_analytics.functions.people import formatted_phone_once
 from estate_analytics.operators.attendance import TOTALS
-from estate_analytics.operators.bonuses import judge_bonus_changes
+from estate_analytics.operators.bonuses import NO_BALANCE, bonus_objection, payee
 from estate_analytics.operators.deal_rules import (
     is_incomplete,
     low_rated_listings,
@@ -23,7 +24,6 @@ from estate_analytics.operators.deal_rules import (
     standing_objection,
     status_left,
     verdict_given,
-    with_object_id,
 )
 from estate_analytics.operators.feeds import DELETE, DELETED, INSERT, latest_per_key, op_is
 from estate_analytics.operators.integrity import with_unknown_reference
@@ -36,46 +36,93 @@ from estate_analytics.sources.schemas import LISTING_VALUES
 from estate_analytics.sources.scratch import Scratch
 from estate_analytics.sources.tables import Tables
 
+FEEDS = ("listing_changes", "room_requests", "deal_changes")
 LISTING_FEED, ROOM_FEED, DEAL_FEED = range(3)
 POSITION = ["at", "feed", "seq"]
 
 
 class Cascade(NamedTuple):
-    """The judged feeds.
+    """Each feed's changes with their verdicts.
 
     ``listing_writes`` has a row for each time that a listing was written, by its own feed or by a
     sale, with the ``status``, ``cost`` and unit price (``new_price``) that it was left with.
     """
 
-    deals: DataFrame
-    rooms: DataFrame
+    judged: Mapping[str, DataFrame]
     listing_writes: DataFrame
 
 
 def run_cascade(
-    listing_changes: DataFrame,
-    room_requests: DataFrame,
-    deal_changes: DataFrame,
-    balances: DataFrame,
-    tables: Tables,
-    scratch: Scratch,
+    changes: Mapping[str, DataFrame], facts: DataFrame, openings: DataFrame, scratch: Scratch
 ) -> Cascade:
-    """Judge distinct changes. The listing changes must already carry their derived cost."""
-    staffed = with_unknown_reference(with_object_id(deal_changes), tables, ["realtor_id"], "new_")
-    timeline = _interleave(listing_changes, room_requests, staffed, scratch)
-    events = scratch.keep(_with_listing_as_found(timeline, tables))
+    """Judge distinct changes, given the ``stored_facts`` and the ``first_credits`` of other sales.
 
-    requests = events.where(_from(ROOM_FEED)).select(
-        *room_requests.columns, "room_area", "listing.known", F.col("listing.square").alias("area")
+    Listing changes carry their derived cost, and sales their ``object_id`` and whether they have an
+    ``unknown_reference``. Only what the rules read enters the timeline; the rest is joined back.
+    """
+    versions, requests, sales = (changes[feed] for feed in FEEDS)
+    timeline = _interleave(versions, requests, sales, scratch)
+    events = scratch.keep(_with_listing_as_found(timeline, facts))
+
+    capacity = events.where(_from(ROOM_FEED)).select(
+        "seq", "room_area", "listing.known", F.col("listing.square").alias("area")
     )
-    settled = events.where(~_from(ROOM_FEED) & ~_is_withdrawal()).unionByName(
-        _judge_withdrawals(events, balances, scratch)
+    rooms = judge_room_requests(scratch.keep(requests.join(capacity, "seq")), scratch)
+
+    refused = _refused_withdrawals(events, openings, scratch).select(
+        "seq", F.lit(DEAL_FEED).alias("feed"), F.lit(NO_BALANCE).alias("refusal")
     )
-    judged = scratch.keep(_with_status_verdicts(settled))
+    settled = events.where(~_from(ROOM_FEED)).join(refused, ["feed", "seq"], "left")
+    settled = settled.withColumn("objection", F.coalesce("objection", "refusal"))
+    needed = settled.select(*POSITION, "ts", "op", "object_id", "listing", "objection")
+    judged = scratch.keep(_with_status_verdicts(needed))
+
     asking_price = F.when(F.col("rewritten"), _cost_on_write()).otherwise(F.col("listing.cost"))
-    warned = judged.where(_from(DEAL_FEED)).withColumn("price_warning", price_warning(asking_price))
-    deals = warned.select(*deal_changes.columns, "object_id", "verdict", "price_warning")
-    return Cascade(deals, scratch.keep(judge_room_requests(requests, scratch)), _writes(judged))
+    verdicts = judged.where(_from(DEAL_FEED)).select("seq", "verdict", asking_price.alias("asked"))
+    details = {
+        "realtor_id": F.coalesce("new_realtor_id", "old_realtor_id"),
+        "price_warning": price_warning(F.col("asked")),
+    }
+    feeds = (
+        versions.withColumn("verdict", F.lit(ACCEPTED)),
+        scratch.keep(rooms.select(*requests.columns, "excess", "verdict")),
+        scratch.keep(sales.join(verdicts, "seq").withColumns(details).drop("asked")),
+    )
+    return Cascade(dict(zip(FEEDS, feeds)), _writes(judged))
+
+
+def stored_facts(changes: DataFrame, tables: Tables) -> DataFrame:
+    """Per changed ``object_id``: any ``stored`` listing, its ``room_area`` and ``low_rated``."""
+    versions = keyed(
+        tables.listings.withColumn("stored", _version(F.lit(True))), "object_id", "stored"
+    )
+    listings, ratings, rooms = (
+        relevant_to(changes, table, "object_id")
+        for table in (versions, tables.ratings, tables.listing_rooms)
+    )
+    facts = changes.select("object_id").dropna().distinct()
+    for summary in (listings, low_rated_listings(ratings), room_totals(rooms)):
+        facts = facts.join(summary, "object_id", "left")
+    return facts
+
+
+def first_credits(accepted: DataFrame, openings: DataFrame) -> DataFrame:
+    """Per ``payee``, the ``first_credit`` among accepted changes to sales and other such rows."""
+    credits = accepted.where(~op_is(DELETE) & bonus_objection().isNull())
+    return _earliest(credits.withColumn("payee", payee()), openings)
+
+
+def upset_listings(judged: DataFrame, openings: DataFrame) -> DataFrame:
+    """The listings with a withdrawal whose verdict does not agree with these first credits."""
+    withdrawals = judged.where(op_is(DELETE) & bonus_objection().isNull())
+    compared = attach(withdrawals.withColumn("payee", payee()), openings, ["payee"])
+    return compared.where(_has_balance() != is_accepted()).select("object_id").distinct()
+
+
+def restoring_writes(facts: DataFrame) -> DataFrame:
+    """Writes that come before all others, and put back listings whose sales are all undone."""
+    known = facts.where(F.col("stored.known"))
+    return known.select("object_id", "stored.status", "stored.cost", F.lit(False).alias(DELETED))
 
 
 def listing_upserts(
@@ -148,10 +195,21 @@ def _interleave(
     versions = listing_changes.select(
         "seq", "op", "ts", "object_id", _version(~op_is(DELETE)).alias("version")
     )
-    events = scratch.keep(
+    requests = room_requests.select("seq", "ts", "object_id")
+    sales = deal_changes.select(
+        "seq",
+        "op",
+        "ts",
+        "object_id",
+        "unknown_reference",
+        is_incomplete().alias("incomplete"),
+        payee().alias("payee"),
+        bonus_objection().alias("unpaid"),
+    )
+    events = (
         versions.withColumn("feed", F.lit(LISTING_FEED))
-        .unionByName(room_requests.withColumn("feed", F.lit(ROOM_FEED)), allowMissingColumns=True)
-        .unionByName(deal_changes.withColumn("feed", F.lit(DEAL_FEED)), allowMissingColumns=True)
+        .unionByName(requests.withColumn("feed", F.lit(ROOM_FEED)), allowMissingColumns=True)
+        .unionByName(sales.withColumn("feed", F.lit(DEAL_FEED)), allowMissingColumns=True)
     )
     # The feed leads the struct, so the times of an earlier feed never win the comparison.
     own = F.struct("feed", "ts")
@@ -159,13 +217,13 @@ def _interleave(
     return scratch.keep(reached.withColumn("at", F.greatest("at", own)["ts"]))
 
 
-def _with_listing_as_found(timeline: DataFrame, tables: Tables) -> DataFrame:
+def _with_listing_as_found(timeline: DataFrame, facts: DataFrame) -> DataFrame:
     """Add the ``listing`` as its own feed has left it by each event, and its stored summaries.
 
     ``since`` names the last listing change or attempted sale before the event. The withdrawals that
     share it with a sale are those that could have put the listing back on the market for that sale.
     """
-    is_attempt = op_is(INSERT) & ~is_incomplete() & ~F.col("unknown_reference")
+    is_attempt = op_is(INSERT) & ~F.col("incomplete") & ~F.col("unknown_reference")
     ordered = with_running(
         timeline,
         ["object_id"],
@@ -173,53 +231,62 @@ def _with_listing_as_found(timeline: DataFrame, tables: Tables) -> DataFrame:
         earlier=last_before(F.col("version")),
         since=last_before(F.when(_from(LISTING_FEED) | is_attempt, F.struct("feed", "seq"))),
     )
-    objection = F.when(_from(DEAL_FEED), standing_objection(F.col("listing.known")))
+    standing = standing_objection(F.col("incomplete"), F.col("listing.known"))
+    objection = F.when(_is_withdrawal(), F.col("unpaid")).when(_from(DEAL_FEED), standing)
     return (
-        attach(ordered, _stored_facts(timeline, tables), ["object_id"], sample_from=timeline)
+        attach(ordered, facts, ["object_id"], sample_from=timeline)
         .withColumn("listing", F.coalesce("version", "earlier", "stored"))
         .withColumn("objection", objection)
         .drop("version", "earlier", "stored")
     )
 
 
-def _stored_facts(timeline: DataFrame, tables: Tables) -> DataFrame:
-    """Per ``object_id``: the ``stored`` listing, if any, its ``room_area`` and ``low_rated``."""
-    versions = keyed(
-        tables.listings.withColumn("stored", _version(F.lit(True))), "object_id", "stored"
-    )
-    listings, ratings, rooms = (
-        relevant_to(timeline, table, "object_id")
-        for table in (versions, tables.ratings, tables.listing_rooms)
-    )
-    rated = listings.join(low_rated_listings(ratings), "object_id", "full")
-    return rated.join(room_totals(rooms), "object_id", "full")
+def _earliest(credits: DataFrame, openings: DataFrame) -> DataFrame:
+    both = openings.select("payee", "first_credit").union(credits.select("payee", "seq"))
+    return both.groupBy("payee").agg(F.min("first_credit").alias("first_credit"))
+
+
+def _has_balance() -> Column:
+    return holds(F.col("first_credit") < F.col("seq"))
 
 
-def _judge_withdrawals(events: DataFrame, balances: DataFrame, scratch: Scratch) -> DataFrame:
-    """The withdrawals of sales, each with the bonus rule's ``objection`` if it has one.
+def _refused_withdrawals(events: DataFrame, openings: DataFrame, scratch: Scratch) -> DataFrame:
+    """The withdrawals of sales that find their realtor without a balance.
 
-    A withdrawal is refused if its realtor has no balance. Its listing then stays sold, so the next
-    sale of it fails, which may leave another realtor without a balance. Refusals only ever cause
-    more refusals, so starting with none and repeating until no more turn up reaches the one
-    consistent outcome. Each repetition rewrites the withdrawals only.
+    Such a withdrawal leaves its listing sold, so the next sale of it fails, which may leave another
+    realtor without a balance. Refusals only ever cause more refusals, so following them until no
+    more turn up reaches the one consistent outcome. Only withdrawals that precede all of their
+    realtor's sure credits are in doubt, and a round looks at those of just the realtors whose
+    resale the last round may have undone.
     """
+    sales = events.where(_from(DEAL_FEED) & F.col("objection").isNull() & F.col("unpaid").isNull())
     finds_it_sold = (F.col("since.feed") == DEAL_FEED) | ~F.col("listing.status")
-    needs_withdrawal = op_is(INSERT) & holds(finds_it_sold)
-    credits = events.where(_from(DEAL_FEED) & ~op_is(DELETE) & F.col("objection").isNull())
-    withdrawals = events.where(_is_withdrawal())
-    judged, refusals = withdrawals, 0
-    while True:
-        reopened = judged.where(F.col("objection").isNull()).select("object_id", "since").distinct()
-        resales = attach(
-            credits.where(needs_withdrawal), reopened, reopened.columns, "inner", nulls_match=True
-        )
-        passing = credits.where(~needs_withdrawal).unionByName(resales).unionByName(withdrawals)
-        verdicts = judge_bonus_changes(passing, balances).where(op_is(DELETE))
-        objection = F.nullif("verdict", F.lit(ACCEPTED))
-        judged = scratch.keep(verdicts.withColumn("objection", objection).drop("verdict"))
-        refusals_before, refusals = refusals, judged.where(F.col("objection").isNotNull()).count()
-        if refusals == refusals_before:
-            return judged
+    is_resale = op_is(INSERT) & holds(finds_it_sold)
+    columns = "seq", "payee", F.struct("object_id", "since").alias("spell")
+    withdrawals = sales.where(op_is(DELETE)).select(*columns)
+
+    def unfunded(debits: DataFrame, credits: DataFrame, others: DataFrame) -> DataFrame:
+        compared = attach(debits, _earliest(credits, others), ["payee"])
+        return scratch.keep(compared.where(~_has_balance()).drop("first_credit"))
+
+    def among(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+        return attach(rows, others.select(key).distinct(), [key], "inner")
+
+    doubtful = unfunded(withdrawals, sales.where(~op_is(DELETE) & ~is_resale), openings)
+    if doubtful.isEmpty():
+        return doubtful
+    # A resale stands until every withdrawal since the listing's last sale has been refused.
+    supports = withdrawals.groupBy("spell").agg(F.count("*").alias("supports"))
+    resales = among(sales.where(is_resale).select(*columns), doubtful, "payee")
+    resales = scratch.keep(resales.join(supports, "spell"))
+    refused, shaken = doubtful.limit(0), doubtful
+    while not shaken.isEmpty():
+        lost = refused.groupBy("spell").agg(F.count("*").alias("supports"))
+        standing = among(resales, shaken, "payee").join(lost, lost.columns, "left_anti")
+        suspects = among(doubtful, shaken, "payee").join(refused, "seq", "left_anti")
+        newly = unfunded(suspects, standing, openings.limit(0))
+        refused, shaken = refused.unionByName(newly), among(resales, newly, "spell")
+    return refused
 
 
 def _with_status_verdicts(events: DataFrame) -> DataFrame:
@@ -247,6 +314,7 @@ def _writes(judged: DataFrame) -> DataFrame:
     status = F.when(_from(DEAL_FEED), op_is(DELETE)).otherwise(F.col("listing.status"))
     return judged.where(_from(LISTING_FEED) | by_sale).select(
         *POSITION,
+        label_of("feed", dict(enumerate(FEEDS))).alias("cause"),
         "ts",
         "object_id",
         status.alias("status"),

@@ -8,9 +8,10 @@ from estate_analytics.functions.conditions import any_of, first_that_applies, ho
 from estate_analytics.functions.dates import clock_text
 from estate_analytics.operators.feeds import (
     DELETE,
+    DELETED,
     INSERT,
+    REVOKED,
     UPDATE,
-    as_upserts,
     distinct_changes,
     op_is,
 )
@@ -20,7 +21,6 @@ from estate_analytics.operators.ordering import last_before, with_running
 from estate_analytics.operators.screening import ACCEPTED, is_accepted
 from estate_analytics.operators.summaries import rating_totals
 from estate_analytics.sources.schemas import DEAL_VALUES
-from estate_analytics.sources.scratch import Scratch
 from estate_analytics.sources.tables import Tables
 
 # A sale outside these multiples of the asking price draws a warning.
@@ -84,10 +84,10 @@ def low_rated_listings(ratings: DataFrame) -> DataFrame:
     return blocking.select("object_id").distinct().withColumn("low_rated", F.lit(True))
 
 
-def standing_objection(listing_known: Column) -> Column:
+def standing_objection(incomplete: Column, listing_known: Column) -> Column:
     """The first rule that a change breaks whatever the listing's status; null if there is none."""
     rules = {
-        "incomplete": is_incomplete(),
+        "incomplete": incomplete,
         "low_rated": op_is(INSERT) & F.col("low_rated"),
         "unknown_reference": ~holds(listing_known) | F.col("unknown_reference"),
     }
@@ -115,8 +115,8 @@ def price_warning(asking_price: Column) -> Column:
     return is_accepted() & ~op_is(DELETE) & is_off_price(price_ratio(asking_price))
 
 
-def judge_deal_changes(changes: DataFrame, tables: Tables, scratch: Scratch) -> DataFrame:
-    """Each change once, with its ``verdict`` and ``price_warning`` as if taken in ``seq`` order."""
+def with_standing(changes: DataFrame, tables: Tables) -> DataFrame:
+    """Each change once, with its ``objection``, ``status`` and ``asking_price`` as stored now."""
     placed = with_object_id(changes)
     listings = keyed(tables.listings, "object_id", "status", asking_price="cost")
     known = relevant_to(placed, listings, "object_id").withColumn("known", F.lit(True))
@@ -124,25 +124,39 @@ def judge_deal_changes(changes: DataFrame, tables: Tables, scratch: Scratch) ->
     facts = known.join(low_rated, "object_id", "full")
     staffed = with_unknown_reference(placed, tables, ["realtor_id"], "new_")
     informed = distinct_changes(attach(staffed, facts, ["object_id"], sample_from=placed))
-    screened = scratch.keep(informed.withColumn("objection", standing_objection(F.col("known"))))
-    ordered = with_running(screened, ["object_id"], ["seq"], status_set=last_before(status_left()))
-    judged = ordered.withColumn("verdict", verdict_given(F.coalesce("status_set", "status")))
-    warning = price_warning(F.col("asking_price")).alias("price_warning")
-    return scratch.keep(judged.select(*changes.columns, "verdict", warning))
-
-
-def deal_upserts(accepted: DataFrame, deals: DataFrame) -> DataFrame:
-    """What accepted changes leave of each deal that they touch. An update creates no deal."""
-    values = [f"new_{name}" for name in DEAL_VALUES]
-    outcomes = accepted.groupBy("deal_id").agg(
-        F.max("seq").alias("seq"),
-        *[F.max_by(name, "seq").alias(name) for name in values],
-        F.max_by(op_is(INSERT), F.when(~op_is(UPDATE), F.col("seq"))).alias("created"),
+    objection = standing_objection(is_incomplete(), F.col("known")).alias("objection")
+    return informed.select(*placed.columns, "status", "asking_price", objection)
+
+
+def judge_deal_changes(changes: DataFrame) -> DataFrame:
+    """Take changes ``with_standing`` in ``seq`` order, and add ``verdict`` and ``price_warning``.
+
+    ``status`` becomes the one that each change finds.
+    """
+    ordered = with_running(changes, ["object_id"], ["seq"], status_set=last_before(status_left()))
+    found = ordered.withColumn("status", F.coalesce("status_set", "status")).drop("status_set")
+    judged = found.withColumn("verdict", verdict_given(F.col("status")))
+    return judged.withColumn("price_warning", price_warning(F.col("asking_price")))
+
+
+def with_stored_deal(changes: DataFrame, deals: DataFrame) -> DataFrame:
+    """What changes have ``sent`` for their deals, and the ``stored`` deal if there is one."""
+    stored = keyed(deals.withColumn("stored", F.struct(*DEAL_VALUES)), "deal_id", "stored")
+    sent = F.struct(*[F.col(f"new_{name}").alias(name) for name in DEAL_VALUES]).alias("sent")
+    own = changes.select("seq", "op", "deal_id", REVOKED, sent)
+    return attach(own, relevant_to(changes, stored, "deal_id"), ["deal_id"])
+
+
+def deal_upserts(changes: DataFrame) -> DataFrame:
+    """What changes ``with_stored_deal`` leave of each deal. An update creates no deal."""
+    seq = F.when(~F.col(REVOKED), F.col("seq"))
+    created = F.max_by(op_is(INSERT), F.when(~op_is(UPDATE), seq))
+    outcomes = changes.groupBy(F.col("deal_id").alias("id")).agg(
+        F.coalesce(F.max_by("sent", seq), F.first("stored")).alias("deal"),
+        F.max(seq).alias("last_seq"),
+        (~F.coalesce(created, F.first("stored").isNotNull())).alias(DELETED),
     )
-    stored = relevant_to(accepted, keyed(deals, "deal_id"), "deal_id")
-    decided = outcomes.join(stored.withColumn("stored", F.lit(True)), "deal_id", "left")
-    net_effect = F.when(F.coalesce("created", "stored"), UPDATE).otherwise(DELETE)
-    return as_upserts(decided.withColumn("op", net_effect), "deal_id", DEAL_VALUES, "new_")
+    return outcomes.select("id", "deal.*", "last_seq", DELETED)
 
 
 def sync_listing_status(listings: DataFrame, changes: DataFrame, newer_only: bool) -> DataFrame:

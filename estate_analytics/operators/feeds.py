@@ -6,12 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from estate_analytics.functions.conditions import holds
-from estate_analytics.operators.joins import attach, relevant_to
+from estate_analytics.operators.joins import relevant_to
 
 INSERT, UPDATE, DELETE = "INSERT", "UPDATE", "DELETE"
 
 # The flag by which a row in an upsert asks for its key to be removed.
 DELETED = "_deleted"
+# The flag on a change whose effects are to be taken back, because a late change has undone it.
+REVOKED = "revoked"
 
 
 def op_is(*operations: str) -> Column:
@@ -53,25 +55,11 @@ def in_increments(changes: DataFrame, increments: int) -> Iterator[DataFrame]:
     yield remaining
 
 
-def _newest_applied(changes: DataFrame, applied: DataFrame, key: str) -> DataFrame:
-    return relevant_to(changes, applied, key).groupBy(key).agg(F.max("seq").alias("_applied_seq"))
-
-
-def _is_stale() -> Column:
-    return holds(F.col("seq") < F.col("_applied_seq"))
-
-
-def with_stale_flag(changes: DataFrame, applied: DataFrame, key: str) -> DataFrame:
-    """Add ``stale``: a later change of the same key is among those already applied."""
-    compared = attach(changes, _newest_applied(changes, applied, key), [key])
-    return compared.select(*changes.columns, _is_stale().alias("stale"))
-
-
 def deciding_changes(changes: DataFrame, applied: DataFrame, key: str) -> DataFrame:
     """Each key's last change, unless a later one has been applied already."""
-    newest = _newest_applied(changes, applied, key)
+    newest = relevant_to(changes, applied, key).groupBy(key).agg(F.max("seq").alias("_applied_seq"))
     latest = latest_per_key(changes, [key]).join(newest, key, "left")
-    return latest.where(~_is_stale()).drop("_applied_seq")
+    return latest.where(~holds(F.col("seq") < F.col("_applied_seq"))).drop("_applied_seq")
 
 
 def as_upserts(changes: DataFrame, key: str, values: Iterable[str], prefix: str = "") -> DataFrame:

@@ -6,11 +6,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from estate_analytics.functions.conditions import any_of, first_that_applies
+from estate_analytics.functions.conditions import any_of, first_that_applies, holds
 from estate_analytics.functions.numeric import count_distinct_below_64
 from estate_analytics.operators.joins import attach, broadcast_if_small, flag_unmatched, keyed
 from estate_analytics.operators.lookups import KINDS
-from estate_analytics.operators.screening import ACCEPTED
+from estate_analytics.operators.screening import ACCEPTED, Screened
 from estate_analytics.sources.schemas import MAX_LENGTHS, SCHEMAS, STATE_TABLES
 from estate_analytics.sources.scratch import Scratch
 from estate_analytics.sources.tables import Tables
@@ -60,6 +60,23 @@ def check_rating_range(ratings: DataFrame, tables: Tables, low: float, high: flo
     return checked.select(*ratings.columns, first_that_applies(rules, ACCEPTED).alias("verdict"))
 
 
+def judge_consistency(table: str, inputs: Tables, loaded: Tables, scratch: Scratch) -> Screened:
+    """An input table's sound rows, and the others with a ``verdict``, given its ``loaded`` parents.
+
+    Only the rows that fail are held against the input's parents, to tell why they fail.
+    """
+    columns, keys = SCHEMAS[table].names, foreign_keys(table)
+    faults = room_faults() if table == "listing_rooms" else length_faults(table)
+    has_bad_value, is_unknown = holds(any_of(faults.values())), F.col("unknown_reference")
+    checked = scratch.keep(with_unknown_reference(inputs.table(table), loaded, keys))
+    failed = with_unknown_reference(checked.where(has_bad_value | is_unknown), inputs, keys)
+    verdict = first_that_applies(
+        {"bad_value": has_bad_value, "orphan": is_unknown}, "parent_rejected"
+    )
+    sound = checked.where(~has_bad_value & ~is_unknown)
+    return Screened(sound.select(*columns), failed.select(*columns, verdict.alias("verdict")))
+
+
 def find_violations(tables: Tables, scratch: Scratch) -> DataFrame:
     """How many rows of the state tables break each rule, per table, row id and column.
 

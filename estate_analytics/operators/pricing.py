@@ -8,11 +8,13 @@ from operator import add, mul
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from estate_analytics import vocabulary
 from estate_analytics.functions.conditions import first_that_applies
 from estate_analytics.functions.dates import months_before
 from estate_analytics.functions.money import cost_from_unit_price, unit_price
+from estate_analytics.functions.numeric import above_mean, below_mean, without_noise
 from estate_analytics.operators.feeds import DELETE, INSERT, UPDATE, distinct_changes, op_is
-from estate_analytics.operators.joins import attach, keyed, per_listing
+from estate_analytics.operators.joins import attach, attach_listing, keyed, per_listing
 from estate_analytics.operators.ordering import last_before, with_running
 from estate_analytics.sources.scratch import checkpointed
 
@@ -78,6 +80,34 @@ def capture_price_history(listing_changes: DataFrame) -> DataFrame:
     )
 
 
+def price_entries(listings: DataFrame, cause: str, at: date) -> DataFrame:
+    """One entry of the price history for each listing, with its ``cause`` and day or time."""
+    return listings.select(
+        F.col("id").alias("object_id"),
+        unit_price().alias("new_price"),
+        F.lit(at.isoformat()).cast("timestamp_ntz").alias("date_changed"),
+        F.lit(cause).alias("cause"),
+    )
+
+
+def against_current_price(history: DataFrame, listings: DataFrame) -> DataFrame:
+    """Each entry of a listing that still exists, and how far it is from the current unit price."""
+    entries = attach_listing(history, listings.withColumn("current", unit_price()), "current")
+    difference = F.col("new_price") - F.col("current")
+    figures = {"diff": difference, "diff_percent": F.try_divide(difference, "current") * 100}
+    labels = {
+        vocabulary.PRICE_HIGHER: above_mean("new_price", "current"),
+        vocabulary.PRICE_LOWER: below_mean("new_price", "current"),
+    }
+    return entries.select(
+        "object_id",
+        F.col("cause").alias("step"),
+        "new_price",
+        *[F.round(without_noise(value, 6), 2).alias(name) for name, value in figures.items()],
+        first_that_applies(labels, vocabulary.PRICE_SAME).alias("label"),
+    )
+
+
 def with_price_in_force(
     events: DataFrame, listing_changes: DataFrame, listings: DataFrame
 ) -> DataFrame:

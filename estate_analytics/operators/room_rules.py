@@ -2,18 +2,19 @@
 
 A refused room uses no area, so a running sum of the requests is not enough: each verdict depends on
 the ones before it. Yet one listing may have any number of requests, so they cannot be gathered and
-looped over either. Three exact steps are repeated instead until no request is waiting:
+looped over either. Held area only grows, so a request that does not fit now never will and stops
+waiting. The others go through three exact steps, each once:
 
-1. Held area only grows, so a request that does not fit now never will, and stops waiting.
-2. Each listing's first ``BLOCK`` waiting requests are tried in turn.
-3. Of the rest, those before the first that would overflow are admitted all at once.
-
-A listing with fewer requests than ``BLOCK`` is settled at the first step 2.
+1. Each listing's first ``BLOCK`` requests are tried in turn. That settles nearly all listings.
+2. Of the rest, those before the first that would overflow are admitted all at once, in parallel.
+3. Those that still fit the little area left stream through one sorted pass, which carries only the
+   area held.
 """
 
 from collections.abc import Iterator
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,23 +29,22 @@ from estate_analytics.operators.summaries import room_totals
 from estate_analytics.sources.scratch import Scratch
 
 BLOCK = 256
+# The least surplus that ``excess_area`` rounds up to a square metre.
+LEAST_EXCESS = 0.5000005
 
 
-def check_room_capacity(
-    requests: DataFrame, listings: DataFrame, rooms: DataFrame, scratch: Scratch
-) -> DataFrame:
-    """Each request once, with its ``excess`` and ``verdict`` against stored listings and rooms."""
+def with_capacity(requests: DataFrame, listings: DataFrame, rooms: DataFrame) -> DataFrame:
+    """Each request once, with its listing's ``area``, stored ``room_area`` and ``known`` flag."""
     facts = (
         relevant_to(requests, keyed(listings, "object_id", area="square"), "object_id")
         .withColumn("known", F.lit(True))
         .join(room_totals(relevant_to(requests, rooms, "object_id")), "object_id", "left")
     )
-    informed = scratch.keep(distinct_changes(attach(requests, facts, ["object_id"])))
-    return judge_room_requests(informed, scratch).select(*requests.columns, "excess", "verdict")
+    return distinct_changes(attach(requests, facts, ["object_id"]))
 
 
 def judge_room_requests(requests: DataFrame, scratch: Scratch) -> DataFrame:
-    """Judge requests that carry their listing's ``area``, stored ``room_area`` and ``known`` flag.
+    """Judge requests ``with_capacity``. ``room_area`` becomes the area that each finds held.
 
     ``excess`` is how many whole square metres too large a room is when its turn comes. It is null
     while the listing holds no room or has no area, and then the room fits.
@@ -72,9 +72,9 @@ def judge_room_requests(requests: DataFrame, scratch: Scratch) -> DataFrame:
     held = add_present(F.col("room_area"), F.col("added"))
     excess = excess_area(F.col("square") + held, F.col("area"))
     verdict = first_that_applies({"over_capacity": excess > 0, **objections}, ACCEPTED)
-    return ordered.where(~F.col("is_area")).select(
-        *requests.columns, excess.try_cast("long").alias("excess"), verdict.alias("verdict")
-    )
+    outcome = {"room_area": held, "excess": excess.try_cast("long"), "verdict": verdict}
+    judged = ordered.where(~F.col("is_area")).withColumns(outcome)
+    return judged.select(*requests.columns, "excess", "verdict")
 
 
 def excess_area(rooms: Column, area: Column) -> Column:
@@ -89,27 +89,44 @@ def _fits(square: Column, held: Column, area: Column) -> Column:
 def _admit(waiting: DataFrame, scratch: Scratch) -> Iterator[DataFrame]:
     """The ``object_id``, ``seq`` and ``square`` of the candidates that get in, in several parts."""
     fits = _fits(F.col("square"), F.col("held"), F.col("area"))
-    while True:
-        blocks = scratch.keep(_try_first_block(waiting.where(fits)))
-        yield blocks.select("object_id", F.inline("admitted")).drop("area")
-        unfinished = blocks.where(F.col("tried") == BLOCK)
-        if unfinished.isEmpty():
-            return
-
-        rest = scratch.keep(_after(waiting, unfinished).where(fits))
-        stacked = with_running(rest, ["object_id"], ["seq"], added=sum_before(F.col("square")))
-        if_all_fit = scratch.keep(
-            stacked.withColumn("held", add_present(F.col("held"), F.col("added")))
-        )
-        overflows = scratch.keep(
-            if_all_fit.where(~fits)
-            .groupBy("object_id")
-            .agg(F.min("seq").alias("settled_seq"), F.min_by("held", "seq").alias("held"))
-        )
-        compared = attach(rest, overflows.drop("held"), ["object_id"])
-        in_time = compared.where(~holds(F.col("seq") >= F.col("settled_seq")))
-        yield in_time.select("object_id", "seq", "square")
-        waiting = _after(rest, overflows)
+    blocks = scratch.keep(_try_first_block(waiting.where(fits)))
+    yield blocks.select("object_id", F.inline("admitted")).drop("area")
+    unfinished = blocks.where(F.col("tried") == BLOCK)
+    if unfinished.isEmpty():
+        return
+
+    rest = scratch.keep(_after(waiting, unfinished).where(fits))
+    stacked = with_running(rest, ["object_id"], ["seq"], added=sum_before(F.col("square")))
+    overflows = scratch.keep(
+        stacked.withColumn("held", add_present(F.col("held"), F.col("added")))
+        .where(~fits)
+        .groupBy("object_id")
+        .agg(F.min("seq").alias("settled_seq"), F.min_by("held", "seq").alias("held"))
+    )
+    compared = attach(rest, overflows.drop("held"), ["object_id"])
+    in_time = compared.where(~holds(F.col("seq") >= F.col("settled_seq")))
+    yield in_time.select("object_id", "seq", "square")
+    if not overflows.isEmpty():
+        yield scratch.keep(_try_in_turn(_after(rest, overflows).where(fits)))
+
+
+def _try_in_turn(waiting: DataFrame) -> DataFrame:
+    """The requests that get in, for listings that already hold some area."""
+
+    def admit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        listing = held = None
+        for batch in batches:
+            admitted = []
+            for object_id, _, square, area, start in zip(*batch.to_pydict().values()):
+                if object_id != listing:
+                    listing, held = object_id, start
+                admitted.append(area is None or square + held - area < LEAST_EXCESS)
+                held += square if admitted[-1] else 0
+            yield batch.filter(admitted)
+
+    requests = waiting.select("object_id", "seq", "square", "area", "held")
+    in_order = requests.repartition("object_id").sortWithinPartitions("object_id", "seq")
+    return in_order.mapInArrow(admit, requests.schema).drop("area", "held")
 
 
 def _try_first_block(waiting: DataFrame) -> DataFrame:

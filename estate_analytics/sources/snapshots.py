@@ -3,31 +3,27 @@
 Spark makes one write atomic, but a sale touches five tables. So every write goes to a new folder,
 and one numbered JSON file, created last, lists the folders that make up each table. Readers follow
 the highest number. A job that stops midway has changed nothing that they see, and no file is ever
-overwritten while it is being read.
+overwritten while it is being read. Dated tables are always divided into folders by year.
 """
 
 import copy
-import itertools
 import json
 import uuid
 from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import asdict, dataclass, field
-from typing import Self
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from estate_analytics.operators.feeds import DELETED, latest_per_key
+from estate_analytics.operators.feeds import DELETED
 from estate_analytics.sources import files
+from estate_analytics.sources.schemas import year_of
 
 YEAR_FOLDER = "stored_year"
-PATCH_NUMBER = "_patch_number"
-
-# This many patches, or appends of similar age, are folded into one by the next write.
-FOLD_AT = 16
+MAX_PATCH_ROWS = 500_000
 
 
 class ConcurrentPublishError(RuntimeError):
@@ -36,11 +32,10 @@ class ConcurrentPublishError(RuntimeError):
 
 @dataclass(frozen=True)
 class Replace:
-    """The rows become the whole table, divided into folders by ``year`` if that is given."""
+    """The rows become the whole table."""
 
     table: str
     rows: DataFrame
-    year: Column | None = None
 
 
 @dataclass(frozen=True)
@@ -49,16 +44,15 @@ class Append:
 
     table: str
     rows: DataFrame
-    year: Column | None = None
     label: str | None = None
 
 
 @dataclass(frozen=True)
 class Upsert:
-    """Each row replaces the row with its key, or removes it if its ``DELETED`` column is true.
+    """The rows replace those with their keys. One whose ``DELETED`` column is true only removes.
 
-    Only these rows are written, as a patch that readers lay over the table, so the cost follows
-    the size of the change and not the size of the table. Keys must be unique and not null.
+    Keys must not be null. The rows go into the table's one patch, whose keys readers
+    broadcast. If that makes it larger than ``MAX_PATCH_ROWS``, the table is rewritten instead.
     """
 
     table: str
@@ -75,8 +69,7 @@ class _Table:
 
     columns: dict[str, object] = field(default_factory=dict)
     parts: dict[str, str] = field(default_factory=dict)
-    yearly_parts: dict[str, str] = field(default_factory=dict)
-    patches: list[str] = field(default_factory=list)
+    patch: str | None = None
     key: list[str] = field(default_factory=list)
 
     def schema(self, **extra_columns: str) -> T.StructType:
@@ -86,7 +79,7 @@ class _Table:
 
     def widen(self, rows: DataFrame) -> None:
         """Take in new columns, which read as null in older files. A type may not change."""
-        for column in rows.drop(DELETED).schema:
+        for column in rows.drop(DELETED).schema.toNullable():
             kind = column.dataType.jsonValue()
             if self.columns.setdefault(column.name, kind) != kind:
                 raise TypeError(
@@ -101,16 +94,16 @@ def empty_table(spark: SparkSession, schema: T.StructType) -> DataFrame:
 
 
 class SnapshotFolder:
-    """The tables published in a folder, as of a version or else of when it was opened.
+    """The tables published in a folder, as of when it was opened.
 
     ``marks`` are small notes of progress, such as a stream's last batch. They are published with
     the tables, so a job can tell after a stop whether its work became visible.
     """
 
-    def __init__(self, spark: SparkSession, path: str, version: int | None = None):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self.version = self._latest_version() if version is None else version
+        self.version = self._latest_version()
         self.marks: dict[str, object] = {}
         self._tables: dict[str, _Table] = {}
         if self.version:
@@ -123,41 +116,24 @@ class SnapshotFolder:
 
     def read(self, name: str, years: tuple[int, int] | None = None) -> DataFrame:
         """A table. ``years`` lets the scan skip yearly folders outside that inclusive range."""
-        table = self._tables[name]
-        rows = self._scan(name, list(table.parts.values()), table.schema())
-        if table.yearly_parts:
-            schema = table.schema(**{YEAR_FOLDER: "integer"})
-            yearly = self._scan(name, list(table.yearly_parts.values()), schema)
-            if years:
-                yearly = yearly.where(F.col(YEAR_FOLDER).between(*years))
-            rows = rows.unionByName(yearly.drop(YEAR_FOLDER))
-        if table.patches:
-            patches = self._patches(name, table)
-            current = latest_per_key(patches, table.key, PATCH_NUMBER).where(~F.col(DELETED))
-            untouched = rows.join(patches, table.key, "left_anti")
-            rows = untouched.unionByName(current.drop(DELETED, PATCH_NUMBER))
-        return rows.select(*table.columns)
+        return self._rows(name, self._tables[name], years)
 
     def read_appended(self, name: str, label: str) -> DataFrame:
         """The rows that were appended to a table under a label."""
         table = self._tables[name]
-        return self._scan(name, [{**table.parts, **table.yearly_parts}[label]], table.schema())
-
-    def continue_from(self, earlier: Self) -> None:
-        """Work on an earlier snapshot's tables. Other readers notice only at the next publish."""
-        self._tables, self.marks = earlier._tables, earlier.marks
+        return self._scan(name, [table.parts[label]], table.schema())
 
     def publish(self, *writes: Write, marks: Mapping[str, object] | None = None) -> None:
-        """Run the writes side by side, then make them all visible in one step."""
-        tables = copy.deepcopy(self._tables)
-        outputs = [self._plan(write, tables) for write in writes]
+        """Write the tables side by side, then make them all visible in one step."""
+        by_table: dict[str, list[Write]] = {}
+        for write in writes:
+            by_table.setdefault(write.table, []).append(write)
         with ThreadPoolExecutor() as pool:
-            saves = [
-                pool.submit(inheritable_thread_target(self.spark)(_save), rows, path)
-                for rows, path in outputs
-            ]
-            for save in saves:
-                save.result()
+            saves = {
+                name: pool.submit(inheritable_thread_target(self.spark)(self._write), name, own)
+                for name, own in by_table.items()
+            }
+        tables = self._tables | {name: save.result() for name, save in saves.items()}
 
         all_marks = {**self.marks, **(marks or {})}
         snapshot = {"tables": {name: asdict(t) for name, t in tables.items()}, "marks": all_marks}
@@ -169,52 +145,73 @@ class SnapshotFolder:
             raise ConcurrentPublishError(self.path) from taken
         self.version, self._tables, self.marks = self.version + 1, tables, all_marks
 
-    def _plan(self, write: Write, tables: dict[str, _Table]) -> tuple[DataFrame, str]:
-        """Enter a write in the next snapshot; return the rows to save and their folder."""
-        if isinstance(write, Replace):
-            tables.pop(write.table, None)
-        table = tables.setdefault(write.table, _Table())
-        table.widen(write.rows)
-        folder = f"part=v{self.version + 1}-{uuid.uuid4().hex}"
-        label = write.label if isinstance(write, Append) else None
-        rows = write.rows
-        if isinstance(write, Upsert):
-            table.key = list(write.key)
-        # Rows appended to a patched table are a patch too, or an older patch could hide them.
-        if table.key:
-            rows = self._add_patch(write, table, folder)
-        elif write.year is not None:
-            table.yearly_parts[label or folder] = folder
-            rows = rows.withColumn(YEAR_FOLDER, write.year)
-        elif label or isinstance(write, Replace):
-            table.parts[label or folder] = folder
+    def _rows(self, name: str, table: _Table, years: tuple[int, int] | None = None) -> DataFrame:
+        parts = list(table.parts.values())
+        if years and year_of(name) is not None:
+            dated = self._scan(name, parts, table.schema(**{YEAR_FOLDER: "integer"}))
+            rows = dated.where(F.col(YEAR_FOLDER).between(*years)).drop(YEAR_FOLDER)
         else:
-            rows = self._add_part(write, table, folder)
-        return rows, f"{self.path}/{write.table}/{folder}"
-
-    def _add_part(self, write: Append, table: _Table, folder: str) -> DataFrame:
-        """Fold each full tier of appends into one part of the next, so that parts stay few."""
-        rows = write.rows
-        for tier in itertools.count():
-            peers = [label for label in table.parts if label.startswith(f"_tier {tier} ")]
-            if len(peers) < FOLD_AT:
-                table.parts[f"_tier {tier} {folder}"] = folder
-                return rows
-            folded = self._scan(write.table, [*map(table.parts.pop, peers)], table.schema())
-            rows = folded.unionByName(rows, allowMissingColumns=True)
-
-    def _add_patch(self, write: Write, table: _Table, folder: str) -> DataFrame:
-        deleted = F.col(DELETED) if DELETED in write.rows.columns else F.lit(False)
-        rows = write.rows.withColumns({DELETED: deleted, PATCH_NUMBER: F.lit(self.version + 1)})
-        if len(table.patches) >= FOLD_AT:
-            merged = self._patches(write.table, table).unionByName(rows, allowMissingColumns=True)
-            rows, table.patches = latest_per_key(merged, table.key, PATCH_NUMBER), []
-        table.patches.append(folder)
-        return rows
-
-    def _patches(self, name: str, table: _Table) -> DataFrame:
-        schema = table.schema(**{DELETED: "boolean", PATCH_NUMBER: "integer"})
-        return self._scan(name, table.patches, schema)
+            rows = self._scan(name, parts, table.schema())
+        if table.patch:
+            patch = self._patch(name, table)
+            untouched = rows.join(F.broadcast(patch.select(*table.key)), table.key, "left_anti")
+            rows = untouched.unionByName(patch.where(~F.col(DELETED)).drop(DELETED))
+        return rows.select(*table.columns)
+
+    def _patch(self, name: str, table: _Table) -> DataFrame:
+        return self._scan(name, [table.patch], table.schema(**{DELETED: "boolean"}))
+
+    def _write(self, name: str, writes: Sequence[Write]) -> _Table:
+        """Carry out one table's writes in order, and return its entry for the next snapshot."""
+        table = copy.deepcopy(self._tables.get(name, _Table()))
+        for write in writes:
+            if isinstance(write, Upsert):
+                table = self._upsert(name, table, write.rows, list(write.key))
+            elif isinstance(write, Append):
+                table = self._append(name, table, write.rows, write.label)
+            else:
+                table = self._append(name, _Table(), write.rows)
+        return table
+
+    def _append(
+        self, name: str, table: _Table, rows: DataFrame, label: str | None = None
+    ) -> _Table:
+        table.widen(rows)
+        year = year_of(name)
+        folder = self._save(name, rows if year is None else rows.withColumn(YEAR_FOLDER, year))
+        if table.patch:
+            # The patch must not hide new rows that happen to reuse one of its keys.
+            added, patch = self._scan(name, [folder], table.schema()), self._patch(name, table)
+            if added.join(F.broadcast(patch.select(*table.key)), table.key, "left_semi").count():
+                table = self._rewrite(name, table)
+        table.parts[label or folder] = folder
+        return table
+
+    def _upsert(self, name: str, table: _Table, rows: DataFrame, key: list[str]) -> _Table:
+        if table.patch and table.key != key:
+            table = self._rewrite(name, table)
+        table.widen(rows)
+        flagged = rows if DELETED in rows.columns else rows.withColumn(DELETED, F.lit(False))
+        patched = replace(table, patch=self._save(name, flagged), key=key)
+        if table.patch:
+            newer = self._patch(name, patched)
+            both = self._patch(name, table).join(newer, key, "left_anti").unionByName(newer)
+            patched.patch = self._save(name, both.hint("rebalance"))
+        patch = self._patch(name, patched)
+        if patch.count() <= MAX_PATCH_ROWS:
+            return patched
+        untouched = self._rows(name, replace(table, patch=None)).join(patch, key, "left_anti")
+        whole = untouched.unionByName(patch.where(~F.col(DELETED)).drop(DELETED))
+        return self._append(name, _Table(), whole.select(*table.columns))
+
+    def _rewrite(self, name: str, table: _Table) -> _Table:
+        return self._append(name, _Table(), self._rows(name, table))
+
+    def _save(self, name: str, rows: DataFrame) -> str:
+        folder = f"part=v{self.version + 1}-{uuid.uuid4().hex}"
+        writer = rows.write.partitionBy(YEAR_FOLDER) if YEAR_FOLDER in rows.columns else rows.write
+        writer.parquet(f"{self.path}/{name}/{folder}")
+        return folder
 
     def _scan(self, name: str, folders: Sequence[str], schema: T.StructType) -> DataFrame:
         if not folders:
@@ -235,8 +232,3 @@ class SnapshotFolder:
             else:
                 step //= 2
         return version
-
-
-def _save(rows: DataFrame, path: str) -> None:
-    writer = rows.write.partitionBy(YEAR_FOLDER) if YEAR_FOLDER in rows.columns else rows.write
-    writer.parquet(path)

@@ -1,35 +1,43 @@
 """The tables that a job works on: its inputs, overlaid with what jobs have stored so far."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from estate_analytics.operators.joins import relevant_to
 from estate_analytics.sources.schemas import STATE_TABLES
-from estate_analytics.sources.scratch import new_folder
-from estate_analytics.sources.snapshots import Replace, SnapshotFolder, Write, empty_table
+from estate_analytics.sources.scratch import checkpointed, new_folder
+from estate_analytics.sources.snapshots import Append, Replace, SnapshotFolder, Write, empty_table
 from estate_analytics.sources.tables import Source, Tables, Years, open_tables
 
+# Other tables refer to these, so an id that a job has stored is not taken from the source again.
+REFERRED_TO = ("lookups", "realtors", "listings")
+
 
 class Warehouse(Tables):
-    """Reads a table from ``target`` once it is there, and from ``source`` until then.
+    """Reads a table from ``source`` until a job has stored it in ``target``.
 
-    The source is never changed. Jobs that share a target build on each other's results.
+    From then on it is the stored table together with the rows that have reached the source since,
+    which the next change to the table stores too. The source is never changed. Jobs that share a
+    target build on each other's results.
     """
 
     def __init__(self, spark: SparkSession, source: Source, target: str | None = None):
         self.inputs = open_tables(spark, source)
         self.folder = SnapshotFolder(spark, target or new_folder(spark, "warehouse"))
+        is_own_source = str(source).rstrip("/") == self.folder.path
+        self._arrivals = dict.fromkeys(STATE_TABLES) if is_own_source else {}
 
     def __contains__(self, name: str) -> bool:
         return name in self.folder or name in self.inputs
 
     def _read(self, name: str, years: Years) -> DataFrame:
-        if name in self.folder:
-            return self.folder.read(name, years)
-        return self.inputs.table(name, years)
+        if name not in self.folder:
+            return self.inputs.table(name, years)
+        stored, arrived = self.folder.read(name, years), self._arrived(name)
+        return stored if arrived is None else stored.unionByName(arrived, allowMissingColumns=True)
 
     def stored_or_empty(self, name: str, schema: StructType) -> DataFrame:
         """A table that only jobs write, which has no rows before their first run."""
@@ -50,12 +58,57 @@ class Warehouse(Tables):
         return rows.join(relevant_to(rows, nearby.select(key), key), key, "left_anti")
 
     def publish(self, *writes: Write, marks: Mapping[str, object] | None = None) -> None:
-        """Publish the writes together. A table's first change starts from a copy of the input."""
-        first_copies = [
-            Replace(write.table, self.inputs.table(write.table))
-            for write in writes
-            if not isinstance(write, Replace)
-            and write.table in STATE_TABLES
-            and write.table not in self.folder
+        """Publish the writes together, each state table first brought level with the source."""
+        replaced = {write.table for write in writes if isinstance(write, Replace)}
+        changed = [name for name in STATE_TABLES if any(write.table == name for write in writes)]
+        intake = [write for name in changed for write in self._intake(name, name in replaced)]
+        self.folder.publish(*intake, *writes, marks=marks)
+        self._arrivals |= dict.fromkeys(changed)
+
+    def publish_load(self, *writes: Write) -> None:
+        """Publish writes that account for every row now in the source's state tables."""
+        records = [
+            Replace(_taken_in(name), _identities(self.inputs.table(name))) for name in STATE_TABLES
         ]
-        self.folder.publish(*first_copies, *writes, marks=marks)
+        self.folder.publish(*writes, *records)
+        self._arrivals = dict.fromkeys(STATE_TABLES)
+
+    def _intake(self, name: str, is_replaced: bool) -> Iterator[Write]:
+        """Store and record the source's new rows. A replacement has been derived from them."""
+        if name not in self.folder and name in self.inputs:
+            arrived = self.inputs.table(name)
+        elif (arrived := self._arrived(name)) is None:
+            return
+        yield Append(_taken_in(name), _identities(arrived))
+        if not is_replaced:
+            yield Append(name, arrived)
+
+    def _arrived(self, name: str) -> DataFrame | None:
+        if name not in self._arrivals:
+            is_tracked = _taken_in(name) in self.folder and name in self.inputs
+            self._arrivals[name] = self._find_arrivals(name) if is_tracked else None
+        return self._arrivals[name]
+
+    def _find_arrivals(self, name: str) -> DataFrame | None:
+        """The source's rows that were never taken in. An unchanged source costs only a scan."""
+        rows, known = self.inputs.table(name), self.folder.read(_taken_in(name))
+        if _digest(_identities(rows)) == _digest(known):
+            return None
+        if "id" not in rows.columns:
+            return checkpointed(rows.select(*known.columns).exceptAll(known))
+        if name in REFERRED_TO:
+            known = known.union(self.folder.read(name).select("id"))
+        is_known = F.col("id").eqNullSafe(F.col("_known"))
+        return checkpointed(rows.join(known.toDF("_known"), is_known, "left_anti"))
+
+
+def _taken_in(name: str) -> str:
+    return f"{name}_taken_in"
+
+
+def _identities(rows: DataFrame) -> DataFrame:
+    return rows.select("id") if "id" in rows.columns else rows
+
+
+def _digest(rows: DataFrame) -> Row:
+    return rows.agg(F.count("*"), F.bit_xor(F.xxhash64(*rows.columns))).first()

@@ -7,12 +7,14 @@ import pytest
 from estate_analytics.catalog import plain_sql
 from estate_analytics.functions.dates import MICROS_PER_MINUTE
 from estate_analytics.jobs.cascade import cascade_all_rules
+from estate_analytics.jobs.feeds import reject_resales
+from estate_analytics.operators.cascade import FEEDS
 from estate_analytics.streaming.swipes import stream_attendance_totals
 from tests.awkward import awkward_tables
 from tests.compare import assert_same_rows, assert_stores, rows_of, sql_rows
 from tests.conftest import Stopped
 from tests.replay import Agency
-from tests.tables import change, numbered, sale, stored, withdrawal
+from tests.tables import change, numbered, sale, stored, withdrawal, write_tables
 
 NO_ROWS = dict.fromkeys(awkward_tables(seed=0), [])
 
@@ -34,7 +36,8 @@ def assert_equals_replay(spark, target, tables, journal):
 
     for table in ("listings", "deals", "listing_rooms"):
         assert_stores(spark, target, table, agency.table(table))
-    assert_same_rows(rows_of(stored(spark, target, "price_history")), agency.history)
+    history = stored(spark, target, "price_history")
+    assert_same_rows(rows_of(history, "object_id", "new_price", "date_changed"), agency.history)
     bonuses = stored(spark, target, "bonuses").dropna(subset="bonus")
     assert dict(rows_of(bonuses, "realtor_id", "bonus")) == agency.bonuses
     assert sorted(row.id for row in stored(spark, target, "deal_log").collect()) == agency.log
@@ -56,8 +59,22 @@ def test_awkward_feeds(spark, source, target, request, seed, paths):
     )
 
 
-@pytest.mark.parametrize("first_has_balance", [False, True])
-def test_a_refusal_travels_along_a_chain_of_realtors(spark, source, target, first_has_balance):
+def test_late_changes_end_as_one_delivery_would(spark, awkward_rows, target, tmp_path):
+    for is_late in (False, True):
+        delivery = {
+            feed: [row for row in awkward_rows[feed] if (row["seq"] % 11 == 0) == is_late]
+            for feed in FEEDS
+        }
+        folder = write_tables(tmp_path / f"late {is_late}", **awkward_rows | delivery)
+        reject_resales(spark, folder, target=target)
+        journal = cascade_all_rules(spark, folder, target=target)
+
+    assert_equals_replay(spark, target, awkward_rows, journal)
+
+
+@pytest.mark.parametrize("first_credit", [None, "in time", "late"])
+def test_a_refusal_travels_along_a_chain_of_realtors(spark, source, target, first_credit):
+    first_has_balance = first_credit is not None
     # Each realtor withdraws a sale, which alone lets the next realtor sell and open a balance.
     chain = [
         step
@@ -69,8 +86,11 @@ def test_a_refusal_travels_along_a_chain_of_realtors(spark, source, target, firs
         "realtors": numbered({}, {}, {}, {}),
         "deal_changes": chain + [sale(1, 4)] * first_has_balance,
     }
+    folder = source(**tables | {"deal_changes": chain})
+    if first_credit == "late":
+        cascade_all_rules(spark, folder, target=target)
 
-    journal = cascade_all_rules(spark, source(**tables), target=target)
+    journal = cascade_all_rules(spark, source(deal_changes=tables["deal_changes"]), target=target)
 
     verdicts = {row.verdict for row in journal.collect()}
     assert verdicts == ({"accepted"} if first_has_balance else {"no_balance", "already_sold"})
@@ -96,7 +116,7 @@ def test_later_runs_add_only_what_is_new(spark, source, target, stop_at_publish)
     assert dict(rows_of(journal, "seq", "verdict")) == {
         1: "accepted",
         2: "accepted",
-        4: "superseded",
+        4: "accepted",
         5: "accepted",
     }
     assert rows_of(stored(spark, target, "listings"), "id", "cost") == [(1, 100.0)]

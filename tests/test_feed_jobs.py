@@ -5,6 +5,7 @@ from decimal import Decimal
 import pytest
 
 from estate_analytics.jobs import feeds
+from estate_analytics.jobs.effects import SALE_BONUS_LEDGER
 from estate_analytics.operators.screening import RejectedRowsError
 from estate_analytics.sources.schemas import SCHEMAS
 from estate_analytics.sources.snapshots import SnapshotFolder
@@ -103,7 +104,7 @@ def test_a_late_listing_change_enters_only_the_history(spark, source, target):
 
 @pytest.mark.parametrize("job", ORDER_DEPENDENT)
 def test_deliveries_in_any_order_end_as_one_delivery_would(
-    spark, awkward_rows, source, target, job
+    spark, awkward_rows, source, target, tmp_path, job
 ):
     name = ORDER_DEPENDENT[job]
     rows = in_seq_order(awkward_rows[name])
@@ -113,9 +114,11 @@ def test_deliveries_in_any_order_end_as_one_delivery_would(
     )
     job(spark, folder, target=target, increments=2)
 
-    for delivery in (slightly_late, very_late + slightly_late):
-        source(**{name: delivery})
-        assert_matches_sql(job(spark, folder, target=target, increments=1), job, folder)
+    for number, delivery in enumerate((slightly_late, very_late + slightly_late)):
+        feeds.reject_resales(spark, folder, target=target)
+        trimmed = write_tables(tmp_path / f"delivery {number}", **awkward_rows | {name: delivery})
+        result = job(spark, trimmed, target=target, increments=1)
+        assert_matches_sql(result, job, source(**{name: delivery}))
 
     agency = Agency(awkward_rows)
     if job is feeds.process_deal_changes:
@@ -129,26 +132,49 @@ def test_deliveries_in_any_order_end_as_one_delivery_would(
 
 
 @pytest.mark.parametrize("obstacle", ["another job published", "the feed was trimmed"])
-def test_a_late_sale_is_judged_as_things_stand_if_a_replay_would_lose_work(
-    spark, target, tmp_path, obstacle
-):
+def test_a_late_sale_takes_its_place_whatever_has_happened_since(spark, target, tmp_path, obstacle):
     tables = {
         "listings": numbered({"status": True}),
-        "realtors": numbered({}),
+        "realtors": numbered({}, {}),
         "deals": [],
         "ratings": [],
     }
     folder = write_tables(tmp_path / "first", **tables, deal_changes=[sale(9)])
     feeds.process_deal_changes(spark, folder, target=target)
 
-    feed = [sale(2), change(3, "TRUNCATE", deal_id=1)]
+    feed = [sale(2, realtor_id=2), change(3, "TRUNCATE", deal_id=1)]
     if obstacle == "another job published":
         feeds.reject_resales(spark, folder, target=target)
         feed.append(sale(9))
     folder = write_tables(tmp_path / "second", **tables, deal_changes=feed)
     verdicts = feeds.process_deal_changes(spark, folder, target=target)
 
-    assert dict(rows_of(verdicts, "seq", "verdict")) == {9: "accepted", 2: "already_sold"}
+    assert dict(rows_of(verdicts, "seq", "verdict")) == {2: "accepted", 9: "already_sold"}
+    assert rows_of(stored(spark, target, "deals"), "id") == [(2,)]
+    assert rows_of(stored(spark, target, "deal_log"), "id") == [(2,)]
+    assert rows_of(stored(spark, target, "rejected_deal_changes"), "seq") == [(9,)]
+    assert dict(
+        rows_of(stored(spark, target, "bonuses"), "realtor_id", "bonus")
+    ) == {1: None, 2: 50}
+
+
+@pytest.mark.parametrize("job", [feeds.accrue_bonuses, feeds.process_deal_changes])
+def test_an_absurd_price_moves_no_bonus_and_does_not_stop_the_feed(spark, source, target, job):
+    folder = source(
+        listings=numbered({}, {}),
+        realtors=numbered({}),
+        deals=[],
+        ratings=[],
+        deal_changes=[sale(1, cost=1e27), sale(2, object_id=2)],
+    )
+
+    job(spark, folder, target=target, increments=1)
+
+    assert rows_of(stored(spark, target, "bonuses"), "realtor_id", "bonus") == [(1, 50)]
+    ledger = stored(
+        spark, target, "bonus_ledger" if job is feeds.accrue_bonuses else SALE_BONUS_LEDGER
+    )
+    assert dict(rows_of(ledger, "seq", "verdict")) == {1: "absurd_price", 2: "accepted"}
 
 
 def test_bonus_through_a_correction_and_a_withdrawal(spark, source, target):

@@ -50,11 +50,18 @@ def test_session_time_zone_does_not_matter(spark, awkward, settings, name):
     assert_matches_sql(QUERIES[name](spark, awkward), QUERIES[name], awkward)
 
 
-def test_only_open_ended_queries_lack_sql():
+def test_queries_without_sql_are_those_that_have_tests_of_their_own():
     assert set(QUERIES) - set(STATED) == {
         "cascade_all_rules",
+        "comparable_sales",
         "estimate_sale_prices",
         "generate_dataset",
+        "load_consistent_tables",
         "market_reach_estimates",
+        "monthly_inventory",
+        "remeasure_rooms",
+        "reprice_with_history",
+        "roll_over_staff_month",
         "unit_price_quantiles",
+        "withdraw_sales",
     }

@@ -2,15 +2,18 @@
 
 import inspect
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from estate_analytics.catalog import QUERIES, REPORTS
+from estate_analytics.catalog import JOBS, QUERIES, REPORTS
 from estate_analytics.operators import joins
 from tests.compare import assert_matches_sql
 
 REPORT_NAMES = [name for name, query in QUERIES.items() if inspect.getmodule(query) in REPORTS]
+JOB_NAMES = [name for name, query in QUERIES.items() if inspect.getmodule(query) in JOBS]
 MEET_HOT_KEYS = [
     "accrue_bonuses",
     "admit_room_requests",
@@ -42,13 +45,28 @@ def plan_of(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("name", REPORT_NAMES)
-def test_no_pairing_of_all_rows_no_python_and_no_window_in_one_task(spark, awkward, name):
-    plan = plan_of(QUERIES[name](spark, awkward))
+def assert_scales(plan):
     assert not re.search("Cartesian|NestedLoop|EvalPython|InPandas", plan)
     assert not re.search(r"Sort .*\n.*Exchange SinglePartition", plan)
 
 
+@pytest.mark.parametrize("name", REPORT_NAMES)
+def test_no_pairing_of_all_rows_no_python_and_no_window_in_one_task(spark, awkward, name):
+    assert_scales(plan_of(QUERIES[name](spark, awkward)))
+
+
+def test_the_same_holds_for_everything_that_jobs_write(spark, awkward, monkeypatch):
+    write = DataFrameWriter.parquet
+
+    def check_and_write(writer, path):
+        assert_scales(plan_of(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", check_and_write)
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(lambda name: QUERIES[name](spark, awkward), JOB_NAMES))
+
+
 def test_filters_and_columns_reach_the_scan(spark, awkward):
     plan = plan_of(QUERIES["min_flat_sale"](spark, awkward))
     assert "GreaterThanOrEqual(date,2017-10-21), LessThan(date,2017-10-25)" in plan
@@ -106,3 +124,8 @@ def test_no_task_gets_a_third_of_the_rows_even_if_they_are_copies(
 
     sizes = [row["count"] for row in result.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 30_000 and max(sizes) < 2_000
+
+
+@pytest.mark.parametrize("name", ["price_gaps", "max_flat_price_gap"])
+def test_hot_keys_cost_no_further_scan_of_the_sales(spark, awkward, few_rows_are_hot, name):
+    assert len(re.findall(r"FileScan.*deals\.parquet", plan_of(QUERIES[name](spark, awkward)))) == 1

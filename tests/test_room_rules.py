@@ -61,7 +61,7 @@ def test_listings_with_far_more_requests_than_a_block(spark, source, target, few
     )
 
 
-def test_verdicts_that_keep_alternating_take_several_passes(spark, source, target, monkeypatch):
+def test_verdicts_that_keep_alternating_outlast_the_first_block(spark, source, target, monkeypatch):
     monkeypatch.setattr(room_rules, "BLOCK", 3)
     # Each large room would have fitted until the small one just before it was admitted.
     squares = [square for free in range(100, 92, -1) for square in (1.0, float(free))]
@@ -75,6 +75,21 @@ def test_verdicts_that_keep_alternating_take_several_passes(spark, source, targe
     )
 
 
+def test_any_number_of_alternating_verdicts_takes_a_few_jobs(spark, source):
+    squares = [square for free in range(10**6, 10**6 - 50_000, -1) for square in (1.0, float(free))]
+    folder = source(
+        listings=numbered({"square": 1e6}), listing_rooms=[], room_requests=requests_for(1, squares)
+    )
+    scheduler = spark.sparkContext._jsc.sc().dagScheduler()
+    before = scheduler.numTotalJobs()
+
+    verdicts = admit_room_requests(spark, folder)
+
+    assert scheduler.numTotalJobs() - before < 80
+    in_turn = rows_of(verdicts.orderBy("seq"), "verdict")
+    assert in_turn == [("accepted",), ("over_capacity",)] * 50_000
+
+
 def test_each_task_keeps_only_one_block_per_listing_before_the_shuffle(spark):
     columns = ["id % 3 AS object_id", "id AS seq", "1D AS square", "9D AS area", "0D AS held"]
     waiting = spark.range(10 * room_rules.BLOCK).selectExpr(*columns)

@@ -69,8 +69,11 @@ def test_a_labelled_append_replaces_only_its_own_rows(folder, rows):
     assert rows_of(folder.read_appended("a", "may")) == [(1, "final")]
 
 
-def test_patches_survive_being_folded(spark, target, folder, rows, monkeypatch):
-    monkeypatch.setattr(snapshots, "FOLD_AT", 2)
+@pytest.mark.parametrize("patch_rows", [0, 2, 100])
+def test_upserts_survive_the_table_being_rewritten(
+    spark, target, folder, rows, monkeypatch, patch_rows
+):
+    monkeypatch.setattr(snapshots, "MAX_PATCH_ROWS", patch_rows)
     folder.publish(Replace("a", rows(1, 4, "base")))
     folder.publish(Upsert("a", rows(3, 4, "gone").withColumn(DELETED, F.lit(True))))
     folder.publish(Upsert("a", rows(2, 2, "older")))
@@ -84,16 +87,17 @@ def test_patches_survive_being_folded(spark, target, folder, rows, monkeypatch):
     ]
 
 
-def test_many_appends_end_up_in_few_folders(spark, target, folder, rows, monkeypatch):
-    monkeypatch.setattr(snapshots, "FOLD_AT", 2)
-    folder.publish(Append("a", rows(0, 0, "kept apart"), label="may"))
-    for key in range(1, 11):
-        folder.publish(Append("a", rows(key, key, "batch")))
+@pytest.mark.parametrize("patched", [900, 5000])
+def test_reading_a_patched_table_never_shuffles_it(folder, rows, settings, monkeypatch, patched):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(snapshots, "MAX_PATCH_ROWS", 1000)
+    folder.publish(Replace("a", rows(1, 10_000, "base")), Upsert("a", rows(1, patched, "bulk")))
+    folder.publish(Upsert("a", rows(1, 2, "batch")))
 
-    table = stored(spark, target, "a")
-    assert sorted(row.id for row in table.collect()) == list(range(11))
-    assert len({Path(file).parent for file in table.inputFiles()}) == 3
-    assert rows_of(folder.read_appended("a", "may")) == [(0, "kept apart")]
+    table = folder.read("a")
+    assert "Exchange hashpartitioning" not in table._jdf.queryExecution().executedPlan().toString()
+    counts = dict(table.groupBy("value").count().collect())
+    assert counts == {"batch": 2, "bulk": patched - 2, "base": 10_000 - patched}
 
 
 def test_a_column_cannot_change_its_type(folder, rows):
@@ -104,9 +108,9 @@ def test_a_column_cannot_change_its_type(folder, rows):
 
 def test_a_year_range_reads_only_its_folders(folder, rows):
     for day in (date(2021, 1, 1), date(2022, 1, 1), None):
-        folder.publish(Append("a", rows(1, 1, F.lit(day).cast("date")), year=F.year("value")))
-    assert folder.read("a").count() == 3
-    assert rows_of(folder.read("a", (2022, 2023))) == [(1, date(2022, 1, 1))]
+        folder.publish(Append("deals", rows(1, 1, F.lit(day).cast("date")).toDF("id", "date")))
+    assert folder.read("deals").count() == 3
+    assert rows_of(folder.read("deals", (2022, 2023))) == [(1, date(2022, 1, 1))]
 
 
 def test_scratch_removes_its_own_folder_and_nothing_else(spark):
