@@ -1,7 +1,7 @@
 """Connected components of a graph of any size, by alternating stars (Kiveris et al., 2014).
 
-Between rounds, each task joins up the links that it happens to hold. That never separates nodes and
-saves most rounds. The rounds use only minima and joins with them, so a hub is never gathered.
+Between passes, each task joins up the links that it happens to hold. That never separates nodes and
+saves most passes. The passes use only minima and joins with them, so a hub is never gathered.
 """
 
 from collections.abc import Iterator

@@ -20,11 +20,15 @@ WORD = re.compile(r"[^\W\d_]+(?:'(?:t|ll|re)\b)?")
 
 # English words of each role in the grammar.
 ENGLISH = {
-    Symbol.INSULT: "asshole bastard bitch cretin dumbass idiot idiots imbecile moron morons scumbag",
+    Symbol.INSULT: (
+        "asshole bastard bitch cretin dumbass idiot idiots imbecile moron morons scumbag"
+    ),
     Symbol.HARM: "beat burn destroy die hurt kill murder punch rape shoot stab strangle",
     Symbol.INTENT: "deserve deserves going gonna hope i'll shall should want we'll will",
     Symbol.TARGET: "you you'll you're your yours yourself yourselves",
-    Symbol.NEGATION: "aren't cannot didn't don't hardly isn't never nobody not wasn't won't wouldn't",
+    Symbol.NEGATION: (
+        "aren't cannot didn't don't hardly isn't never nobody not wasn't won't wouldn't"
+    ),
     Symbol.REPORT: "alleged called claimed quoted reported said says shouted told wrote",
     Symbol.PAUSE: "although but however yet",
 }

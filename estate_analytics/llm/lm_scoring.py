@@ -134,7 +134,11 @@ class _Ngrams:
         return counts
 
     def mean_losses(
-        self, totals: np.ndarray, own: np.ndarray | bool, shares: np.ndarray, settings: NgramSettings
+        self,
+        totals: np.ndarray,
+        own: np.ndarray | bool,
+        shares: np.ndarray,
+        settings: NgramSettings,
     ) -> np.ndarray:
         """Each document's loss under a model whose totals include the tokens flagged as ``own``."""
         counts, tokens = totals[self.places], totals[0] - own

@@ -71,7 +71,8 @@ def nearest_neighbours(
     indexed get no rows.
 
     In each shard, ``search_share`` of the vectors and ``extra_candidates`` more are ranked. The
-    defaults give a recall above 0.9 even on vectors without any structure; clustered ones need less.
+    defaults give a recall above 0.9 even on vectors without any structure; clustered ones need
+    less.
     """
     vectors, blocks = _deal(queries, "block", block_rows)
 
@@ -203,7 +204,7 @@ def _tasks(rows: DataFrame, groups: int, *keys: str) -> GroupedData:
 
 
 def _matrix(group: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """Ascending ids and their vectors, each scaled by a power of two so that squares stay finite."""
+    """Ascending ids and their vectors, scaled by powers of two so that squares stay finite."""
     ids = group["vec_id"].to_numpy()
     vectors = group["embedding"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
     order = np.lexsort((*vectors.T[::-1], ids)) if len(np.unique(ids)) < len(ids) else ids.argsort()

@@ -80,7 +80,8 @@ class PieceModel:
     def _chains(self, piece: str) -> list[list[Merge]] | None:
         """The merges that build a piece, or None if they stop short of it.
 
-        A merge may make a better one possible, which then follows at once; such merges form a chain.
+        A merge may make a better one possible, which then follows at once; such merges form a
+        chain.
         """
         cuts, chains = list(range(len(piece) + 1)), []
         while len(cuts) > 2:
@@ -117,7 +118,7 @@ def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
 
 
 def _edge(model: PieceModel) -> Column:
-    """A piece and then its merges, placed in the word. An unknown character is its bytes' pieces."""
+    """A piece and then its merges, placed in the word. An unknown character is its bytes."""
     shift = F.shiftleft(F.col("start").cast("long"), CHAIN_BITS)
     placed = PIECE + F.shiftleft(F.col("stop").cast("long"), PLACE_BITS + CHAIN_BITS) + shift
     # Spelled out, these arrays are compiled, where ``transform`` would be interpreted.
@@ -125,7 +126,9 @@ def _edge(model: PieceModel) -> Column:
     known = F.slice(F.array(placed + F.col("id"), *merges), 1, F.size("merges") + 1)
     digits = F.rpad(F.hex("piece"), 8, "0")
     values = [F.conv(F.substring(digits, at, 2), 16, 10).cast("int") for at in (1, 3, 5, 7)]
-    ids = [placed + (at << ID_BITS) + model.first_byte_id + value for at, value in enumerate(values)]
+    ids = [
+        placed + (at << ID_BITS) + model.first_byte_id + value for at, value in enumerate(values)
+    ]
     unknown = F.slice(F.array(*ids), 1, F.octet_length("piece"))
     return F.when(F.col("id").isNull(), unknown).otherwise(known)
 
@@ -145,7 +148,9 @@ def _best_path(edges: Column) -> Column:
             .otherwise(paths)
         )
 
-    best = F.element_at(F.aggregate(edges, F.array(F.array()).cast("array<array<long>>"), relax), -1)
+    best = F.element_at(
+        F.aggregate(edges, F.array(F.array()).cast("array<array<long>>"), relax), -1
+    )
     pieces = F.filter(best, lambda number: number >= PIECE)
     return F.transform(pieces, lambda piece: piece.bitwiseAND(2**ID_BITS - 1).cast("int"))
 

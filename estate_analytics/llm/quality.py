@@ -115,7 +115,9 @@ def fit_quality_model(
     model = QualityModel(IsolationForest.fit(points, trees, tree_rows, seed))
     step = F.floor(model.anomaly(statistics) * SCORE_STEPS).alias("step")
     histogram = np.zeros((2, SCORE_STEPS), np.int64)
-    for is_good, at, count in labelled.select("good", step).groupBy("good", "step").count().collect():
+    for is_good, at, count in labelled.select("good", step).groupBy(
+        "good", "step"
+    ).count().collect():
         histogram[int(is_good), at] = count
     return QualityModel(model.forest, _best_threshold(*histogram))
 

@@ -57,7 +57,9 @@ def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, source: str) -> DataFrame:
     """Every document's main rule statistics, whether it is kept, and its anomaly score."""
     tables = (corpus_table(spark, source, name) for name in ("documents", "labels"))
-    return assess_quality(*tables).select("doc_id", *STATISTICS[:5], "base_failed", "kept", "anomaly")
+    return assess_quality(*tables).select(
+        "doc_id", *STATISTICS[:5], "base_failed", "kept", "anomaly"
+    )
 
 
 def duplicate_classes(spark: SparkSession, source: str) -> DataFrame:
@@ -67,8 +69,12 @@ def duplicate_classes(spark: SparkSession, source: str) -> DataFrame:
 
 def piece_encodings(spark: SparkSession, source: str) -> DataFrame:
     """Every document's SentencePiece ids, and whether decoding them gives its text back."""
-    encoded = encode_documents(corpus_table(spark, source, "documents"), tokenizer_path(PIECE_MODEL))
-    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", "round_trip")
+    encoded = encode_documents(
+        corpus_table(spark, source, "documents"), tokenizer_path(PIECE_MODEL)
+    )
+    return encoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", "round_trip"
+    )
 
 
 def similar_vectors(spark: SparkSession, source: str) -> DataFrame:
@@ -78,7 +84,7 @@ def similar_vectors(spark: SparkSession, source: str) -> DataFrame:
 
 
 def chat_digests(conversations: DataFrame) -> DataFrame:
-    """Format rows of turns, and digest each conversation's turns and mask as read from the output."""
+    """Format rows of turns, and digest each conversation's turns and mask as read back."""
     formatted = format_reply_trees(thread_turns(conversations))
     read_back = formatted.select(
         "conv_id",
@@ -87,7 +93,9 @@ def chat_digests(conversations: DataFrame) -> DataFrame:
         F.length("formatted").cast("long").alias("formatted_chars"),
     )
     line_break = F.lit("\n")
-    lines = F.transform("turns", lambda turn: F.concat(turn.role, line_break, turn.text, line_break))
+    lines = F.transform(
+        "turns", lambda turn: F.concat(turn.role, line_break, turn.text, line_break)
+    )
     return read_back.select(
         "conv_id",
         F.size("turns").cast("long").alias("n_turns"),
@@ -106,12 +114,16 @@ def domain_scores(spark: SparkSession, source: str) -> DataFrame:
     return cross_entropy_difference(documents.join(good, "doc_id", "left"), F.col("good"))
 
 
-def stored_token_digests(spark: SparkSession, source: str, *, target: str | None = None) -> DataFrame:
+def stored_token_digests(
+    spark: SparkSession, source: str, *, target: str | None = None
+) -> DataFrame:
     """Write every document's ids, ending in id 1, to ORC files, and check them by reading back.
 
     Without a ``target``, the files go to a new folder in the session's shared folder.
     """
-    documents, path = corpus_table(spark, source, "documents"), target or new_folder(spark, "tokens")
+    documents, path = corpus_table(
+        spark, source, "documents"
+    ), target or new_folder(spark, "tokens")
     write_token_files(documents, path, tokenizer_path(WORD_TOKENIZER), end_id=1)
     return with_checksums(read_token_files(spark, path))
 

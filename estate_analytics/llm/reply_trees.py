@@ -42,7 +42,8 @@ def best_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:
     counting as 0. Ties go to the longer path and then to the smaller id of the leaf.
 
     A message whose parent is null or missing is a root. Messages without both ids, and those that a
-    cycle cuts off from any root, are left out. Of rows with the same ids, the smallest values count.
+    cycle cuts off from any root, are left out. Of rows with the same ids, the smallest values
+    count.
     """
     messages = messages.dropna(subset=MESSAGE)
     score = F.coalesce(F.nanvl(F.col("score").cast("double"), F.lit(0.0)), F.lit(0.0))
@@ -95,7 +96,9 @@ def _climb(links: DataFrame, scratch: Scratch) -> list[DataFrame]:
 
 def _best_leaves(levels: list[DataFrame], branches: int | None) -> DataFrame:
     parents = levels[0].select("conv_id", F.col("ancestor").alias("message_id")).distinct()
-    best = Window.partitionBy("conv_id").orderBy(F.desc("path_score"), F.desc("length"), "message_id")
+    best = Window.partitionBy("conv_id").orderBy(
+        F.desc("path_score"), F.desc("length"), "message_id"
+    )
     ranked = _finished(levels).join(parents, MESSAGE, "left_anti").select(
         *MESSAGE,
         F.row_number().over(best).alias("branch"),

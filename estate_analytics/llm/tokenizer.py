@@ -2,15 +2,14 @@
 
 A word here is a stretch of text from one safe cut to the next. No pre-token reaches across such a
 cut: it lies before a space or line break that follows a visible character, or between a letter and
-a punctuation mark. The ids of a text are then the ids of its words in a row, and the library is only
-asked about words not seen before.
+a punctuation mark. The ids of a text are then the ids of its words in a row, and the library is
+only asked about words not seen before.
 """
 
 import os
 import re
 import string
 from functools import lru_cache
-from itertools import pairwise
 from pathlib import Path
 
 import numpy as np

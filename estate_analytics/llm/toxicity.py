@@ -30,7 +30,8 @@ QUOTE = re.compile(f"[{QUOTES}]")
 CLAUSE_END = re.compile(r"[.!?;]+")
 
 # The curve without labels, and how firmly a fit is drawn towards it. Its terms are a constant, the
-# logarithm of the clauses' weight, and the logarithm of the length in units of ``SHORT_TEXT`` words.
+# logarithm of the clauses' weight, and the logarithm of the length in units of ``SHORT_TEXT``
+# words.
 DEFAULT_CURVE = (-6.5, 7.5, -2.5)
 CURVE_FIRMNESS = 0.5
 SHORT_TEXT = 200
@@ -38,17 +39,19 @@ SHORT_TEXT = 200
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A lexicon for the grammar, and the coefficients of the curve. It works unfitted on English."""
+    """The grammar's lexicon and the curve's coefficients. It works unfitted on English."""
 
     lexicon: Lexicon = Lexicon()
     curve: tuple[float, ...] = DEFAULT_CURVE
 
     def assess(self, text: Column | str = "text") -> Column:
-        """A struct of ``score``, the total ``weight`` of the ``n_clauses`` matched, and ``n_words``.
+        """A struct of ``score``, the ``weight`` of the ``n_clauses`` matched, and ``n_words``.
 
         A null or empty text matches no clause and scores close to 0.
         """
-        return per_text(self._assess, "score double, weight double, n_clauses long, n_words long", text)
+        return per_text(
+            self._assess, "score double, weight double, n_clauses long, n_words long", text
+        )
 
     def _assess(self, texts: pa.Array) -> Columns:
         matcher, strings = _ClauseMatcher(self.lexicon), texts.to_pylist()
@@ -72,8 +75,8 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Learn insults of any language, and the curve, from at most ``sample_rows`` labelled rows.
 
-    A ``toxic`` label of 1 marks a toxic document. Null labels are ignored, and of several for one id
-    the highest counts. Without labels the model is the unfitted one. ``roles`` gives the grammar
+    A ``toxic`` label of 1 marks a toxic document. Null labels are ignored, and of several for one
+    id the highest counts. Without labels the model is the unfitted one. ``roles`` gives the grammar
     its pronouns, negations and verbs, which are not learned.
     """
     marks = labels.groupBy("doc_id").agg(F.max(F.col("toxic") == 1).alias("toxic")).dropna()
@@ -134,7 +137,9 @@ class _ClauseMatcher:
 
 
 def _terms(weights: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    return np.column_stack([np.ones(len(weights)), np.log1p(weights), np.log1p(lengths / SHORT_TEXT)])
+    return np.column_stack(
+        [np.ones(len(weights)), np.log1p(weights), np.log1p(lengths / SHORT_TEXT)]
+    )
 
 
 def _logistic(values: np.ndarray) -> np.ndarray:

@@ -39,7 +39,9 @@ def common_subsequence(first: Sequence, second: Sequence) -> int:
     codes = {item: code for code, item in enumerate(second)}
     columns, row = np.array([codes[item] for item in second]), np.zeros(len(second) + 1, int)
     for item in first:
-        row[1:] = np.maximum.accumulate(np.maximum(row[1:], row[:-1] + (columns == codes.get(item, -1))))
+        row[1:] = np.maximum.accumulate(
+            np.maximum(row[1:], row[:-1] + (columns == codes.get(item, -1)))
+        )
     return int(row[-1])
 
 
@@ -85,7 +87,9 @@ def nearest(vectors: Mapping[int, Sequence[float]], queries: Iterable[int], k: i
 
 
 def ngram_losses(
-    texts: Sequence[str | None], trained: Sequence[bool], order: int, smoothing: float, weight: float
+    texts: Sequence[
+        str | None
+    ], trained: Sequence[bool], order: int, smoothing: float, weight: float
 ) -> list[float]:
     """Each text's mean loss under a model of the trained texts, less the token being scored."""
     documents = [[*words_of((text or "").lower()), None] for text in texts]
@@ -108,7 +112,9 @@ def ngram_losses(
         chance = (1 - weight) * ((grams[nested[0]] - own) / tokens if tokens else share)
         chance += weight * share
         for gram in nested[1:]:
-            chance = (grams[gram] - own + smoothing * chance) / (histories[gram[:-1]] - own + smoothing)
+            chance = (
+                grams[gram] - own + smoothing * chance
+            ) / (histories[gram[:-1]] - own + smoothing)
         return -math.log(chance)
 
     return [

@@ -3,7 +3,6 @@
 import math
 
 import numpy as np
-import pytest
 
 from estate_analytics.llm.neighbours import build_index, nearest_neighbours
 from estate_analytics.llm.queries import similar_vectors
@@ -29,7 +28,9 @@ def test_the_query_finds_nine_in_ten_neighbours_with_exact_scores(spark, data_di
 
 def test_a_small_search_suffices_for_clusters_and_copies_across_shards_and_blocks(table):
     rng = np.random.default_rng(1)
-    points = rng.normal(size=(60, 24))[rng.integers(60, size=3000)] + rng.normal(size=(3000, 24)) / 3
+    points = rng.normal(size=(60, 24))[
+        rng.integers(60, size=3000)
+    ] + rng.normal(size=(3000, 24)) / 3
     points[::3] = points[0]
     vectors = dict(enumerate(points.tolist()))
     embeddings = table(list(vectors.items()), VECTORS)

@@ -1,4 +1,4 @@
-"""Rule statistics against plain counting, and the forest against junk that is made up for the test."""
+"""Rule statistics against plain counting, and the forest against junk made up for the test."""
 
 import random
 
@@ -41,7 +41,9 @@ def test_junk_of_a_kind_that_was_never_labelled_goes_and_long_prose_stays(table)
 
 def test_held_out_labels_are_matched(spark, corpus):
     labels = corpus_table(spark, corpus, "labels")
-    verdicts = assess_quality(corpus_table(spark, corpus, "documents"), labels.where(~is_held_out()))
+    verdicts = assess_quality(
+        corpus_table(spark, corpus, "documents"), labels.where(~is_held_out())
+    )
     judged = verdicts.where("not base_failed").join(labels.where(is_held_out()), "doc_id").collect()
     assert np.mean([row.kept == row.quality for row in judged]) >= 0.98
 
