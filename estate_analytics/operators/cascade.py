@@ -256,8 +256,8 @@ def _refused_withdrawals(events: DataFrame, openings: DataFrame, scratch: Scratc
     Such a withdrawal leaves its listing sold, so the next sale of it fails, which may leave another
     realtor without a balance. Refusals only ever cause more refusals, so following them until no
     more turn up reaches the one consistent outcome. Only withdrawals that precede all of their
-    realtor's sure credits are in doubt, and a round looks at those of just the realtors whose
-    resale the last round may have undone.
+    realtor's sure credits are in doubt, and a pass looks at those of just the realtors whose
+    resale the last pass may have undone.
     """
     sales = events.where(_from(DEAL_FEED) & F.col("objection").isNull() & F.col("unpaid").isNull())
     finds_it_sold = (F.col("since.feed") == DEAL_FEED) | ~F.col("listing.status")

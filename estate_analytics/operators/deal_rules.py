@@ -165,12 +165,13 @@ def sync_listing_status(listings: DataFrame, changes: DataFrame, newer_only: boo
     A withdrawal puts the listing back on sale even if it has other deals. With ``newer_only`` a
     change that is older than the listing's stored ``status_seq`` is passed over.
     """
-    latest = (
-        with_object_id(changes.where(op_is(INSERT, DELETE)))
-        .groupBy(F.col("object_id").alias("id"))
-        .agg(F.max_by(op_is(DELETE), "seq").alias("_status"), F.max("seq").alias("_seq"))
+    moves = with_object_id(
+        changes.where(op_is(INSERT, DELETE))
+    ).withColumnRenamed("object_id", "id")
+    latest = moves.groupBy("id").agg(
+        F.max_by(op_is(DELETE), "seq").alias("_status"), F.max("seq").alias("_seq")
     )
-    touched = listings.join(latest, "id")
+    touched = relevant_to(moves, listings, "id").join(latest, "id")
     if newer_only and "status_seq" in listings.columns:
         touched = touched.where(~holds(F.col("_seq") <= F.col("status_seq")))
     renames = {"_status": "status", "_seq": "status_seq"}

@@ -10,7 +10,12 @@ from pyspark.sql import functions as F
 
 from estate_analytics.catalog import JOBS, QUERIES, REPORTS
 from estate_analytics.operators import joins
+from estate_analytics.operators.deal_rules import sync_listing_status
+from estate_analytics.sources.schemas import conform_schema
+from estate_analytics.sources.snapshots import Replace, SnapshotFolder, Upsert
+from estate_analytics.sources.tables import open_tables
 from tests.compare import assert_matches_sql
+from tests.tables import sale
 
 REPORT_NAMES = [name for name, query in QUERIES.items() if inspect.getmodule(query) in REPORTS]
 JOB_NAMES = [name for name, query in QUERIES.items() if inspect.getmodule(query) in JOBS]
@@ -95,6 +100,22 @@ def test_beyond_the_size_limits_nothing_is_broadcast(spark, awkward, monkeypatch
     assert_matches_sql(result, QUERIES[name], awkward)
 
 
+def test_a_small_batch_shuffles_only_its_own_rows_of_heavily_patched_listings(
+    spark, source, target, batches_are_small
+):
+    folder, listings = SnapshotFolder(spark, target), conform_schema(
+        spark.range(50_000), "listings"
+    )
+    folder.publish(Replace("listings", listings), Upsert("listings", listings.where("id % 2 = 0")))
+    batch = open_tables(spark, source(deal_changes=[sale(1, 1), sale(2, 2)])).deal_changes
+
+    touched = sync_listing_status(folder.read("listings"), batch, newer_only=True)
+
+    assert len(touched.collect()) == 2
+    plan = spark._jvm.PythonSQLUtils.explainString(touched._jdf.queryExecution(), "formatted")
+    assert set(re.findall(r"ShuffleQueryStage.*rowCount=([^)]+)", plan)) == {"2"}
+
+
 def test_a_small_batch_filters_a_large_table_without_a_shuffle(spark):
     relevant = joins.relevant_to(spark.range(3), spark.range(10_000_000), "id")
     assert "Exchange hashpartitioning" not in plan_of(relevant)
