@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from functools import partial, reduce
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -93,33 +94,33 @@ def _feed_writes(warehouse: Warehouse, scratch: Scratch) -> list[Write]:
         outcome = cascade.run_cascade(new, facts, _opened_elsewhere(warehouse), scratch)
         earlier = {}
 
-    judged, writes = outcome
+    judged = outcome.judged
+    journals = (restated(_journal(feed), judged[feed], earlier.get(feed)) for feed in FEEDS)
+    return [
+        *_listing_writes(warehouse, outcome, earlier, facts),
+        *room_writes(judged["room_requests"], earlier.get("room_requests")),
+        *sale_writes(warehouse, judged["deal_changes"], earlier.get("deal_changes"), scratch),
+        *chain.from_iterable(journals),
+        Append(ORIGINS, warehouse.not_yet_in(ORIGINS, current, "object_id")),
+    ]
+
+
+def _listing_writes(
+    warehouse: Warehouse, outcome: cascade.Cascade, earlier: Feeds, facts: DataFrame
+) -> list[Write]:
+    """The listings and their price history, less what the ``earlier`` verdicts did to them."""
+    writes, causes = outcome.listing_writes, None
     history = writes.where(~F.col(DELETED)).select(
         "object_id", "new_price", F.col("ts").alias("date_changed"), "cause", "seq"
     )
-    causes = None
     if earlier:
-        causes = _stacked(
-            rows.select(F.lit(feed).alias("cause"), "seq") for feed, rows in earlier.items()
-        )
-        sold = earlier["deal_changes"].where(is_accepted())
-        writes = _stacked(
-            [writes, cascade.restoring_writes(facts.join(sold, "object_id", "left_semi"))]
-        )
+        causes = _stacked(earlier[feed].select(F.lit(feed).alias("cause"), "seq") for feed in FEEDS)
+        sold = facts.join(earlier["deal_changes"].where(is_accepted()), "object_id", "left_semi")
+        writes = _stacked([writes, cascade.restoring_writes(sold)])
+    final = cascade.listing_upserts(writes, outcome.judged["listing_changes"], warehouse.listings)
     return [
-        Upsert(
-            "listings",
-            cascade.listing_upserts(writes, judged["listing_changes"], warehouse.listings),
-        ),
+        Upsert("listings", final),
         *restated("price_history", history, causes, cause="cause", seq="seq"),
-        *room_writes(judged["room_requests"], earlier.get("room_requests")),
-        *sale_writes(warehouse, judged["deal_changes"], earlier.get("deal_changes"), scratch),
-        *[
-            write
-            for feed in FEEDS
-            for write in restated(_journal(feed), judged[feed], earlier.get(feed))
-        ],
-        Append(ORIGINS, warehouse.not_yet_in(ORIGINS, current, "object_id")),
     ]
 
 
