@@ -1,6 +1,8 @@
 """Running NumPy and Arrow code inside Spark tasks, on a bounded amount of text at a time."""
 
+import ctypes
 import os
+import sys
 from collections.abc import Callable, Iterator, Mapping
 from itertools import pairwise
 from pathlib import Path
@@ -52,6 +54,7 @@ def per_text(function: Callable[[pa.Array], Columns], fields: str, text: Column
     def from_text(texts: pa.Array) -> pa.Array:
         results = (function(texts[part]) for part in _slices(texts))
         parts = [pa.record_batch(columns, schema=arrow_schema) for columns in results]
+        _release_memory()
         return pa.concat_batches(parts).to_struct_array()
 
     return from_text(whole_text(text))
@@ -69,7 +72,9 @@ def map_partitions(
     def from_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if sliced_by:
             batches = (batch[part] for batch in batches for part in _slices(batch[sliced_by]))
-        return (pa.record_batch(columns, schema=arrow_schema) for columns in function(batches))
+        for columns in function(batches):
+            yield pa.record_batch(columns, schema=arrow_schema)
+        _release_memory()
 
     return rows.mapInArrow(from_batches, schema)
 
@@ -145,6 +150,13 @@ def unsqueeze(packed: bytes) -> np.ndarray:
     return planes.T.copy().view("<u8").ravel()
 
 
+def _release_memory() -> None:
+    """Workers are reused, and would each keep what their hungriest task has ever taken."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(c_library := ctypes.CDLL(None), "malloc_trim"):
+        c_library.malloc_trim(0)
+
+
 def _slices(values: pa.Array) -> list[slice]:
     ends = np.cumsum(pc.binary_length(values).to_numpy())
     cuts = np.flatnonzero(np.diff(ends // SLICE_BYTES)) + 1

@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from estate_analytics.llm.batches import bytes_of, offsets_of, per_text
+from estate_analytics.llm.batches import Columns, bytes_of, offsets_of, per_text
 from estate_analytics.llm.isolation_forest import IsolationForest
 from estate_analytics.llm.words import mix, split_lines, split_words, window_hashes
 from estate_analytics.sources.scratch import checkpointed
@@ -33,6 +33,7 @@ STATISTICS = (
     "n_upper_words",
     "n_echo_words",
 )
+STATISTICS_FIELDS = ", ".join(f"{name} long" for name in STATISTICS)
 
 # Shares are taken as if a text had this many more plain words, which calms those of short texts.
 PRIOR_WORDS = 10
@@ -50,7 +51,7 @@ def rule_statistics(text: Column | str = "text") -> Column:
     five-word window that the text holds twice or more. ``n_upper_words`` are in capitals, and
     ``n_echo_words`` equal the word before them.
     """
-    return per_text(_count, ", ".join(f"{name} long" for name in STATISTICS), text)
+    return per_text(_count, STATISTICS_FIELDS, text)
 
 
 def base_failed(statistics: Column) -> Column:
@@ -70,14 +71,20 @@ class QualityModel:
         """From 0 to 1; the higher, the fewer splits set the document apart from good ones."""
 
         @F.arrow_udf("double")
-        def anomaly(features: pa.Array) -> pa.Array:
-            return pa.array(self.forest.anomaly(_matrix(features)))
+        def anomaly(counts: pa.Array) -> pa.Array:
+            return pa.array(self.forest.anomaly(_features(pa.Table.from_struct_array(counts))))
 
-        return anomaly(_features(statistics))
+        return anomaly(statistics)
 
-    def keeps(self, statistics: Column) -> Column:
-        """The document passes the fixed limits and is not anomalous."""
-        return ~base_failed(statistics) & (self.anomaly(statistics) < self.threshold)
+    def keeps(self, text: Column | str = "text") -> Column:
+        """The text passes the fixed limits and is not anomalous. It takes one Python step."""
+
+        def judge(texts: pa.Array) -> Columns:
+            counts = _count(texts)
+            return counts | {"anomaly": self.forest.anomaly(_features(counts))}
+
+        judged = per_text(judge, f"{STATISTICS_FIELDS}, anomaly double", text)
+        return ~base_failed(judged) & (judged["anomaly"] < self.threshold)
 
 
 def measure_documents(documents: DataFrame) -> DataFrame:
@@ -107,7 +114,7 @@ def fit_quality_model(
 
     def sample(rows: DataFrame) -> np.ndarray:
         drawn = rows.orderBy(F.xxhash64("doc_id", F.lit(seed)), statistics).limit(sample_rows)
-        return _matrix(drawn.select(_features(statistics)).toArrow().column(0).combine_chunks())
+        return _features(drawn.select("statistics.*").toArrow())
 
     points = sample(labelled.where("good"))
     if len(points) < 2:
@@ -130,31 +137,23 @@ def assess_quality(documents: DataFrame, labels: DataFrame, **fitting: int) -> D
     """
     measured, statistics = measure_documents(documents), F.col("statistics")
     model = fit_quality_model(measured, labels, **fitting)
-    return measured.select(
-        "doc_id",
-        "statistics.*",
-        base_failed(statistics).alias("base_failed"),
-        model.keeps(statistics).alias("kept"),
-        model.anomaly(statistics).alias("anomaly"),
-    )
+    failed, anomaly = base_failed(statistics), model.anomaly(statistics)
+    kept = ~failed & (anomaly < model.threshold)
+    verdict = {"base_failed": failed, "kept": kept, "anomaly": anomaly}
+    return measured.withColumns(verdict).select("doc_id", "statistics.*", *verdict)
 
 
 def drop_low_quality(documents: DataFrame, labels: DataFrame, **fitting: int) -> DataFrame:
     """The rows that ``assess_quality`` keeps, unchanged. Texts are read twice but not shuffled."""
     model = fit_quality_model(measure_documents(documents), labels, **fitting)
-    return documents.where(model.keeps(rule_statistics()))
+    return documents.where(model.keeps())
 
 
-def _features(statistics: Column) -> Column:
+def _features(counts: Columns | pa.Table) -> np.ndarray:
     """Shares of the text, so that neither length nor language makes a document odd."""
-    words = statistics["n_words"] + PRIOR_WORDS
-    characters = statistics["word_chars"] + PRIOR_WORDS * PRIOR_WORD_CHARS
-    shares = [(statistics[name] / words).alias(name) for name in STATISTICS[2:]]
-    return F.struct((words / characters).alias("words_per_char"), *shares)
-
-
-def _matrix(features: pa.StructArray) -> np.ndarray:
-    return np.column_stack([feature.to_numpy() for feature in features.flatten()])
+    words, characters, *others = (np.asarray(counts[name]) for name in STATISTICS)
+    words, characters = words + PRIOR_WORDS, characters + PRIOR_WORDS * PRIOR_WORD_CHARS
+    return np.column_stack([words / characters, *[count / words for count in others]])
 
 
 def _best_threshold(bad: np.ndarray, good: np.ndarray) -> float:

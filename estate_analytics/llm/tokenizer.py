@@ -9,12 +9,14 @@ only asked about words not seen before.
 import os
 import re
 import string
-from functools import lru_cache
+from functools import lru_cache, partial
 from pathlib import Path
+from weakref import WeakKeyDictionary
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -63,7 +65,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.large_binary())
-        self.count_word = lru_cache(CACHED_SINGLE_WORDS)(self._count)
+        self.count_word = lru_cache(CACHED_SINGLE_WORDS)(partial(_count, self._tokenizer))
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         probe = PROBE + " ".join(added)
         whole = self._tokenizer.encode(probe, add_special_tokens=False).ids
@@ -89,9 +91,6 @@ class Encoder:
         ids = np.insert(packed.view(ID_TYPE), offsets[1:], end_id)
         return offsets + np.arange(len(offsets)), ids
 
-    def _count(self, word: str) -> int:
-        return len(self._tokenizer.encode(word, add_special_tokens=False))
-
     def _ask(self, words: pa.Array) -> pa.Array:
         strings = words.to_numpy(zero_copy_only=False).tolist()
         encoding = self._tokenizer.encode(strings, is_pretokenized=True, add_special_tokens=False)
@@ -106,15 +105,21 @@ class Encoder:
         self._ids = pa.concat_arrays([self._ids[:kept], ids.filter(is_short)])
 
 
-_load_encoder = lru_cache(maxsize=1)(Encoder)
-
-
 class SharedEncoder:
     """A tokenizer file, read where the job starts and loaded once in each Python worker."""
 
+    # A worker drops a broadcast when it turns to another job, and the encoder goes with it.
+    _loaded: WeakKeyDictionary[Broadcast, Encoder] = WeakKeyDictionary()
+
     def __init__(self, spark: SparkSession, path: str):
         self._definition = spark.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))
 
     def get(self) -> Encoder:
         """This process's encoder."""
-        return _load_encoder(self._definition.value)
+        if self._definition not in self._loaded:
+            self._loaded[self._definition] = Encoder(self._definition.value)
+        return self._loaded[self._definition]
+
+
+def _count(tokenizer: Tokenizer, word: str) -> int:
+    return len(tokenizer.encode(word, add_special_tokens=False))
