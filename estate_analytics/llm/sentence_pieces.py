@@ -2,8 +2,8 @@
 
 Texts are cut into words wherever no piece could reach across, and ``piece_lattice`` segments the
 words. Common words go through it once, and a bounded table of them is broadcast. The few other
-words of each document go through it under the document's key. So nothing is ever grouped by word
-across the corpus, and a document crosses one shuffle, as a compact list of word numbers.
+words of each document go through it under the document's key. So no word's occurrences are ever
+gathered, and a document crosses one shuffle, as a compact list of word numbers.
 """
 
 import math
@@ -52,14 +52,14 @@ def encode_documents(
     documents: DataFrame,
     model_path: str,
     *,
-    common_words: int = 2**19,
-    sample_bytes: int = 2**28,
+    common_words: int = 2**20,
+    sample_bytes: int = 2**30,
 ) -> DataFrame:
     """The ``ids`` of each different ``doc_id`` and text, and whether they decode to it again.
 
-    That is ``round_trip``, which is false only for a text that holds SentencePiece's own space mark.
-    A null or empty text has no ids, and repeated rows give one row. At most ``common_words`` are
-    broadcast, chosen from about ``sample_bytes`` of text; neither number affects the result.
+    That is ``round_trip``, which is false only for a text that holds SentencePiece's own space
+    mark. A null or empty text has no ids, and repeated rows give one row. At most ``common_words``
+    are broadcast, chosen from about ``sample_bytes`` of text; neither number affects the result.
     """
     context, model = documents.sparkSession.sparkContext, PieceModel(model_path)
     spaced = F.concat(F.lit(" "), F.replace("text", F.lit(SPACE_MARK), F.lit(" ")))
@@ -70,20 +70,21 @@ def encode_documents(
 
     sample = texts.sample(min(sample_bytes / size, 1.0), seed=0)
     shared = context.broadcast(_learn_common_words(sample, model, common_words, tasks))
-    key = "key struct<doc_id: long, text_hash: long>"
-    texts = texts.select(F.struct("doc_id", "text_hash").alias("key"), "text")
+    fields = (
+        "key struct<doc_id: long, text_hash: long>, numbers binary, rare_words array<string>, "
+        "long_ids array<array<int>>"
+    )
+    drafts = map_batches(texts, lambda batch: shared.value.draft(batch), fields)
+    # Neither use of the drafts may add a filter below this shuffle, or it would be run twice.
+    drafts = drafts.where(F.col("key").isNotNull()).repartition(tasks, "key").dropDuplicates()
 
-    rare = map_batches(texts, lambda batch: shared.value.rare(batch), f"{key}, words array<string>")
-    rare = rare.repartition(tasks, "key").dropDuplicates()
-    rare = rare.select("key", F.posexplode("words").alias("slot", "word"))
+    rare = drafts.select("key", F.posexplode_outer("rare_words").alias("slot", "word"))
     # Spark sorts by the first grouping column fastest, so that is one that rarely ties.
     rare = segment_words(rare.select(F.xxhash64("key", "slot").alias("spread"), "*"), model)
     in_order = F.sort_array(F.collect_list(F.struct("slot", "ids")))["ids"]
     rare = rare.groupBy("key").agg(in_order.alias("rare_ids"))
 
-    fields = f"{key}, numbers binary, long_ids array<array<int>>"
-    drafts = map_batches(texts, lambda batch: shared.value.draft(batch), fields)
-    drafts = drafts.repartition(tasks, "key").dropDuplicates().join(rare, "key", "left")
+    drafts = drafts.drop("rare_words").join(rare, "key", "left")
     fields = "doc_id long, ids array<int>, round_trip boolean"
     return map_batches(drafts, lambda batch: shared.value.fill_in(batch), fields, "numbers")
 
@@ -91,7 +92,7 @@ def encode_documents(
 def decode_ids(ids: Column | str, model_path: str) -> Column:
     """The text of each array of ids; null for a null array or one with an id outside the model.
 
-    It is the text that was encoded, except that SentencePiece turns its own space mark into a space.
+    It is the text that was encoded, except that SentencePiece's own space mark becomes a space.
     """
     proto = SparkSession.active().sparkContext.broadcast(Path(model_path).read_bytes())
     share_package()
@@ -111,19 +112,15 @@ class _CommonWords(NamedTuple):
     words: pa.Array
     ids: pa.Array
 
-    def rare(self, batch: pa.RecordBatch) -> Columns:
-        """Each document's rare words, in order."""
-        words, numbers = self._number(batch["text"])
-        return {"key": batch["key"], "words": lists_from(*_chosen(words, numbers == RARE))}
-
     def draft(self, batch: pa.RecordBatch) -> Columns:
-        """Each document's words as numbers, and the ids of its long words."""
+        """Each document's words as numbers, its rare words, and the ids of its long words."""
         words, numbers = self._number(batch["text"])
         offsets, long_words = _chosen(words, numbers == LONG)
         long_ids = [_encode_word(self.proto, word) for word in long_words.to_pylist()]
         return {
-            "key": batch["key"],
+            "key": batch.select(["doc_id", "text_hash"]).to_struct_array(),
             "numbers": [squeeze(numbers[start:stop]) for start, stop in pairwise(words.offsets)],
+            "rare_words": lists_from(*_chosen(words, numbers == RARE)),
             "long_ids": lists_from(offsets, pa.array(long_ids, self.ids.type)),
         }
 
@@ -145,12 +142,15 @@ class _CommonWords(NamedTuple):
 
     def _number(self, texts: pa.Array) -> tuple[Words, np.ndarray]:
         words = _split(texts, self.joinable)
-        places = pc.index_in(words.vocabulary, self.words).fill_null(-1).to_numpy()
-        other = np.where(pc.binary_length(words.vocabulary).to_numpy() > LATTICE_BYTES, LONG, RARE)
-        return words, np.where(places < 0, other, FIRST_COMMON + places)[words.codes]
+        is_long = pc.binary_length(words.vocabulary).to_numpy() > LATTICE_BYTES
+        numbers, entries = np.where(is_long, LONG, RARE), pc.index_in(self.words, words.vocabulary)
+        numbers[entries.drop_null().to_numpy()] = FIRST_COMMON + np.flatnonzero(entries.is_valid())
+        return words, numbers[words.codes]
 
 
-def _learn_common_words(sample: DataFrame, model: PieceModel, most: int, tasks: int) -> _CommonWords:
+def _learn_common_words(
+    sample: DataFrame, model: PieceModel, most: int, tasks: int
+) -> _CommonWords:
     joinable = model.joinable_bytes()
 
     def count(batch: pa.RecordBatch) -> Columns:
@@ -160,7 +160,9 @@ def _learn_common_words(sample: DataFrame, model: PieceModel, most: int, tasks:
     counts = map_batches(sample, count, "word string, count long")
     counts = counts.where(F.octet_length("word") <= LATTICE_BYTES)
     repeated = counts.groupBy("word").agg(F.sum("count").alias("count")).where("count > 1")
-    common = repeated.orderBy(F.desc("count"), "word").limit(most).withColumn("entry", F.col("word"))
+    common = repeated.orderBy(
+        F.desc("count"), "word"
+    ).limit(most).withColumn("entry", F.col("word"))
     common = common.repartition(min(tasks, most // WORDS_PER_TASK + 1), "entry")
     # The commonest words get the smallest numbers, which pack best.
     table = segment_words(common, model).toArrow().sort_by([("count", "descending")])
@@ -186,7 +188,7 @@ def _library(proto: bytes) -> SentencePieceProcessor:
 
 
 def _encode_word(proto: bytes, word: str) -> list[int]:
-    """A word's ids from the library, whose leading space a noncharacter keeps away from the word."""
+    """A word's ids from the library, whose leading space a noncharacter keeps apart."""
     library = _library(proto)
     return library.encode(NONCHARACTER + word)[len(library.encode(NONCHARACTER)) :]
 
@@ -200,7 +202,9 @@ def _surfaces(proto: bytes) -> pa.Array:
         if library.is_control(at) or library.is_unknown(at):
             return b"\xff"
         piece = library.id_to_piece(at)
-        return bytes.fromhex(piece[3:5]) if library.is_byte(at) else piece.replace(SPACE_MARK, " ").encode()
+        return bytes.fromhex(piece[3:5]) if library.is_byte(at) else piece.replace(
+            SPACE_MARK, " "
+        ).encode()
 
     return pa.array(map(surface, range(len(library))), pa.large_binary())
 
