@@ -33,9 +33,14 @@ def _is_lopsided(batch: DataFrame, table: DataFrame) -> bool:
     return not _gets_broadcast(table) and _size(batch) <= MAX_BROADCAST_BYTES < _size(table)
 
 
+def is_small(rows: DataFrame) -> bool:
+    """The rows come from files that are small enough to broadcast."""
+    return _size(rows) <= MAX_BROADCAST_BYTES
+
+
 def broadcast_if_small(rows: DataFrame, bounded_by: DataFrame) -> DataFrame:
     """Broadcast rows if the table that bounds their number is small; else let them be shuffled."""
-    return F.broadcast(rows) if _size(bounded_by) <= MAX_BROADCAST_BYTES else rows
+    return F.broadcast(rows) if is_small(bounded_by) else rows
 
 
 def broadcast_if_few(rows: DataFrame) -> DataFrame:

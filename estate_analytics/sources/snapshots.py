@@ -9,7 +9,7 @@ overwritten while it is being read. Dated tables are always divided into folders
 import copy
 import json
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, field, replace
 
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from estate_analytics.operators.feeds import DELETED
+from estate_analytics.operators.joins import is_small
 from estate_analytics.sources import files
 from estate_analytics.sources.schemas import year_of
 
@@ -51,8 +52,8 @@ class Append:
 class Upsert:
     """The rows replace those with their keys. One whose ``DELETED`` column is true only removes.
 
-    Keys must not be null. The rows go into the table's one patch, whose keys readers
-    broadcast. If that makes it larger than ``MAX_PATCH_ROWS``, the table is rewritten instead.
+    Keys must not be null. The rows go into the table's one patch, whose keys readers broadcast. If
+    that makes it larger than ``MAX_PATCH_ROWS``, the table is rewritten instead.
     """
 
     table: str
@@ -124,16 +125,12 @@ class SnapshotFolder:
         return self._scan(name, [table.parts[label]], table.schema())
 
     def publish(self, *writes: Write, marks: Mapping[str, object] | None = None) -> None:
-        """Write the tables side by side, then make them all visible in one step."""
-        by_table: dict[str, list[Write]] = {}
-        for write in writes:
-            by_table.setdefault(write.table, []).append(write)
-        with ThreadPoolExecutor() as pool:
-            saves = {
-                name: pool.submit(inheritable_thread_target(self.spark)(self._write), name, own)
-                for name, own in by_table.items()
-            }
-        tables = self._tables | {name: save.result() for name, save in saves.items()}
+        """Run the writes side by side, then make them all visible in one step."""
+        saved: dict[str, list[tuple[Write, str]]] = {}
+        for write, folder in zip(writes, self._side_by_side(self._save, writes)):
+            saved.setdefault(write.table, []).append((write, folder))
+        entries = self._side_by_side(self._enter, saved, saved.values())
+        tables = self._tables | dict(zip(saved, entries))
 
         all_marks = {**self.marks, **(marks or {})}
         snapshot = {"tables": {name: asdict(t) for name, t in tables.items()}, "marks": all_marks}
@@ -159,59 +156,70 @@ class SnapshotFolder:
         return rows.select(*table.columns)
 
     def _patch(self, name: str, table: _Table) -> DataFrame:
-        return self._scan(name, [table.patch], table.schema(**{DELETED: "boolean"}))
+        rows = self._scan(name, [table.patch], table.schema(**{DELETED: "boolean"}))
+        return rows.fillna({DELETED: False})
+
+    def _side_by_side(self, function: Callable, *arguments: Iterable) -> list:
+        with ThreadPoolExecutor() as pool:
+            calls = [
+                pool.submit(inheritable_thread_target(self.spark)(function), *each)
+                for each in zip(*arguments)
+            ]
+        return [call.result() for call in calls]
+
+    def _save(self, write: Write) -> str:
+        """Put a write's rows into a new folder."""
+        folder, year = f"part=v{self.version + 1}-{uuid.uuid4().hex}", year_of(write.table)
+        writer = write.rows.write
+        if year is not None and not isinstance(write, Upsert):
+            rows = write.rows.withColumn(YEAR_FOLDER, year)
+            if is_small(rows):
+                # Few rows cost less than their many files, so the years are shared out.
+                rows = rows.repartition(self.spark.sparkContext.defaultParallelism, YEAR_FOLDER)
+            writer = rows.write.partitionBy(YEAR_FOLDER)
+        writer.parquet(f"{self.path}/{write.table}/{folder}")
+        return folder
 
-    def _write(self, name: str, writes: Sequence[Write]) -> _Table:
-        """Carry out one table's writes in order, and return its entry for the next snapshot."""
+    def _enter(self, name: str, saved: Sequence[tuple[Write, str]]) -> _Table:
+        """A table's entry for the next snapshot, after its saved writes in order."""
         table = copy.deepcopy(self._tables.get(name, _Table()))
-        for write in writes:
+        for write, folder in saved:
+            if isinstance(write, Replace):
+                table = _Table()
+            table.widen(write.rows)
+            if table.patch and self._clashes_with_patch(write, folder, table):
+                table = self._rewritten(name, self._rows(name, table))
             if isinstance(write, Upsert):
-                table = self._upsert(name, table, write.rows, list(write.key))
-            elif isinstance(write, Append):
-                table = self._append(name, table, write.rows, write.label)
+                table = self._patched(name, replace(table, key=list(write.key)), folder)
             else:
-                table = self._append(name, _Table(), write.rows)
+                label = write.label if isinstance(write, Append) else None
+                table.parts[label or folder] = folder
         return table
 
-    def _append(
-        self, name: str, table: _Table, rows: DataFrame, label: str | None = None
-    ) -> _Table:
-        table.widen(rows)
-        year = year_of(name)
-        folder = self._save(name, rows if year is None else rows.withColumn(YEAR_FOLDER, year))
-        if table.patch:
-            # The patch must not hide new rows that happen to reuse one of its keys.
-            added, patch = self._scan(name, [folder], table.schema()), self._patch(name, table)
-            if added.join(F.broadcast(patch.select(*table.key)), table.key, "left_semi").count():
-                table = self._rewrite(name, table)
-        table.parts[label or folder] = folder
-        return table
+    def _clashes_with_patch(self, write: Append | Upsert, folder: str, table: _Table) -> bool:
+        """The write has another key than the patch, or adds rows that the patch would hide."""
+        if isinstance(write, Upsert):
+            return table.key != list(write.key)
+        added = self._scan(write.table, [folder], table.schema())
+        keys = F.broadcast(self._patch(write.table, table).select(*table.key))
+        return added.join(keys, table.key, "left_semi").count() > 0
 
-    def _upsert(self, name: str, table: _Table, rows: DataFrame, key: list[str]) -> _Table:
-        if table.patch and table.key != key:
-            table = self._rewrite(name, table)
-        table.widen(rows)
-        flagged = rows if DELETED in rows.columns else rows.withColumn(DELETED, F.lit(False))
-        patched = replace(table, patch=self._save(name, flagged), key=key)
+    def _patched(self, name: str, table: _Table, folder: str) -> _Table:
+        patched = replace(table, patch=folder)
         if table.patch:
             newer = self._patch(name, patched)
-            both = self._patch(name, table).join(newer, key, "left_anti").unionByName(newer)
-            patched.patch = self._save(name, both.hint("rebalance"))
+            both = self._patch(name, table).join(newer, table.key, "left_anti").unionByName(newer)
+            patched.patch = self._save(Upsert(name, both.hint("rebalance")))
         patch = self._patch(name, patched)
         if patch.count() <= MAX_PATCH_ROWS:
             return patched
-        untouched = self._rows(name, replace(table, patch=None)).join(patch, key, "left_anti")
+        untouched = self._rows(name, replace(table, patch=None)).join(patch, table.key, "left_anti")
         whole = untouched.unionByName(patch.where(~F.col(DELETED)).drop(DELETED))
-        return self._append(name, _Table(), whole.select(*table.columns))
+        return self._rewritten(name, whole.select(*table.columns))
 
-    def _rewrite(self, name: str, table: _Table) -> _Table:
-        return self._append(name, _Table(), self._rows(name, table))
-
-    def _save(self, name: str, rows: DataFrame) -> str:
-        folder = f"part=v{self.version + 1}-{uuid.uuid4().hex}"
-        writer = rows.write.partitionBy(YEAR_FOLDER) if YEAR_FOLDER in rows.columns else rows.write
-        writer.parquet(f"{self.path}/{name}/{folder}")
-        return folder
+    def _rewritten(self, name: str, rows: DataFrame) -> _Table:
+        whole = Replace(name, rows)
+        return self._enter(name, [(whole, self._save(whole))])
 
     def _scan(self, name: str, folders: Sequence[str], schema: T.StructType) -> DataFrame:
         if not folders:
