@@ -6,8 +6,9 @@ by the first sum, has them encoded anew, and corrects the sums on their way to t
 """
 
 import math
+from collections import defaultdict
 from itertools import pairwise
-from typing import Self
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -23,13 +24,7 @@ from estate_analytics.llm.batches import (
     texts_of,
     whole_text,
 )
-from estate_analytics.llm.tokenizer import (
-    ID_TYPE,
-    SAFE_CUT,
-    Encoder,
-    SharedEncoder,
-    split_at_safe_cuts,
-)
+from estate_analytics.llm.tokenizer import ID_TYPE, Encoder, SharedEncoder, split_at_safe_cuts
 
 LEAF_WORDS = 16
 # Leaves take up insertions until they are this many times as full; then the tree gets more.
@@ -47,12 +42,8 @@ def count_tokens(documents: DataFrame, tokenizer: str) -> DataFrame:
     encoder = SharedEncoder(documents.sparkSession, tokenizer)
 
     def build(texts: pa.Array) -> Columns:
-        words = split_at_safe_cuts(texts)
-        sizes = pc.binary_length(encoder.get().encode_vocabulary(words)).to_numpy()
-        tokens = offsets_of((sizes // ID_TYPE.itemsize)[words.codes])
-        chars = offsets_of(pc.utf8_length(words.vocabulary).to_numpy()[words.codes])
-        cuts = ([*range(start, stop, LEAF_WORDS), stop] for start, stop in pairwise(words.offsets))
-        return _columns([_Tree.over(np.diff([chars[at], tokens[at]])) for at in cuts])
+        measures = _measure(texts, encoder.get())
+        return _columns([_Tree.over(_leaves(each)) for each in measures])
 
     tree = per_text(build, TREE_FIELDS, "text")
     return documents.withColumns({name: tree[name] for name in TREE})
@@ -71,12 +62,21 @@ def apply_edits(counted: DataFrame, tokenizer: str, edits: Column | str = "edits
     encoder = SharedEncoder(counted.sparkSession, tokenizer)
 
     def edit(batch: pa.RecordBatch) -> Columns:
-        texts, trees, work = batch["text"].to_pylist(), [], np.zeros(len(batch), np.int64)
-        for row, sums in enumerate(zip(batch["char_sums"], batch["token_sums"])):
-            trees.append(_Tree(np.stack([each.values.to_numpy() for each in sums])))
-            for change in batch["edits"][row].as_py() or ():
-                texts[row], encoded = trees[row].edit(texts[row], encoder.get(), **change)
-                work[row] += encoded
+        texts, work = batch["text"].to_pylist(), np.zeros(len(batch), np.int64)
+        stored = zip(batch["char_sums"], batch["token_sums"])
+        trees = [_Tree(np.array([each.values.to_numpy() for each in sums])) for sums in stored]
+        # All documents' first edits are encoded together, then all their second ones, and so on.
+        turns = defaultdict(dict)
+        for row, changes in enumerate(batch["edits"].to_pylist()):
+            for turn, change in enumerate(changes or ()):
+                turns[turn][row] = change
+        for changes in turns.values():
+            splices = [trees[row].splice(texts[row], **change) for row, change in changes.items()]
+            regions = pa.array([splice.region for splice in splices], pa.string())
+            for row, splice, measure in zip(changes, splices, _measure(regions, encoder.get())):
+                trees[row].replace(splice.leaves, measure)
+                texts[row] = splice.text
+                work[row] += len(splice.region)
         return _columns(trees) | {
             "doc_id": batch["doc_id"],
             "text": texts,
@@ -97,6 +97,14 @@ def apply_edits(counted: DataFrame, tokenizer: str, edits: Column | str = "edits
     return map_batches(rows, edit, fields)
 
 
+class _Splice(NamedTuple):
+    """An edited text, and the region of it that takes the place of some leaves."""
+
+    text: str
+    region: str
+    leaves: range
+
+
 class _Tree:
     """Two rows of sums, code points and tokens. Node ``n`` has the children ``2n`` and ``2n + 1``.
 
@@ -113,30 +121,23 @@ class _Tree:
         tree._set_leaves(width, leaves)
         return tree
 
-    def edit(
-        self, text: str, encoder: Encoder, start: int, deleted: int, inserted: str
-    ) -> tuple[str, int]:
-        """Follow one edit of the text; return the new text and how much of it was encoded."""
+    def splice(self, text: str, start: int, deleted: int, inserted: str) -> _Splice:
+        """Make one edit of the text, and find the leaves that it touches."""
         start, stop = (min(max(place, 0), len(text)) for place in (start, start + deleted))
         # A cut is safe because of the character on either side, so those two are the context.
         first, begin, _ = self._leaf_at(max(start - 1, 0))
         last, _, end = self._leaf_at(max(min(stop, len(text) - 1), 0))
         region = text[begin:start] + inserted + text[stop:end]
-        words = SAFE_CUT.split(region)
-        tokens = list(map(encoder.count_word, words))
-
-        count = last - first + 1
-        fits = len(words) <= count * LEAF_WORDS * LEAF_STRETCH
-        count = count if fits else math.ceil(len(words) / LEAF_WORDS)
-        cuts = list(pairwise(leaf * len(words) // count for leaf in range(count + 1)))
-        sizes = list(map(len, words)), tokens
-        leaves = np.array([[sum(each[low:high]) for low, high in cuts] for each in sizes])
-        if fits:
-            self._set_leaves(first, leaves)
+        return _Splice(text[:begin] + region + text[end:], region, range(first, last + 1))
+
+    def replace(self, leaves: range, measure: np.ndarray) -> None:
+        """Put newly measured words in the place of some leaves."""
+        if measure.shape[1] <= len(leaves) * LEAF_WORDS * LEAF_STRETCH:
+            self._set_leaves(leaves.start, _leaves(measure, len(leaves)))
         else:
-            before, after = self.sums[:, self.sums.shape[1] // 2 : first], self.sums[:, last + 1 :]
-            self.sums = self.over(np.hstack([before, leaves, after])).sums
-        return text[:begin] + region + text[end:], len(region)
+            before = self.sums[:, self.sums.shape[1] // 2 : leaves.start]
+            grown = np.hstack([before, _leaves(measure), self.sums[:, leaves.stop :]])
+            self.sums = self.over(grown).sums
 
     def _leaf_at(self, place: int) -> tuple[int, int, int]:
         """The leaf that holds a code point, and where in the text it begins and ends."""
@@ -157,6 +158,23 @@ class _Tree:
             sums[:, first:stop] = below[:, ::2] + below[:, 1::2]
 
 
+def _measure(texts: pa.Array, encoder: Encoder) -> list[np.ndarray]:
+    """For each text, running totals of code points and of tokens at each of its safe cuts."""
+    words = split_at_safe_cuts(texts)
+    chars = pc.utf8_length(words.vocabulary).to_numpy()
+    tokens = pc.binary_length(encoder.encode_vocabulary(words)).to_numpy() // ID_TYPE.itemsize
+    totals = np.array([offsets_of(sizes[words.codes]) for sizes in (chars, tokens)])
+    return [totals[:, start : stop + 1] for start, stop in pairwise(words.offsets.tolist())]
+
+
+def _leaves(measure: np.ndarray, count: int | None = None) -> np.ndarray:
+    """Measured words spread evenly over so many leaves, or over as many as they fill."""
+    words = measure.shape[1] - 1
+    count = count or max(math.ceil(words / LEAF_WORDS), 1)
+    ends = measure.take(np.arange(count + 1) * words // count, axis=1)
+    return ends[:, 1:] - ends[:, :-1]
+
+
 def _columns(trees: list[_Tree]) -> Columns:
     return {
         "n_tokens": [tree.sums.item(1, 1) for tree in trees],

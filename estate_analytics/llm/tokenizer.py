@@ -7,9 +7,7 @@ only asked about words not seen before.
 """
 
 import os
-import re
 import string
-from functools import lru_cache, partial
 from pathlib import Path
 from weakref import WeakKeyDictionary
 
@@ -24,13 +22,10 @@ from estate_analytics.llm.batches import binaries_from, bytes_of
 from estate_analytics.llm.words import Words, split_at
 
 ID_TYPE = np.dtype("<u4")
-# Batches share a memory of this many words of bounded size; single words have a smaller one.
 CACHED_WORDS = 1_000_000
 CACHED_WORD_BYTES = 64
-CACHED_SINGLE_WORDS = 100_000
 WORDS_PER_CALL = 512
 
-SAFE_CUT = re.compile(r"(?<=\S)(?=[ \n])")
 IS_MARK = np.isin(np.arange(256), list(b"!#$%&*,.:;?"))
 IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
 PROBE = "It's  12,345 cafés, etc.\n\n  Next\u00a0 line!\nthe end: "
@@ -65,7 +60,6 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.large_binary())
-        self.count_word = lru_cache(CACHED_SINGLE_WORDS)(partial(_count, self._tokenizer))
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         probe = PROBE + " ".join(added)
         whole = self._tokenizer.encode(probe, add_special_tokens=False).ids
@@ -74,6 +68,9 @@ class Encoder:
 
     def encode_vocabulary(self, words: Words) -> pa.Array:
         """The packed ids of each entry of a batch's vocabulary."""
+        if len(words.vocabulary) <= WORDS_PER_CALL:
+            # So few words are encoded faster than the memory is searched.
+            return self._ask(words.vocabulary)
         entries = pc.index_in(self._words, words.vocabulary)
         known = entries.drop_null().to_numpy()
         new = np.delete(np.arange(len(words.vocabulary)), known)
@@ -119,7 +116,3 @@ class SharedEncoder:
         if self._definition not in self._loaded:
             self._loaded[self._definition] = Encoder(self._definition.value)
         return self._loaded[self._definition]
-
-
-def _count(tokenizer: Tokenizer, word: str) -> int:
-    return len(tokenizer.encode(word, add_special_tokens=False))
