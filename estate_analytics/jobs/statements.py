@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterable, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from estate_analytics.operators.mutations import Expression, append_rows, delete_rows, update_rows
 from estate_analytics.sources.snapshots import Replace
@@ -21,7 +22,9 @@ class Insert(NamedTuple):
     rows: DataFrame
 
     def apply(self, rows: DataFrame) -> DataFrame:
-        return append_rows(rows, self.rows, self.rows.columns)
+        names = self.rows.columns
+        typed = self.rows.select(*[F.col(name).cast(rows.schema[name].dataType) for name in names])
+        return append_rows(rows, typed, names)
 
 
 class Update(NamedTuple):
