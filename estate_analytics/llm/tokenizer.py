@@ -3,10 +3,12 @@
 A word here is a stretch of text from one safe cut to the next. No pre-token reaches across such a
 cut: it lies before a space or line break that follows a visible character, or between a letter and
 a punctuation mark. The ids of a text are then the ids of its words in a row, and the library is
-only asked about words not seen before.
+only asked about words not seen before. Most of those are plain runs of letters, which go straight to
+its model: normalising and splitting them would take four times as long as the merges do.
 """
 
 import os
+import re
 import string
 from pathlib import Path
 from weakref import WeakKeyDictionary
@@ -18,16 +20,18 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from estate_analytics.llm.batches import binaries_from, bytes_of
+from estate_analytics.llm.batches import binaries_from, bytes_of, offsets_of
 from estate_analytics.llm.words import Words, split_at
 
 ID_TYPE = np.dtype("<u4")
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 300_000
 CACHED_WORD_BYTES = 64
 WORDS_PER_CALL = 512
 
 IS_MARK = np.isin(np.arange(256), list(b"!#$%&*,.:;?"))
 IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+# Latin, Greek and Cyrillic letters. No Unicode normal form joins two of them.
+ALPHABETS = [letter for letter in map(chr, range(0x530)) if letter.isalpha()]
 PROBE = "It's  12,345 cafés, etc.\n\n  Next\u00a0 line!\nthe end: "
 
 
@@ -51,6 +55,50 @@ def split_at_safe_cuts(texts: pa.Array) -> Words:
     return split_at(offsets, data, is_cut)
 
 
+class _PlainWords:
+    """Words that are one pre-token, which the tokenizer spells for its model letter by letter.
+
+    The tokenizer itself is asked how it spells each letter and a leading space. One that turns out
+    to look at a letter's neighbours, or has an added token made of letters, has no plain words.
+    """
+
+    def __init__(self, tokenizer: Tokenizer, added: list[str]):
+        self._tokenizer = tokenizer
+        letters, leads = self._spellings("a", ALPHABETS), self._spellings("", [" ", "\n"])
+        self._table = str.maketrans(letters | leads)
+        basic = [letter for letter in string.ascii_letters if letter in letters]
+        probes = *letters, "".join(letters), "".join(one + two for one in basic for two in basic)
+        agrees = all(self._pre_tokens(word) == [word.translate(self._table)] for word in probes)
+        self._usable = agrees and not any(token.strip().isalpha() for token in added)
+        self._pattern = f"^({'|'.join(leads)})?[{''.join(letters)}]+$"
+
+    def among(self, words: pa.Array) -> np.ndarray:
+        """Which of the words are plain."""
+        if not self._usable:
+            return np.zeros(len(words), bool)
+        return np.asarray(pc.match_substring_regex(words, self._pattern))
+
+    def encode(self, words: list[str]) -> pa.Array:
+        """The packed ids of plain words."""
+        tokenize, counts, ids = self._tokenizer.model.tokenize, [], []
+        for word in words:
+            tokens = tokenize(word.translate(self._table))
+            counts.append(len(tokens))
+            ids += [token.id for token in tokens]
+        return binaries_from(offsets_of(counts) * ID_TYPE.itemsize, np.array(ids, ID_TYPE))
+
+    def _spellings(self, before: str, characters: list[str]) -> dict[str, str]:
+        """How the model sees each character that stays in one pre-token with a letter after it."""
+        seen = {each: "\n".join(self._pre_tokens(f"{before}{each}a")) for each in characters}
+        inner = re.compile(f"{before}(.*)a").fullmatch
+        return {each: found[1] for each, spelled in seen.items() if (found := inner(spelled))}
+
+    def _pre_tokens(self, text: str) -> list[str]:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = text if normalizer is None else normalizer.normalize_str(text)
+        return [text] if splitter is None else [part for part, _ in splitter.pre_tokenize_str(text)]
+
+
 class Encoder:
     """A tokenizer with a bounded memory of words. It adds no special tokens."""
 
@@ -60,7 +108,9 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.large_binary())
+        self._uses = np.zeros(0, np.int64)
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self._plain = _PlainWords(self._tokenizer, added)
         probe = PROBE + " ".join(added)
         whole = self._tokenizer.encode(probe, add_special_tokens=False).ids
         if self.encode(pa.array([probe]), end_id=0)[1].tolist() != [*whole, 0]:
@@ -75,10 +125,10 @@ class Encoder:
         known = entries.drop_null().to_numpy()
         new = np.delete(np.arange(len(words.vocabulary)), known)
         asked = words.vocabulary.take(new)
-        calls = (asked[at : at + WORDS_PER_CALL] for at in range(0, len(new), WORDS_PER_CALL))
-        ids = pa.concat_arrays([self._ids.filter(entries.is_valid()), *map(self._ask, calls)])
+        ids = pa.concat_arrays([self._ids.filter(entries.is_valid()), self._ask(asked)])
+        self._uses += np.asarray(entries.is_valid())
         self._remember(asked, ids[len(known) :])
-        return ids.take(np.argsort(np.concatenate([known, new])))
+        return _put_back(ids, np.concatenate([known, new]))
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Where each text's ids start, and all the ids, with ``end_id`` after each text."""
@@ -89,17 +139,35 @@ class Encoder:
         return offsets + np.arange(len(offsets)), ids
 
     def _ask(self, words: pa.Array) -> pa.Array:
-        strings = words.to_numpy(zero_copy_only=False).tolist()
-        encoding = self._tokenizer.encode(strings, is_pretokenized=True, add_special_tokens=False)
+        is_plain, parts = self._plain.among(words), [self._ids[:0]]
+        for chosen, encode in ((~is_plain, self._encode_in_full), (is_plain, self._plain.encode)):
+            own = words.filter(chosen)
+            calls = (own[at : at + WORDS_PER_CALL] for at in range(0, len(own), WORDS_PER_CALL))
+            parts += [encode(call.to_numpy(zero_copy_only=False).tolist()) for call in calls]
+        return _put_back(pa.concat_arrays(parts), np.argsort(is_plain, kind="stable"))
+
+    def _encode_in_full(self, words: list[str]) -> pa.Array:
+        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
         cuts = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
         return binaries_from(cuts * ID_TYPE.itemsize, np.array(encoding.ids, ID_TYPE))
 
     def _remember(self, words: pa.Array, ids: pa.Array) -> None:
-        """A full memory keeps its older part, since the words met first are mostly common ones."""
-        kept = len(self._words) if len(self._words) < CACHED_WORDS else CACHED_WORDS * 3 // 4
+        """A full memory keeps the words that most batches have used, and of those the oldest."""
+        if len(self._words) >= CACHED_WORDS:
+            kept = np.argsort(-self._uses, kind="stable")[: CACHED_WORDS * 2 // 3]
+            self._words, self._ids = self._words.take(kept), self._ids.take(kept)
+            self._uses = self._uses[kept]
         is_short = pc.less_equal(pc.binary_length(words), CACHED_WORD_BYTES)
-        self._words = pa.concat_arrays([self._words[:kept], words.filter(is_short)])
-        self._ids = pa.concat_arrays([self._ids[:kept], ids.filter(is_short)])
+        self._words = pa.concat_arrays([self._words, words.filter(is_short)])
+        self._ids = pa.concat_arrays([self._ids, ids.filter(is_short)])
+        self._uses = np.pad(self._uses, (0, is_short.true_count))
+
+
+def _put_back(values: pa.Array, places: np.ndarray) -> pa.Array:
+    """The values, each moved to its place."""
+    sources = np.empty_like(places)
+    sources[places] = np.arange(len(places))
+    return values.take(sources)
 
 
 class SharedEncoder:
