@@ -8,9 +8,11 @@ does. So an edge costs the list of merges that build its piece, and a path costs
 merges in the order in which they would be made. Of two such lists, the better is the one that first
 makes a better merge, or makes one where the other has stopped. The best path is then exactly what
 merging greedily arrives at.
+
+A single character costs no merge and is always possible, so it needs no edge: a path may skip
+characters, which get their ids once it has won. That nearly halves the lattice.
 """
 
-import itertools
 from functools import cached_property
 from pathlib import Path
 
@@ -20,6 +22,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from estate_analytics.llm.batches import bytes_of
+from estate_analytics.llm.words import Words, split_at
+
 SPACE_MARK = "▁"
 PROBE = " Two  ﬁne\tlines\n"
 
@@ -28,6 +33,11 @@ PROBE = " Two  ﬁne\tlines\n"
 RANK_BITS, PLACE_BITS, CHAIN_BITS = 22, 16, 24
 PIECE = 1 << RANK_BITS + PLACE_BITS + CHAIN_BITS
 ID_BITS = 20
+NO_ID = 2**ID_BITS - 1
+
+# Where three bytes occur in some piece: at its start, at its end, after its start, before its end.
+STARTS, ENDS, NOT_FIRST, NOT_LAST = 1, 2, 4, 8
+NEVER_IN_UTF8 = 0xFF
 
 Merge = tuple[int, int]
 
@@ -54,18 +64,22 @@ class PieceModel:
         if not (small and unchanged and library.is_byte(self.first_byte_id) and _is_bpe(library)):
             raise ValueError(f"{path} is not a BPE model with byte fallback and no normalisation")
 
-    def joinable_bytes(self) -> np.ndarray:
-        """Which two bytes may be neighbours within a piece or a character. Others end a word."""
-        joinable = np.zeros((256, 256), bool)
-        joinable[:, 0x80:0xC0] = True
-        pairs = {pair for piece in self.ids for pair in itertools.pairwise(piece.encode())}
-        joinable[tuple(zip(*pairs))] = True
-        return joinable
+    def triple_roles(self) -> np.ndarray:
+        """For any three bytes, where they occur in pieces. A piece of two starts with any third."""
+        roles = np.zeros((256, 256, 256), np.uint8)
+        roles[:, 0x80:0xC0] = STARTS  # A character is never cut, whether the model knows it or not.
+        for piece in map(str.encode, self.ids):
+            if len(piece) == 2:
+                roles[tuple(piece)] |= STARTS
+            for at in range(len(piece) - 2):
+                role = (NOT_FIRST if at else STARTS) | (NOT_LAST if at + 3 < len(piece) else ENDS)
+                roles[tuple(piece[at : at + 3])] |= role
+        return roles.ravel()
 
     @cached_property
     def table(self) -> pa.Table:
         """Each ``piece`` that merges can build, with its ``id`` and those ``merges``, ascending."""
-        built = {piece: chains for piece in self.ids if (chains := self._chains(piece)) is not None}
+        built = {piece: chains for piece in self.ids if (chains := self._chains(piece))}
         followers = {_followers(chain) for chains in built.values() for chain in chains}
         numbers = {each: number for number, each in enumerate(sorted(followers))}
 
@@ -96,6 +110,17 @@ class PieceModel:
         return chains
 
 
+def split_between_pieces(texts: pa.Array, triple_roles: np.ndarray) -> Words:
+    """Cut texts wherever the two bytes on either side show that no piece reaches across."""
+    offsets, data = bytes_of(texts)
+    before, after, firsts = np.roll(data, 1), np.roll(data, -1), offsets[offsets < len(data)]
+    before[firsts] = after[firsts - 1] = NEVER_IN_UTF8
+    right = triple_roles[(before.astype(np.int32) << 8 | data) << 8 | after]
+    left = np.roll(right, 1)
+    inside = (left & NOT_LAST > 0) & (right & NOT_FIRST > 0)
+    return split_at(offsets, data, (right & STARTS | left & ENDS == 0) & ~inside)
+
+
 def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
     """Replace each row's ``word`` with its ``ids``. The other columns must tell the rows apart.
 
@@ -105,54 +130,87 @@ def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
     keys = [name for name in words.columns if name != "word"]
     start, stop = F.col("start"), F.col("stop")
     ends = words.withColumn("stop", F.explode(F.sequence(F.lit(1), F.length("word"))))
-    starts = F.sequence(F.greatest(stop - model.longest_piece, F.lit(0)), stop - 1)
-    spans = ends.withColumn("start", F.explode(starts))
+    earliest, latest = (F.greatest(stop - size, F.lit(0)) for size in (model.longest_piece, 2))
+    spans = ends.withColumn("start", F.explode(F.sequence(earliest, latest)))
     spans = spans.withColumn("piece", F.substring("word", start + 1, stop - start))
 
     # The model has fewer than 2**ID_BITS pieces.
     pieces = F.broadcast(words.sparkSession.createDataFrame(model.table))
-    known = F.col("id").isNotNull()
-    edges = spans.join(pieces, "piece", "left").where(known | (stop == start + 1))
-    lattices = edges.select(*keys, _edge(model).alias("edge")).groupBy(*keys)
-    return lattices.agg(_best_path(F.sort_array(F.collect_list("edge"))).alias("ids"))
+    # The span of a word's first character matches nothing, and keeps a word without edges in sight.
+    edges = spans.join(pieces, "piece", "left").where(F.col("id").isNotNull() | (stop == 1))
+    lattices = edges.select(*keys, "word", _edge(model).alias("edge")).groupBy(*keys, "word")
+    path = _best_path(F.sort_array(F.collect_list("edge")))
+    # As the argument of a function, the path is found once and not for every piece.
+    ids = F.transform(F.array(path), lambda chosen: _ids_along(chosen, model))[0]
+    return lattices.agg(ids.alias("ids")).drop("word")
+
+
+def _piece(start: Column, stop: Column, piece_id: Column | int) -> Column:
+    places = F.shiftleft(stop.cast("long"), PLACE_BITS) + start
+    return PIECE + F.shiftleft(places, CHAIN_BITS) + piece_id
+
+
+def _start(piece: Column) -> Column:
+    return F.shiftright(piece, CHAIN_BITS).bitwiseAND(2**PLACE_BITS - 1).cast("int")
+
+
+def _stop(piece: Column) -> Column:
+    return _start(F.shiftright(piece, PLACE_BITS))
 
 
 def _edge(model: PieceModel) -> Column:
-    """A piece and then its merges, placed in the word. An unknown character is its bytes."""
+    """A piece and then its merges, placed in the word; null for a span that is no piece."""
     shift = F.shiftleft(F.col("start").cast("long"), CHAIN_BITS)
-    placed = PIECE + F.shiftleft(F.col("stop").cast("long"), PLACE_BITS + CHAIN_BITS) + shift
-    # Spelled out, these arrays are compiled, where ``transform`` would be interpreted.
+    # Spelled out, this array is compiled, where ``transform`` would be interpreted.
     merges = [F.get("merges", at) + shift for at in range(model.longest_piece - 1)]
-    known = F.slice(F.array(placed + F.col("id"), *merges), 1, F.size("merges") + 1)
-    digits = F.rpad(F.hex("piece"), 8, "0")
-    values = [F.conv(F.substring(digits, at, 2), 16, 10).cast("int") for at in (1, 3, 5, 7)]
-    ids = [
-        placed + (at << ID_BITS) + model.first_byte_id + value for at, value in enumerate(values)
-    ]
-    unknown = F.slice(F.array(*ids), 1, F.octet_length("piece"))
-    return F.when(F.col("id").isNull(), unknown).otherwise(known)
+    piece = _piece(F.col("start"), F.col("stop"), F.col("id"))
+    edge = F.slice(F.array(piece, *merges), 1, F.size("merges") + 1)
+    return F.when(F.col("id").isNotNull(), edge)
 
 
 def _best_path(edges: Column) -> Column:
-    """Fold edges, in the order of their ends, into the best path to each place in the word."""
+    """Fold edges, in the order of their ends, into the best path to each place in the word.
 
-    def place(piece: Column, lowest_bit: int) -> Column:
-        return F.shiftright(piece, lowest_bit).bitwiseAND(2**PLACE_BITS - 1).cast("int")
+    The last path listed also serves all later places. The result is the pieces of the best path to
+    the end, closed by one that lies beyond the word and has no id.
+    """
 
     def relax(paths: Column, edge: Column) -> Column:
-        start, stop = place(edge[0], CHAIN_BITS), place(edge[0], CHAIN_BITS + PLACE_BITS)
-        path = F.sort_array(F.concat(paths[start], edge))
-        return (
-            F.when(F.size(paths) == stop, F.concat(paths, F.array(path)))
-            .when(path < paths[stop], F.concat(F.slice(paths, 1, stop), F.array(path)))
-            .otherwise(paths)
-        )
-
-    best = F.element_at(
-        F.aggregate(edges, F.array(F.array()).cast("array<array<long>>"), relax), -1
+        last, stop = F.element_at(paths, -1), _stop(edge[0])
+        path = F.sort_array(F.concat(F.coalesce(F.get(paths, _start(edge[0])), last), edge))
+        skipped = F.array_repeat(last, stop - F.size(paths))
+        improved = F.concat(F.slice(paths, 1, stop), skipped, F.array(path))
+        return F.when(path < last, improved).otherwise(paths)
+
+    closing = _piece(F.length("word"), F.length("word") + 1, NO_ID)
+    paths = F.aggregate(edges, F.array(F.array(closing)).cast("array<array<long>>"), relax)
+    return F.filter(F.element_at(paths, -1), lambda number: number >= PIECE)
+
+
+def _ids_along(path: Column, model: PieceModel) -> Column:
+    """The ids of a path's pieces, and of the characters that it skips."""
+
+    def up_to(piece: Column, at: Column) -> Column:
+        covered = F.coalesce(_stop(F.get(path, at - 1)), F.lit(0))
+        places = F.sequence(covered + 1, _start(piece))
+        skipped = F.transform(places, lambda place: _alone(F.substring("word", place, 1), model))
+        own = F.array(piece.bitwiseAND(NO_ID).cast("int"))
+        return F.when(covered == _start(piece), own).otherwise(F.concat(F.flatten(skipped), own))
+
+    return F.array_remove(F.flatten(F.transform(path, up_to)), NO_ID)
+
+
+def _alone(character: Column, model: PieceModel) -> Column:
+    """A character's id, or the ids of its bytes if the model lacks it."""
+    known = {piece: at for piece, at in model.ids.items() if len(piece) == 1}
+    place = F.instr(F.lit("".join(known)), character)
+    # One literal, which the optimizer turns into an array; thousands would slow down planning.
+    ids = F.split(F.lit(" ".join(map(str, known.values()))), " ").cast("array<int>")
+    own_bytes = F.transform(
+        F.regexp_extract_all(F.hex(character), F.lit(".."), 0),
+        lambda digits: model.first_byte_id + F.conv(digits, 16, 10).cast("int"),
     )
-    pieces = F.filter(best, lambda number: number >= PIECE)
-    return F.transform(pieces, lambda piece: piece.bitwiseAND(2**ID_BITS - 1).cast("int"))
+    return F.when(place > 0, F.array(F.element_at(ids, place))).otherwise(own_bytes)
 
 
 def _followers(chain: list[Merge]) -> tuple[Merge, ...]:

@@ -34,8 +34,13 @@ from estate_analytics.llm.batches import (
     unsqueeze,
     whole_text,
 )
-from estate_analytics.llm.piece_lattice import SPACE_MARK, PieceModel, segment_words
-from estate_analytics.llm.words import Words, split_at
+from estate_analytics.llm.piece_lattice import (
+    SPACE_MARK,
+    PieceModel,
+    segment_words,
+    split_between_pieces,
+)
+from estate_analytics.llm.words import Words
 
 # The lattice takes words up to this size. The library encodes longer ones, in less than n² steps.
 LATTICE_BYTES = 256
@@ -108,7 +113,7 @@ class _CommonWords(NamedTuple):
     """What tasks need to cut texts into words, and the ``ids`` of the common ``words``."""
 
     proto: bytes
-    joinable: np.ndarray
+    triple_roles: np.ndarray
     words: pa.Array
     ids: pa.Array
 
@@ -141,7 +146,7 @@ class _CommonWords(NamedTuple):
         return {"doc_id": doc_ids, "ids": ids, "round_trip": pc.equal(hashes, restored.view("i8"))}
 
     def _number(self, texts: pa.Array) -> tuple[Words, np.ndarray]:
-        words = _split(texts, self.joinable)
+        words = split_between_pieces(texts, self.triple_roles)
         is_long = pc.binary_length(words.vocabulary).to_numpy() > LATTICE_BYTES
         numbers, entries = np.where(is_long, LONG, RARE), pc.index_in(self.words, words.vocabulary)
         numbers[entries.drop_null().to_numpy()] = FIRST_COMMON + np.flatnonzero(entries.is_valid())
@@ -151,10 +156,10 @@ class _CommonWords(NamedTuple):
 def _learn_common_words(
     sample: DataFrame, model: PieceModel, most: int, tasks: int
 ) -> _CommonWords:
-    joinable = model.joinable_bytes()
+    triple_roles = model.triple_roles()
 
     def count(batch: pa.RecordBatch) -> Columns:
-        words = _split(batch["text"], joinable)
+        words = split_between_pieces(batch["text"], triple_roles)
         return {"word": words.vocabulary, "count": np.bincount(words.codes)}
 
     counts = map_batches(sample, count, "word string, count long")
@@ -167,13 +172,7 @@ def _learn_common_words(
     # The commonest words get the smallest numbers, which pack best.
     table = segment_words(common, model).toArrow().sort_by([("count", "descending")])
     words, ids = table["entry"].combine_chunks(), table["ids"].combine_chunks()
-    return _CommonWords(model.proto, joinable, words, ids.cast(pa.list_(pa.int32())))
-
-
-def _split(texts: pa.Array, joinable: np.ndarray) -> Words:
-    offsets, data = bytes_of(texts)
-    pairs = np.roll(data, 1).astype(np.uint16) << 8 | data
-    return split_at(offsets, data, ~joinable.ravel()[pairs])
+    return _CommonWords(model.proto, triple_roles, words, ids.cast(pa.list_(pa.int32())))
 
 
 def _chosen(words: Words, flags: np.ndarray) -> tuple[np.ndarray, pa.Array]:
