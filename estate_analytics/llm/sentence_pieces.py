@@ -40,11 +40,11 @@ from estate_analytics.llm.piece_lattice import (
     segment_words,
     split_between_pieces,
 )
-from estate_analytics.llm.words import Words
+from estate_analytics.llm.words import Words, hashes_of
 
 # The lattice takes words up to this size. The library encodes longer ones, in less than n² steps.
 LATTICE_BYTES = 256
-TEXT_BYTES_PER_TASK = 4 * 2**20
+TEXT_BYTES_PER_TASK = 16 * 2**20
 WORDS_PER_TASK = 16_384
 SPARK_HASH_SEED = 42
 NONCHARACTER = "\U0010ffff"
@@ -110,12 +110,17 @@ def decode_ids(ids: Column | str, model_path: str) -> Column:
 
 
 class _CommonWords(NamedTuple):
-    """What tasks need to cut texts into words, and the ``ids`` of the common ``words``."""
+    """What tasks need to cut texts into words, and the ``ids`` of the common ``words``.
+
+    ``hashes`` ascend, and ``hashed_entries`` says which of the words each belongs to.
+    """
 
     proto: bytes
     triple_roles: np.ndarray
     words: pa.Array
     ids: pa.Array
+    hashes: np.ndarray
+    hashed_entries: np.ndarray
 
     def draft(self, batch: pa.RecordBatch) -> Columns:
         """Each document's words as numbers, its rare words, and the ids of its long words."""
@@ -133,12 +138,12 @@ class _CommonWords(NamedTuple):
         """Turn drafts, with the ids of their rare words, into the documents' ids."""
         drafts = [unsqueeze(draft.as_py()) for draft in batch["numbers"]]
         numbers = np.concatenate(drafts).astype(np.int64)
-        entries, table = numbers - FIRST_COMMON, self.ids
+        entries, tables = numbers - FIRST_COMMON, [self.ids]
         for kind, column in ((RARE, "rare_ids"), (LONG, "long_ids")):
-            own = batch[column].flatten().cast(table.type)
-            entries[numbers == kind] = len(table) + np.arange(len(own))
-            table = pa.concat_arrays([table, own])
-        per_word = table.take(entries)
+            own = batch[column].flatten().cast(self.ids.type)
+            entries[numbers == kind] = sum(map(len, tables)) + np.arange(len(own))
+            tables.append(own)
+        per_word = pa.concat_arrays(tables).take(entries)
         offsets = per_word.offsets.to_numpy()[offsets_of([len(draft) for draft in drafts])]
         ids, (doc_ids, hashes) = lists_from(offsets, per_word.values), batch["key"].flatten()
         texts = (_decode(self.proto, each.values).encode() for each in ids)
@@ -148,8 +153,12 @@ class _CommonWords(NamedTuple):
     def _number(self, texts: pa.Array) -> tuple[Words, np.ndarray]:
         words = split_between_pieces(texts, self.triple_roles)
         is_long = pc.binary_length(words.vocabulary).to_numpy() > LATTICE_BYTES
-        numbers, entries = np.where(is_long, LONG, RARE), pc.index_in(self.words, words.vocabulary)
-        numbers[entries.drop_null().to_numpy()] = FIRST_COMMON + np.flatnonzero(entries.is_valid())
+        numbers = np.where(is_long, LONG, RARE)
+        if len(self.words):
+            places = self.hashes.searchsorted(hashes_of(words.vocabulary))
+            entries = self.hashed_entries.take(places, mode="clip")
+            is_common = np.asarray(pc.equal(self.words.take(entries), words.vocabulary))
+            numbers[is_common] = FIRST_COMMON + entries[is_common]
         return words, numbers[words.codes]
 
 
@@ -165,14 +174,14 @@ def _learn_common_words(
     counts = map_batches(sample, count, "word string, count long")
     counts = counts.where(F.octet_length("word") <= LATTICE_BYTES)
     repeated = counts.groupBy("word").agg(F.sum("count").alias("count")).where("count > 1")
-    common = repeated.orderBy(
-        F.desc("count"), "word"
-    ).limit(most).withColumn("entry", F.col("word"))
+    commonest = repeated.orderBy(F.desc("count"), "word").limit(most)
+    common = commonest.withColumn("entry", F.col("word"))
     common = common.repartition(min(tasks, most // WORDS_PER_TASK + 1), "entry")
     # The commonest words get the smallest numbers, which pack best.
     table = segment_words(common, model).toArrow().sort_by([("count", "descending")])
     words, ids = table["entry"].combine_chunks(), table["ids"].combine_chunks()
-    return _CommonWords(model.proto, triple_roles, words, ids.cast(pa.list_(pa.int32())))
+    ids, hashes = ids.cast(pa.list_(pa.int32())), hashes_of(words)
+    return _CommonWords(model.proto, triple_roles, words, ids, np.sort(hashes), hashes.argsort())
 
 
 def _chosen(words: Words, flags: np.ndarray) -> tuple[np.ndarray, pa.Array]:
@@ -201,9 +210,9 @@ def _surfaces(proto: bytes) -> pa.Array:
         if library.is_control(at) or library.is_unknown(at):
             return b"\xff"
         piece = library.id_to_piece(at)
-        return bytes.fromhex(piece[3:5]) if library.is_byte(at) else piece.replace(
-            SPACE_MARK, " "
-        ).encode()
+        if library.is_byte(at):
+            return bytes.fromhex(piece[3:5])
+        return piece.replace(SPACE_MARK, " ").encode()
 
     return pa.array(map(surface, range(len(library))), pa.large_binary())
 

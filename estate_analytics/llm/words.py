@@ -38,8 +38,7 @@ class Words(NamedTuple):
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word, the same in every task."""
-        entries = self.vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, entries), np.uint64)[self.codes]
+        return hashes_of(self.vocabulary)[self.codes]
 
     def distinct_per_text(self) -> tuple[np.ndarray, np.ndarray]:
         """The different pairs of a text's number and the code of a word in it."""
@@ -70,6 +69,12 @@ def split_at(offsets: np.ndarray, data: np.ndarray, starts_word: np.ndarray) ->
     return Words(np.searchsorted(cuts, offsets), coded.indices.to_numpy(), vocabulary)
 
 
+def hashes_of(strings: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each string."""
+    entries = strings.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, entries), np.uint64)
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit integers, one to one."""
     values = values + GOLDEN_GAMMA
