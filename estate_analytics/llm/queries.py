@@ -1,7 +1,8 @@
 """The operators with production settings, applied to the tables of a corpus folder.
 
-The folder holds ``documents`` (doc_id, text), ``labels`` (doc_id, quality, toxic) and
-``embeddings`` (vec_id, embedding), each as ``<name>.parquet``.
+The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality,
+toxic), ``embeddings`` (vec_id, embedding) and ``pages`` (page_id, url, html), each as
+``<name>.parquet``.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from estate_analytics.llm.chat_format import format_reply_trees, masked_texts, parse_turns
 from estate_analytics.llm.lm_scoring import cross_entropy_difference
+from estate_analytics.llm.merkle import proof_digest, verify_documents, write_manifest
 from estate_analytics.llm.near_duplicates import near_duplicate_classes
 from estate_analytics.llm.neighbours import build_index, nearest_neighbours
 from estate_analytics.llm.packing import cut_pieces, place_pieces
@@ -18,8 +20,9 @@ from estate_analytics.llm.sentence_pieces import encode_documents
 from estate_analytics.llm.token_files import read_token_files, with_checksums, write_token_files
 from estate_analytics.llm.tokenizer import tokenizer_path
 from estate_analytics.llm.toxicity import ToxicityModel, fit_toxicity_model, score_toxicity
+from estate_analytics.llm.warc import REVISIT, from_originals, read_warc, write_warc
 from estate_analytics.operators.joins import broadcast_if_few
-from estate_analytics.sources.scratch import new_folder
+from estate_analytics.sources.scratch import checkpointed, new_folder
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -121,9 +124,8 @@ def stored_token_digests(
 
     Without a ``target``, the files go to a new folder in the session's shared folder.
     """
-    documents, path = corpus_table(
-        spark, source, "documents"
-    ), target or new_folder(spark, "tokens")
+    documents = corpus_table(spark, source, "documents")
+    path = target or new_folder(spark, "tokens")
     write_token_files(documents, path, tokenizer_path(WORD_TOKENIZER), end_id=1)
     return with_checksums(read_token_files(spark, path))
 
@@ -133,3 +135,39 @@ def packing_layout(spark: SparkSession, source: str) -> DataFrame:
     pieces = training_pieces(corpus_table(spark, source, "documents"))
     digests = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
     return place_pieces(digests, capacity=SEQUENCE_TOKENS)
+
+
+def archived_page_digests(
+    spark: SparkSession, source: str, *, target: str | None = None
+) -> DataFrame:
+    """Archive every page, and measure the payload that each one's record leads to in the files.
+
+    ``refers_to`` is the page whose record holds a revisit's payload. Without a ``target``, the
+    archive goes to a new folder in the session's shared folder.
+    """
+    path = target or new_folder(spark, "warc")
+    write_warc(corpus_table(spark, source, "pages"), path)
+    measures = {
+        "payload_bytes": F.octet_length("payload").cast("long"),
+        "payload_digest": F.sha2("payload", 256),
+        "holder": F.col("page_id"),
+    }
+    records = checkpointed(read_warc(spark, path).withColumns(measures).drop("payload", "url"))
+    refers_to = F.when(F.col("record_type") == REVISIT, F.col("holder")).alias("refers_to")
+    return from_originals(records, records, *measures).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", refers_to, "record_id"
+    )
+
+
+def manifest_checks(
+    documents: DataFrame, copies: DataFrame, *, target: str | None = None
+) -> DataFrame:
+    """Write the manifest of documents, and check copies of them against it, with proofs digested.
+
+    Without a ``target``, the manifest goes to a new folder in the session's shared folder.
+    """
+    manifest = write_manifest(documents, target or new_folder(documents.sparkSession, "manifest"))
+    proof = proof_digest(F.col("proof")).alias("proof_sha256")
+    return verify_documents(copies, manifest).select(
+        "doc_id", "leaf", "subroot", "root", proof, "folded_root", "verified"
+    )

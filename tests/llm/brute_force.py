@@ -1,5 +1,6 @@
 """Slow, obvious versions of what the corpus operators compute."""
 
+import hashlib
 import math
 import re
 import zlib
@@ -121,3 +122,92 @@ def ngram_losses(
         sum(loss(nested, own) for nested in events(words)) / len(words)
         for words, own in zip(documents, trained)
     ]
+
+
+def sha256(*parts: str) -> str:
+    return hashlib.sha256("".join(parts).encode()).hexdigest()
+
+
+def one_edit_apart(first: str, second: str) -> bool:
+    longer, other = sorted((first, second), key=len, reverse=True)
+    if len(longer) == len(other):
+        return sum(a != b for a, b in zip(longer, other)) == 1
+    return len(longer) == len(other) + 1 and any(
+        longer[:at] + longer[at + 1 :] == other for at in range(len(longer))
+    )
+
+
+def near_words(words: Iterable[str]) -> dict[str, set[str]]:
+    """Tries every deletion, and a wildcard for every replacement."""
+    near, alike = {word: set() for word in words}, defaultdict(set)
+    for word in near:
+        for at in range(len(word)):
+            alike[word[:at], word[at + 1 :]].add(word)
+    for (head, tail), group in alike.items():
+        for word in group:
+            near[word] |= group - {word}
+            if head + tail in near:
+                near[word].add(head + tail)
+                near[head + tail].add(word)
+    return near
+
+
+def variant_groups(occurrences: Iterable[str]) -> list[tuple]:
+    """Each word's form, root, count, number of near words and form's count."""
+    counts = {word: n for word, n in Counter(occurrences).items() if len(word) >= 7 and n >= 2}
+    near, forms, groups = near_words(counts), {}, []
+    for word, others in near.items():
+        best = min(others, key=lambda other: (-counts[other], other), default=None)
+        if best and counts[best] >= 10 * counts[word]:
+            forms[word] = best
+    for word in sorted(counts):
+        root, form = word, forms.get(word)
+        while root in forms:
+            root = forms[root]
+        groups.append((word, form, root, counts[word], len(near[word]), counts.get(form)))
+    return groups
+
+
+def merkle_leaf(row: Mapping) -> str:
+    values = [row[name] for name in ("doc_id", "source", "lang", "n_chars", "text")]
+    return sha256(*["-" if v is None else f"{len(str(v).encode())}:{v}" for v in values])
+
+
+def _merkle_paths(nodes: list[str]) -> tuple[str, list[list[tuple[str, str]]]]:
+    """What remains of the nodes, and the siblings before and after each one at every level."""
+    paths, places = [[] for _ in nodes], range(len(nodes))
+    while len(nodes) > 1:
+        runs = [nodes[at : at + 16] for at in range(0, len(nodes), 16)]
+        for path, place in zip(paths, places):
+            run, at = runs[place // 16], place % 16
+            path.append(("".join(run[:at]), "".join(run[at + 1 :])))
+        nodes, places = [sha256(*run) for run in runs], [place // 16 for place in places]
+    return nodes[0], paths
+
+
+def merkle_proofs(rows: Sequence[Mapping]) -> list[tuple]:
+    """Each row's id, leaf, subroot, root and proof, in the order of the leaves."""
+    sources = defaultdict(list)
+    for row in rows:
+        source, doc_id = row["source"], row["doc_id"]
+        key = source is not None, (source or "").encode()
+        sources[key].append((doc_id is not None, doc_id or 0, merkle_leaf(row), doc_id))
+    groups = [sorted(sources[key]) for key in sorted(sources)]
+    trees = [_merkle_paths([entry[2] for entry in group]) for group in groups]
+    root, upper_paths = _merkle_paths([subroot for subroot, _ in trees])
+    return [
+        (entry[3], entry[2], subroot, root, path + upper_path)
+        for group, (subroot, paths), upper_path in zip(groups, trees, upper_paths)
+        for entry, path in zip(group, paths)
+    ]
+
+
+def archive_digests(pages: Sequence[tuple[int, str | None]]) -> list[tuple]:
+    """Each page's id, payload size and digest, record type, and the page that it revisits."""
+    firsts, digests = {}, []
+    for page_id, html in sorted(pages):
+        size = len((html or "").encode())
+        first = firsts.setdefault(html, page_id) if size >= 100 else page_id
+        kind = ("response", None) if first == page_id else ("revisit", first)
+        digests.append((page_id, size, sha256(html or ""), *kind))
+    return digests
