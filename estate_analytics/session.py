@@ -1,7 +1,9 @@
-"""A Spark session with the settings that suit this library."""
+"""A Spark session with the settings that suit this library, and several jobs in it at once."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -29,3 +31,13 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**SETTINGS, **(overrides or {})}).getOrCreate()
+
+
+def side_by_side(spark: SparkSession, function: Callable, *arguments: Iterable) -> list:
+    """Like ``map``, for a function that runs Spark jobs which do not depend on each other."""
+    with ThreadPoolExecutor() as pool:
+        calls = [
+            pool.submit(inheritable_thread_target(spark)(function), *each)
+            for each in zip(*arguments)
+        ]
+    return [call.result() for call in calls]

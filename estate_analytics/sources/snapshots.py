@@ -7,19 +7,19 @@ overwritten while it is being read. Dated tables are always divided into folders
 """
 
 import copy
+import hashlib
 import json
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from estate_analytics.operators.feeds import DELETED
 from estate_analytics.operators.joins import is_small
+from estate_analytics.session import side_by_side
 from estate_analytics.sources import files
 from estate_analytics.sources.schemas import year_of
 
@@ -53,7 +53,7 @@ class Upsert:
     """The rows replace those with their keys. One whose ``DELETED`` column is true only removes.
 
     Keys must not be null. The rows go into the table's one patch, whose keys readers broadcast. If
-    that makes it larger than ``MAX_PATCH_ROWS``, the table is rewritten instead.
+    that makes it larger than ``MAX_PATCH_ROWS``, the folders with those keys are rewritten instead.
     """
 
     table: str
@@ -124,12 +124,16 @@ class SnapshotFolder:
         table = self._tables[name]
         return self._scan(name, [table.parts[label]], table.schema())
 
+    def revision(self, name: str) -> str:
+        """A text that changes whenever a table is written."""
+        return hashlib.sha256(json.dumps(asdict(self._tables[name])).encode()).hexdigest()
+
     def publish(self, *writes: Write, marks: Mapping[str, object] | None = None) -> None:
         """Run the writes side by side, then make them all visible in one step."""
         saved: dict[str, list[tuple[Write, str]]] = {}
-        for write, folder in zip(writes, self._side_by_side(self._save, writes)):
+        for write, folder in zip(writes, side_by_side(self.spark, self._save, writes)):
             saved.setdefault(write.table, []).append((write, folder))
-        entries = self._side_by_side(self._enter, saved, saved.values())
+        entries = side_by_side(self.spark, self._enter, saved, saved.values())
         tables = self._tables | dict(zip(saved, entries))
 
         all_marks = {**self.marks, **(marks or {})}
@@ -159,14 +163,6 @@ class SnapshotFolder:
         rows = self._scan(name, [table.patch], table.schema(**{DELETED: "boolean"}))
         return rows.fillna({DELETED: False})
 
-    def _side_by_side(self, function: Callable, *arguments: Iterable) -> list:
-        with ThreadPoolExecutor() as pool:
-            calls = [
-                pool.submit(inheritable_thread_target(self.spark)(function), *each)
-                for each in zip(*arguments)
-            ]
-        return [call.result() for call in calls]
-
     def _save(self, write: Write) -> str:
         """Put a write's rows into a new folder."""
         folder, year = f"part=v{self.version + 1}-{uuid.uuid4().hex}", year_of(write.table)
@@ -188,7 +184,7 @@ class SnapshotFolder:
                 table = _Table()
             table.widen(write.rows)
             if table.patch and self._clashes_with_patch(write, folder, table):
-                table = self._rewritten(name, self._rows(name, table))
+                table = self._without_patch(name, table)
             if isinstance(write, Upsert):
                 table = self._patched(name, replace(table, key=list(write.key)), folder)
             else:
@@ -210,16 +206,35 @@ class SnapshotFolder:
             newer = self._patch(name, patched)
             both = self._patch(name, table).join(newer, table.key, "left_anti").unionByName(newer)
             patched.patch = self._save(Upsert(name, both.hint("rebalance")))
-        patch = self._patch(name, patched)
-        if patch.count() <= MAX_PATCH_ROWS:
-            return patched
-        untouched = self._rows(name, replace(table, patch=None)).join(patch, table.key, "left_anti")
-        whole = untouched.unionByName(patch.where(~F.col(DELETED)).drop(DELETED))
-        return self._rewritten(name, whole.select(*table.columns))
-
-    def _rewritten(self, name: str, rows: DataFrame) -> _Table:
-        whole = Replace(name, rows)
-        return self._enter(name, [(whole, self._save(whole))])
+        is_large = self._patch(name, patched).count() > MAX_PATCH_ROWS
+        return self._without_patch(name, patched) if is_large else patched
+
+    def _without_patch(self, name: str, table: _Table) -> _Table:
+        """Merge the patch into the folders that hold one of its keys. The others stay."""
+        patch, is_touched = self._patch(name, table), self._folders_touched(name, table)
+        parts = {}
+        for label, part in table.parts.items():
+            own = [folder for folder in is_touched if f"{folder}/".startswith(f"{part}/")]
+            spared = {folder: folder for folder in own if not is_touched[folder]}
+            parts |= {label: part} if len(spared) == len(own) else spared
+        touched = self._scan(name, list(filter(is_touched.get, is_touched)), table.schema())
+        merged = touched.join(patch, table.key, "left_anti").unionByName(
+            patch.where(~F.col(DELETED)).drop(DELETED)
+        )
+        folder = self._save(Append(name, merged))
+        return _Table(table.columns, parts | {folder: folder})
+
+    def _folders_touched(self, name: str, table: _Table) -> dict[str, bool]:
+        """Whether each of a table's innermost folders holds a key of its patch."""
+        if not table.parts:
+            return {}
+        innermost = rf"/(part=[^/]+(/{YEAR_FOLDER}=[^/]+)?)/[^/]+$"
+        rows = self._scan(name, list(table.parts.values()), table.schema()).select(
+            *table.key, F.regexp_extract("_metadata.file_path", innermost, 1).alias("_folder")
+        )
+        keys = self._patch(name, table).select(*table.key, DELETED).distinct()
+        marked = rows.join(keys, table.key, "left")
+        return dict(marked.groupBy("_folder").agg(F.count(DELETED) > 0).collect())
 
     def _scan(self, name: str, folders: Sequence[str], schema: T.StructType) -> DataFrame:
         if not folders:

@@ -100,6 +100,21 @@ def test_reading_a_patched_table_never_shuffles_it(folder, rows, settings, monke
     assert counts == {"batch": 2, "bulk": patched - 2, "base": 10_000 - patched}
 
 
+def test_a_large_upsert_rewrites_only_the_years_that_it_touches(folder, rows, monkeypatch):
+    monkeypatch.setattr(snapshots, "MAX_PATCH_ROWS", 0)
+    day = F.when(F.col("id") < 3, F.make_date(F.col("id") + 2020, F.lit(1), F.lit(1)))
+    folder.publish(Replace("deals", rows(1, 3, day).toDF("id", "date")))
+    before = set(folder.read("deals").inputFiles())
+
+    folder.publish(Upsert("deals", rows(2, 2, date(2030, 1, 1)).toDF("id", "date")))
+
+    (rewritten,) = before - set(folder.read("deals").inputFiles())
+    assert "stored_year=2022" in rewritten
+    days = dict(rows_of(folder.read("deals")))
+    assert days == {1: date(2021, 1, 1), 2: date(2030, 1, 1), 3: None}
+    assert rows_of(folder.read("deals", (2021, 2022)), "id") == [(1,)]
+
+
 def test_a_column_cannot_change_its_type(folder, rows):
     folder.publish(Replace("a", rows(1, 1, "text")))
     with pytest.raises(TypeError, match="value"):
