@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estate_analytics.operators.imports import LOADED, judge_legacy_lines, judge_lines, line_schema
-from estate_analytics.operators.mutations import with_serial
 from estate_analytics.operators.screening import split_by_verdict
 from estate_analytics.sources.delimited import parse_lines
 from estate_analytics.sources.schemas import LEGACY_LISTINGS, conform_schema
@@ -32,7 +31,7 @@ def _load(spark: SparkSession, table: str, warehouse: Warehouse, strict: bool) -
     with Scratch(spark) as scratch:
         judged = scratch.keep(judge_lines(_unseen_lines(warehouse, table, log), table, warehouse))
         accepted, rejected = split_by_verdict(judged, LOADED).checked(strict)
-        loaded = with_serial(accepted, "id", ["line_no"], warehouse.table(table))
+        loaded = warehouse.with_new_ids(table, accepted, ["line_no"])
         entries = loaded.select("line_no", "verdict", "id", *line_schema(table).names).unionByName(
             rejected.select("line_no", "verdict"), allowMissingColumns=True
         )

@@ -11,18 +11,24 @@ from estate_analytics.functions.numeric import count_distinct_below_64
 from estate_analytics.operators.joins import attach, broadcast_if_small, flag_unmatched, keyed
 from estate_analytics.operators.lookups import KINDS
 from estate_analytics.operators.screening import ACCEPTED, Screened
-from estate_analytics.sources.schemas import MAX_LENGTHS, SCHEMAS, STATE_TABLES
+from estate_analytics.sources.schemas import MAX_LENGTHS, REFERS_TO, SCHEMAS, STATE_TABLES
 from estate_analytics.sources.scratch import Scratch
 from estate_analytics.sources.tables import Tables
 from estate_analytics.vocabulary import ROOM_TYPES
 
-PARENT_TABLES = {"object_id": "listings", "realtor_id": "realtors"}
 PARENT_KINDS = {columns.key: kind for kind, columns in KINDS.items()}
 
 
 def foreign_keys(table: str) -> list[str]:
     """The columns of a table that refer to another."""
-    return [name for name in SCHEMAS[table].names if name in PARENT_TABLES | PARENT_KINDS]
+    return [name for name in SCHEMAS[table].names if name in REFERS_TO]
+
+
+def referable_by(parents: DataFrame, column: str) -> DataFrame:
+    """The parents that a foreign key can refer to: all of them, or the lookups of its kind."""
+    if column in PARENT_KINDS:
+        return parents.where(F.col("kind") == PARENT_KINDS[column])
+    return parents
 
 
 def length_faults(table: str) -> dict[str, Column]:
@@ -98,10 +104,9 @@ def find_violations(tables: Tables, scratch: Scratch) -> DataFrame:
 
 def _parent_keys(tables: Tables, column: str, alias: str) -> DataFrame:
     """The ids that a foreign key may hold."""
-    if column in PARENT_TABLES:
-        return keyed(tables.table(PARENT_TABLES[column]), alias)
-    of_kind = tables.lookups.where(F.col("kind") == PARENT_KINDS[column])
-    return broadcast_if_small(keyed(of_kind, alias), bounded_by=tables.lookups)
+    parents = tables.table(REFERS_TO[column])
+    ids = keyed(referable_by(parents, column), alias)
+    return broadcast_if_small(ids, bounded_by=parents) if column in PARENT_KINDS else ids
 
 
 def _id_block() -> Column:

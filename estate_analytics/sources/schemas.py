@@ -1,6 +1,7 @@
 """The declared shape of every table, and the rules that its rows should keep."""
 
 from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -74,7 +75,7 @@ SCHEMAS = {
     "import_lines": schema_of(line_no=LONG, table_name=TEXT, raw_line=TEXT),
 }
 
-# The tables that hold the agency's state, as opposed to the feeds that change it.
+# The tables that hold the agency's state, each after those that it refers to.
 STATE_TABLES = (
     "lookups",
     "realtors",
@@ -86,6 +87,24 @@ STATE_TABLES = (
     "salary_postings",
 )
 
+# The table whose ids a column holds.
+REFERS_TO = {
+    "object_id": "listings",
+    "realtor_id": "realtors",
+    "deal_id": "deals",
+    **dict.fromkeys(("type_id", "district_id", "material_id", "parameter_id"), "lookups"),
+}
+
+
+class Feed(NamedTuple):
+    """A feed of changes to a table, and what it calls that table's id."""
+
+    table: str
+    key: str
+
+
+FEEDS = {"listings": Feed("listing_changes", "object_id"), "deals": Feed("deal_changes", "deal_id")}
+
 # The column that dates a row.
 DATED_BY = {"listings": "date", "ratings": "date", "deals": "date", "badge_events": "action_time"}
 
@@ -96,6 +115,9 @@ MAX_LENGTHS = {
     "realtors": {"s_name": 32, "f_name": 32, "t_name": 32, "contacts": 24, "passport": 11},
 }
 
+# The lowest and the highest rating that may be written.
+RATING_SCALE = (0, 5)
+
 # What a column holds in data written before the column existed, where that is not null.
 COLUMN_DEFAULTS = {"base_salary": 0}
 
@@ -151,6 +173,11 @@ def conform_schema(rows: DataFrame, table: str) -> DataFrame:
     )
 
 
+def key_of(table: str) -> list[str]:
+    """The columns that tell a state table's rows apart; none for a table that has no key."""
+    return ["id"] if "id" in SCHEMAS[table].names else []
+
+
 def year_of(table: str) -> Column | None:
     """The year that a row of the table is stored under; None for an undated table."""
     if table == "salary_postings":

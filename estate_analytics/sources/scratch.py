@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,9 @@ from estate_analytics.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# A way to compute rows once: ``checkpointed``, or the ``keep`` of a ``Scratch``.
+Keep = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints.

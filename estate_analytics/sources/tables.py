@@ -1,5 +1,6 @@
 """The agency's tables, whether they are files, a published snapshot or DataFrames."""
 
+import zlib
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from functools import cache, reduce
@@ -43,11 +44,19 @@ class Tables(ABC):
             raise AttributeError(name)
         return self.table(name)
 
+    def has(self, name: str) -> bool:
+        """Whether a table can be read, if only by stacking others."""
+        return name in self or (name == "lookups" and all(table in self for table in NAME_TABLES))
+
+    def revision(self, name: str) -> str | None:
+        """A text that changes whenever a table does; None where only its rows can tell."""
+        return None
+
     def table(self, name: str, years: Years = None) -> DataFrame:
         """A table by name. ``years`` allows, but does not promise, leaving out other years."""
         if name in self:
             return self._read(name, years)
-        if name == "lookups" and all(table in self for table in NAME_TABLES):
+        if self.has(name):
             stacked = [
                 self.table(table).select("id", F.lit(kind).alias("kind"), "name")
                 for table, kind in NAME_TABLES.items()
@@ -82,6 +91,8 @@ class _Folder(Tables):
         self._spark = spark
         self._published = SnapshotFolder(spark, path)
         self._from_files = cache(self._open_files)
+        self._revision_of_files = cache(self._digest_files)
+        self._paths: dict[str, str] = {}
 
     def __contains__(self, name: str) -> bool:
         return name in self._published or self._from_files(name) is not None
@@ -91,11 +102,22 @@ class _Folder(Tables):
             return self._published.read(name, years)
         return self._from_files(name)
 
+    def revision(self, name: str) -> str:
+        if name in self._published:
+            return self._published.revision(name)
+        return self._revision_of_files(name)
+
+    def _digest_files(self, name: str) -> str:
+        """The files that are read count too, in case another has arrived since they were listed."""
+        listed = zlib.crc32(" ".join(sorted(self._from_files(name).inputFiles())).encode())
+        return f"{listed}/{files.fingerprint(self._spark, self._paths[name])}"
+
     def _open_files(self, name: str) -> DataFrame | None:
         """List a table's files. This happens once, so all uses of the table see the same ones."""
         for file_format in FORMATS:
             path = f"{self._published.path}/{name}.{file_format}"
             if files.exists(self._spark, path):
+                self._paths[name] = path
                 return load_table(self._spark, name, path, file_format)
         return None
 

@@ -1,34 +1,65 @@
 """The tables that a job works on: its inputs, overlaid with what jobs have stored so far."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from estate_analytics.operators import differences
+from estate_analytics.operators.feeds import INSERT, op_is
 from estate_analytics.operators.joins import relevant_to
-from estate_analytics.sources.schemas import STATE_TABLES
+from estate_analytics.operators.ordering import number_rows
+from estate_analytics.sources.schemas import FEEDS, SCHEMAS, STATE_TABLES, key_of
 from estate_analytics.sources.scratch import checkpointed, new_folder
-from estate_analytics.sources.snapshots import Append, Replace, SnapshotFolder, Write, empty_table
+from estate_analytics.sources.serials import ISSUED_IDS, Renumbered, with_block
+from estate_analytics.sources.snapshots import (
+    Append,
+    Replace,
+    SnapshotFolder,
+    Upsert,
+    Write,
+    empty_table,
+)
 from estate_analytics.sources.tables import Source, Tables, Years, open_tables
 
-# Other tables refer to these, so an id that a job has stored is not taken from the source again.
-REFERRED_TO = ("lookups", "realtors", "listings")
+
+class Captured(NamedTuple):
+    """The changes between two versions of a table, and the key that they were compared by."""
+
+    changes: DataFrame
+    key: Sequence[str]
+
+    def applied_to(self, table: str, rows: DataFrame) -> Write:
+        """The smallest write that replays the changes on a stored table."""
+        if self.key:
+            return Upsert(table, differences.rows_left_by(self.changes, rows, self.key), self.key)
+        if self.changes.where(~op_is(INSERT)).isEmpty():
+            return Append(table, differences.rows_inserted_by(self.changes))
+        return Replace(table, differences.replay(self.changes, rows))
 
 
 class Warehouse(Tables):
     """Reads a table from ``source`` until a job has stored it in ``target``.
 
-    From then on it is the stored table together with the rows that have reached the source since,
-    which the next change to the table stores too. The source is never changed. Jobs that share a
-    target build on each other's results.
+    From then on it is the stored table with whatever the source has inserted, updated and deleted
+    since, which the next publish stores too. An update sets only the columns that the source has
+    changed, so what jobs have done to the others stays. The source itself is never changed. Jobs
+    that share a target build on each other's results.
+
+    The target keeps the source's rows as it last took them in. They are compared with the source
+    only when its files have changed.
     """
 
     def __init__(self, spark: SparkSession, source: Source, target: str | None = None):
-        self.inputs = open_tables(spark, source)
         self.folder = SnapshotFolder(spark, target or new_folder(spark, "warehouse"))
-        is_own_source = str(source).rstrip("/") == self.folder.path
-        self._arrivals = dict.fromkeys(STATE_TABLES) if is_own_source else {}
+        self._follows = str(source).rstrip("/") != self.folder.path
+        inputs = open_tables(spark, source)
+        self.inputs = Renumbered(inputs, self.folder) if self._follows else inputs
+        self._issued = dict(self.folder.marks.get(ISSUED_IDS, {}))
+        self._drifts: dict[str, Captured | None] = {}
 
     def __contains__(self, name: str) -> bool:
         return name in self.folder or name in self.inputs
@@ -36,8 +67,13 @@ class Warehouse(Tables):
     def _read(self, name: str, years: Years) -> DataFrame:
         if name not in self.folder:
             return self.inputs.table(name, years)
-        stored, arrived = self.folder.read(name, years), self._arrived(name)
-        return stored if arrived is None else stored.unionByName(arrived, allowMissingColumns=True)
+        if drift := self._drift(name):
+            return differences.replay(drift.changes, self.folder.read(name), drift.key)
+        return self.folder.read(name, years)
+
+    def revision(self, name: str) -> str | None:
+        parts = [tables.revision(name) for tables in (self.inputs, self.folder) if name in tables]
+        return " ".join(parts) if all(parts) else None
 
     def stored_or_empty(self, name: str, schema: StructType) -> DataFrame:
         """A table that only jobs write, which has no rows before their first run."""
@@ -57,58 +93,82 @@ class Warehouse(Tables):
         nearby = self.folder.read(name).where(F.col(key).between(lowest, highest))
         return rows.join(relevant_to(rows, nearby.select(key), key), key, "left_anti")
 
+    def with_new_ids(
+        self, name: str, rows: DataFrame, order: Sequence[str], current: DataFrame | None = None
+    ) -> DataFrame:
+        """Give rows for a table consecutive ids that it has never had. A publish reserves them.
+
+        ``current`` is the table, if it has changes that are not published yet.
+        """
+        used = reduce(DataFrame.union, self._used_ids(name, current))
+        blocks = self._issued.get(name, [])
+        highest = max([used.agg(F.max("id")).first()[0] or 0, *[last for _, last in blocks]])
+        numbered = number_rows(rows, order, "id", after=highest)
+        if count := numbered.count():
+            self._issued[name] = with_block(blocks, highest + 1, highest + count)
+        return numbered
+
     def publish(self, *writes: Write, marks: Mapping[str, object] | None = None) -> None:
         """Publish the writes together, each state table first brought level with the source."""
         replaced = {write.table for write in writes if isinstance(write, Replace)}
-        changed = [name for name in STATE_TABLES if any(write.table == name for write in writes)]
-        intake = [write for name in changed for write in self._intake(name, name in replaced)]
-        self.folder.publish(*intake, *writes, marks=marks)
-        self._arrivals |= dict.fromkeys(changed)
+        concerned = {write.table for write in writes} | set(self._drifts)
+        levelled = [name for name in STATE_TABLES if name in concerned and name in self.inputs]
+        intake = [write for name in levelled for write in self._intake(name, name in replaced)]
+        self._publish([*intake, *writes], levelled, marks or {})
 
     def publish_load(self, *writes: Write) -> None:
         """Publish writes that account for every row now in the source's state tables."""
-        records = [
-            Replace(_taken_in(name), _identities(self.inputs.table(name))) for name in STATE_TABLES
-        ]
-        self.folder.publish(*writes, *records)
-        self._arrivals = dict.fromkeys(STATE_TABLES)
+        records = [Replace(_taken_in(name), self._as_sent(name)) for name in STATE_TABLES]
+        self._publish([*writes, *records], STATE_TABLES, {})
+
+    def _publish(self, writes: Iterable[Write], levelled: Sequence[str], marks: Mapping) -> None:
+        revisions = {_taken_in(name): self.inputs.revision(name) for name in levelled}
+        self.folder.publish(*writes, marks={**revisions, ISSUED_IDS: dict(self._issued), **marks})
+        self._drifts |= dict.fromkeys(levelled)
+
+    def _used_ids(self, name: str, current: DataFrame | None) -> Iterator[DataFrame]:
+        """The source still knows the rows that jobs have deleted or refused by their ids."""
+        current = self.table(name) if current is None else current
+        yield current.select("id")
+        if name in self.inputs:
+            yield self.inputs.table(name).select("id")
+        if name in FEEDS and "last_seq" in current.columns and FEEDS[name].table in self.inputs:
+            yield self.inputs.table(FEEDS[name].table).where(op_is(INSERT)).select(FEEDS[name].key)
 
     def _intake(self, name: str, is_replaced: bool) -> Iterator[Write]:
-        """Store and record the source's new rows. A replacement has been derived from them."""
-        if name not in self.folder and name in self.inputs:
-            arrived = self.inputs.table(name)
-        elif (arrived := self._arrived(name)) is None:
-            return
-        yield Append(_taken_in(name), _identities(arrived))
-        if not is_replaced:
-            yield Append(name, arrived)
-
-    def _arrived(self, name: str) -> DataFrame | None:
-        if name not in self._arrivals:
-            is_tracked = _taken_in(name) in self.folder and name in self.inputs
-            self._arrivals[name] = self._find_arrivals(name) if is_tracked else None
-        return self._arrivals[name]
-
-    def _find_arrivals(self, name: str) -> DataFrame | None:
-        """The source's rows that were never taken in. An unchanged source costs only a scan."""
-        rows, known = self.inputs.table(name), self.folder.read(_taken_in(name))
-        if _digest(_identities(rows)) == _digest(known):
+        """Store and record what is new in the source. A replacement has been derived from it."""
+        if name not in self.folder:
+            yield Append(_taken_in(name), self._as_sent(name))
+            if not is_replaced:
+                yield Append(name, self.inputs.table(name))
+        elif drift := self._drift(name):
+            yield drift.applied_to(_taken_in(name), self.folder.read(_taken_in(name)))
+            if not is_replaced:
+                yield drift.applied_to(name, self.folder.read(name))
+
+    def _drift(self, name: str) -> Captured | None:
+        """What the source has changed in a table since it was last taken in, if anything."""
+        if not (self._follows and _taken_in(name) in self.folder and name in self.inputs):
             return None
-        if "id" not in rows.columns:
-            return checkpointed(rows.select(*known.columns).exceptAll(known))
-        if name in REFERRED_TO:
-            known = known.union(self.folder.read(name).select("id"))
-        is_known = F.col("id").eqNullSafe(F.col("_known"))
-        return checkpointed(rows.join(known.toDF("_known"), is_known, "left_anti"))
+        if name not in self._drifts:
+            revision = self.inputs.revision(name)
+            is_unchanged = revision and revision == self.folder.marks.get(_taken_in(name))
+            self._drifts[name] = None if is_unchanged else self._compare(name)
+        return self._drifts[name]
+
+    def _compare(self, name: str) -> Captured | None:
+        before, now, key = self.folder.read(_taken_in(name)), self._as_sent(name), key_of(name)
+        try:
+            changes = differences.changes_between(before, now, key)
+        except differences.BadKeyError:
+            # The integrity check must get to see such rows, so they are followed by content.
+            changes, key = differences.changes_between(before, now), ()
+        changes = checkpointed(changes)
+        return None if changes.isEmpty() else Captured(changes, key)
+
+    def _as_sent(self, name: str) -> DataFrame:
+        return self.inputs.table(name).select(*SCHEMAS[name].names)
 
 
 def _taken_in(name: str) -> str:
     return f"{name}_taken_in"
-
-
-def _identities(rows: DataFrame) -> DataFrame:
-    return rows.select("id") if "id" in rows.columns else rows
-
-
-def _digest(rows: DataFrame) -> Row:
-    return rows.agg(F.count("*"), F.bit_xor(F.xxhash64(*rows.columns))).first()

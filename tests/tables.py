@@ -7,6 +7,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from estate_analytics import defaults
 from estate_analytics.sources.schemas import SCHEMAS
@@ -41,6 +42,20 @@ def write_tables(folder: Path, **tables: Rows) -> str:
     return str(folder)
 
 
+def rewrite_tables(folder: str, **tables: Rows) -> None:
+    """Put other rows into the first file of each named table."""
+    for name, rows in tables.items():
+        part = f"{folder}/{name}.parquet/part-000.parquet"
+        pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(SCHEMAS[name])), part)
+
+
+def frame(spark: SparkSession, fields: str, *rows: tuple) -> DataFrame:
+    """A table of tuples, which reaches Spark without a Python task."""
+    schema = to_arrow_schema(StructType.fromDDL(fields))
+    named = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, schema))
+
+
 def stored(spark: SparkSession, target: str, table: str) -> DataFrame:
     """A table as a new reader of the target finds it."""
     return SnapshotFolder(spark, target).read(table)
