@@ -120,10 +120,10 @@ def roll_over_staff_month(
         totals = attendance_totals(tables.badge_events, schedule)
         fresh = totals.select(F.col("realtor_id").alias("id"), F.struct(*TOTALS).alias("fresh"))
         counters = {name: F.zeroifnull(F.col("fresh")[name]) for name in TOTALS}
-        return Update("realtors", "true", counters, using=fresh)
+        return Update("realtors", "true", counters, using=fresh, adds_columns=True, recheck=False)
 
     unpaid = F.col("base_salary").isNull() | (F.col("base_salary") == 0)
-    salaries = Update("realtors", unpaid, {"base_salary": F.lit(default_salary)})
+    salaries = Update("realtors", unpaid, {"base_salary": F.lit(default_salary)}, recheck=False)
     run_statements(warehouse, [Delete("badge_events", is_old), salaries, restart_counters])
     counted = warehouse.realtors.join(swipes, "id", "left").fillna(0, swipes.columns[1:])
     return counted.select("id", "base_salary", *swipes.columns[1:], *TOTALS)

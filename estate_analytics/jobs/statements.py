@@ -1,81 +1,162 @@
 """Scripts of inserts, updates and deletes on any tables, published together or not at all.
 
-Conditions and values are columns or SQL expressions.
+Every statement keeps the keys and row checks of ``operators.constraints``. Conditions and values
+are columns or SQL expressions.
 """
 
-from collections.abc import Callable, Iterable, Mapping
+import uuid
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from functools import partial, reduce
 from typing import NamedTuple
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-
-from estate_analytics.operators.mutations import Expression, append_rows, delete_rows, update_rows
-from estate_analytics.sources.snapshots import Replace
+from pyspark.sql.types import IntegerType
+
+from estate_analytics.operators import constraints
+from estate_analytics.operators.constraints import APPLIED, Checked, UnknownColumnError
+from estate_analytics.operators.dependents import cascade
+from estate_analytics.operators.mutations import Expression, as_column, row_id
+from estate_analytics.sources.schemas import LONG, TEXT, schema_of
+from estate_analytics.sources.scratch import Scratch
+from estate_analytics.sources.snapshots import Append, Replace, Write, empty_table
 from estate_analytics.sources.tables import Tables, Years
 from estate_analytics.sources.warehouse import Warehouse
 
+VERDICTS = schema_of(statement=IntegerType(), table_name=TEXT, row_id=LONG, verdict=TEXT)
+
+
+class _Draft(Tables):
+    """The tables as a script's statements have left them so far."""
+
+    def __init__(self, warehouse: Warehouse, scratch: Scratch):
+        self.warehouse, self.keep = warehouse, scratch.keep
+        self._changed: dict[str, DataFrame] = {}
+        self._only_added: dict[str, list[DataFrame]] = {}
+
+    def __contains__(self, name: str) -> bool:
+        return name in self._changed or name in self.warehouse
+
+    def _read(self, name: str, years: Years) -> DataFrame:
+        return self._changed[name] if name in self._changed else self.warehouse.table(name, years)
+
+    def take(self, name: str, outcome: Checked, only_adds: bool) -> None:
+        if not only_adds:
+            self._only_added.pop(name, None)
+        elif name in self._only_added or (name in self.warehouse and name not in self._changed):
+            self._only_added.setdefault(name, [outcome.kept.limit(0)]).append(outcome.written)
+        self._changed[name] = outcome.table()
+
+    def writes(self) -> Iterator[Write]:
+        stack = partial(DataFrame.unionByName, allowMissingColumns=True)
+        for name, rows in self._changed.items():
+            added = self._only_added.get(name)
+            yield Append(name, reduce(stack, added)) if added else Replace(name, rows)
+
 
 class Insert(NamedTuple):
-    """Add rows. Columns that they lack are null, but a missing ``id`` is a new serial one."""
+    """Add rows in an ``order``. Columns that they lack are null, but an ``id`` is a new serial."""
 
     table: str
     rows: DataFrame
+    order: Sequence[str] = ()
 
-    def apply(self, rows: DataFrame) -> DataFrame:
-        names = self.rows.columns
-        typed = self.rows.select(*[F.col(name).cast(rows.schema[name].dataType) for name in names])
-        return append_rows(rows, typed, names)
+    def apply(self, draft: _Draft) -> dict[str, Checked]:
+        stored, written, judged = outcome = constraints.checked_insert(
+            draft, self.table, self.rows, draft.keep, self.order
+        )
+        if "id" in stored.columns and "id" not in written.columns:
+            order = self.order or written.columns
+            written = draft.warehouse.with_new_ids(self.table, written, order, stored)
+            numbered = written.withColumn("verdict", F.lit(APPLIED))
+            judged = numbered.unionByName(outcome.screened().rejected, allowMissingColumns=True)
+        foreign = set(self.order) - set(stored.columns)
+        return {self.table: Checked(stored, written.drop(*foreign), judged.drop(*foreign))}
 
 
 class Update(NamedTuple):
-    """Assign values where a condition holds. ``using`` offers more columns for each ``id``."""
+    """Assign values where a condition holds. ``checked_update`` explains the options."""
 
     table: str
     condition: Expression
     assignments: Mapping[str, Expression]
     using: DataFrame | None = None
+    adds_columns: bool = False
+    recheck: bool = True
 
-    def apply(self, rows: DataFrame) -> DataFrame:
-        if self.using is None:
-            return update_rows(rows, self.condition, self.assignments).table
-        updated = update_rows(rows.join(self.using, "id", "left"), self.condition, self.assignments)
-        return updated.table.drop(*self.using.drop("id").columns)
+    def apply(self, draft: _Draft) -> dict[str, Checked]:
+        return {self.table: constraints.checked_update(draft, keep=draft.keep, **self._asdict())}
 
 
 class Delete(NamedTuple):
-    """Remove the rows where a condition holds, or all rows."""
+    """Remove the rows where a condition holds, or all rows.
+
+    A row that others refer to stays, unless ``cascade`` lets it take them along.
+    """
 
     table: str
-    condition: Expression | None = None
+    condition: Expression = "true"
+    cascade: bool = False
 
-    def apply(self, rows: DataFrame) -> DataFrame:
-        return delete_rows(rows, self.condition).table
+    def apply(self, draft: _Draft) -> dict[str, Checked]:
+        if not self.cascade:
+            outcome = constraints.checked_delete(draft, self.table, self.condition, draft.keep)
+            return {self.table: outcome}
+        removals = cascade(draft, {self.table: as_column(self.condition)}, draft.keep)
+        verdict = F.lit(APPLIED).alias("verdict")
+        return {
+            name: Checked(kept, kept.limit(0), gone.select(*kept.columns, verdict))
+            for name, (kept, gone) in removals.items()
+        }
 
 
 Statement = Insert | Update | Delete
 
 
 def run_statements(
-    warehouse: Warehouse, script: Iterable[Statement | Callable[[Tables], Statement]]
-) -> None:
+    warehouse: Warehouse,
+    script: Iterable[Statement | Callable[[Tables], Statement]],
+    *,
+    name: str | None = None,
+    strict: bool = False,
+) -> DataFrame:
     """Run statements in order, each on what those before it left. A table is written only once.
 
-    A statement that reads other tables is given as a function of the tables at that point.
-    """
-    draft = _Draft(warehouse)
-    for step in script:
-        statement = step(draft) if callable(step) else step
-        draft.changed[statement.table] = statement.apply(draft.table(statement.table))
-    warehouse.publish(*[Replace(name, rows) for name, rows in draft.changed.items()])
-
+    A statement that reads other tables is given as a function of the tables at that point. Refused
+    rows go to ``refused_<table>``, or with ``strict`` nothing is published. A script with a
+    ``name`` takes effect once in a target, however often it is run.
 
-class _Draft(Tables):
-    def __init__(self, stored: Tables):
-        self._stored = stored
-        self.changed: dict[str, DataFrame] = {}
-
-    def __contains__(self, name: str) -> bool:
-        return name in self._stored
-
-    def _read(self, name: str, years: Years) -> DataFrame:
-        return self.changed[name] if name in self.changed else self._stored.table(name, years)
+    Returns how many rows got each verdict, by ``statement`` (from 1), ``table_name`` and
+    ``row_id``.
+    """
+    name = name or uuid.uuid4().hex
+    run = f"script {name}"
+    if run in warehouse.folder.marks:
+        return warehouse.folder.read_appended("script_verdicts", run)
+    verdicts, quarantines = empty_table(warehouse.folder.spark, VERDICTS), []
+    with Scratch(warehouse.folder.spark) as scratch:
+        draft = _Draft(warehouse, scratch)
+        for number, step in enumerate(script, start=1):
+            statement = step(draft) if callable(step) else step
+            for table, outcome in _apply(statement, draft).items():
+                refused = outcome.screened().checked(strict).rejected
+                origin = {"script": F.lit(name), "statement": F.lit(number)}
+                quarantines.append(Append(f"refused_{table}", refused.withColumns(origin)))
+                place = F.lit(number), F.lit(table), row_id(outcome.judged)
+                verdicts = verdicts.union(outcome.judged.select(*place, "verdict"))
+                draft.take(table, outcome, only_adds=isinstance(statement, Insert))
+        counts = verdicts.groupBy(*VERDICTS.names).agg(F.count("*").alias("row_count"))
+        log = Append("script_verdicts", counts, label=run)
+        warehouse.publish(*draft.writes(), *quarantines, log, marks={run: True})
+    return warehouse.folder.read_appended("script_verdicts", run)
+
+
+def _apply(statement: Statement, draft: _Draft) -> dict[str, Checked]:
+    try:
+        return statement.apply(draft)
+    except AnalysisException as error:
+        if not (error.getCondition() or "").startswith("UNRESOLVED_COLUMN"):
+            raise
+        column = error.getMessageParameters()["objectName"]
+        raise UnknownColumnError(f"{statement.table} has no column {column}") from error
