@@ -1,7 +1,8 @@
 """Updates of stored realtors and ratings, under the rules that guard those tables.
 
 An update is a row with a ``seq``, the ``id`` of the row to change, and new values for some columns.
-Updates may come again and in any order. The highest accepted ``seq`` of a row decides its values.
+Updates may come again and in any order. Each column of a row gets the value of the highest accepted
+``seq`` that has sent one.
 """
 
 from collections.abc import Mapping
@@ -11,7 +12,8 @@ from pyspark.sql import functions as F
 
 from estate_analytics.functions.conditions import first_that_applies
 from estate_analytics.functions.people import formatted_phone, passport_is_valid
-from estate_analytics.operators.feeds import deciding_changes, distinct_changes
+from estate_analytics.operators.feeds import distinct_changes, latest_per_key
+from estate_analytics.operators.joins import relevant_to
 from estate_analytics.operators.screening import ACCEPTED, is_accepted, split_by_verdict
 from estate_analytics.sources.scratch import Scratch
 from estate_analytics.sources.snapshots import Append, Upsert
@@ -73,12 +75,29 @@ def _update(
         pending = distinct_changes(warehouse.not_yet_in(ledger, updates))
         judged = scratch.keep(pending.withColumn("verdict", first_that_applies(rules, ACCEPTED)))
         accepted, rejected = split_by_verdict(judged).checked(strict)
-        entries = judged.select("seq", "id", "verdict")
+        columns = F.lit(sent.names).cast("array<string>").alias("columns")
+        entries = judged.select("seq", "id", "verdict", columns)
         applied = warehouse.stored_or_empty(ledger, entries.schema).where(is_accepted())
-        deciding = deciding_changes(accepted, applied, "id").select("id", *values)
+        latest = latest_per_key(accepted, ["id"]).select("id", "seq", *values)
+        rows = relevant_to(accepted, stored, "id")
         warehouse.publish(
-            Upsert(table, stored.drop(*sent.names).join(deciding, "id")),
+            Upsert(table, _updated(rows, latest, relevant_to(accepted, applied, "id"))),
             Append(f"rejected_{table}_updates", rejected),
             Append(ledger, entries),
         )
-    return warehouse.table(ledger)
+    return warehouse.table(ledger).drop("columns")
+
+
+def _updated(rows: DataFrame, latest: DataFrame, applied: DataFrame) -> DataFrame:
+    """The rows with their latest values, but for the columns that a later update has set."""
+    names = latest.drop("id", "seq").columns
+    last_set = [F.max(F.when(F.array_contains("columns", name), F.col("seq"))) for name in names]
+    earlier = applied.groupBy("id").agg(F.array(*last_set).alias("_last_set"))
+    sent = latest.select("id", F.struct("seq", *names).alias("_sent")).join(earlier, "id", "left")
+
+    def value(place: int, name: str) -> Column:
+        is_overtaken = F.col("_last_set")[place] > F.col("_sent.seq")
+        return F.when(is_overtaken, F.col(name)).otherwise(F.col("_sent")[name])
+
+    values = {name: value(place, name) for place, name in enumerate(names)}
+    return rows.join(sent, "id").withColumns(values).select(*rows.columns)
