@@ -11,19 +11,11 @@ from pyspark.sql import functions as F
 
 from estate_analytics import defaults
 from estate_analytics.functions.conditions import first_that_applies, holds
+from estate_analytics.jobs import effects
 from estate_analytics.jobs.backlog import Ledger, backlog, restated
-from estate_analytics.jobs.effects import move_bonuses, room_writes, sale_writes
-from estate_analytics.operators import deal_rules, room_rules, room_updates
+from estate_analytics.operators import deal_rules, room_updates
 from estate_analytics.operators.bonuses import BONUS_RATE
-from estate_analytics.operators.feeds import (
-    DELETE,
-    INSERT,
-    REVOKED,
-    UPDATE,
-    as_upserts,
-    deciding_changes,
-    op_is,
-)
+from estate_analytics.operators.feeds import REVOKED, as_upserts, deciding_changes, row_changes
 from estate_analytics.operators.pricing import capture_price_history, derive_listing_cost
 from estate_analytics.operators.screening import ACCEPTED, is_accepted, split_by_verdict
 from estate_analytics.sources.schemas import DEAL_VALUES, LISTING_VALUES
@@ -33,10 +25,6 @@ from estate_analytics.sources.tables import Source
 from estate_analytics.sources.warehouse import Warehouse
 
 
-def _row_changes(feed: DataFrame) -> DataFrame:
-    return feed.where(op_is(INSERT, UPDATE, DELETE))
-
-
 def merge_deal_changes(
     spark: SparkSession, source: Source, *, target: str | None = None, increments: int = 3
 ) -> DataFrame:
@@ -47,7 +35,7 @@ def merge_deal_changes(
     warehouse = Warehouse(spark, source, target)
     ledger = "merged_deal_changes"
     with Scratch(spark) as scratch:
-        feed = _row_changes(warehouse.deal_changes)
+        feed = row_changes(warehouse.deal_changes)
         for changes in backlog(warehouse, ledger, feed, increments, scratch):
             entries = changes.select("seq", "deal_id").distinct()
             applied = warehouse.stored_or_empty(ledger, entries.schema)
@@ -66,7 +54,7 @@ def process_listing_changes(
     warehouse = Warehouse(spark, source, target)
     ledger = "applied_listing_changes"
     with Scratch(spark) as scratch:
-        feed = derive_listing_cost(_row_changes(warehouse.listing_changes))
+        feed = derive_listing_cost(row_changes(warehouse.listing_changes))
         for changes in backlog(warehouse, ledger, feed, increments, scratch):
             entries = changes.select("seq", "object_id").distinct()
             applied = warehouse.stored_or_empty(ledger, entries.schema)
@@ -93,12 +81,12 @@ def accrue_bonuses(
     ``bonus`` credits a corrected sale a second time. ``net_bonus`` takes the first credit back.
     """
     warehouse = Warehouse(spark, source, target)
-    ledger = "bonus_ledger"
+    ledger = effects.ACCRUAL_LEDGER
     with Scratch(spark) as scratch:
-        feed = _row_changes(warehouse.deal_changes)
+        feed = row_changes(warehouse.deal_changes)
         for changes in backlog(warehouse, ledger, feed, increments, scratch):
             sent = changes.distinct().withColumn(REVOKED, F.lit(False))
-            judged, earlier, writes = move_bonuses(warehouse, ledger, sent, scratch, rate)
+            judged, earlier, writes = effects.move_bonuses(warehouse, ledger, sent, scratch, rate)
             _, rejected = split_by_verdict(judged.select(*feed.columns, "verdict")).checked(strict)
             warehouse.publish(*writes, *restated("rejected_bonus_changes", rejected, earlier))
     bonus = F.col("bonus")
@@ -124,11 +112,9 @@ def process_deal_changes(
     warehouse = Warehouse(spark, source, target)
     with Scratch(spark) as scratch:
         ledger = Ledger(warehouse, "deal_verdicts", "object_id", scratch)
-        feed = _row_changes(warehouse.deal_changes)
+        feed = row_changes(warehouse.deal_changes)
         for changes in backlog(warehouse, ledger.name, feed, increments, scratch):
-            informed = scratch.keep(deal_rules.with_standing(changes, warehouse))
-            pending, earlier = ledger.resume(informed, "status")
-            judged = scratch.keep(deal_rules.judge_deal_changes(pending))
+            judged, earlier = effects.judge_sales(warehouse, ledger, changes, scratch)
             screened = split_by_verdict(judged.select(*feed.columns, "verdict"))
             accepted, rejected = screened.checked(strict)
             statuses = deal_rules.sync_listing_status(
@@ -136,7 +122,7 @@ def process_deal_changes(
             )
             warehouse.publish(
                 Upsert("listings", statuses),
-                *sale_writes(warehouse, judged, earlier, scratch),
+                *effects.sale_writes(warehouse, judged, earlier, scratch),
                 *restated("rejected_deal_changes", rejected, earlier),
                 *restated(ledger.name, judged, earlier),
             )
@@ -154,20 +140,11 @@ def admit_room_requests(
     """Add requested rooms to their listings while they fit, and return the verdict on each."""
     warehouse = Warehouse(spark, source, target)
     with Scratch(spark) as scratch:
-        ledger = Ledger(warehouse, "room_verdicts", "object_id", scratch)
+        ledger = Ledger(warehouse, effects.ROOM_LEDGER, "object_id", scratch)
         feed = warehouse.room_requests
         for requests in backlog(warehouse, ledger.name, feed, increments, scratch):
-            informed = room_rules.with_capacity(
-                requests, warehouse.listings, warehouse.listing_rooms
-            )
-            pending, earlier = ledger.resume(scratch.keep(informed), "room_area")
-            judged = scratch.keep(room_rules.judge_room_requests(pending, scratch))
-            screened = split_by_verdict(judged.select(*feed.columns, "excess", "verdict"))
-            warehouse.publish(
-                *room_writes(judged, earlier),
-                *restated("rejected_room_requests", screened.checked(strict).rejected, earlier),
-                *restated(ledger.name, judged, earlier),
-            )
+            judged, earlier = effects.judge_rooms(warehouse, ledger, requests, scratch)
+            warehouse.publish(*effects.room_writes_with_ledger(judged, earlier, strict))
     return warehouse.table(ledger.name).select("seq", "object_id", "excess", "verdict")
 
 
@@ -194,7 +171,9 @@ def remeasure_rooms(
             rooms = scratch.keep(
                 room_updates.rooms_concerned(sent, warehouse.listing_rooms, earlier)
             )
-            judged = room_updates.judge_room_updates(updates.distinct(), warehouse.listings, rooms)
+            judged = room_updates.judge_room_updates(
+                updates.distinct(), warehouse.listings, rooms, scratch.keep
+            )
             judged = scratch.keep(judged)
             screened = split_by_verdict(judged.select(*feed.columns, "excess", "verdict"))
             warehouse.publish(

@@ -147,6 +147,14 @@ def with_stored_deal(changes: DataFrame, deals: DataFrame) -> DataFrame:
     return attach(own, relevant_to(changes, stored, "deal_id"), ["deal_id"])
 
 
+def with_deal_found(changes: DataFrame) -> DataFrame:
+    """Take changes ``with_stored_deal`` in ``seq`` order: ``stored`` becomes what each finds."""
+    left = F.struct(F.when(~op_is(DELETE), F.col("sent")).alias("stored"))
+    ordered = with_running(changes, ["deal_id"], ["seq"], left=last_before(left))
+    found = F.when(F.isnull("left"), F.col("stored")).otherwise(F.col("left.stored"))
+    return ordered.withColumn("stored", found).drop("left")
+
+
 def deal_upserts(changes: DataFrame) -> DataFrame:
     """What changes ``with_stored_deal`` leave of each deal. An update creates no deal."""
     seq = F.when(~F.col(REVOKED), F.col("seq"))
@@ -165,9 +173,8 @@ def sync_listing_status(listings: DataFrame, changes: DataFrame, newer_only: boo
     A withdrawal puts the listing back on sale even if it has other deals. With ``newer_only`` a
     change that is older than the listing's stored ``status_seq`` is passed over.
     """
-    moves = with_object_id(
-        changes.where(op_is(INSERT, DELETE))
-    ).withColumnRenamed("object_id", "id")
+    placed = with_object_id(changes.where(op_is(INSERT, DELETE)))
+    moves = placed.withColumnRenamed("object_id", "id")
     latest = moves.groupBy("id").agg(
         F.max_by(op_is(DELETE), "seq").alias("_status"), F.max("seq").alias("_seq")
     )

@@ -21,6 +21,11 @@ def op_is(*operations: str) -> Column:
     return F.col("op").isin(*operations)
 
 
+def row_changes(feed: DataFrame) -> DataFrame:
+    """The inserts, updates and deletes of a feed."""
+    return feed.where(op_is(INSERT, UPDATE, DELETE))
+
+
 def distinct_changes(feed: DataFrame, *operations: str) -> DataFrame:
     """Each change once, optionally only those of some operations.
 

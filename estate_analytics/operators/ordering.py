@@ -66,6 +66,11 @@ def max_before(value: Column) -> Running:
     return Running(value, F.max, lambda value, position: F.max(value), F.greatest)
 
 
+def min_before(value: Column) -> Running:
+    """The lowest of the earlier values."""
+    return Running(value, F.min, lambda value, position: F.min(value), F.least)
+
+
 def last_before(value: Column) -> Running:
     """The most recent earlier value that is not null."""
     return Running(

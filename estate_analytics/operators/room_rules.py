@@ -49,12 +49,8 @@ def judge_room_requests(requests: DataFrame, scratch: Scratch) -> DataFrame:
     ``excess`` is how many whole square metres too large a room is when its turn comes. It is null
     while the listing holds no room or has no area, and then the room fits.
     """
-    placed = F.col("object_id").isNotNull()
-    objections = {
-        "bad_room": any_of(room_faults().values()),
-        "unknown_listing": placed & ~holds(F.col("known")),
-    }
-    takes_area = placed & F.col("square").isNotNull() & first_that_applies(objections).isNull()
+    is_placed = F.isnotnull("object_id") & F.isnotnull("square")
+    takes_area = is_placed & first_that_applies(_objections()).isNull()
     candidates = requests.where(takes_area).select(
         "object_id", "seq", "square", "area", F.col("room_area").alias("held")
     )
@@ -70,11 +66,15 @@ def judge_room_requests(requests: DataFrame, scratch: Scratch) -> DataFrame:
         added=sum_before(F.col("admitted_area")),
     )
     held = add_present(F.col("room_area"), F.col("added"))
-    excess = excess_area(F.col("square") + held, F.col("area"))
-    verdict = first_that_applies({"over_capacity": excess > 0, **objections}, ACCEPTED)
-    outcome = {"room_area": held, "excess": excess.try_cast("long"), "verdict": verdict}
-    judged = ordered.where(~F.col("is_area")).withColumns(outcome)
-    return judged.select(*requests.columns, "excess", "verdict")
+    found = ordered.where(~F.col("is_area")).withColumn("room_area", held)
+    return with_verdict(found.select(*requests.columns))
+
+
+def with_verdict(requests: DataFrame) -> DataFrame:
+    """Add the ``excess`` and the ``verdict`` to requests that know the ``room_area`` they find."""
+    excess = excess_area(F.col("square") + F.col("room_area"), F.col("area"))
+    verdict = first_that_applies({"over_capacity": excess > 0, **_objections()}, ACCEPTED)
+    return requests.withColumns({"excess": excess.try_cast("long"), "verdict": verdict})
 
 
 def excess_area(rooms: Column, area: Column) -> Column:
@@ -82,6 +82,13 @@ def excess_area(rooms: Column, area: Column) -> Column:
     return F.rint(without_noise(rooms - area, 6))
 
 
+def _objections() -> dict[str, Column]:
+    return {
+        "bad_room": any_of(room_faults().values()),
+        "unknown_listing": F.isnotnull("object_id") & ~holds(F.col("known")),
+    }
+
+
 def _fits(square: Column, held: Column, area: Column) -> Column:
     return ~holds(excess_area(square + held, area) > 0)
 

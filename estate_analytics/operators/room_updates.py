@@ -1,7 +1,9 @@
 """New areas for stored rooms, tried one after another against the listing's area.
 
-An area may shrink as well as grow, so unlike with new rooms no verdict can be told in advance. Each
-listing's updates stream through one sorted pass, which remembers one area for each room type.
+An area may shrink as well as grow, so unlike with new rooms no verdict can be told in advance.
+Spark folds each listing's updates in order, remembering one area for each room type. Only a listing
+with more than ``BLOCK`` updates streams through a sorted pass instead. Held area is added up afresh
+for every update, so that a huge area leaves no rounding error behind when it is replaced.
 
 Rooms have no key. One that has been given a new area keeps its first in ``remeasured_from``, which
 tells it from its fellows and lets a late update start the listing afresh.
@@ -10,14 +12,16 @@ tells it from its fellows and lets a late update start the listing afresh.
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from estate_analytics.functions.conditions import first_that_applies
+from estate_analytics.functions.conditions import first_that_applies, holds
+from estate_analytics.functions.numeric import add_present
 from estate_analytics.operators.integrity import room_faults
 from estate_analytics.operators.joins import attach, keyed, relevant_to
-from estate_analytics.operators.room_rules import LEAST_EXCESS, excess_area
+from estate_analytics.operators.room_rules import BLOCK, LEAST_EXCESS, excess_area
 from estate_analytics.operators.screening import ACCEPTED, is_accepted
+from estate_analytics.sources.scratch import Keep
 
 KIND = ["object_id", "room_type_id"]
 FIRST = "remeasured_from"
@@ -36,18 +40,20 @@ def rooms_concerned(updates: DataFrame, rooms: DataFrame, undone: DataFrame | No
     return own.withColumn("square", start).drop("afresh")
 
 
-def judge_room_updates(updates: DataFrame, listings: DataFrame, rooms: DataFrame) -> DataFrame:
+def judge_room_updates(
+    updates: DataFrame, listings: DataFrame, rooms: DataFrame, keep: Keep
+) -> DataFrame:
     """Add ``old_square``, ``excess`` and ``verdict`` to distinct updates, in ``seq`` order."""
     areas = relevant_to(updates, keyed(listings, "object_id", area="square"), "object_id")
-    totals = rooms.groupBy("object_id").agg(
-        F.sum("square").alias("held"), F.count("square").alias("measured")
-    )
-    chosen = _chosen(rooms).select(*KIND, F.col("room.square").alias("old_square"))
-    facts = chosen.join(totals, "object_id").join(areas, "object_id", "left")
-    found = _follow(attach(updates, facts, KIND))
+    facts = keep(_rooms_to_change(updates, rooms).join(areas, "object_id", "left"))
+    placed = keep(attach(updates, facts, KIND))
+    unplaced = placed.where(F.isnull("turns")).withColumn("held", F.lit(None).cast("double"))
+    found = unplaced.unionByName(_fold(placed.where(F.col("turns") <= BLOCK)))
+    if not facts.where(F.col("turns") > BLOCK).isEmpty():
+        found = found.unionByName(_follow(placed.where(F.col("turns") > BLOCK)))
     excess = excess_area(F.col("square") + F.col("held"), F.col("area"))
     rules = {
-        "no_room": F.col("measured").isNull(),
+        "no_room": F.isnull("turns"),
         "over_capacity": excess > 0,
         "bad_room": room_faults()["square"],
     }
@@ -74,32 +80,84 @@ def _chosen(rooms: DataFrame) -> DataFrame:
     return rooms.groupBy(*KIND).agg(F.max(ranked)["room"].alias("room"))
 
 
+def _rooms_to_change(updates: DataFrame, rooms: DataFrame) -> DataFrame:
+    """Each room that updates are for: its ``old_square``, and its listing's number of ``turns``.
+
+    ``rest`` is the area of the rooms that no update has been for when this one's first comes.
+    """
+    asked = updates.groupBy(*KIND).agg(F.min("seq").alias("first"), F.count("*").alias("count"))
+    largest = _chosen(rooms).select(*KIND, F.col("room.square").alias("old_square"))
+    chosen = largest.join(asked, KIND)
+    sizes = rooms.groupBy(*KIND, "square").agg(F.count("*").alias("copies"))
+    others = F.col("copies") - holds(F.col("square") == F.col("old_square")).cast("long")
+    untouched = attach(sizes, chosen, KIND, sample_from=rooms).where(others > 0)
+    totals = untouched.groupBy("object_id").agg(F.sum(F.col("square") * others).alias("untouched"))
+    listing = Window.partitionBy("object_id")
+    later = listing.orderBy(F.desc("first")).rowsBetween(Window.unboundedPreceding, -1)
+    return chosen.join(totals, "object_id", "left").select(
+        *KIND,
+        "old_square",
+        add_present(F.col("untouched"), F.sum("old_square").over(later)).alias("rest"),
+        F.sum("count").over(listing).alias("turns"),
+    )
+
+
+def _fold(updates: DataFrame) -> DataFrame:
+    """Turn ``old_square`` into the one that each update finds, and add the area then ``held``."""
+
+    def try_next(state: Column, update: Column) -> Column:
+        own = F.get(F.filter(state.rooms, lambda room: room.kind == update.room_type_id), 0)
+        others = F.filter(state.rooms, lambda room: room.kind != update.room_type_id)
+        old = F.when(own.isNull(), update.old_square).otherwise(own.square)
+        rest = F.when(own.isNull(), update.rest).otherwise(state.rest)
+        held = F.aggregate(F.array_append(others.square, old), rest, add_present)
+        is_refused = (excess_area(update.square + held, update.area) > 0) | (update.square <= 0)
+        square = F.when(is_refused, old).otherwise(update.square)
+        room = F.struct(update.room_type_id.alias("kind"), square.alias("square"))
+        seen = F.struct(old.alias("old_square"), held.alias("held"))
+        return F.struct(
+            F.array_append(others, room).alias("rooms"),
+            rest.alias("rest"),
+            F.array_append(state.found, seen).alias("found"),
+        )
+
+    start = F.struct(
+        F.array().cast("array<struct<kind: long, square: double>>").alias("rooms"),
+        F.lit(None).cast("double").alias("rest"),
+        F.array().cast("array<struct<old_square: double, held: double>>").alias("found"),
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("seq", *updates.drop("seq").columns)))
+    blocks = updates.groupBy("object_id").agg(in_order.alias("update"))
+    folded = blocks.withColumn("found", F.aggregate("update", start, try_next)["found"])
+    steps = folded.select(F.inline(F.arrays_zip("update", "found")))
+    return steps.withColumn("update", F.col("update").dropFields("old_square")).select(
+        "update.*", "found.*"
+    )
+
+
 def _follow(updates: DataFrame) -> DataFrame:
-    """Turn the stored ``old_square`` and ``held`` area into those that each update finds."""
+    """What ``_fold`` does, for listings with too many updates to gather."""
 
     def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = (*KIND, "square", "area", "old_square", "held", "measured")
+        names = (*KIND, "square", "area", "old_square", "rest")
         listing = None
         for batch in batches:
             found, rows = [], zip(*batch.select(names).to_pydict().values())
-            for object_id, kind, square, area, old, stored_area, stored_rooms in rows:
-                if stored_rooms is None:
-                    found.append((None, None))
-                    continue
+            for object_id, kind, square, area, stored, rest_at_first in rows:
                 if object_id != listing:
-                    listing, squares, held, measured = object_id, {}, stored_area, stored_rooms
-                old = squares.get(kind, old)
-                found.append((old, held))
+                    listing, squares = object_id, {}
+                if kind not in squares:
+                    squares[kind], rest = stored, rest_at_first
+                present = [each for each in (rest, *squares.values()) if each is not None]
+                held = sum(present) if present else None
+                found.append((squares[kind], held))
                 fits = None in (square, held, area) or square + held - area < LEAST_EXCESS
                 if fits and not (square is not None and square <= 0):
                     squares[kind] = square
-                    measured += (square is not None) - (old is not None)
-                    held = (held or 0.0) - (old or 0.0) + (square or 0.0) if measured else None
             columns = dict(zip(batch.column_names, batch.columns))
             columns["old_square"], columns["held"] = zip(*found)
             yield pa.record_batch(columns, schema=batch.schema)
 
-    # An update without a room depends on no other, so it may go to any task.
-    task = F.when(F.col("measured").isNull(), F.col("seq")).otherwise(F.col("object_id"))
-    in_order = updates.repartition(task).sortWithinPartitions("object_id", "seq")
-    return in_order.mapInArrow(follow, updates.schema)
+    blank = updates.withColumn("held", F.lit(None).cast("double"))
+    in_order = blank.repartition("object_id").sortWithinPartitions("object_id", "seq")
+    return in_order.mapInArrow(follow, blank.schema)

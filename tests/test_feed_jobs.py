@@ -165,7 +165,7 @@ def test_an_absurd_price_moves_no_bonus_and_does_not_stop_the_feed(spark, source
         realtors=numbered({}),
         deals=[],
         ratings=[],
-        deal_changes=[sale(1, cost=1e27), sale(2, object_id=2)],
+        deal_changes=[sale(1, cost=1e36), sale(2, object_id=2)],
     )
 
     job(spark, folder, target=target, increments=1)

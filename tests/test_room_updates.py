@@ -3,6 +3,7 @@
 import pytest
 
 from estate_analytics.jobs.feeds import remeasure_rooms
+from estate_analytics.operators import room_updates
 from estate_analytics.sources.schemas import ROOM_VALUES
 from tests.compare import assert_same_rows, assert_stores, rows_of
 from tests.replay import in_seq_order
@@ -64,8 +65,29 @@ def test_the_room_that_was_largest_stays_the_one_to_change(spark, source, target
     assert_stores(spark, target, "listing_rooms", [(1, 2, 10.0), (1, 2, 15.0)])
 
 
-@pytest.mark.parametrize("late_every", [1, 7])
-def test_awkward_updates_in_two_deliveries(spark, awkward_rows, target, tmp_path, late_every):
+@pytest.mark.parametrize("is_streamed", [False, True])
+def test_a_huge_area_leaves_no_error_behind(spark, source, monkeypatch, is_streamed):
+    if is_streamed:
+        monkeypatch.setattr(room_updates, "BLOCK", 1)
+    else:
+        monkeypatch.delattr(room_updates, "_follow")
+    room = {"object_id": 1, "room_type_id": 2}
+    folder = source(
+        listings=numbered({"square": 50.0}),
+        listing_rooms=[{**room, "square": 1e18}, {**room, "square": 40.0}],
+        room_requests=[change(1, **room), change(2, **room, square=30.0)],
+    )
+
+    verdicts = remeasure_rooms(spark, folder).orderBy("seq")
+
+    assert rows_of(verdicts, "excess", "verdict") == [(None, "accepted"), (20, "over_capacity")]
+
+
+@pytest.mark.parametrize(("late_every", "block"), [(1, 256), (7, 256), (1, 2)])
+def test_awkward_updates_in_two_deliveries(
+    spark, awkward_rows, target, tmp_path, monkeypatch, late_every, block
+):
+    monkeypatch.setattr(room_updates, "BLOCK", block)
     expected, rooms = one_by_one(awkward_rows)
     for is_late in (False, True):
         sent = [
