@@ -16,7 +16,7 @@ from estate_analytics.sources.warehouse import Warehouse
 from estate_analytics.vocabulary import PRICE_HIGHER, PRICE_LOWER, PRICE_SAME
 from tests.compare import assert_same_rows, rows_of
 from tests.conftest import Stopped
-from tests.tables import HOME_ID, LOOKUPS, OTHER_ID, numbered, stored
+from tests.tables import HOME_ID, LOOKUPS, OTHER_ID, frame, numbered, stored
 
 
 def test_each_statement_sees_the_last_and_all_are_published_together(
@@ -88,13 +88,29 @@ def test_a_raise_and_a_markdown_are_reported_from_the_stored_history(
             (3, "markdown", None, None, None, PRICE_SAME),
         ],
     )
-    assert dict(rows_of(stored(spark, target, "listings"), "id", "cost")) == {1: 960, 2: 1200, 3: 5}
+    costs = rows_of(stored(spark, target, "listings"), "id", "cost")
+    assert dict(costs) == {1: 960, 2: 1200, 3: None}
 
     maintenance.update_where(spark, folder, target=target, condition="id = 2", factor=2)
     report = maintenance.reprice_with_history(spark, folder, target=target).where("object_id = 2")
-    assert dict(rows_of(report, "step", "diff")) == {
-        "load": -140, "raise": -120, "markdown": -120, "update": 0
-    }
+    assert dict(rows_of(report, "step", "diff")) == {"load": -140, "raise": -120, "markdown": -120}
+
+
+@pytest.mark.parametrize("reprices_first", [False, True])
+def test_two_jobs_mark_one_day_down_once(spark, source, target, reprices_first):
+    stale = {"cost": 1000.0, "square": 10.0, "date": date(2022, 5, 31)}
+    ratings = numbered({"object_id": 1, "rate": 3.5})
+    folder = source(lookups=LOOKUPS, listings=numbered(stale), ratings=ratings)
+    if reprices_first:
+        maintenance.reprice_with_history(spark, folder, target=target)
+
+    cuts = maintenance.mark_down_stale_listings(spark, folder, target=target)
+    report = maintenance.reprice_with_history(spark, folder, target=target)
+
+    listings = stored(spark, target, "listings")
+    assert rows_of(cuts, "new_cost") == rows_of(listings, "cost") == [(800,)]
+    loaded = 100 if reprices_first else 80
+    assert sorted(rows_of(report, "step", "new_price")) == [("load", loaded), ("markdown", 80)]
 
 
 def test_withdrawn_sales_are_undone_once(spark, source, target):
@@ -122,8 +138,9 @@ def test_withdrawn_sales_are_undone_once(spark, source, target):
     assert dict(
         rows_of(stored(spark, target, "listings"), "id", "status")
     ) == {1: True, 2: True, 3: False}
-    assert dict(rows_of(stored(spark, target, "sale_bonuses"))) == {1: 0, 2: 3, 9: Decimal("0.4")}
-    assert rows_of(stored(spark, target, "withdrawal_log"), "operation") == [("DELETE",)] * 4
+    balances = rows_of(stored(spark, target, "bonuses"), "realtor_id", "bonus")
+    assert dict(balances) == {1: 0, 2: 3, 9: Decimal("0.4")}
+    assert rows_of(stored(spark, target, "deal_log"), "operation") == [("DELETE",)] * 4
 
 
 def test_a_new_month_clears_swipes_fills_salaries_and_restarts_counters(spark, source, target):
@@ -207,6 +224,22 @@ def test_realtor_updates_are_checked_formatted_and_applied_once_in_order(spark,
     ) == [(*newer[1], "bad_passport")]
 
 
+@pytest.mark.parametrize("order", [(0, 1, 2), (2, 1, 0), (1, 2, 0)])
+def test_updates_of_different_columns_end_the_same_in_any_order(spark, source, target, order):
+    folder = source(realtors=numbered({}))
+    updates = [
+        frame(spark, "seq long, id long, s_name string, f_name string", (1, 1, "Ёлкина", "Ия")),
+        frame(spark, "seq long, id long, passport string", (2, 1, "0000 000000")),
+        frame(spark, "seq long, id long, f_name string", (3, 1, None)),
+    ]
+
+    for turn in order:
+        update_realtors(Warehouse(spark, folder, target), updates[turn])
+
+    realtors = rows_of(stored(spark, target, "realtors"), "s_name", "f_name", "passport")
+    assert realtors == [("Ёлкина", None, "0000 000000")]
+
+
 def test_a_refused_correction_leaves_the_last_accepted_score(spark, source, target):
     warehouse = Warehouse(spark, source(ratings=numbered(*[{"rate": 9.0}] * 3)), target)
     rows = [(1, 1, 0.0), (2, 1, 5.0), (3, 1, 5.5), (4, 1, -0.5), (5, 2, None), (6, 2, 9.0)]
