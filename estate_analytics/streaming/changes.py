@@ -11,7 +11,7 @@ from estate_analytics.operators import deal_rules
 from estate_analytics.operators.integrity import check_rating_range
 from estate_analytics.operators.pricing import capture_price_history
 from estate_analytics.operators.screening import ACCEPTED, split_by_verdict
-from estate_analytics.sources.scratch import checkpointed
+from estate_analytics.sources.scratch import Scratch
 from estate_analytics.sources.snapshots import Append, Upsert, Write
 from estate_analytics.sources.warehouse import Warehouse
 from estate_analytics.streaming.runner import CATCH_UP, BatchWrites, Folder, Follower, Pace
@@ -20,7 +20,7 @@ from estate_analytics.streaming.runner import CATCH_UP, BatchWrites, Folder, Fol
 def _append_once(table: str, key: str = "seq") -> BatchWrites:
     """Append the rows of a batch that are neither repeats within it nor stored already."""
 
-    def writes_for(batch: DataFrame, warehouse: Warehouse) -> list[Write]:
+    def writes_for(batch: DataFrame, warehouse: Warehouse, scratch: Scratch) -> list[Write]:
         return [Append(table, warehouse.not_yet_in(table, batch.distinct(), key))]
 
     return writes_for
@@ -31,7 +31,7 @@ def stream_listing_status(
 ) -> DataFrame:
     """Mark listings as sold or for sale as sales are recorded and withdrawn, in any order."""
 
-    def writes_for(batch: DataFrame, warehouse: Warehouse) -> list[Write]:
+    def writes_for(batch: DataFrame, warehouse: Warehouse, scratch: Scratch) -> list[Write]:
         touched = deal_rules.sync_listing_status(warehouse.listings, batch, newer_only=True)
         return [Upsert("listings", touched)]
 
@@ -53,7 +53,7 @@ def stream_price_deviation_alerts(
     """Store an alert for each arriving sale whose price is far from the asking price."""
     table = "price_alerts"
 
-    def writes_for(batch: DataFrame, warehouse: Warehouse) -> list[Write]:
+    def writes_for(batch: DataFrame, warehouse: Warehouse, scratch: Scratch) -> list[Write]:
         unseen = warehouse.not_yet_in(table, batch)
         alerts = deal_rules.price_deviation_alerts(unseen, warehouse.listings, low, high)
         return [Append(table, alerts)]
@@ -96,8 +96,8 @@ def stream_rating_intake(
 ) -> DataFrame:
     """Check arriving ratings, and route each to the accepted or to the rejected table."""
 
-    def writes_for(batch: DataFrame, warehouse: Warehouse) -> list[Write]:
-        judged = checkpointed(check_rating_range(batch, warehouse, low, high))
+    def writes_for(batch: DataFrame, warehouse: Warehouse, scratch: Scratch) -> list[Write]:
+        judged = scratch.keep(check_rating_range(batch, warehouse, low, high))
         accepted, rejected = split_by_verdict(judged)
         return [
             Append("accepted_ratings", accepted.drop("verdict")),

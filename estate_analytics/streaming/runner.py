@@ -1,7 +1,6 @@
 """Following a table's files, and publishing the effects of each batch exactly once."""
 
 import json
-import re
 from collections.abc import Callable, Sequence
 from os import PathLike
 from typing import NamedTuple
@@ -10,11 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from estate_analytics.sources import files
 from estate_analytics.sources.schemas import SCHEMAS
+from estate_analytics.sources.scratch import Scratch
+from estate_analytics.sources.serials import ISSUED_IDS, with_stored_ids
 from estate_analytics.sources.snapshots import Write, empty_table
 from estate_analytics.sources.warehouse import Warehouse
 
 Folder = str | PathLike
-BatchWrites = Callable[[DataFrame, Warehouse], Sequence[Write]]
+BatchWrites = Callable[[DataFrame, Warehouse, Scratch], Sequence[Write]]
 
 # Spark would otherwise pass over a file that is dated a week before the newest.
 ANY_AGE = "36500d"
@@ -43,21 +44,22 @@ class Follower:
 
     def __init__(self, spark: SparkSession, source: Folder, target: str | None, pace: Pace):
         self._spark, self._source, self._pace = spark, source, pace
-        self._target = Warehouse(spark, source, target).folder.path
+        folder = Warehouse(spark, source, target).folder
+        self._target, self._issued = folder.path, folder.marks.get(ISSUED_IDS, {})
 
     def read(self, table: str) -> DataFrame:
         """A table as a stream, with its declared schema. It may be one file or a growing folder."""
         if not files.exists(self._spark, f"{self._source}/{table}.parquet"):
             raise LookupError(f"There are no Parquet files of {table} to follow")
         # A file stream wants a folder or a pattern, so the path becomes a pattern for just itself.
-        folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(self._source).rstrip("/"))
-        return (
+        folder = files.as_pattern(str(self._source).rstrip("/"))
+        rows = (
             self._spark.readStream.schema(SCHEMAS[table])
             .option("maxFilesPerTrigger", self._pace.files_per_batch)
             .option("maxFileAge", ANY_AGE)
             .parquet(f"{folder}/{{{table}.parquet}}")
-            .select(*SCHEMAS[table].names)
         )
+        return with_stored_ids(rows.select(*SCHEMAS[table].names), table, self._issued)
 
     def run(self, name: str, stream: DataFrame, writes_for: BatchWrites) -> Warehouse:
         """Publish the writes for each batch until the stream ends, and return the tables.
@@ -68,15 +70,18 @@ class Follower:
         """
         mark, owner_mark = f"stream {name}", f"checkpoint of {name}"
         checkpoint = f"{self._target}/_streams/{name}"
-        owner = self._tables_now().folder.marks.get(owner_mark)
+        owner = self.tables_now().folder.marks.get(owner_mark)
         if owner and owner != self._id_of(checkpoint):
             raise LostCheckpointError(f"Restore {checkpoint}, or run the stream into a new target")
 
+        def publish(batch: DataFrame, warehouse: Warehouse, marks: dict) -> None:
+            with Scratch(self._spark) as scratch:
+                warehouse.publish(*writes_for(batch, warehouse, scratch), marks=marks)
+
         def publish_once(batch: DataFrame, number: int) -> None:
-            warehouse = self._tables_now()
+            warehouse = self.tables_now()
             if number > warehouse.folder.marks.get(mark, -1):
-                marks = {mark: number, owner_mark: self._id_of(checkpoint)}
-                warehouse.publish(*writes_for(batch, warehouse), marks=marks)
+                publish(batch, warehouse, {mark: number, owner_mark: self._id_of(checkpoint)})
             else:
                 # An aggregating stream saves its state only when the batch is computed.
                 batch.write.format("noop").mode("append").save()
@@ -96,11 +101,10 @@ class Follower:
         finally:
             query.stop()
 
-        warehouse = self._tables_now()
+        warehouse = self.tables_now()
         if mark not in warehouse.folder.marks:
             # No file has arrived yet. The tables are still created, so that readers find them.
-            nothing = empty_table(self._spark, stream.schema)
-            warehouse.publish(*writes_for(nothing, warehouse), marks={mark: -1})
+            publish(empty_table(self._spark, stream.schema), warehouse, {mark: -1})
         return warehouse
 
     def _id_of(self, checkpoint: str) -> str | None:
@@ -108,5 +112,6 @@ class Follower:
             return None
         return json.loads(files.read_text(self._spark, f"{checkpoint}/metadata"))["id"]
 
-    def _tables_now(self) -> Warehouse:
+    def tables_now(self) -> Warehouse:
+        """The tables as the last publish has left them."""
         return Warehouse(self._spark, self._source, self._target)

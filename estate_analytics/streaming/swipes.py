@@ -7,6 +7,7 @@ from estate_analytics.functions.dates import monday_of
 from estate_analytics.operators import attendance
 from estate_analytics.operators.joins import with_realtor
 from estate_analytics.operators.summaries import added_to_stored
+from estate_analytics.sources.scratch import Scratch
 from estate_analytics.sources.snapshots import Upsert, Write
 from estate_analytics.sources.warehouse import Warehouse
 from estate_analytics.streaming.runner import CATCH_UP, Folder, Follower, Pace
@@ -22,8 +23,8 @@ def stream_attendance_totals(
 ) -> DataFrame:
     """Keep each realtor's running lateness and overtime. The stream's state is one row per card."""
 
-    def writes_for(changed_totals: DataFrame, warehouse: Warehouse) -> list[Write]:
-        return [Upsert("attendance_totals", changed_totals, ["realtor_id"])]
+    def writes_for(changed: DataFrame, warehouse: Warehouse, scratch: Scratch) -> list[Write]:
+        return [Upsert("attendance_totals", changed, ["realtor_id"])]
 
     follower = Follower(spark, source, target, pace)
     totals = attendance.attendance_totals(follower.read("badge_events"), schedule)
@@ -47,7 +48,7 @@ def stream_weekly_hours(
     """
     key = ["realtor_id", "week_start"]
 
-    def writes_for(batch: DataFrame, warehouse: Warehouse) -> list[Write]:
+    def writes_for(batch: DataFrame, warehouse: Warehouse, scratch: Scratch) -> list[Write]:
         arrived = attendance.presence_totals(
             batch, monday_of(F.col("action_time")).alias("week_start")
         )
