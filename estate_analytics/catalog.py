@@ -6,7 +6,7 @@ from importlib import resources
 
 from pyspark.sql import DataFrame
 
-from estate_analytics.jobs import cascade, feeds, loading, maintenance, staff
+from estate_analytics.jobs import cascade, feeds, loading, maintenance, records, staff
 from estate_analytics.plans import (
     asking_prices,
     audits,
@@ -19,15 +19,15 @@ from estate_analytics.plans import (
     supply,
     working_time,
 )
-from estate_analytics.streaming import changes, swipes
+from estate_analytics.streaming import changes, rules, swipes
 
 Query = Callable[..., DataFrame]
 
 REPORTS = (
     search, supply, asking_prices, ratings, sales, market, realtors, working_time, finance, audits
 )
-JOBS = (loading, maintenance, feeds, staff, cascade)
-STREAMS = (changes, swipes)
+JOBS = (loading, maintenance, feeds, records, staff, cascade)
+STREAMS = (changes, rules, swipes)
 
 QUERIES: dict[str, Query] = {
     name: function
