@@ -10,8 +10,15 @@ from estate_analytics import defaults
 from estate_analytics.functions.dates import ONE_DAY, Period
 from estate_analytics.functions.money import unit_price
 from estate_analytics.functions.numeric import percent_change
-from estate_analytics.operators.joins import attach_listing, per_listing, with_listing
+from estate_analytics.operators.joins import (
+    attach,
+    attach_listing,
+    keyed,
+    per_listing,
+    with_listing,
+)
 from estate_analytics.operators.lookups import names_of, where_known, where_named, with_names
+from estate_analytics.operators.repeat_sales import fit_index, resale_pairs
 from estate_analytics.operators.summaries import (
     deal_totals,
     pooled_mean_rate,
@@ -242,3 +249,16 @@ def monthly_inventory(
         "on_market",
         F.try_divide(waited, "on_market").alias("mean_days_waiting"),
     )
+
+
+def repeat_sales_index(spark: SparkSession, source: Source) -> DataFrame:
+    """Each district's price level over the years, from resales of the same listings alone.
+
+    Unlike a mean price, it does not move when other kinds of property happen to sell. The index is
+    100 in the ``base_year``, and ``pair_count`` tells how many resales a year's figure rests on.
+    """
+    tables = open_tables(spark, source)
+    located = where_known(tables.listings, tables.lookups, "district")
+    districts = keyed(located, "object_id", "district_id")
+    pairs = resale_pairs(tables.deals)
+    return fit_index(attach(pairs, districts, ["object_id"], "inner", sample_from=tables.deals))

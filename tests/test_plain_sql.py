@@ -60,6 +60,7 @@ def test_queries_without_sql_are_those_that_have_tests_of_their_own():
         "market_reach_estimates",
         "monthly_inventory",
         "remeasure_rooms",
+        "repeat_sales_index",
         "reprice_with_history",
         "roll_over_staff_month",
         "unit_price_quantiles",

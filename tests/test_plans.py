@@ -26,6 +26,8 @@ MEET_HOT_KEYS = [
     "avg_rating_sold_by",
     "daily_timesheets",
     "district_market_report",
+    "keep_bonus_ledger",
+    "keep_listing_versions",
     "load_deal_files",
     "max_flat_price_gap",
     "migrate_legacy_listings",
@@ -35,7 +37,10 @@ MEET_HOT_KEYS = [
     "process_deal_changes",
     "reject_low_rated_sales",
     "room_area_ratio",
+    "run_checked_script",
     "stream_rating_intake",
+    "stream_sale_rules",
+    "stream_sales_as_of",
 ]
 
 
@@ -90,6 +95,7 @@ def test_only_district_means_are_shuffled_to_find_cheap_listings(spark, awkward)
         "unit_price_vs_district",
         "check_integrity",
         "load_listing_files",
+        "purge_with_dependents",
     ],
 )
 def test_beyond_the_size_limits_nothing_is_broadcast(spark, awkward, monkeypatch, name):
