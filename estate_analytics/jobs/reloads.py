@@ -26,10 +26,9 @@ def reload_tables(
     """Make each stored table equal its reload, by writing only the differences, and return those.
 
     A table is compared by the columns that ``keys`` gives it, else by its ``id``, else without a
-    key. Stored columns that a reload lacks are not compared and keep their values; a table without
-    a key that loses rows gives them up. The changes, as ``operators.differences`` describes them,
-    also continue a feed such as ``listing_reloads``. All is published at once, and a reload that
-    changes nothing publishes nothing.
+    key. Stored columns that a reload lacks are not compared and keep their values. The changes, as
+    ``operators.differences`` describes them, also continue a feed such as ``listing_reloads``. All
+    is published at once, and a reload that changes nothing publishes nothing.
     """
 
     def capture(table: str, reload: DataFrame) -> tuple[DataFrame, list[Write]]:
@@ -41,8 +40,7 @@ def reload_tables(
         changes = checkpointed(changes_between(stored, reload, key))
         if changes.isEmpty():
             return changes, []
-        compared = stored if key else stored.select(*reload.columns)
-        applied = Captured(changes, key).applied_to(table, compared)
+        applied = Captured(changes, key).applied_to(table, stored)
         return changes, [applied, logged(warehouse, table, "reloads", changes, at, actor)]
 
     captured = side_by_side(warehouse.folder.spark, capture, reloads, reloads.values())

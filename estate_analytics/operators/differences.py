@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from estate_analytics.functions.conditions import all_that_apply, any_of, first_that_applies
 from estate_analytics.operators.feeds import DELETE, DELETED, INSERT, UPDATE, op_is
 from estate_analytics.operators.joins import attach, broadcast_if_few
+from estate_analytics.operators.ordering import sum_before, with_running
+from estate_analytics.sources.scratch import checkpointed
 
 NAMES = "array<string>"
 COPIES_PER_BLOCK = 10_000
@@ -69,18 +71,24 @@ def rows_inserted_by(changes: DataFrame, key: Sequence[str] = ()) -> DataFrame:
 def replay(changes: DataFrame, table: DataFrame, key: Sequence[str] = ()) -> DataFrame:
     """A table after the changes of one comparison. Few changes do not make it shuffle.
 
-    Without a key, a deletion takes only rows that are null in the columns that the feed lacks.
+    Without a key, a deletion first takes rows that are null in the columns that the feed lacks.
     """
     if key:
         untouched = table.join(broadcast_if_few(changes.select(*key)), list(key), "left_anti")
         left = rows_left_by(changes, table, key).where(~F.col(DELETED)).drop(DELETED)
         return left.unionByName(untouched)
     deleted = _side(changes.where(op_is(DELETE)), "old").withColumnRenamed("copies", "_gone")
-    losses = broadcast_if_few(table.limit(0).unionByName(deleted, allowMissingColumns=True))
-    marked = attach(table, losses, table.columns, nulls_match=True)
-    remaining = (F.count("*") - F.max("_gone")).alias("_left")
-    thinned = marked.where(F.isnotnull("_gone")).groupBy(*table.columns).agg(remaining)
-    kept = marked.where(F.isnull("_gone")).drop("_gone").union(repeated(thinned, "_left"))
+    values = _values_in(changes)
+    marked = attach(table, broadcast_if_few(deleted), values, nulls_match=True)
+    kinds = marked.where(F.isnotnull("_gone")).groupBy(*marked.columns)
+    kinds, ahead = kinds.agg(F.count("*").alias("_copies")), F.lit(0)
+    if others := table.drop(*values).columns:
+        earlier = sum_before(F.col("_copies"))
+        kinds = with_running(checkpointed(kinds), values, others, _ahead=earlier)
+        ahead = F.zeroifnull("_ahead")
+    left = F.col("_copies") - F.greatest(F.col("_gone") - ahead, F.lit(0))
+    thinned = repeated(kinds.select(*table.columns, left.alias("_left")), "_left")
+    kept = marked.where(F.isnull("_gone")).drop("_gone").union(thinned)
     return kept.unionByName(rows_inserted_by(changes), allowMissingColumns=True)
 
 

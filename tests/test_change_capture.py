@@ -154,6 +154,9 @@ def test_a_keyless_row_leaves_with_its_source_but_a_jobs_equal_row_stays(spark,
     rooms = rows_of(Warehouse(spark, folder, target).listing_rooms, "square", "request_seq")
 
     assert_same_rows(rooms, [(9.0, None), (9.0, 7), (None, None)])
+    reload = {"listing_rooms": frame(spark, "object_id long, square double", (1, 9.0))}
+    reload_tables(Warehouse(spark, folder, target), reload)
+    assert rows_of(stored(spark, target, "listing_rooms"), "square", "request_seq") == [(9.0, 7)]
 
 
 def test_a_source_that_breaks_its_key_is_followed_and_reported(spark, awkward_rows, source, target):
