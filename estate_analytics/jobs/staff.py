@@ -146,6 +146,7 @@ def post_commission_pay(
     Every call posts again. A scheduler that retries should pass a ``posting_id``, which posts once.
     """
     warehouse = Warehouse(spark, source, target)
+    marks = {f"posting {posting_id}": True} if posting_id else {}
     posting_id = posting_id or uuid.uuid4().hex
     realtors = warehouse.realtors.where(equals_if_given(s_name=surname))
     pay = pay_per_surname(warehouse.during("deals", Period(start, end)), realtors, rate, fixed)
@@ -157,6 +158,7 @@ def post_commission_pay(
     )
     typed = conform_schema(postings, "salary_postings")
     stamped = typed.withColumn("posting_id", F.lit(posting_id))
-    warehouse.publish(Append("salary_postings", stamped, label=posting_id))
+    if warehouse.folder.marks.keys().isdisjoint(marks):
+        warehouse.publish(Append("salary_postings", stamped), marks=marks)
     is_new = holds(F.col("posting_id") == posting_id).alias("is_new")
     return warehouse.salary_postings.select(*SCHEMAS["salary_postings"].names, is_new)
