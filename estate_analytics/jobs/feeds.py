@@ -5,6 +5,7 @@ A run applies what earlier runs have not, in as many separately published ``incr
 """
 
 from decimal import Decimal
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -110,6 +111,7 @@ def process_deal_changes(
     ``sale_bonus_ledger`` says why an accepted change moved no bonus, as for an absurd price.
     """
     warehouse = Warehouse(spark, source, target)
+    warehouse.expect_changes("listings", "deals")
     with Scratch(spark) as scratch:
         ledger = Ledger(warehouse, "deal_verdicts", "object_id", scratch)
         feed = row_changes(warehouse.deal_changes)
@@ -117,15 +119,13 @@ def process_deal_changes(
             judged, earlier = effects.judge_sales(warehouse, ledger, changes, scratch)
             screened = split_by_verdict(judged.select(*feed.columns, "verdict"))
             accepted, rejected = screened.checked(strict)
-            statuses = deal_rules.sync_listing_status(
-                warehouse.listings, accepted, newer_only=False
-            )
-            warehouse.publish(
-                Upsert("listings", statuses),
-                *effects.sale_writes(warehouse, judged, earlier, scratch),
-                *restated("rejected_deal_changes", rejected, earlier),
-                *restated(ledger.name, judged, earlier),
+            writes = warehouse.prepared(
+                partial(effects.status_writes, warehouse, accepted),
+                partial(effects.sale_writes, warehouse, judged, earlier, scratch),
+                partial(restated, "rejected_deal_changes", rejected, earlier),
+                partial(restated, ledger.name, judged, earlier),
             )
+            warehouse.publish(*writes)
     return warehouse.table(ledger.name).select("seq", "op", "deal_id", "verdict", "price_warning")
 
 
@@ -139,6 +139,7 @@ def admit_room_requests(
 ) -> DataFrame:
     """Add requested rooms to their listings while they fit, and return the verdict on each."""
     warehouse = Warehouse(spark, source, target)
+    warehouse.expect_changes("listing_rooms")
     with Scratch(spark) as scratch:
         ledger = Ledger(warehouse, effects.ROOM_LEDGER, "object_id", scratch)
         feed = warehouse.room_requests

@@ -28,6 +28,7 @@ def _quarantine(rejected: DataFrame) -> Append:
 def _load(spark: SparkSession, table: str, warehouse: Warehouse, strict: bool) -> DataFrame:
     """Append a table's good lines, quarantine the others, and return the log of all its lines."""
     log = f"{table}_load_log"
+    warehouse.expect_changes(table)
     with Scratch(spark) as scratch:
         judged = scratch.keep(judge_lines(_unseen_lines(warehouse, table, log), table, warehouse))
         accepted, rejected = split_by_verdict(judged, LOADED).checked(strict)

@@ -5,7 +5,7 @@ are columns or SQL expressions.
 """
 
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import partial, reduce
 from typing import NamedTuple
 
@@ -20,7 +20,7 @@ from estate_analytics.operators.dependents import cascade
 from estate_analytics.operators.mutations import Expression, as_column, row_id
 from estate_analytics.sources.schemas import LONG, TEXT, schema_of
 from estate_analytics.sources.scratch import Scratch
-from estate_analytics.sources.snapshots import Append, Replace, Write, empty_table
+from estate_analytics.sources.snapshots import Append, Write, empty_table
 from estate_analytics.sources.tables import Tables, Years
 from estate_analytics.sources.warehouse import Warehouse
 
@@ -32,27 +32,34 @@ class _Draft(Tables):
 
     def __init__(self, warehouse: Warehouse, scratch: Scratch):
         self.warehouse, self.keep = warehouse, scratch.keep
-        self._changed: dict[str, DataFrame] = {}
-        self._only_added: dict[str, list[DataFrame]] = {}
+        self._outcomes: dict[str, list[Checked]] = {}
+        self._rewritten: set[str] = set()
 
     def __contains__(self, name: str) -> bool:
-        return name in self._changed or name in self.warehouse
+        return name in self.warehouse
 
     def _read(self, name: str, years: Years) -> DataFrame:
-        return self._changed[name] if name in self._changed else self.warehouse.table(name, years)
+        if name in self._outcomes:
+            return self._outcomes[name][-1].table()
+        return self.warehouse.table(name, years)
 
     def take(self, name: str, outcome: Checked, only_adds: bool) -> None:
         if not only_adds:
-            self._only_added.pop(name, None)
-        elif name in self._only_added or (name in self.warehouse and name not in self._changed):
-            self._only_added.setdefault(name, [outcome.kept.limit(0)]).append(outcome.written)
-        self._changed[name] = outcome.table()
+            self._rewritten.add(name)
+        self._outcomes.setdefault(name, []).append(outcome)
 
-    def writes(self) -> Iterator[Write]:
+    def write_of(self, name: str) -> Write:
+        """All that the statements have done to a table, as one write."""
+        outcomes = self._outcomes[name]
         stack = partial(DataFrame.unionByName, allowMissingColumns=True)
-        for name, rows in self._changed.items():
-            added = self._only_added.get(name)
-            yield Append(name, reduce(stack, added)) if added else Replace(name, rows)
+        if name in self._rewritten:
+            touched = reduce(stack, [outcome.screened().accepted for outcome in outcomes])
+            return self.warehouse.rewrite(name, self.table(name), touched)
+        added = [outcome.written for outcome in outcomes]
+        return Append(name, reduce(stack, added, self.table(name).limit(0)))
+
+    def writes(self) -> list[Write]:
+        return list(map(self.write_of, self._outcomes))
 
 
 class Insert(NamedTuple):

@@ -1,7 +1,7 @@
 """A Spark session with the settings that suit this library, and several jobs in it at once."""
 
 from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor, wait
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -33,11 +33,16 @@ def build_session(
     return builder.config(map={**SETTINGS, **(overrides or {})}).getOrCreate()
 
 
+def in_background(spark: SparkSession, function: Callable, *arguments: object) -> Future:
+    """Start a function that runs Spark jobs, so that the caller can run others meanwhile."""
+    pool = ThreadPoolExecutor(1)
+    call = pool.submit(inheritable_thread_target(spark)(function), *arguments)
+    pool.shutdown(wait=False)
+    return call
+
+
 def side_by_side(spark: SparkSession, function: Callable, *arguments: Iterable) -> list:
     """Like ``map``, for a function that runs Spark jobs which do not depend on each other."""
-    with ThreadPoolExecutor() as pool:
-        calls = [
-            pool.submit(inheritable_thread_target(spark)(function), *each)
-            for each in zip(*arguments)
-        ]
+    calls = [in_background(spark, function, *each) for each in zip(*arguments)]
+    wait(calls)
     return [call.result() for call in calls]

@@ -31,7 +31,7 @@ class ConcurrentPublishError(RuntimeError):
     """Another job published to the same folder first. Running again builds on its result."""
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Replace:
     """The rows become the whole table."""
 
@@ -39,7 +39,7 @@ class Replace:
     rows: DataFrame
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Append:
     """The rows join the table. They take the place of an earlier append with the same label."""
 
@@ -48,7 +48,7 @@ class Append:
     label: str | None = None
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Upsert:
     """The rows replace those with their keys. One whose ``DELETED`` column is true only removes.
 
@@ -107,6 +107,7 @@ class SnapshotFolder:
         self.version = self._latest_version()
         self.marks: dict[str, object] = {}
         self._tables: dict[str, _Table] = {}
+        self._saved_ahead: dict[Write, str] = {}
         if self.version:
             snapshot = json.loads(files.read_text(spark, self._snapshot_file(self.version)))
             self.marks = snapshot["marks"]
@@ -128,6 +129,10 @@ class SnapshotFolder:
         """A text that changes whenever a table is written."""
         return hashlib.sha256(json.dumps(asdict(self._tables[name])).encode()).hexdigest()
 
+    def save_ahead(self, *writes: Write) -> None:
+        """Run writes now that a later ``publish`` is to be given. Until then nobody sees them."""
+        self._saved_ahead.update(zip(writes, side_by_side(self.spark, self._save, writes)))
+
     def publish(self, *writes: Write, marks: Mapping[str, object] | None = None) -> None:
         """Run the writes side by side, then make them all visible in one step."""
         saved: dict[str, list[tuple[Write, str]]] = {}
@@ -165,6 +170,8 @@ class SnapshotFolder:
 
     def _save(self, write: Write) -> str:
         """Put a write's rows into a new folder."""
+        if write in self._saved_ahead:
+            return self._saved_ahead.pop(write)
         folder, year = f"part=v{self.version + 1}-{uuid.uuid4().hex}", year_of(write.table)
         writer = write.rows.write
         if year is not None and not isinstance(write, Upsert):

@@ -1,7 +1,9 @@
 """The tables that a job works on: its inputs, overlaid with what jobs have stored so far."""
 
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from functools import reduce
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future
+from functools import partial, reduce
+from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,13 +11,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from estate_analytics.operators import differences
-from estate_analytics.operators.feeds import INSERT, op_is
+from estate_analytics.operators.feeds import DELETED, INSERT, op_is
 from estate_analytics.operators.joins import relevant_to
 from estate_analytics.operators.ordering import number_rows
+from estate_analytics.session import in_background, side_by_side
 from estate_analytics.sources.schemas import FEEDS, SCHEMAS, STATE_TABLES, key_of
 from estate_analytics.sources.scratch import checkpointed, new_folder
 from estate_analytics.sources.serials import ISSUED_IDS, Renumbered, with_block
 from estate_analytics.sources.snapshots import (
+    MAX_PATCH_ROWS,
     Append,
     Replace,
     SnapshotFolder,
@@ -60,6 +64,7 @@ class Warehouse(Tables):
         self.inputs = Renumbered(inputs, self.folder) if self._follows else inputs
         self._issued = dict(self.folder.marks.get(ISSUED_IDS, {}))
         self._drifts: dict[str, Captured | None] = {}
+        self._copies: dict[str, Future] = {}
 
     def __contains__(self, name: str) -> bool:
         return name in self.folder or name in self.inputs
@@ -108,6 +113,37 @@ class Warehouse(Tables):
             self._issued[name] = with_block(blocks, highest + 1, highest + count)
         return numbered
 
+    def rewrite(self, name: str, rows: DataFrame, touched: DataFrame) -> Write:
+        """The write that makes a table hold ``rows``, which differ from it only in ``touched`` ids.
+
+        A few ids of a stored table are patched. Anything else replaces the table.
+        """
+        if name not in self.folder or "id" not in rows.columns:
+            return Replace(name, rows)
+        count, with_id = touched.agg(F.count("*"), F.count("id")).first()
+        if count > min(with_id, MAX_PATCH_ROWS):
+            return Replace(name, rows)
+        ids = touched.select("id").distinct()
+        left = rows.join(F.broadcast(ids), "id", "left_semi").withColumn(DELETED, F.lit(False))
+        return Upsert(name, ids.join(left, "id", "left").fillna({DELETED: True}))
+
+    def expect_changes(self, *names: str) -> None:
+        """Start copying the tables that the target lacks, while a job works out its changes."""
+        for name in names:
+            if name not in self.folder and name in self.inputs:
+                copy = partial(self._first_intake, name)
+                self._copies[name] = in_background(self.folder.spark, self.prepared, copy)
+
+    def prepared(self, *parts: Callable[[], Sequence[Write]]) -> list[Write]:
+        """The writes of a job's independent parts, worked out and saved side by side."""
+
+        def prepare(part: Callable[[], Sequence[Write]]) -> Sequence[Write]:
+            writes = part()
+            self.folder.save_ahead(*writes)
+            return writes
+
+        return list(chain.from_iterable(side_by_side(self.folder.spark, prepare, parts)))
+
     def publish(self, *writes: Write, marks: Mapping[str, object] | None = None) -> None:
         """Publish the writes together, each state table first brought level with the source."""
         replaced = {write.table for write in writes if isinstance(write, Replace)}
@@ -128,9 +164,10 @@ class Warehouse(Tables):
 
     def _used_ids(self, name: str, current: DataFrame | None) -> Iterator[DataFrame]:
         """The source still knows the rows that jobs have deleted or refused by their ids."""
+        is_source = current is None and name not in self.folder
         current = self.table(name) if current is None else current
         yield current.select("id")
-        if name in self.inputs:
+        if name in self.inputs and not is_source:
             yield self.inputs.table(name).select("id")
         if name in FEEDS and "last_seq" in current.columns and FEEDS[name].table in self.inputs:
             yield self.inputs.table(FEEDS[name].table).where(op_is(INSERT)).select(FEEDS[name].key)
@@ -138,14 +175,19 @@ class Warehouse(Tables):
     def _intake(self, name: str, is_replaced: bool) -> Iterator[Write]:
         """Store and record what is new in the source. A replacement has been derived from it."""
         if name not in self.folder:
-            yield Append(_taken_in(name), self._as_sent(name))
-            if not is_replaced:
-                yield Append(name, self.inputs.table(name))
+            started = self._copies.pop(name, None)
+            record, rows = started.result() if started else self._first_intake(name)
+            yield from [record] if is_replaced else [record, rows]
         elif drift := self._drift(name):
             yield drift.applied_to(_taken_in(name), self.folder.read(_taken_in(name)))
             if not is_replaced:
                 yield drift.applied_to(name, self.folder.read(name))
 
+    def _first_intake(self, name: str) -> list[Write]:
+        # The files' revision is settled before they are read, so that no change can slip between.
+        self.inputs.revision(name)
+        return [Append(_taken_in(name), self._as_sent(name)), Append(name, self.inputs.table(name))]
+
     def _drift(self, name: str) -> Captured | None:
         """What the source has changed in a table since it was last taken in, if anything."""
         if not (self._follows and _taken_in(name) in self.folder and name in self.inputs):

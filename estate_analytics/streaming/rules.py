@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 
 from estate_analytics.jobs import effects
 from estate_analytics.jobs.backlog import Ledger, restated
-from estate_analytics.operators import bonuses, deal_rules, room_rules, sale_checks
+from estate_analytics.operators import bonuses, room_rules, sale_checks
 from estate_analytics.operators.feeds import row_changes
 from estate_analytics.operators.joins import with_listing
 from estate_analytics.operators.screening import is_accepted, split_by_verdict
 from estate_analytics.operators.summaries import room_totals
 from estate_analytics.sources.schemas import SCHEMAS
 from estate_analytics.sources.scratch import Scratch
-from estate_analytics.sources.snapshots import Append, Upsert, Write
+from estate_analytics.sources.snapshots import Append, Write
 from estate_analytics.sources.warehouse import Warehouse
 from estate_analytics.streaming import room_state
 from estate_analytics.streaming.runner import CATCH_UP, Folder, Follower, Pace
@@ -40,13 +40,12 @@ def stream_sale_rules(
         changes = scratch.keep(warehouse.not_yet_in(ledger.name, batch))
         judged, earlier = effects.judge_sales(warehouse, ledger, changes, scratch)
         accepted, rejected = split_by_verdict(judged.select(*batch.columns, "verdict"))
-        statuses = deal_rules.sync_listing_status(warehouse.listings, accepted, newer_only=False)
-        return [
-            Upsert("listings", statuses),
-            *effects.running_bonus_writes(warehouse, judged, earlier, scratch),
-            *restated("rejected_sales", rejected, earlier),
-            *restated(ledger.name, judged, earlier),
-        ]
+        return warehouse.prepared(
+            partial(effects.status_writes, warehouse, accepted),
+            partial(effects.running_bonus_writes, warehouse, judged, earlier, scratch),
+            partial(restated, "rejected_sales", rejected, earlier),
+            partial(restated, ledger.name, judged, earlier),
+        )
 
     follower = Follower(spark, source, target, pace)
     changes = row_changes(follower.read("deal_changes"))

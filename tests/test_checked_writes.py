@@ -149,6 +149,24 @@ def test_single_updates_and_deletes_keep_the_rules_too(spark, agency, target):
     assert rows_of(stored(spark, target, "listing_deletions"), "object_id") == [(3,)]
 
 
+def test_a_script_that_touches_few_stored_rows_rewrites_no_file(spark, source, target):
+    folder = source(deals=[*numbered({}, {}, {}), {"id": 2, "cost": 9.0}])
+    run_statements(Warehouse(spark, folder, target), [Delete("deals", "id = 3")])
+    before = set(stored(spark, target, "deals").inputFiles())
+    script = [
+        Delete("deals", "id = 2 AND cost IS NULL"),
+        Insert("deals", frame(spark, "cost double", (4.0,), (5.0,))),
+        Update("deals", "id = 4", {"cost": "cost * 2"}),
+        Delete("deals", "id IN (1, 5)"),
+    ]
+
+    run_statements(Warehouse(spark, folder, target), script)
+
+    deals = stored(spark, target, "deals")
+    assert sorted(rows_of(deals, "id", "cost")) == [(2, 9.0), (4, 8.0)]
+    assert before < set(deals.inputFiles())
+
+
 def test_a_purge_logs_every_removed_row_and_leaves_no_new_orphan(spark, awkward, target):
     maintenance.purge_with_dependents(spark, awkward, target=target)
 
