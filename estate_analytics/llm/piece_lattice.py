@@ -11,8 +11,14 @@ merging greedily arrives at.
 
 A single character costs no merge and is always possible, so it needs no edge: a path may skip
 characters, which get their ids once it has won. That nearly halves the lattice.
+
+Words of any length take this one way. Their substrings are cut from short windows, and every so
+many edges the fold forgets the places that no later edge can start from and sets aside what all
+remaining paths agree on. So the work grows in proportion to a word's length.
 """
 
+from collections import defaultdict
+from collections.abc import Callable
 from functools import cached_property
 from pathlib import Path
 
@@ -29,11 +35,14 @@ SPACE_MARK = "▁"
 PROBE = " Two  ﬁne\tlines\n"
 
 # Edges and paths are flat lists of numbers. A merge is its rank, its place in the word, and which
-# better merges it sets off. A piece is its end, its start and its id, and sorts after every merge.
-RANK_BITS, PLACE_BITS, CHAIN_BITS = 22, 16, 24
+# better merges it sets off. A piece is its end, its size and its id, and sorts after every merge.
+# A place has the bits of any string's length.
+RANK_BITS, PLACE_BITS, CHAIN_BITS = 20, 31, 11
 PIECE = 1 << RANK_BITS + PLACE_BITS + CHAIN_BITS
-ID_BITS = 20
+SIZE_BITS, ID_BITS = 11, 20
 NO_ID = 2**ID_BITS - 1
+WINDOW = 64
+EDGES_PER_STRETCH = 128
 
 # Where three bytes occur in some piece: at its start, at its end, after its start, before its end.
 STARTS, ENDS, NOT_FIRST, NOT_LAST = 1, 2, 4, 8
@@ -60,7 +69,7 @@ class PieceModel:
         self._ranks = dict(zip(self.ids, ranks[1].tolist()))
 
         unchanged = library.normalize(PROBE) == f" {PROBE}".replace(" ", SPACE_MARK)
-        small = len(library) < 1 << ID_BITS
+        small = len(library) < 1 << ID_BITS and self.longest_piece < 1 << SIZE_BITS
         if not (small and unchanged and library.is_byte(self.first_byte_id) and _is_bpe(library)):
             raise ValueError(f"{path} is not a BPE model with byte fallback and no normalisation")
 
@@ -80,12 +89,16 @@ class PieceModel:
     def table(self) -> pa.Table:
         """Each ``piece`` that merges can build, with its ``id`` and those ``merges``, ascending."""
         built = {piece: chains for piece in self.ids if (chains := self._chains(piece))}
-        followers = {_followers(chain) for chains in built.values() for chain in chains}
-        numbers = {each: number for number, each in enumerate(sorted(followers))}
+        kinds = {(chain[0][0], _followers(chain)) for chains in built.values() for chain in chains}
+        numbers = defaultdict(dict)
+        for rank, followers in sorted(kinds):
+            numbers[rank][followers] = len(numbers[rank])
+        if any(len(each) > 1 << CHAIN_BITS for each in numbers.values()):
+            raise ValueError("A merge of the model sets off too many different chains")
 
         def cost(chain: list[Merge]) -> int:
             rank, place = chain[0]
-            return (rank << PLACE_BITS | place) << CHAIN_BITS | numbers[_followers(chain)]
+            return (rank << PLACE_BITS | place) << CHAIN_BITS | numbers[rank][_followers(chain)]
 
         merges = [[cost(chain) for chain in chains] for chains in built.values()]
         ids = pa.array([self.ids[piece] for piece in built], pa.int32())
@@ -125,75 +138,127 @@ def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
     """Replace each row's ``word`` with its ``ids``. The other columns must tell the rows apart.
 
     Words are not empty. Nothing is shuffled if the rows are partitioned by some of those columns.
-    The work for a word grows with the square of its length.
+    A word's edges, a few for each character, are held in one task.
     """
     keys = [name for name in words.columns if name != "word"]
-    start, stop = F.col("start"), F.col("stop")
-    ends = words.withColumn("stop", F.explode(F.sequence(F.lit(1), F.length("word"))))
-    earliest, latest = (F.greatest(stop - size, F.lit(0)) for size in (model.longest_piece, 2))
-    spans = ends.withColumn("start", F.explode(F.sequence(earliest, latest)))
-    spans = spans.withColumn("piece", F.substring("word", start + 1, stop - start))
+    start, size = F.col("start"), F.col("size")
+    overlapping = f"(?s)(?=(.{{1,{WINDOW + model.longest_piece - 1}}})).{{1,{WINDOW}}}"
+    cut = F.posexplode(F.regexp_extract_all("word", F.lit(overlapping), 1))
+    windows = words.select(*keys, cut.alias("number", "window"))
+    starts = F.sequence(F.lit(0), F.least(F.length("window"), F.lit(WINDOW)) - 1)
+    # A window's first character matches nothing, and keeps a window without edges in sight.
+    least = F.least(start + 1, F.lit(2))
+    most = F.least(F.length("window") - start, F.lit(model.longest_piece))
+    spans = windows.withColumn("start", F.explode(starts)).where(least <= most)
+    spans = spans.withColumn("size", F.explode(F.sequence(least, most)))
+    spans = spans.withColumn("piece", F.substring("window", start + 1, size))
 
     # The model has fewer than 2**ID_BITS pieces.
     pieces = F.broadcast(words.sparkSession.createDataFrame(model.table))
-    # The span of a word's first character matches nothing, and keeps a word without edges in sight.
-    edges = spans.join(pieces, "piece", "left").where(F.col("id").isNotNull() | (stop == 1))
-    lattices = edges.select(*keys, "word", _edge(model).alias("edge")).groupBy(*keys, "word")
-    path = _best_path(F.sort_array(F.collect_list("edge")))
-    # As the argument of a function, the path is found once and not for every piece.
-    ids = F.transform(F.array(path), lambda chosen: _ids_along(chosen, model))[0]
-    return lattices.agg(ids.alias("ids")).drop("word")
+    edges = spans.join(pieces, "piece", "left").where(F.col("id").isNotNull() | (size == 1))
+    text = F.when(size == 1, F.struct("number", "window")).alias("window")
+    lattices = edges.select(*keys, text, _edge(model).alias("edge")).groupBy(*keys).agg(
+        F.sort_array(F.collect_list("window"))["window"].alias("windows"),
+        F.sort_array(F.collect_list("edge")).alias("edges"),
+    )
+    ids = _once(_best_path(model), lambda path: _ids_along(path, model))
+    return lattices.select(*keys, ids.alias("ids"))
 
 
-def _piece(start: Column, stop: Column, piece_id: Column | int) -> Column:
-    places = F.shiftleft(stop.cast("long"), PLACE_BITS) + start
-    return PIECE + F.shiftleft(places, CHAIN_BITS) + piece_id
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """As the argument of a function, a value is worked out once however often it is used."""
+    return F.transform(F.array(value), use)[0]
 
 
-def _start(piece: Column) -> Column:
-    return F.shiftright(piece, CHAIN_BITS).bitwiseAND(2**PLACE_BITS - 1).cast("int")
+def _piece(start: Column, size: Column, piece_id: Column | int) -> Column:
+    span = F.shiftleft(start.cast("long") + size, SIZE_BITS) + size
+    return PIECE + F.shiftleft(span, ID_BITS) + piece_id
 
 
 def _stop(piece: Column) -> Column:
-    return _start(F.shiftright(piece, PLACE_BITS))
+    return F.shiftright(piece - PIECE, SIZE_BITS + ID_BITS).cast("int")
+
+
+def _start(piece: Column) -> Column:
+    return _stop(piece) - F.shiftright(piece, ID_BITS).bitwiseAND(2**SIZE_BITS - 1).cast("int")
 
 
 def _edge(model: PieceModel) -> Column:
     """A piece and then its merges, placed in the word; null for a span that is no piece."""
-    shift = F.shiftleft(F.col("start").cast("long"), CHAIN_BITS)
+    place = (F.col("number") * WINDOW + F.col("start")).cast("long")
+    shift = F.shiftleft(place, CHAIN_BITS)
     # Spelled out, this array is compiled, where ``transform`` would be interpreted.
     merges = [F.get("merges", at) + shift for at in range(model.longest_piece - 1)]
-    piece = _piece(F.col("start"), F.col("stop"), F.col("id"))
+    piece = _piece(place, F.col("size"), F.col("id"))
     edge = F.slice(F.array(piece, *merges), 1, F.size("merges") + 1)
     return F.when(F.col("id").isNotNull(), edge)
 
 
-def _best_path(edges: Column) -> Column:
-    """Fold edges, in the order of their ends, into the best path to each place in the word.
+def _best_path(model: PieceModel) -> Column:
+    """Fold a word's ``edges``, in the order of their ends, into the best path to each place.
 
-    The last path listed also serves all later places. The result is the pieces of the best path to
-    the end, closed by one that lies beyond the word and has no id.
+    The state lists the ``paths`` to the places from a ``base`` on, without what is ``settled``. The
+    last path also serves all later places. The result is the pieces of the best path to the end,
+    closed by one that lies beyond the word and has no id.
     """
+    length = (F.size("windows") - 1) * WINDOW + F.length(F.element_at("windows", -1))
+    closing = _piece(length, F.lit(1), NO_ID)
+
+    def state_of(base: Column, paths: Column, settled: Column) -> Column:
+        return F.struct(base.alias("base"), paths.alias("paths"), settled.alias("settled"))
+
+    def pieces_in(path: Column) -> Column:
+        return F.filter(path, lambda number: number >= PIECE)
 
-    def relax(paths: Column, edge: Column) -> Column:
-        last, stop = F.element_at(paths, -1), _stop(edge[0])
-        path = F.sort_array(F.concat(F.coalesce(F.get(paths, _start(edge[0])), last), edge))
-        skipped = F.array_repeat(last, stop - F.size(paths))
-        improved = F.concat(F.slice(paths, 1, stop), skipped, F.array(path))
-        return F.when(path < last, improved).otherwise(paths)
+    def relax_stretch(state: Column, first: Column) -> Column:
+        def relax(paths: Column, edge: Column) -> Column:
+            last, stop = F.element_at(paths, -1), _stop(edge[0]) - state.base
+            before = F.coalesce(F.get(paths, _start(edge[0]) - state.base), last)
+            path = F.sort_array(F.concat(before, edge))
+            skipped = F.array_repeat(last, stop - F.size(paths))
+            improved = F.concat(F.slice(paths, 1, stop), skipped, F.array(path))
+            return F.when(path < last, improved).otherwise(paths)
 
-    closing = _piece(F.length("word"), F.length("word") + 1, NO_ID)
-    paths = F.aggregate(edges, F.array(F.array(closing)).cast("array<array<long>>"), relax)
-    return F.filter(F.element_at(paths, -1), lambda number: number >= PIECE)
+        stretch = F.slice("edges", first + 1, EDGES_PER_STRETCH)
+        return state_of(state.base, F.aggregate(stretch, state.paths, relax), state.settled)
+
+    def forget(state: Column) -> Column:
+        """Keep the last places only. What all their paths hold cannot decide between them."""
+        dropped = F.greatest(F.size(state.paths) - model.longest_piece - 1, F.lit(0))
+        live = F.slice(state.paths, dropped + 1, model.longest_piece + 1)
+
+        def set_aside(agreed: Column) -> Column:
+            rests = F.transform(live, lambda path: F.array_except(path, agreed))
+            return state_of(state.base + dropped, rests, F.concat(state.settled, pieces_in(agreed)))
+
+        agreed = F.aggregate(live, live[0], lambda some, path: F.array_intersect(some, path))
+        return _once(F.array_remove(agreed, closing), set_aside)
+
+    def cross(state: Column, first: Column) -> Column:
+        trimmed = F.when(first == 0, state).otherwise(forget(state))
+        return _once(trimmed, lambda state: relax_stretch(state, first))
+
+    def finish(state: Column) -> Column:
+        return F.sort_array(F.concat(state.settled, pieces_in(F.element_at(state.paths, -1))))
+
+    start = state_of(F.lit(0), F.array(F.array(closing)), F.array()).cast(
+        "struct<base: int, paths: array<array<long>>, settled: array<long>>"
+    )
+    firsts = F.sequence(F.lit(0), F.size("edges"), F.lit(EDGES_PER_STRETCH))
+    return F.aggregate(firsts, start, cross, finish)
 
 
 def _ids_along(path: Column, model: PieceModel) -> Column:
     """The ids of a path's pieces, and of the characters that it skips."""
 
+    def character(place: Column) -> Column:
+        window = F.col("windows")[(place / WINDOW).cast("int")]
+        return F.substring(window, place % WINDOW + 1, 1)
+
     def up_to(piece: Column, at: Column) -> Column:
         covered = F.coalesce(_stop(F.get(path, at - 1)), F.lit(0))
-        places = F.sequence(covered + 1, _start(piece))
-        skipped = F.transform(places, lambda place: _alone(F.substring("word", place, 1), model))
+        places = F.sequence(covered, _start(piece) - 1)
+        skipped = F.transform(places, lambda place: _alone(character(place), model))
         own = F.array(piece.bitwiseAND(NO_ID).cast("int"))
         return F.when(covered == _start(piece), own).otherwise(F.concat(F.flatten(skipped), own))
 

@@ -42,15 +42,14 @@ from estate_analytics.llm.piece_lattice import (
 )
 from estate_analytics.llm.words import Words, hashes_of
 
-# The lattice takes words up to this size. The library encodes longer ones, in less than n² steps.
-LATTICE_BYTES = 256
+# Bounds the table of common words. A longer word goes through the lattice as a rare one.
+COMMON_WORD_BYTES = 256
 TEXT_BYTES_PER_TASK = 16 * 2**20
 WORDS_PER_TASK = 16_384
 SPARK_HASH_SEED = 42
-NONCHARACTER = "\U0010ffff"
 
 # The numbers of words in a draft.
-RARE, LONG, FIRST_COMMON = range(3)
+RARE, FIRST_COMMON = range(2)
 
 
 def encode_documents(
@@ -75,10 +74,7 @@ def encode_documents(
 
     sample = texts.sample(min(sample_bytes / size, 1.0), seed=0)
     shared = context.broadcast(_learn_common_words(sample, model, common_words, tasks))
-    fields = (
-        "key struct<doc_id: long, text_hash: long>, numbers binary, rare_words array<string>, "
-        "long_ids array<array<int>>"
-    )
+    fields = "key struct<doc_id: long, text_hash: long>, numbers binary, rare_words array<string>"
     drafts = map_batches(texts, lambda batch: shared.value.draft(batch), fields)
     # Neither use of the drafts may add a filter below this shuffle, or it would be run twice.
     drafts = drafts.where(F.col("key").isNotNull()).repartition(tasks, "key").dropDuplicates()
@@ -123,27 +119,21 @@ class _CommonWords(NamedTuple):
     hashed_entries: np.ndarray
 
     def draft(self, batch: pa.RecordBatch) -> Columns:
-        """Each document's words as numbers, its rare words, and the ids of its long words."""
+        """Each document's words as numbers, and its rare words."""
         words, numbers = self._number(batch["text"])
-        offsets, long_words = _chosen(words, numbers == LONG)
-        long_ids = [_encode_word(self.proto, word) for word in long_words.to_pylist()]
         return {
             "key": batch.select(["doc_id", "text_hash"]).to_struct_array(),
             "numbers": [squeeze(numbers[start:stop]) for start, stop in pairwise(words.offsets)],
             "rare_words": lists_from(*_chosen(words, numbers == RARE)),
-            "long_ids": lists_from(offsets, pa.array(long_ids, self.ids.type)),
         }
 
     def fill_in(self, batch: pa.RecordBatch) -> Columns:
         """Turn drafts, with the ids of their rare words, into the documents' ids."""
         drafts = [unsqueeze(draft.as_py()) for draft in batch["numbers"]]
         numbers = np.concatenate(drafts).astype(np.int64)
-        entries, tables = numbers - FIRST_COMMON, [self.ids]
-        for kind, column in ((RARE, "rare_ids"), (LONG, "long_ids")):
-            own = batch[column].flatten().cast(self.ids.type)
-            entries[numbers == kind] = sum(map(len, tables)) + np.arange(len(own))
-            tables.append(own)
-        per_word = pa.concat_arrays(tables).take(entries)
+        entries, rare = numbers - FIRST_COMMON, batch["rare_ids"].flatten().cast(self.ids.type)
+        entries[numbers == RARE] = len(self.ids) + np.arange(len(rare))
+        per_word = pa.concat_arrays([self.ids, rare]).take(entries)
         offsets = per_word.offsets.to_numpy()[offsets_of([len(draft) for draft in drafts])]
         ids, (doc_ids, hashes) = lists_from(offsets, per_word.values), batch["key"].flatten()
         texts = (_decode(self.proto, each.values).encode() for each in ids)
@@ -152,8 +142,7 @@ class _CommonWords(NamedTuple):
 
     def _number(self, texts: pa.Array) -> tuple[Words, np.ndarray]:
         words = split_between_pieces(texts, self.triple_roles)
-        is_long = pc.binary_length(words.vocabulary).to_numpy() > LATTICE_BYTES
-        numbers = np.where(is_long, LONG, RARE)
+        numbers = np.full(len(words.vocabulary), RARE)
         if len(self.words):
             places = self.hashes.searchsorted(hashes_of(words.vocabulary))
             entries = self.hashed_entries.take(places, mode="clip")
@@ -172,7 +161,7 @@ def _learn_common_words(
         return {"word": words.vocabulary, "count": np.bincount(words.codes)}
 
     counts = map_batches(sample, count, "word string, count long")
-    counts = counts.where(F.octet_length("word") <= LATTICE_BYTES)
+    counts = counts.where(F.octet_length("word") <= COMMON_WORD_BYTES)
     repeated = counts.groupBy("word").agg(F.sum("count").alias("count")).where("count > 1")
     commonest = repeated.orderBy(F.desc("count"), "word").limit(most)
     common = commonest.withColumn("entry", F.col("word"))
@@ -195,12 +184,6 @@ def _library(proto: bytes) -> SentencePieceProcessor:
     return SentencePieceProcessor(model_proto=proto)
 
 
-def _encode_word(proto: bytes, word: str) -> list[int]:
-    """A word's ids from the library, whose leading space a noncharacter keeps apart."""
-    library = _library(proto)
-    return library.encode(NONCHARACTER + word)[len(library.encode(NONCHARACTER)) :]
-
-
 @lru_cache(maxsize=1)
 def _surfaces(proto: bytes) -> pa.Array:
     """The bytes that each id stands for. Special ids get a byte that UTF-8 never has."""
