@@ -23,9 +23,13 @@ ENGLISH = {
     Symbol.INSULT: (
         "asshole bastard bitch cretin dumbass idiot idiots imbecile moron morons scumbag"
     ),
-    Symbol.HARM: "beat burn destroy die hurt kill murder punch rape shoot stab strangle",
+    Symbol.HARM: "beat burn destroy hurt kill murder punch rape shoot stab strangle",
+    Symbol.FATE: "die",
     Symbol.INTENT: "deserve deserves going gonna hope i'll shall should want we'll will",
-    Symbol.TARGET: "you you'll you're your yours yourself yourselves",
+    Symbol.INFINITIVE: "to",
+    Symbol.TARGET: "you you'll you're yourself yourselves",
+    Symbol.POSSESSIVE: "your yours",
+    Symbol.SPEAKER: "i we",
     Symbol.NEGATION: (
         "aren't cannot didn't don't hardly isn't never nobody not wasn't won't wouldn't"
     ),
@@ -64,7 +68,8 @@ class Lexicon:
 
     def triggers(self) -> set[str]:
         """Strings of which a clause must hold one to have any weight."""
-        heads = [word for word, role in self.roles.items() if role in (Symbol.INSULT, Symbol.HARM)]
+        attacks = Symbol.INSULT, Symbol.HARM, Symbol.FATE
+        heads = [word for word, role in self.roles.items() if role in attacks]
         return {*heads, *self.insults, *self.stems}
 
 

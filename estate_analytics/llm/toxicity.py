@@ -26,7 +26,9 @@ THRESHOLD = 0.7
 QUOTES, PAUSES = '"“”„«»', ",:()—"
 MARKS = dict.fromkeys(QUOTES, (Symbol.QUOTE, 1.0)) | dict.fromkeys(PAUSES, (Symbol.PAUSE, 1.0))
 TOKEN = re.compile(f"{WORD.pattern}|[{QUOTES}{PAUSES}]")
-QUOTE = re.compile(f"[{QUOTES}]")
+# A pair of marks whose first does not cling to a word, or else a stray mark as for inches.
+QUOTATION = re.compile(rf"[{QUOTES}](?:(?<!\w.)([^{QUOTES}]*)[{QUOTES}])?")
+PARAGRAPH_END = re.compile(r"\n\s*\n")
 CLAUSE_END = re.compile(r"[.!?;]+")
 
 # The curve without labels, and how firmly a fit is drawn towards it. Its terms are a constant, the
@@ -123,14 +125,15 @@ class _ClauseMatcher:
         self._triggers.make_automaton()
 
     def weigh(self, text: str) -> Iterator[float]:
-        """The clauses' weights. A quotation may span clauses, but ends with its line."""
+        """The clauses' weights. A quotation may span clauses, but ends with its paragraph."""
         lowered = text.lower().replace("’", "'")
-        for line in lowered.split("\n") if self._has_trigger(lowered) else ():
+        for paragraph in PARAGRAPH_END.split(lowered) if self._has_trigger(lowered) else ():
+            paired = QUOTATION.sub(lambda pair: f'"{pair[1]}"' if pair[1] else " ", paragraph)
             quotes = 0
-            for clause in CLAUSE_END.split(line):
+            for clause in CLAUSE_END.split(paired):
                 if self._has_trigger(clause):
                     yield weigh_clause(map(self._read, TOKEN.findall('"' * (quotes % 2) + clause)))
-                quotes += len(QUOTE.findall(clause))
+                quotes += clause.count('"')
 
     def _has_trigger(self, text: str) -> bool:
         return len(self._triggers) > 0 and any(self._triggers.iter(text))

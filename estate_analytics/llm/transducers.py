@@ -3,8 +3,8 @@
 Each reads a clause as symbols, writes one symbol for each, and multiplies a weight along its path.
 ``INSULTS`` and ``THREATS`` may mark a word as the head of an attack. ``NEGATION`` and
 ``REPORTED_SPEECH`` discount a head within their scope. ``TARGETS`` accepts only paths with exactly
-one head, and weighs them by whether the clause addresses someone. The weight of a clause is the sum
-over its accepted paths.
+one head, and weighs them by whether the attack is aimed at someone. The weight of a clause is the
+sum over its accepted paths.
 """
 
 from collections import defaultdict
@@ -15,26 +15,32 @@ from typing import NamedTuple, Self
 
 
 class Symbol(IntEnum):
-    """What a word or a mark does in a clause. Only transducers write the last two."""
+    """What a word or a mark does in a clause. Only transducers write the heads."""
 
     WORD = auto()
     INSULT = auto()
     HARM = auto()
+    FATE = auto()
     INTENT = auto()
+    INFINITIVE = auto()
     TARGET = auto()
+    POSSESSIVE = auto()
+    SPEAKER = auto()
     NEGATION = auto()
     REPORT = auto()
     QUOTE = auto()
     PAUSE = auto()
     INSULT_HEAD = auto()
     THREAT_HEAD = auto()
+    CURSE_HEAD = auto()
 
 
-HEADS = (Symbol.INSULT_HEAD, Symbol.THREAT_HEAD)
+HEADS = (Symbol.INSULT_HEAD, Symbol.THREAT_HEAD, Symbol.CURSE_HEAD)
 
 # Scopes in words, and weights relative to an insult that is aimed at nobody.
 INTENT_SCOPE = 4
 NEGATION_SCOPE = 3
+SPEAKER_SCOPE = 2
 NEGATED = 0.1
 REPORTED = 0.15
 ATTACK_WEIGHTS = {
@@ -42,6 +48,8 @@ ATTACK_WEIGHTS = {
     (Symbol.INSULT_HEAD, True): 3.0,
     (Symbol.THREAT_HEAD, False): 0.2,
     (Symbol.THREAT_HEAD, True): 4.0,
+    (Symbol.CURSE_HEAD, False): 0.2,
+    (Symbol.CURSE_HEAD, True): 4.0,
 }
 
 Arc = tuple[Hashable, Symbol, float]
@@ -84,38 +92,58 @@ def _scope_after(left: int, symbol: Symbol, opener: Symbol, length: int) -> int:
 
 
 def _threats(left: int, symbol: Symbol) -> Iterator[Arc]:
-    """A verb of harm is a threat only shortly after a word of intent."""
+    """A verb of harm is a threat, and a bad fate a curse, only shortly after a word of intent."""
     state = _scope_after(left, symbol, Symbol.INTENT, INTENT_SCOPE)
     yield state, symbol, 1.0
-    if symbol is Symbol.HARM and left:
-        yield state, Symbol.THREAT_HEAD, 1.0
+    if left and symbol in (Symbol.HARM, Symbol.FATE):
+        yield state, Symbol.THREAT_HEAD if symbol is Symbol.HARM else Symbol.CURSE_HEAD, 1.0
 
 
-def _negation(left: int, symbol: Symbol) -> Iterator[Arc]:
+def _negation(state: tuple[int, bool], symbol: Symbol) -> Iterator[Arc]:
+    """A negation ends with the verb that it governs, unless that verb only states an intent."""
+    left, reaches_infinitive = state
     weight = NEGATED if left and symbol in HEADS else 1.0
-    yield _scope_after(left, symbol, Symbol.NEGATION, NEGATION_SCOPE), symbol, weight
+    if symbol is Symbol.INFINITIVE and not reaches_infinitive:
+        left = 0
+    left = _scope_after(left, symbol, Symbol.NEGATION, NEGATION_SCOPE)
+    yield (left, symbol in (Symbol.INTENT, Symbol.NEGATION)), symbol, weight
 
 
-def _reported_speech(state: tuple[bool, bool], symbol: Symbol) -> Iterator[Arc]:
-    """Words are someone else's between quotation marks, and after a verb of saying."""
-    quoted, said = state
+def _reported_speech(state: tuple[bool, bool, int], symbol: Symbol) -> Iterator[Arc]:
+    """Words are someone else's between quotation marks, and after another's verb of saying."""
+    quoted, said, speaker = state
     weight = REPORTED if (quoted or said) and symbol in HEADS else 1.0
-    yield (quoted != (symbol is Symbol.QUOTE), said or symbol is Symbol.REPORT), symbol, weight
-
-
-def _targets(state: tuple[Symbol | None, bool], symbol: Symbol) -> Iterator[Arc]:
-    head, targeted = state
-    if symbol not in HEADS:
-        yield (head, targeted or symbol is Symbol.TARGET), symbol, 1.0
+    said = said or (symbol is Symbol.REPORT and not speaker)
+    speaker = _scope_after(speaker, symbol, Symbol.SPEAKER, SPEAKER_SCOPE)
+    yield (quoted != (symbol is Symbol.QUOTE), said, speaker), symbol, weight
+
+
+def _targets(state: tuple[Symbol | None, bool, bool], symbol: Symbol) -> Iterator[Arc]:
+    """A threat is aimed at its verb's object, a curse at its subject, and an insult at anyone.
+
+    The state is the head so far, whether it is aimed, and whether someone may yet be its aim: a
+    subject before the head, or the object right after it.
+    """
+    head, aimed, is_open = state
+    is_person = symbol is Symbol.TARGET
+    addressed = aimed or is_person or symbol is Symbol.POSSESSIVE
+    if symbol in HEADS:
+        if head is None:
+            aims = {Symbol.INSULT_HEAD: aimed, Symbol.CURSE_HEAD: is_open}
+            yield (symbol, aims.get(symbol, False), symbol is Symbol.THREAT_HEAD), symbol, 1.0
     elif head is None:
-        yield (symbol, targeted), symbol, 1.0
+        yield (head, addressed, is_open or is_person), symbol, 1.0
+    elif head is Symbol.INSULT_HEAD:
+        yield (head, addressed, False), symbol, 1.0
+    else:
+        yield (head, aimed or (is_open and is_person), False), symbol, 1.0
 
 
 INSULTS = Transducer(None, _insults)
 THREATS = Transducer(0, _threats)
-NEGATION = Transducer(0, _negation)
-REPORTED_SPEECH = Transducer((False, False), _reported_speech)
-TARGETS = Transducer((None, False), _targets, lambda state: ATTACK_WEIGHTS.get(state, 0.0))
+NEGATION = Transducer((0, False), _negation)
+REPORTED_SPEECH = Transducer((False, False, 0), _reported_speech)
+TARGETS = Transducer((None, False, False), _targets, lambda end: ATTACK_WEIGHTS.get(end[:2], 0.0))
 
 GRAMMAR = reduce(Transducer.then, [INSULTS, THREATS, NEGATION, REPORTED_SPEECH, TARGETS])
 
