@@ -6,7 +6,8 @@ A class is a connected group of near copies, so it needs only enough links to ho
 2. Buckets are cut into tiles of bounded size. Each tile proposes a spanning forest of its most
    promising pairs, and those that align are linked. That joins most of any group, however large.
 3. Members outside their bucket's largest class are then held against all its other members, tile by
-   tile, so no link between two classes is missed.
+   tile, so no link between two classes is missed. Where they are many, those whose k-mers put them
+   out of every other class's reach are left out first.
 
 Tiles compare parity bitmaps, which discard only pairs that cannot be near. Just the pairs that pass
 leave a tile, and just their k-mers are shuffled.
@@ -36,48 +37,67 @@ TILE_BYTES = 2**18
 PARTNERS_PER_TRY = 128
 
 Proposal = tuple[int, int, bool]
+# Gives the ``node`` and the ``text`` of the originals that some rows name.
+TextsFor = Callable[[DataFrame], DataFrame]
 
 
 def near_duplicate_classes(
     documents: DataFrame, method: OrderMinHash = OrderMinHash()
 ) -> DataFrame:
-    """One row for each ``doc_id``, with the smallest id of its class as ``class_id``.
+    """One row for each different ``doc_id`` and text, with its class's smallest id as ``class_id``.
 
-    Case and white space do not matter, so null, empty and blank texts form one class. Rows with the
-    same id are one document, which has the text with the lowest hash. Rows without an id are left
-    out.
+    Case and white space do not matter, so null, empty and blank texts form one class. A null id
+    counts as the largest. A text is held whole in one task, and other columns are ignored.
     """
-    texts = texts_of(documents, _version().alias("version")).where(F.col("doc_id").isNotNull())
-    with Scratch(documents.sparkSession) as scratch:
-        sketched = scratch.keep(_sketch(texts, method))
-        first = F.min(F.struct("doc_id", "version", "buckets")).alias("first")
-        originals = sketched.groupBy("fingerprint").agg(first).select("fingerprint", "first.*")
-        originals = scratch.keep(originals)
-        members = scratch.keep(_shared_buckets(originals))
-        wanted = originals.join(members, "doc_id", "left_semi").select("doc_id", "version")
-        candidates = texts.join(broadcast_if_few(wanted), ["doc_id", "version"], "left_semi")
-        roots = _link(members, scratch.keep(_profile(candidates, method)), method, scratch)
-        classes = _with_class(originals, roots).select("fingerprint", "class_id")
-        everyone = attach(sketched.select("doc_id", "fingerprint"), classes, ["fingerprint"])
-        return checkpointed(everyone.select("doc_id", "class_id"))
+    return _classes(documents, method).select("doc_id", F.col("first.doc_id").alias("class_id"))
 
 
 def drop_near_duplicates(documents: DataFrame, method: OrderMinHash = OrderMinHash()) -> DataFrame:
-    """One row of each class, that with the smallest id, unchanged. Rows without an id all stay."""
-    rows_per_id = documents.groupBy("doc_id").count()
-    classes = near_duplicate_classes(documents, method).join(rows_per_id, "doc_id")
-    is_first, is_repeated = F.col("doc_id") == F.col("class_id"), F.col("count") > 1
+    """One row of each class, that with the smallest id, unchanged.
+
+    Only the texts decide what is a copy: unrelated texts under one id both stay, and of equal texts
+    without an id one does.
+    """
+    classes = _classes(documents, method)
+    is_first = F.struct("doc_id", "version") == F.struct("first.doc_id", "first.version")
+    is_repeated = F.col("rows") > 1
 
     def matching(condition: Column, how: str) -> DataFrame:
-        ids = broadcast_if_few(classes.where(condition).select("doc_id")).alias("ids")
-        return documents.alias("own").join(ids, F.col("own.doc_id") == F.col("ids.doc_id"), how)
+        ids = broadcast_if_few(classes.where(condition).select("doc_id", "version")).alias("ids")
+        same_id = F.col("own.doc_id").eqNullSafe(F.col("ids.doc_id"))
+        return documents.alias("own").join(ids, same_id & (_version() == F.col("ids.version")), how)
 
-    place = F.row_number().over(Window.partitionBy("doc_id").orderBy(_version()))
+    place = F.row_number().over(Window.partitionBy("doc_id", _version()).orderBy("doc_id"))
     repeats = matching(is_first & is_repeated, "left_semi").select(F.struct("*"), place)
     once = repeats.toDF("row", "place").where("place = 1").select("row.*")
     return matching(~is_first | is_repeated, "left_anti").union(once)
 
 
+def _classes(documents: DataFrame, method: OrderMinHash) -> DataFrame:
+    """Each ``doc_id`` and text ``version``, its number of ``rows``, and its class's ``first``."""
+    texts = texts_of(documents, _version().alias("version"))
+    with Scratch(documents.sparkSession) as scratch:
+        sketched = scratch.keep(_sketch(texts, method))
+        first = F.struct(F.isnull("doc_id").alias("is_nameless"), "doc_id", "version")
+        original = F.min(F.struct(first.alias("first"), "buckets")).alias("original")
+        node = F.monotonically_increasing_id().alias("node")
+        originals = sketched.groupBy("fingerprint").agg(original)
+        originals = scratch.keep(originals.select(node, "fingerprint", "original.*"))
+
+        def texts_for(nodes: DataFrame) -> DataFrame:
+            wanted = originals.join(nodes, "node", "left_semi")
+            wanted = broadcast_if_few(wanted.select("first.doc_id", "first.version", "node"))
+            found = attach(texts, wanted, ["doc_id", "version"], "inner", nulls_match=True)
+            return found.select("node", "text").dropDuplicates(["node"])
+
+        roots = _link(scratch.keep(_shared_buckets(originals)), texts_for, method, scratch)
+        placed = scratch.keep(_with_class(originals.drop("buckets"), roots))
+        firsts = placed.groupBy("class_id").agg(F.min("first").alias("first"))
+        classes = attach(placed.drop("first"), firsts, ["class_id"], spread_by=["node"])
+        everyone = attach(sketched.drop("buckets"), classes, ["fingerprint"], spread_by=["doc_id"])
+        return checkpointed(everyone.select("doc_id", "version", "rows", "first"))
+
+
 def _version() -> Column:
     return F.xxhash64(whole_text())
 
@@ -100,17 +120,18 @@ def _sketch(texts: DataFrame, method: OrderMinHash) -> DataFrame:
         }
 
     fields = "doc_id long, version long, fingerprint binary, buckets array<long>"
-    own = F.min(F.struct("version", "fingerprint", "buckets")).alias("own")
-    return map_batches(texts, sketch, fields).groupBy("doc_id").agg(own).select("doc_id", "own.*")
+    own, rows = F.min(F.struct("fingerprint", "buckets")).alias("own"), F.count("*").alias("rows")
+    documents = map_batches(texts, sketch, fields).groupBy("doc_id", "version").agg(own, rows)
+    return documents.select("doc_id", "version", "rows", "own.*")
 
 
 def _shared_buckets(originals: DataFrame) -> DataFrame:
-    """The ``doc_id``, ``bucket`` and its ``size`` for buckets of several members.
+    """The ``node``, ``bucket`` and its ``size`` for buckets of several members.
 
     A small group of copies shares many buckets; of those with the same members, one is enough.
     """
-    entries = originals.select("doc_id", F.explode("buckets").alias("bucket"))
-    roster = F.bit_xor(F.xxhash64("doc_id")).alias("roster")
+    entries = originals.select("node", F.explode("buckets").alias("bucket"))
+    roster = F.bit_xor(F.xxhash64("node")).alias("roster")
     shared = entries.groupBy("bucket").agg(F.count("*").alias("size"), roster).where("size > 1")
     kind = F.when(_blocks("size") == 1, F.col("roster")).otherwise(F.col("bucket"))
     different = shared.groupBy("size", kind).agg(F.min("bucket").alias("bucket"))
@@ -123,36 +144,70 @@ def _profile(texts: DataFrame, method: OrderMinHash) -> DataFrame:
     def profile(batch: pa.RecordBatch) -> Columns:
         documents = [method.kmers(words) for words in _word_hashes(batch["text"])]
         return {
-            "doc_id": batch["doc_id"],
+            "node": batch["node"],
             "length": [len(kmers) for kmers in documents],
             "bitmap": [parity_bitmap(kmers) for kmers in documents],
             "kmers": [(kmers >> 32).astype(np.uint32).tobytes() for kmers in documents],
         }
 
-    fields = "doc_id long, length long, bitmap binary, kmers binary"
-    return map_batches(texts.dropDuplicates(["doc_id"]), profile, fields)
+    fields = "node long, length long, bitmap binary, kmers binary"
+    return map_batches(texts, profile, fields)
 
 
 def _link(
-    members: DataFrame, profiles: DataFrame, method: OrderMinHash, scratch: Scratch
+    members: DataFrame, texts_for: TextsFor, method: OrderMinHash, scratch: Scratch
 ) -> DataFrame:
     """The components of all pairs of near copies that share a bucket."""
+    profiles = scratch.keep(_profile(texts_for(members), method))
     pairs = scratch.keep(_propose(_own_tiles(members), profiles, method, _Tile.spanning_forest))
     roots = connected_components(scratch.keep(_align(pairs, profiles, method)), scratch)
+    placed = scratch.keep(_with_class(members, roots))
+    placed = _without_loners(placed, texts_for, method, scratch)
     for attempt in itertools.count(1):
         bridges = partial(_Tile.bridges, partners=PARTNERS_PER_TRY**attempt)
-        tiles = _outsider_tiles(scratch.keep(_with_class(members, roots)))
-        pairs = scratch.keep(_propose(tiles, profiles, method, bridges))
+        pairs = scratch.keep(_propose(_outsider_tiles(placed), profiles, method, bridges))
         links = scratch.keep(_align(pairs, profiles, method))
         if links.count():
             roots = connected_components(roots.union(links), scratch)
         if not pairs.where("has_more").count():
             return roots
+        placed = scratch.keep(_with_class(placed.drop("class_id"), roots))
+
+
+def _without_loners(
+    members: DataFrame, texts_for: TextsFor, method: OrderMinHash, scratch: Scratch
+) -> DataFrame:
+    """Leave out members of crowded buckets that cannot be near any member of another class.
+
+    A near copy has at least the similarity's share of a text's k-mers. So a text is out of reach if
+    more than the rest occur in no other class, as with pages that share only a template. Counting
+    that takes one pass over their k-mers, where the tiles would take each pair.
+    """
+    crowded = scratch.keep(_divided_buckets(members).where(_blocks("outsiders") > 1))
+    if crowded.isEmpty():
+        return members
+    marked = attach(members, crowded.select("bucket", "outsiders"), ["bucket"], spread_by=["node"])
+    crowd = scratch.keep(marked.dropna(subset="outsiders").select("node", "class_id").distinct())
+
+    def list_kmers(batch: pa.RecordBatch) -> Columns:
+        kmers = [method.kmers(words).view(np.int64) for words in _word_hashes(batch["text"])]
+        return {"node": batch["node"], "class_id": batch["class_id"], "kmers": kmers}
+
+    fields = "node long, class_id long, kmers array<long>"
+    listed = scratch.keep(map_batches(texts_for(crowd).join(crowd, "node"), list_kmers, fields))
+    length, kmer = F.size("kmers").alias("length"), F.explode("kmers").alias("kmer")
+    kmers = listed.select("node", "class_id", length, kmer)
+    classes = kmers.groupBy("kmer").agg((F.min("class_id") == F.max("class_id")).alias("is_own"))
+    own = attach(kmers, classes.where("is_own"), ["kmer"], "inner", spread_by=["node"])
+    out_of_reach = F.col("count") > F.ceil((1 - method.similarity) * F.col("length"))
+    loners = own.groupBy("node", "length").count().where(out_of_reach).select("node", "length")
+    flagged = marked.join(loners, "node", "left")
+    return scratch.keep(flagged.where("outsiders IS NULL OR length IS NULL")[members.columns])
 
 
 def _with_class(documents: DataFrame, roots: DataFrame) -> DataFrame:
-    joined = documents.join(roots.toDF("doc_id", "class_id"), "doc_id", "left")
-    return joined.withColumn("class_id", F.coalesce("class_id", "doc_id"))
+    joined = documents.join(roots.toDF("node", "class_id"), "node", "left")
+    return joined.withColumn("class_id", F.coalesce("class_id", "node"))
 
 
 def _blocks(members: str) -> Column:
@@ -163,23 +218,28 @@ def _blocks(members: str) -> Column:
 
 def _own_block(members: str) -> Column:
     """Each bucket cuts a large group differently, so its forests connect another's blocks."""
-    return F.pmod(F.xxhash64("doc_id", "bucket"), _blocks(members))
+    return F.pmod(F.xxhash64("node", "bucket"), _blocks(members))
 
 
 def _own_tiles(members: DataFrame) -> DataFrame:
     """Each member in one tile of its bucket, as a class of its own."""
     place = {"row": _own_block("size"), "column": F.lit(0), "asks": F.lit(True)}
-    return members.withColumns(place | {"class_id": F.col("doc_id")})
+    return members.withColumns(place | {"class_id": F.col("node")})
 
 
-def _outsider_tiles(members: DataFrame) -> DataFrame:
-    """A grid for each bucket: those outside its largest class in rows, and everyone in columns."""
+def _divided_buckets(members: DataFrame) -> DataFrame:
+    """Each bucket of several classes, with its ``largest`` and its number of ``outsiders``."""
     largest = F.max(F.struct("count", "class_id"))
     classes = members.groupBy("bucket", "class_id").count()
     divided = classes.groupBy("bucket").agg(
         largest["class_id"].alias("largest"), (F.sum("count") - largest["count"]).alias("outsiders")
     )
-    members = attach(members, checkpointed(divided.where("outsiders > 0")), ["bucket"], "inner")
+    return divided.where("outsiders > 0")
+
+
+def _outsider_tiles(members: DataFrame) -> DataFrame:
+    """A grid for each bucket: those outside its largest class in rows, and everyone in columns."""
+    members = attach(members, checkpointed(_divided_buckets(members)), ["bucket"], "inner")
 
     def every_block(of: str) -> Column:
         return F.explode(F.sequence(F.lit(0), _blocks(of) - 1))
@@ -200,7 +260,7 @@ class _Tile:
         self._method = method
         self._ids, self._classes, self._lengths, self._asks = (
             np.array([member[name] for member in members])
-            for name in ("doc_id", "class_id", "length", "asks")
+            for name in ("node", "class_id", "length", "asks")
         )
         self._bitmaps = np.array([fold_bitmap(each["bitmap"], bucket % LEVELS) for each in members])
 
@@ -250,8 +310,8 @@ def _propose(
         low, high = np.sort(chosen[:, :2], axis=1).T
         return {"low": low, "high": high, "has_more": chosen[:, 2] > 0}
 
-    member = F.struct("doc_id", "class_id", "asks", "length", "bitmap")
-    tiles = tiled.join(profiles, "doc_id").groupBy("bucket", "row", "column")
+    member = F.struct("node", "class_id", "asks", "length", "bitmap")
+    tiles = tiled.join(profiles, "node").groupBy("bucket", "row", "column")
     tiles = tiles.agg(F.sort_array(F.collect_list(member)).alias("members"))
     pairs = map_batches(tiles, propose, "low long, high long, has_more boolean", None)
     return pairs.groupBy("low", "high").agg(F.max("has_more").alias("has_more"))
@@ -270,6 +330,6 @@ def _align(pairs: DataFrame, profiles: DataFrame, method: OrderMinHash) -> DataF
 
     both = pairs.select("low", "high")
     for end in ("high", "low"):
-        kmers = profiles.select("doc_id", "kmers").toDF(end, f"{end}_kmers")
+        kmers = profiles.select("node", "kmers").toDF(end, f"{end}_kmers")
         both = attach(both, kmers, [end], "inner", sample_from=pairs)
     return map_batches(both, align, "low long, high long", None)

@@ -1,6 +1,7 @@
 """Classes of near copies against aligning every pair, and the parts that must be exact."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -53,8 +54,33 @@ def test_one_row_of_each_class_of_odd_rows_stays(table, odd):
     kept = drop_near_duplicates(documents)
     blank_copies = {-2, 1}
     assert kept.columns == documents.columns
-    ids = [row.doc_id for row in kept.collect()]
-    assert len(ids) == len(set(ids)) and set(ids) == dict(odd).keys() - blank_copies
+    expected = {row for row in odd if row[0] not in blank_copies} | {(4, "another text")}
+    assert Counter(row[:2] for row in kept.collect()) == Counter(expected)
+
+
+def test_copies_without_an_id_go_like_any_others(table):
+    rows = [(None, "one text"), (None, "ONE text"), *[(None, "two")] * 2, (7, "two"), (7, "three")]
+    kept = drop_near_duplicates(table(rows)).collect()
+    assert Counter((row.doc_id, row.text.lower()) for row in kept) == Counter([rows[0], *rows[4:]])
+
+
+def test_pages_that_share_only_a_template_never_reach_the_tiles(table, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "TILE_BYTES", 1024)
+    rng, tile, sizes = random.Random(5), near_duplicates._outsider_tiles, []
+
+    def counted(members):
+        sizes.append(tile(members).count())
+        return tile(members)
+
+    monkeypatch.setattr(near_duplicates, "_outsider_tiles", counted)
+    template = prose(rng, 90)
+    texts = [f"{template} {prose(rng, 35)}" for _ in range(200)]
+    texts += [edited(rng, text, 1) for text in texts[:3]]
+
+    found = dict(near_duplicate_classes(table(list(enumerate(texts)))).collect())
+
+    assert found == {doc_id: doc_id % 200 for doc_id in range(203)}
+    assert sum(sizes) < 10_000
 
 
 def test_an_empty_table_has_no_classes(table):
