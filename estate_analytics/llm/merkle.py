@@ -218,9 +218,9 @@ def _descend(wanted: DataFrame, manifest: Manifest, scratch: Scratch) -> DataFra
         if levels:
             further = wanted.where(F.length("address") >= depth)
             onward = further.select(F.substring("address", 1, depth).alias("address")).distinct()
-            reached = scratch.keep(_step_down(onward, levels[-1], manifest))
+            reached = _step_down(onward, levels[-1], manifest)
         records = manifest.nodes.where(F.col("depth") == depth).drop("depth")
-        paths = reached.select("address", "_path.*")
+        paths = scratch.keep(reached.select("address", "_path.*"))
         opened = attach(paths, records, ["digest"], "inner", spread_by=["address"])
         node = F.struct("subroot", "segments", "children").alias("_node")
         levels.append(scratch.keep(opened.select(F.col("address").alias("_parent"), node)))
