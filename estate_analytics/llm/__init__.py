@@ -2,5 +2,6 @@
 
 Documents are rows with a ``doc_id`` and a ``text``. Unless an operator says otherwise, a null text
 counts as empty, texts are processed whole however long they are, other columns are ignored whatever
-their names, and an empty table gives an empty result.
+their names, and an empty table gives an empty result. One text is held whole in one task, so it
+must fit in a worker's memory several times over.
 """

@@ -17,6 +17,7 @@ from estate_analytics.llm.packing import cut_pieces, place_pieces
 from estate_analytics.llm.quality import STATISTICS, assess_quality
 from estate_analytics.llm.reply_trees import thread_turns
 from estate_analytics.llm.sentence_pieces import encode_documents
+from estate_analytics.llm.spelling import group_variants, letter_runs
 from estate_analytics.llm.token_files import read_token_files, with_checksums, write_token_files
 from estate_analytics.llm.tokenizer import tokenizer_path
 from estate_analytics.llm.toxicity import ToxicityModel, fit_toxicity_model, score_toxicity
@@ -87,7 +88,10 @@ def similar_vectors(spark: SparkSession, source: str) -> DataFrame:
 
 
 def chat_digests(conversations: DataFrame) -> DataFrame:
-    """Format rows of turns, and digest each conversation's turns and mask as read back."""
+    """Format rows of turns, and digest each conversation's turns and mask as read back.
+
+    Rows without a ``conv_id`` belong to no conversation and are left out.
+    """
     formatted = format_reply_trees(thread_turns(conversations))
     read_back = formatted.select(
         "conv_id",
@@ -159,6 +163,11 @@ def archived_page_digests(
     )
 
 
+def spelling_variants(spark: SparkSession, source: str) -> DataFrame:
+    """Every long word that the documents repeat, with the common spelling that it falls under."""
+    return group_variants(letter_runs(corpus_table(spark, source, "documents")))
+
+
 def manifest_checks(
     documents: DataFrame, copies: DataFrame, *, target: str | None = None
 ) -> DataFrame:

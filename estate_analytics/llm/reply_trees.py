@@ -19,7 +19,8 @@ MESSAGE = ["conv_id", "message_id"]
 def thread_turns(conversations: DataFrame) -> DataFrame:
     """Rows with a ``turn`` as messages, each replying to the row before it.
 
-    Every row is kept. Rows without a turn come last, and ties go by role and text, null as empty.
+    Repeated rows are kept. Rows without a turn come last, and ties go by role and text, null as
+    empty. Rows without a ``conv_id`` belong to no tree, so ``best_paths`` leaves them out.
     """
     role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
     order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")

@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from estate_analytics.llm.chat_format import escape, format_reply_trees, parse_turns, unescape
-from estate_analytics.llm.queries import chat_digests
+from estate_analytics.llm.queries import chat_digests, corpus_table
 from estate_analytics.llm.reply_trees import best_paths
+from tests.llm.texts import stored_rows
 
 MESSAGES = "conv_id long, message_id long, parent_id long, score double, role string, text string"
 TURNS = "conv_id long, turn long, role string, text string"
@@ -103,5 +104,17 @@ def test_odd_turns_are_read_back_whole_and_in_order(table):
     ]
 
 
+def test_every_sample_conversation_is_read_back_but_no_row_without_one(spark, table, corpus):
+    expected = {}
+    for row in sorted(stored_rows(corpus, "conversations"), key=lambda row: row["turn"]):
+        expected.setdefault(row["conv_id"], []).append(f"{row['role']}\n{row['text']}\n")
+    stray = table([(None, 0, "user", "lost")], TURNS)
+    rows = corpus_table(spark, corpus, "conversations").unionByName(stray, allowMissingColumns=True)
+
+    digests = dict(chat_digests(rows).select("conv_id", "turns_sha256").collect())
+
+    assert digests == {conv_id: sha256("".join(turns)) for conv_id, turns in expected.items()}
+
+
 def test_an_empty_table_gives_no_conversations(table):
     assert chat_digests(table([], TURNS)).collect() == []

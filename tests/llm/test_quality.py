@@ -5,8 +5,8 @@ import random
 import numpy as np
 import pytest
 
-from estate_analytics.llm.isolation_forest import IsolationForest
-from estate_analytics.llm.quality import assess_quality, drop_low_quality
+from estate_analytics.llm.isolation_forest import IsolationForest, average_path_length
+from estate_analytics.llm.quality import SCORE_STEPS, assess_quality, drop_low_quality
 from estate_analytics.llm.queries import corpus_table, is_held_out, quality_verdicts
 from tests.llm.brute_force import rule_counts
 from tests.llm.texts import prose, stored_rows
@@ -58,6 +58,41 @@ def test_empty_tables_give_no_verdicts(table):
     assert assess_quality(table([]), table([], LABELS)).collect() == []
 
 
+def expected_path(tree, point, node=1):
+    """Walks one point down one tree, stopping with the chance that a split would set it apart."""
+    sides = list(zip(point, tree.low[node], tree.high[node]))
+    box = sum(high - low for _, low, high in sides)
+    widened = sum(max(high, value) - min(low, value) for value, low, high in sides)
+    stays = box / widened if widened > box else 1
+    if tree.feature[node] < 0:
+        return 1 + stays * tree.splits_left[node]
+    child = 2 * node + int(point[tree.feature[node]] > tree.split[node])
+    return 1 + stays * expected_path(tree, point, child)
+
+
+def test_scores_equal_walking_each_point_down_each_tree():
+    rng = np.random.default_rng(1)
+    points = rng.normal(size=(200, 3)).round(1)
+    forest, tried = IsolationForest.fit(points, 8, 50, seed=0), np.vstack([points, points * 3])
+    means = [np.mean([expected_path(tree, point) for tree in forest.trees]) for point in tried]
+    assert forest.anomaly(tried) == pytest.approx(0.5 ** np.divide(means, average_path_length(51)))
+
+
+def test_no_other_threshold_misjudges_fewer_labels(table):
+    rng = random.Random(3)
+    shares = [rng.random() for _ in range(300)]
+    texts = [prose(rng, 200).replace(" ", " | ", int(20 * share)) for share in shares]
+    labels = [(at, int(share + rng.gauss(0, 0.2) < 0.5)) for at, share in enumerate(shares)]
+
+    rows = assess_quality(table(list(enumerate(texts))), table(labels, LABELS)).collect()
+
+    good = np.array([labels[row.doc_id][1] for row in rows], bool)
+    thresholds = np.arange(SCORE_STEPS + 1) / SCORE_STEPS
+    kept_below = np.greater.outer(thresholds, [row.anomaly for row in rows])
+    fewest = (kept_below != good).sum(axis=1).min()
+    assert 0 < ([row.kept for row in rows] != good).sum() == fewest
+
+
 def test_the_further_out_a_point_lies_the_shorter_its_paths():
     forest = IsolationForest.fit(np.random.default_rng(0).normal(size=(2000, 3)), 64, 256, seed=0)
     scores = forest.anomaly(np.outer([0, 2, 5, 50, 500], [1, 0, 0]))

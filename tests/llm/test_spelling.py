@@ -7,6 +7,7 @@ from itertools import combinations, product
 import pytest
 from pyspark.sql import functions as F
 
+from estate_analytics.llm.queries import spelling_variants
 from estate_analytics.llm.spelling import group_variants, letter_runs
 from estate_analytics.llm.trie_frontier import one_edit_pairs
 from estate_analytics.sources.scratch import Scratch
@@ -74,10 +75,14 @@ def test_only_plain_capitals_are_lowered(table):
     assert rows_of(runs, "word") == [("Écoliers",), ("straßenbahn",), ("wagen×ing",), ("lphabet",)]
 
 
-def test_odd_and_sample_documents_equal_trying_every_edit(table, odd, corpus):
-    documents = odd * 2 + [(row["doc_id"], row["text"]) for row in stored_rows(corpus, "documents")]
-    groups = sorted(rows_of(group_variants(letter_runs(table(documents)))))
-    assert groups == variant_groups(runs_in(text for _, text in documents))
+def test_odd_documents_equal_trying_every_edit(table, odd):
+    groups = sorted(rows_of(group_variants(letter_runs(table(odd * 2)))))
+    assert groups == variant_groups(runs_in(text for _, text in odd * 2))
+
+
+def test_the_sample_documents_equal_trying_every_edit(spark, corpus):
+    texts = [row["text"] for row in stored_rows(corpus, "documents")]
+    assert sorted(rows_of(spelling_variants(spark, corpus))) == variant_groups(runs_in(texts))
 
 
 def test_no_documents_give_no_words(table):
