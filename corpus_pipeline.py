@@ -4,7 +4,11 @@ Each stage is a function of (spark, docs, sf_dir), where ``sf_dir`` is the corpu
 ``documents`` and ``labels``. All stages but the last return rows of ``docs`` unchanged.
 """
 
+import json
+from itertools import chain, count
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from estate_analytics.llm.near_duplicates import drop_near_duplicates
 from estate_analytics.llm.packing import pack_sequences
@@ -16,6 +20,7 @@ from estate_analytics.llm.queries import (
     training_pieces,
 )
 from estate_analytics.llm.toxicity import drop_toxic
+from estate_analytics.sources import files
 from estate_analytics.sources.scratch import new_folder
 
 
@@ -34,15 +39,24 @@ def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of exact or near copies, once."""
+    """Keep the document with the smallest id of each group of exact or near copies, once.
+
+    Null, empty and blank texts are one group. Ids never make a copy, and a null id counts as the
+    largest.
+    """
     return drop_near_duplicates(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode all documents and return one row for each training sequence, with its ids."""
+    """Encode all documents and return one row for each training sequence, with its ids.
+
+    A null or empty text is its end id alone, and a long one spans several sequences. Repeated rows
+    and rows without an id are packed like any others.
+    """
     return pack_sequences(training_pieces(docs), capacity=SEQUENCE_TOKENS)
 
 
+INPUTS = ("documents", "labels")
 STAGES = [
     ("quality", filter_quality),
     ("toxicity", filter_toxicity),
@@ -54,12 +68,21 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, *, target: str | None = None) -> DataFrame:
     """Apply the stages to ``documents``, writing each one's result as Parquet under ``target``.
 
-    Without a ``target``, the results go to a new folder in the session's shared folder.
+    Run again on the same target, it skips the stages that were finished for the same input files.
+    Nothing is overwritten: a stage that is redone goes to ``<stage>-2`` and so on. Without a
+    ``target``, the results go to a new folder in the session's shared folder.
     """
-    docs = corpus_table(spark, sf_dir, "documents")
     target = target or new_folder(spark, "corpus")
+    inputs = [files.fingerprint(spark, f"{sf_dir}/{name}.parquet") for name in INPUTS]
+    docs = corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        result = stage(spark, docs, sf_dir)
-        result.write.parquet(f"{target}/{name}")
-        docs = spark.read.schema(result.schema).parquet(f"{target}/{name}")
+        receipt = f"{target}/_finished/{name}_{'_'.join(inputs)}.json"
+        if not files.exists(spark, receipt):
+            attempts = chain([name], (f"{name}-{number}" for number in count(2)))
+            folder = next(each for each in attempts if not files.exists(spark, f"{target}/{each}"))
+            result = stage(spark, docs, sf_dir)
+            result.write.parquet(f"{target}/{folder}")
+            files.create_text(spark, receipt, json.dumps([folder, result.schema.jsonValue()]))
+        folder, schema = json.loads(files.read_text(spark, receipt))
+        docs = spark.read.schema(StructType.fromJson(schema)).parquet(f"{target}/{folder}")
     return docs
