@@ -3,6 +3,10 @@
 import random
 from collections import Counter
 
+import pytest
+from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from tests.llm.texts import WORD_TOKENIZER, edited, prose
 
@@ -12,6 +16,7 @@ LABELS = "doc_id long, quality int, toxic int"
 def test_each_stage_drops_its_own_kind_and_the_rest_is_packed(spark, table, library_ids, tmp_path):
     rng = random.Random(1)
     clean = {doc_id: prose(rng, rng.randint(100, 900)) for doc_id in range(80)}
+    clean |= {None: prose(rng, 300), 80: prose(rng, 120_000)}
     junk = {100: None, 101: "", 102: "echo " * 50, 103: prose(rng, 99).replace(" ", "### ")}
     toxic = {200: f"{prose(rng, 150)} You idiot. I will hurt you."}
     copies = {300: clean[3], 301: edited(rng, clean[4], 1)}
@@ -33,6 +38,26 @@ def test_each_stage_drops_its_own_kind_and_the_rest_is_packed(spark, table, libr
     assert tokens == {at: len(library_ids(WORD_TOKENIZER, text)) + 1 for at, text in clean.items()}
 
 
+def test_a_stopped_run_resumes_and_new_input_starts_afresh(spark, table, tmp_path, monkeypatch):
+    table([(1, "one")]).write.parquet(f"{tmp_path}/documents.parquet")
+    table([], LABELS).write.parquet(f"{tmp_path}/labels.parquet")
+    calls = []
+
+    def stage(spark, docs, folder):
+        calls.append(docs)
+        return docs.where(F.assert_true(F.lit(len(calls) != 2), "lost").isNull())
+
+    def run():
+        return corpus_pipeline.run(spark, str(tmp_path), target=f"{tmp_path}/out").count()
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", stage), ("second", stage)])
+    with pytest.raises(SparkRuntimeException, match="lost"):
+        run()
+    assert (run(), run(), len(calls)) == (1, 1, 3)
+    table([(2, "two")]).write.parquet(f"{tmp_path}/documents.parquet", mode="append")
+    assert (run(), len(calls)) == (2, 5)
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, table, tmp_path):
     table([]).write.parquet(f"{tmp_path}/documents.parquet")
     table([], LABELS).write.parquet(f"{tmp_path}/labels.parquet")
