@@ -18,6 +18,8 @@ from pyspark.sql.types import StructType
 
 # Tasks expand a text into arrays many times its size, so they take this much text at a time.
 SLICE_BYTES = 4 * 2**20
+# Bounded groups get a task each, up to as many as Spark schedules well.
+MAX_TASKS = 100_000
 
 Columns = Mapping[str, object]
 

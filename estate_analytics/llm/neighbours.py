@@ -1,213 +1,305 @@
-"""Approximate nearest neighbours by cosine, from forests of random-projection trees.
+"""Approximate nearest neighbours by cosine, from a forest of random-projection trees.
 
-Vectors are dealt by id into shards of bounded size, so crowds of similar vectors spread evenly, and
-each shard gets a forest. A query walks all trees of a shard through one priority queue, nearest
-branch first, and the vectors in the leaves that it reaches are ranked exactly. Queries travel in
-blocks, so neither side has to fit in one task.
+The trees' planes come from a bounded sample, and every vector then goes to its leaf in each tree.
+A query walks all trees through one priority queue, nearest branch first, and is sent only to the
+leaves that it reaches. There, one matrix product ranks the leaf's vectors for all its queries.
+
+How many leaves a query needs depends on the data: few for clustered vectors, and most of them for
+vectors without any structure. So that number is measured on some of the queries.
 """
 
 import heapq
-import io
 import math
+from collections.abc import Iterator, Mapping
+from itertools import islice, pairwise
 from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+import pyarrow.compute as pc
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from estate_analytics.llm.batches import Columns, map_group_pairs, map_groups
+from estate_analytics.llm.batches import MAX_TASKS, Columns, map_partitions, share_package
+from estate_analytics.operators.joins import attach, broadcast_if_few
+from estate_analytics.sources.scratch import checkpointed
+
+LEAF = ["dimension", "leaf"]
+FOUND = "query_id long, vec_id long, score double"
+MIN_LEAVES = 16
+SAMPLED_PER_LEAF = 4
+# A leaf with more vectors, such as one full of copies, is dealt over several tasks.
+PART_ROWS = 4096
+PARTS_PER_TASK = 8
+QUERIES_PER_PRODUCT = 512
+# A product's cosines are off by far less than this, so a shortlist within it misses no tie.
+PRODUCT_ERROR = 1e-9
+
+
+class Forest(NamedTuple):
+    """Complete binary trees. Node ``n`` has the children ``2n`` and ``2n + 1``, from 1.
+
+    An inner node halves its share of the sample at the median of the projections on the line
+    through two of them. Leaves are numbered through all trees.
+    """
 
-# A branch this close to the query may hold copies of it, and is visited whatever the budget.
-TOUCHING = 1e-5
-MAX_TASKS = 100_000
+    directions: np.ndarray
+    medians: np.ndarray
+
+    @classmethod
+    def grow(cls, units: np.ndarray, trees: int, leaves: int, seed: int) -> Self:
+        """Trees with a power of two of ``leaves`` each, for unit vectors like these."""
+        random = np.random.default_rng(seed)
+        directions, medians = np.zeros((trees, leaves, units.shape[1])), np.zeros((trees, leaves))
+        for tree in range(trees):
+            shares = {1: units}
+            for node in range(1, leaves):
+                inside = shares.pop(node)
+                if len(inside) > 1:
+                    line = np.subtract(*random.choice(inside, 2, replace=False))
+                    directions[tree, node] = line / (np.linalg.norm(line) or 1)
+                    heights = inside @ directions[tree, node]
+                    medians[tree, node], inside = np.median(heights), inside[heights.argsort()]
+                shares[2 * node], shares[2 * node + 1] = np.array_split(inside, 2)
+        return cls(directions, medians)
+
+    def leaves_of(self, units: np.ndarray) -> np.ndarray:
+        """Each vector's leaf in each tree."""
+        trees, leaves = self.medians.shape
+        nodes = np.ones((trees, len(units)), np.int64)
+        for tree in range(trees):
+            for _ in range(leaves.bit_length() - 1):
+                heights = np.einsum("ij,ij->i", self.directions[tree, nodes[tree]], units)
+                nodes[tree] = 2 * nodes[tree] + (heights > self.medians[tree, nodes[tree]])
+        return nodes.T + leaves * np.arange(-1, trees - 1)
+
+    def walk(self, unit: np.ndarray) -> Iterator[int]:
+        """All leaves: a vector's own, then the others by its distance to the planes between."""
+        trees, leaves = self.medians.shape
+        queue = [(0.0, False, tree, 1) for tree in range(trees)]
+        while queue:
+            detour, _, tree, node = heapq.heappop(queue)
+            while node < leaves:
+                height = np.einsum("ij,ij->i", self.directions[tree, [node]], unit[None])[0]
+                margin = height - self.medians[tree, node]
+                node = 2 * node + int(margin > 0)
+                heapq.heappush(queue, (detour + abs(margin), True, tree, node ^ 1))
+            yield node + leaves * (tree - 1)
 
 
 class ForestIndex(NamedTuple):
-    """A table with one ``forest`` for each ``dimension`` and ``shard``; it may be stored."""
+    """A forest for each length of vector, and every vector with its ``leaves`` there."""
 
-    forests: DataFrame
-    shards: int
+    forests: Broadcast
+    vectors: DataFrame
 
 
 def build_index(
     embeddings: DataFrame,
     *,
-    trees: int = 32,
-    leaf_rows: int = 32,
-    shard_rows: int = 8192,
+    trees: int = 3,
+    leaf_rows: int = 1024,
+    sample_rows: int = 32_768,
     seed: int = 0,
 ) -> ForestIndex:
-    """Index every ``vec_id`` with its ``embedding``.
+    """Index every ``vec_id`` with its ``embedding``, in trees grown on at most ``sample_rows``.
 
     Rows without an id take no part, nor do vectors that are null or zero or hold a null or
-    non-finite component. Of several vectors with one id and length, the smallest is used.
+    non-finite component. Vectors of a length that the sample lacks share one leaf. Leaves grow
+    beyond ``leaf_rows`` where the sample is too small to part them further.
     """
-    vectors, shards = _deal(embeddings, "shard", shard_rows)
-
-    def grow(shard: pa.Table) -> Columns:
-        forest = _Forest.grow(*_matrix(shard), trees, leaf_rows, np.random.default_rng(seed))
-        return {name: shard[name][:1] for name in ("dimension", "shard")} | {
-            "forest": [forest.to_bytes()]
-        }
-
-    fields = "dimension int, shard long, forest binary"
-    return ForestIndex(map_groups(_tasks(vectors, shards, "shard"), grow, fields), shards)
+    vectors, total = _usable(embeddings), max(embeddings.count(), 1)
+    share, forests = min(sample_rows / total, 1.0), {}
+    for dimension, rows in _by_dimension(vectors.sample(share, seed).limit(sample_rows).toArrow()):
+        wanted = max(len(rows) / share / leaf_rows, MIN_LEAVES)
+        depth = max(round(math.log2(min(wanted, len(rows) / SAMPLED_PER_LEAF))), 0)
+        forests[dimension] = Forest.grow(_units(rows), trees if depth else 1, 2**depth, seed)
+    share_package()
+    shared = embeddings.sparkSession.sparkContext.broadcast(forests)
+    return ForestIndex(shared, checkpointed(_with_leaves(vectors, shared, probes=None)))
 
 
 def nearest_neighbours(
-    index: ForestIndex,
-    queries: DataFrame,
-    *,
-    k: int = 5,
-    search_share: float = 0.35,
-    extra_candidates: int = 640,
-    block_rows: int = 4096,
+    index: ForestIndex, queries: DataFrame, *, k: int = 5, probes: int | None = None
 ) -> DataFrame:
     """Each query's ``k`` nearest rows found: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
     The score is the cosine of the original vectors in double precision, and ties go to the smaller
-    id. A query meets only vectors of its own length, never its own id. Queries that could not be
-    indexed get no rows.
+    id. A query meets only vectors of its own length, never its own id. An id with several vectors
+    counts once, with its best score. Queries that could not be indexed get no rows.
 
-    In each shard, ``search_share`` of the vectors and ``extra_candidates`` more are ranked. The
-    defaults give a recall above 0.9 even on vectors without any structure; clustered ones need
-    less.
+    A query visits ``probes`` leaves, by default what ``probes_for_recall`` asks for. One that finds
+    fewer than ``k`` rows there visits all leaves.
+    """
+    probes, asked = probes or probes_for_recall(index, queries, k=k), _usable(queries)
+    members = index.vectors.withColumn("leaves", F.explode("leaves"))
+    members = members.withColumnRenamed("leaves", "leaf")
+    parts = F.ceil(F.count("*") / PART_ROWS).alias("parts")
+    leaves = broadcast_if_few(members.groupBy(*LEAF).agg(parts))
+
+    def search(asking: DataFrame, most: int) -> DataFrame:
+        routed = _with_leaves(asking, index.forests, most)
+        return _best(_rank_in_leaves(members, routed, leaves, k), k)
+
+    found = checkpointed(search(asked, probes))
+    served = found.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"))
+    wanting = checkpointed(asked.join(served, "vec_id", "left_anti"))
+    if wanting.isEmpty():
+        return found
+    whole = found.join(served.toDF("query_id"), "query_id", "left_semi")
+    return whole.union(search(wanting, 2**62))
+
+
+def probes_for_recall(
+    index: ForestIndex, queries: DataFrame, *, k: int = 5, recall: float = 0.96, trials: int = 256
+) -> int:
+    """The fewest leaves in which ``trials`` of the queries find a share of their best ``k``.
+
+    Their true neighbours take one pass over the vectors.
     """
-    vectors, blocks = _deal(queries, "block", block_rows)
-
-    def search(shard: pa.Table, block: pa.Table) -> Columns:
-        forest = _Forest.from_bytes(shard["forest"][0].as_py())
-        wanted = max(math.ceil(search_share * len(forest.ids)) + extra_candidates, k + 1)
-        query_ids, points = _matrix(block)
-        found = [forest.nearest(*query, k, wanted) for query in zip(query_ids, points)]
-        ids, scores = zip(*found)
-        return {
-            "query_id": np.repeat(query_ids, [len(each) for each in ids]),
-            "vec_id": np.concatenate(ids),
-            "score": np.concatenate(scores),
-        }
-
-    def every(count: int) -> Column:
-        return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1)))
-
-    sides = (
-        index.forests.withColumn("block", every(blocks)),
-        vectors.withColumn("shard", every(index.shards)),
+    drawn = _usable(queries).orderBy(F.xxhash64("vec_id")).limit(trials).toArrow()
+    numbered = drawn.set_column(0, "vec_id", pa.array(np.arange(len(drawn))))
+    own_ids, by_dimension = drawn["vec_id"].to_numpy(), dict(_by_dimension(numbered))
+
+    def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            for dimension, rows in _by_dimension(batch):
+                if asking := by_dimension.get(dimension):
+                    for trial, best, scores in _nearest(rows, asking, k, own_ids):
+                        leaves = rows["leaves"].take(best)
+                        yield _found(trial, rows, best, scores) | {"leaves": leaves}
+
+    found = map_partitions(index.vectors, rank, f"{FOUND}, leaves array<long>", None)
+    truth = found.withColumn("rank", _rank()).where(F.col("rank") <= k).collect()
+    needed = [1]
+    for dimension, asking in by_dimension.items():
+        forest = _forest(index.forests.value, dimension)
+        for trial, unit in zip(asking["vec_id"].to_pylist(), _units(asking)):
+            missing = [set(row.leaves) for row in truth if row.query_id == trial]
+            for turn, leaf in enumerate(forest.walk(unit), start=1):
+                needed += [turn for leaves in missing if leaf in leaves]
+                if not (missing := [leaves for leaves in missing if leaf not in leaves]):
+                    break
+    return int(np.quantile(needed, recall, method="higher"))
+
+
+def _usable(embeddings: DataFrame) -> DataFrame:
+    is_single = dict(embeddings.dtypes)["embedding"] == "array<float>"
+    vector = F.col("embedding").cast("array<float>" if is_single else "array<double>")
+    finite = F.forall(vector, lambda value: F.abs(value) < math.inf)
+    usable = F.col("vec_id").isNotNull() & finite & F.exists(vector, lambda value: value != 0)
+    return embeddings.where(usable).select(
+        F.col("vec_id").cast("long"), vector.alias("embedding"), F.size(vector).alias("dimension")
     )
-    groups = (_tasks(side, index.shards * blocks, "shard", "block") for side in sides)
-    found = map_group_pairs(*groups, search, "query_id long, vec_id long, score double")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
-class _Forest(NamedTuple):
-    """Complete binary trees over one shard. Node ``n`` has the children ``2n`` and ``2n + 1``.
+def _with_leaves(vectors: DataFrame, forests: Broadcast, probes: int | None) -> DataFrame:
+    """Add the first ``leaves`` that each vector's walk reaches, or for None just its own."""
 
-    An inner node halves its rows at the median of their projections on the line through two of
-    them. ``rows`` lists each tree's rows leaf by leaf; the leaves are as equal in size as can be.
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            for dimension, rows in _by_dimension(batch):
+                forest, units = _forest(forests.value, dimension), _units(rows)
+                if probes is None:
+                    leaves = list(forest.leaves_of(units))
+                else:
+                    leaves = [list(islice(forest.walk(unit), probes)) for unit in units]
+                yield dict(zip(rows.column_names, rows.columns)) | {"leaves": leaves}
+
+    fields = f"{vectors.schema.toNullable().toDDL()}, leaves array<long>"
+    return map_partitions(vectors, route, fields, None)
+
+
+def _rank_in_leaves(members: DataFrame, routed: DataFrame, leaves: DataFrame, k: int) -> DataFrame:
+    """The best of each part of a leaf. A task holds one part, and its queries stream past."""
+    visits = routed.withColumn("leaves", F.explode("leaves")).withColumnRenamed("leaves", "leaf")
+    held = attach(members, leaves, LEAF, "inner", spread_by=["vec_id"]).withColumns(
+        {"part": F.pmod(F.xxhash64("vec_id"), "parts"), "asks": F.lit(False)}
+    )
+    asking = attach(visits, leaves, LEAF, "inner", spread_by=["vec_id"]).withColumns(
+        {"part": F.explode(F.sequence(F.lit(0), F.col("parts") - 1)), "asks": F.lit(True)}
+    )
+    order = [*LEAF, "part", "asks"]
+
+    def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        part, rows = None, []
+        for batch in batches:
+            keys = np.stack([np.asarray(batch[name], np.int64) for name in order], axis=1)
+            starts = np.flatnonzero(np.diff(keys, axis=0).any(axis=1)) + 1
+            for start, stop in pairwise([0, *starts, len(batch)]):
+                *place, asks = keys[start]
+                if place != part:
+                    part, rows = place, []
+                if not asks:
+                    rows = [pa.concat_batches([*rows, batch[start:stop]])]
+                elif rows:
+                    owners, best, scores = zip(*_nearest(rows[0], batch[start:stop], k))
+                    owners = np.repeat(owners, [len(each) for each in best])
+                    yield _found(owners, rows[0], np.concatenate(best), np.concatenate(scores))
+
+    tasks = min((leaves.agg(F.sum("parts")).first()[0] or 0) // PARTS_PER_TASK + 1, MAX_TASKS)
+    in_order = held.union(asking).repartition(tasks, *order[:-1]).sortWithinPartitions(*order)
+    return map_partitions(in_order, rank, FOUND, None)
+
+
+def _nearest(
+    rows: pa.RecordBatch, queries: pa.RecordBatch, k: int, own_ids: np.ndarray | None = None
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Each query's id, and the places and exact cosines of the best ``k`` other ids in the rows.
+
+    Queries may stand in for others, whose ids ``own_ids`` lists under theirs.
     """
+    ids, (vectors, norms) = rows["vec_id"].to_numpy(), _matrix(rows)
+    places = min(k + 1 + len(ids) - len(np.unique(ids)), len(ids))
+    for first in range(0, len(queries), QUERIES_PER_PRODUCT):
+        block = queries[first : first + QUERIES_PER_PRODUCT]
+        points, lengths = _matrix(block)
+        cosines = points @ vectors.T / np.outer(lengths, norms)
+        bars = np.partition(cosines, -places, axis=1)[:, -places] - PRODUCT_ERROR
+        for at, query_id in enumerate(block["vec_id"].to_pylist()):
+            own_id = query_id if own_ids is None else own_ids[query_id]
+            near = np.flatnonzero((cosines[at] >= bars[at]) & (ids != own_id))
+            scores = np.einsum("ij,j->i", vectors[near], points[at]) / (norms[near] * lengths[at])
+            order = np.lexsort((ids[near], -scores))
+            best = order[np.sort(np.unique(ids[near[order]], return_index=True)[1])[:k]]
+            yield query_id, near[best], scores[best]
 
-    ids: np.ndarray
-    vectors: np.ndarray
-    norms: np.ndarray
-    directions: np.ndarray
-    medians: np.ndarray
-    rows: np.ndarray
 
-    @classmethod
-    def grow(
-        cls,
-        ids: np.ndarray,
-        vectors: np.ndarray,
-        trees: int,
-        leaf_rows: int,
-        random: np.random.Generator,
-    ) -> Self:
-        norms = np.sqrt(np.einsum("ij,ij->i", vectors, vectors))
-        units = (vectors / norms[:, None]).astype(np.float32)
-        leaves = 2 ** (math.ceil(len(ids) / max(leaf_rows, 2)) - 1).bit_length()
-        directions = np.zeros((trees, leaves, units.shape[1]), np.float32)
-        medians = np.zeros((trees, leaves), np.float32)
-        rows = np.tile(np.arange(len(ids), dtype=np.int32), (trees, 1))
-        for tree in range(trees):
-            for node, draws in enumerate(random.random((leaves - 1, 2)), start=1):
-                inside = rows[tree, _span(node, len(ids))]
-                first, second = (draws * [len(inside), len(inside) - 1]).astype(int)
-                line = units[inside[first]] - units[inside[first - 1 - second]]
-                directions[tree, node] = line / (math.sqrt(line @ line) or 1)
-                heights = units[inside] @ directions[tree, node]
-                order, lower = heights.argsort(), _span(2 * node, len(ids))
-                half = lower.stop - lower.start
-                medians[tree, node] = (heights[order[half - 1]] + heights[order[half]]) / 2
-                inside[:] = inside[order]
-        return cls(ids, vectors, norms, directions, medians, rows)
-
-    def nearest(
-        self, own_id: int, point: np.ndarray, k: int, wanted: int
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and exact cosines of the best ``k`` among at least ``wanted`` candidates."""
-        norm = math.sqrt(np.einsum("i,i", point, point))
-        rows = self._candidates((point / norm).astype(np.float32), wanted)
-        rows = rows[self.ids[rows] != own_id]
-        scores = np.einsum("ij,j->i", self.vectors[rows], point) / (self.norms[rows] * norm)
-        best = np.lexsort((self.ids[rows], -scores))[:k]
-        return self.ids[rows[best]], scores[best]
-
-    def _candidates(self, unit: np.ndarray, wanted: int) -> np.ndarray:
-        """Visit leaves in the order of the total distance to the planes crossed to reach them."""
-        (trees, leaves), size = self.medians.shape, len(self.ids)
-        queue, seen = [(0.0, tree, 1) for tree in range(trees)], np.zeros(size, bool)
-        while queue and (np.count_nonzero(seen) < min(wanted, size) or queue[0][0] < TOUCHING):
-            detour, tree, node = heapq.heappop(queue)
-            while node < leaves:
-                margin = float(self.directions[tree, node].dot(unit) - self.medians[tree, node])
-                node = 2 * node + (margin > 0)
-                heapq.heappush(queue, (detour + abs(margin), tree, node ^ 1))
-            seen[self.rows[tree, _span(node, size)]] = True
-        return np.flatnonzero(seen)
+def _found(
+    query_ids: np.ndarray | int, rows: pa.RecordBatch, places: np.ndarray, scores: np.ndarray
+) -> Columns:
+    owners = np.full(len(places), query_ids)
+    return {"query_id": owners, "vec_id": rows["vec_id"].take(places), "score": scores}
 
-    def to_bytes(self) -> bytes:
-        stream = io.BytesIO()
-        np.savez(stream, **self._asdict())
-        return stream.getvalue()
 
-    @classmethod
-    def from_bytes(cls, data: bytes) -> Self:
-        return cls(**np.load(io.BytesIO(data)))
+def _rank() -> Column:
+    return F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
 
 
-def _span(node: int, size: int) -> slice:
-    """The places that a node's rows take among a tree's ``size`` rows."""
-    depth = node.bit_length() - 1
-    place = node - (1 << depth)
-    return slice(place * size >> depth, (place + 1) * size >> depth)
+def _best(found: DataFrame, k: int) -> DataFrame:
+    once = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+    ranked = once.select("query_id", _rank().alias("rank"), "vec_id", "score")
+    return ranked.where(F.col("rank") <= k)
 
 
-def _deal(embeddings: DataFrame, group: str, group_rows: int) -> tuple[DataFrame, int]:
-    """The usable vectors with their ``dimension`` and group, and the number of groups."""
-    vector = F.col("embedding").cast("array<double>")
-    finite = F.forall(vector, lambda value: F.abs(value) < math.inf)
-    usable = F.col("vec_id").isNotNull() & finite & F.exists(vector, lambda value: value != 0)
-    groups = max(math.ceil(embeddings.count() / group_rows), 1)
-    return embeddings.where(usable).select(
-        F.col("vec_id").cast("long").alias("vec_id"),
-        vector.alias("embedding"),
-        F.size(vector).alias("dimension"),
-        F.pmod(F.xxhash64("vec_id"), F.lit(groups)).alias(group),
-    ), groups
-
-
-def _tasks(rows: DataFrame, groups: int, *keys: str) -> GroupedData:
-    """Groups take far longer than their size suggests, so there are as many tasks as groups."""
-    return rows.repartition(min(groups, MAX_TASKS), "dimension", *keys).groupBy("dimension", *keys)
-
-
-def _matrix(group: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """Ascending ids and their vectors, scaled by powers of two so that squares stay finite."""
-    ids = group["vec_id"].to_numpy()
-    vectors = group["embedding"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
-    order = np.lexsort((*vectors.T[::-1], ids)) if len(np.unique(ids)) < len(ids) else ids.argsort()
-    ids, firsts = np.unique(ids[order], return_index=True)
-    vectors = vectors[order[firsts]]
-    return ids, np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1))[1][:, None])
+def _forest(forests: Mapping[int, Forest], dimension: int) -> Forest:
+    return forests.get(dimension) or Forest(np.zeros((1, 1, dimension)), np.zeros((1, 1)))
+
+
+def _by_dimension(rows: pa.Table | pa.RecordBatch) -> Iterator[tuple[int, pa.RecordBatch]]:
+    for dimension in pc.unique(rows["dimension"]).to_pylist():
+        own = pa.table(rows.filter(pc.equal(rows["dimension"], dimension)))
+        yield dimension, pa.concat_batches(own.to_batches())
+
+
+def _matrix(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The vectors, scaled by powers of two so that their squares stay finite, and their norms."""
+    vectors = rows["embedding"].flatten().to_numpy().astype(np.float64).reshape(len(rows), -1)
+    vectors = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1))[1][:, None])
+    return vectors, np.sqrt(np.einsum("ij,ij->i", vectors, vectors))
+
+
+def _units(rows: pa.RecordBatch) -> np.ndarray:
+    vectors, norms = _matrix(rows)
+    return vectors / norms[:, None]

@@ -4,7 +4,8 @@ import math
 
 import numpy as np
 
-from estate_analytics.llm.neighbours import build_index, nearest_neighbours
+from estate_analytics.llm import neighbours
+from estate_analytics.llm.neighbours import build_index, nearest_neighbours, probes_for_recall
 from estate_analytics.llm.queries import similar_vectors
 from tests.llm.brute_force import nearest
 from tests.llm.texts import stored_rows
@@ -26,7 +27,8 @@ def test_the_query_finds_nine_in_ten_neighbours_with_exact_scores(spark, data_di
     assert len(rows) == 5 * len(truth) and recall(rows, truth) >= 0.9
 
 
-def test_a_small_search_suffices_for_clusters_and_copies_across_shards_and_blocks(table):
+def test_a_small_search_suffices_for_clusters_and_copies_in_several_parts(table, monkeypatch):
+    monkeypatch.setattr(neighbours, "PART_ROWS", 100)
     rng = np.random.default_rng(1)
     points = rng.normal(size=(60, 24))[
         rng.integers(60, size=3000)
@@ -34,13 +36,29 @@ def test_a_small_search_suffices_for_clusters_and_copies_across_shards_and_block
     points[::3] = points[0]
     vectors = dict(enumerate(points.tolist()))
     embeddings = table(list(vectors.items()), VECTORS)
-    index = build_index(embeddings, trees=8, leaf_rows=8, shard_rows=1000)
-    search = {"search_share": 0.05, "extra_candidates": 0, "block_rows": 16}
-    rows = nearest_neighbours(index, embeddings.where("vec_id % 100 = 0"), **search).collect()
+    index = build_index(embeddings, trees=8, leaf_rows=12, sample_rows=1500)
+    queries = embeddings.where("vec_id % 100 = 0")
+    probes = probes_for_recall(index, queries)
+    rows = nearest_neighbours(index, queries, probes=probes).collect()
+    assert probes * 12 <= 0.05 * 3000
     assert recall(rows, nearest(vectors, range(0, 3000, 100), 5)) >= 0.95
     assert [row.vec_id for row in sorted(rows) if row.query_id == 0] == [3, 6, 9, 12, 15]
 
 
+def test_probes_measured_on_some_queries_serve_the_others_even_without_structure(table):
+    vectors = dict(enumerate(np.random.default_rng(2).normal(size=(3000, 32)).tolist()))
+    embeddings = table(list(vectors.items()), VECTORS)
+    rows = nearest_neighbours(build_index(embeddings), embeddings.where("vec_id < 1500")).collect()
+    assert recall(rows, nearest(vectors, range(1500), 5)) >= 0.9
+
+
+def test_a_query_whose_leaves_hold_too_few_rows_searches_on(table):
+    vectors = dict(enumerate(np.random.default_rng(3).normal(size=(40, 4)).tolist()))
+    embeddings = table(list(vectors.items()), VECTORS)
+    rows = nearest_neighbours(build_index(embeddings), embeddings, k=20, probes=1).collect()
+    assert recall(rows, nearest(vectors, range(40), 20)) == 1
+
+
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(table):
     usable = [(0, [1, 0]), (7, [2, 0]), (3, [1e300, 0]), (3, [1e300, 0]), (5, [-1e-300, 0])]
     broken = [None, [], [0, -0.0], [1, None], [1, math.nan], [-math.inf, 1]]
