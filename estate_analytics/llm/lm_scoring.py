@@ -12,18 +12,23 @@ The token being scored is taken out of the counts, so no document gains from hav
 No n-gram is pruned and no model is gathered. Documents are dealt into blocks. A block sends its
 counts to the shards that own the n-grams' 64-bit hashes, gets the corpus totals back, and scores
 its own documents. So even the commonest n-gram costs its shard only one entry for each block.
+
+Nobody sends to more than ``FAN_OUT`` shards. Where there are more, counts travel in several hops
+and are added up on the way, so the number of parcels grows with the corpus and not with its square.
 """
 
 import math
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from estate_analytics.llm.batches import (
+    MAX_TASKS,
     Columns,
     map_group_pairs,
     map_groups,
@@ -36,6 +41,9 @@ from estate_analytics.llm.batches import (
 from estate_analytics.llm.words import mix, split_words
 
 BLOCK_BYTES = 6 * 2**20
+FAN_OUT = 512
+PARCELS = "shard long, sender long, keys binary, counts binary"
+ANSWERS = "shard long, sender long, counts binary"
 # Keys that stand for the empty n-gram and for the end of a document.
 ANY_TOKEN, END = np.uint64(0), np.uint64(1)
 
@@ -68,21 +76,14 @@ def cross_entropy_difference(
     """
     cores = documents.sparkSession.sparkContext.defaultParallelism
     blocks = max(math.ceil(text_bytes(documents) / block_bytes), cores)
-    shards = math.ceil(blocks * settings.order / 4)
+    hops = _plan_hops(shards=math.ceil(blocks * settings.order / 4))
     rows = texts_of(documents, F.coalesce(in_target, F.lit(False)).alias("in_target"))
     rows = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)))
-    by_block = rows.repartition(blocks, "block").groupBy("block")
+    by_block = rows.repartition(min(blocks, MAX_TASKS), "block").groupBy("block")
 
     def count(block: pa.Table) -> Columns:
         grams = _Ngrams(block, settings.order)
-        owners, firsts = np.unique((grams.keys >> 32) * shards >> 32, return_index=True)
-        parcels = np.split(np.vstack([grams.keys, grams.counts()]), firsts[1:], axis=1)
-        return {
-            "shard": owners,
-            "sender": pa.repeat(block["block"][0], len(owners)),
-            "keys": [squeeze(np.diff(parcel[0], prepend=ANY_TOKEN)) for parcel in parcels],
-            "counts": [squeeze(parcel[1:]) for parcel in parcels],
-        }
+        return hops[0].parcels(block["block"][0].as_py(), grams.keys, grams.counts())
 
     def score(block: pa.Table, answers: pa.Table) -> Columns:
         grams = _Ngrams(block, settings.order)
@@ -98,13 +99,50 @@ def cross_entropy_difference(
             "score": target_loss - background_loss,
         }
 
-    parcels = map_groups(by_block, count, "shard long, sender long, keys binary, counts binary")
-    totals = map_groups(parcels.groupBy("shard"), _add_up, "shard long, sender long, counts binary")
+    def by(key: str, rows: DataFrame) -> GroupedData:
+        return rows.repartition(min(hops[-1].ranges, MAX_TASKS), key).groupBy(key)
+
+    received = [by("shard", map_groups(by_block, count, PARCELS))]
+    for hop in hops[1:]:
+        received.append(by("shard", map_groups(received[-1], hop.pass_on, PARCELS)))
+    totals = map_groups(received.pop(), _answer, ANSWERS)
+    while received:
+        totals = map_group_pairs(received.pop(), by("sender", totals), _answer, ANSWERS)
     fields = "doc_id long, n_tokens long, target_loss double, background_loss double, score double"
-    answers = totals.repartition(blocks, "sender").groupBy("sender")
+    answers = totals.repartition(min(blocks, MAX_TASKS), "sender").groupBy("sender")
     return map_group_pairs(by_block, answers, score, fields)
 
 
+class _Hop(NamedTuple):
+    """A level of shards: one for each of so many ranges of keys and so many groups of senders."""
+
+    ranges: int
+    groups: int
+
+    def parcels(self, sender: int, keys: np.ndarray, counts: np.ndarray) -> Columns:
+        """Ascending keys and their counts, as one parcel for each shard that gets any."""
+        owners, firsts = np.unique((keys >> 32) * self.ranges >> 32, return_index=True)
+        parcels = np.split(np.vstack([keys, counts.astype(np.uint64)]), firsts[1:], axis=1)
+        return {
+            "shard": owners * self.groups + sender % self.groups,
+            "sender": np.full(len(owners), sender),
+            "keys": [squeeze(np.diff(parcel[0], prepend=ANY_TOKEN)) for parcel in parcels],
+            "counts": [squeeze(parcel[1:]) for parcel in parcels],
+        }
+
+    def pass_on(self, received: pa.Table) -> Columns:
+        """The parcels that a shard of the hop before makes of its sums."""
+        keys, totals, _ = _add_up(received)
+        return self.parcels(received["shard"][0].as_py(), keys, totals)
+
+
+def _plan_hops(shards: int) -> list[_Hop]:
+    """Each hop cuts the ranges finer and merges groups, until a shard hears from every block."""
+    count = max(math.ceil(math.log(shards, FAN_OUT)), 1)
+    fan_out = math.ceil(shards ** (1 / count))
+    return [_Hop(fan_out**hop, fan_out ** (count - hop)) for hop in range(1, count + 1)]
+
+
 class _Ngrams:
     """A block's n-grams. That of order n which ends at token i is ``keys[places[n - 1][i]]``.
 
@@ -157,11 +195,18 @@ def _joined_counts(parcels: pa.ChunkedArray) -> np.ndarray:
     return np.hstack([unsqueeze(each.as_py()).reshape(2, -1) for each in parcels], dtype=np.float64)
 
 
-def _add_up(parcels: pa.Table) -> Columns:
-    """Answer each block's parcel to a shard with the totals over all blocks for the same keys."""
-    keys = [np.cumsum(unsqueeze(parcel.as_py())) for parcel in parcels["keys"]]
-    _, places = np.unique(np.concatenate(keys), return_inverse=True)
+def _add_up(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """The different keys of a shard's parcels, their totals, and each parcel's places there."""
+    sent = [np.cumsum(unsqueeze(parcel.as_py())) for parcel in parcels["keys"]]
+    keys, places = np.unique(np.concatenate(sent), return_inverse=True)
     totals = np.array([np.bincount(places, own) for own in _joined_counts(parcels["counts"])])
-    asked = np.split(places, offsets_of([len(each) for each in keys])[1:-1])
+    return keys, totals, np.split(places, offsets_of([len(each) for each in sent])[1:-1])
+
+
+def _answer(parcels: pa.Table, passed_back: pa.Table | None = None) -> Columns:
+    """Answer each parcel with the corpus totals of its keys: the next hop's, or the shard's own."""
+    _, totals, asked = _add_up(parcels)
+    if passed_back is not None:
+        totals = _joined_counts(passed_back.sort_by("shard")["counts"])
     answers = [squeeze(totals[:, each]) for each in asked]
     return {"shard": parcels["shard"], "sender": parcels["sender"], "counts": answers}

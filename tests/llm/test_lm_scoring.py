@@ -6,14 +6,20 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from estate_analytics.llm import lm_scoring
 from estate_analytics.llm.lm_scoring import NgramSettings, cross_entropy_difference
 from estate_analytics.llm.queries import domain_scores
 from tests.llm.brute_force import ngram_losses, words_of
 from tests.llm.texts import stored_rows
 
 
-@pytest.mark.parametrize(("order", "targets"), [(1, 60), (2, 60), (4, 1010), (2, -99)])
-def test_losses_of_odd_rows_in_many_blocks_equal_plain_counting(table, odd, order, targets):
+@pytest.mark.parametrize(
+    ("order", "targets", "fan_out"), [(1, 60, 512), (2, 60, 512), (4, 1010, 3), (2, -99, 4)]
+)
+def test_losses_of_odd_rows_in_many_blocks_and_hops_equal_plain_counting(
+    table, odd, monkeypatch, order, targets, fan_out
+):
+    monkeypatch.setattr(lm_scoring, "FAN_OUT", fan_out)
     rng = random.Random(1)
     rows = [row for row in odd if "İ" not in (row[1] or "")]
     rows += [(1000 + n, " ".join(rng.choices("abC", k=n))) for n in range(25)]
@@ -31,11 +37,17 @@ def test_losses_of_odd_rows_in_many_blocks_equal_plain_counting(table, odd, orde
         assert losses == pytest.approx(expected, abs=1e-9)
 
 
-def test_the_query_scores_good_documents_below_junk(spark, corpus):
+def test_the_query_equals_plain_counting_and_scores_good_documents_below_junk(spark, corpus):
     scores = {row.doc_id: row.score for row in domain_scores(spark, corpus).collect()}
     labels = stored_rows(corpus, "labels")
     junk, good = ([scores[row["doc_id"]] for row in labels if row["quality"] == q] for q in (0, 1))
-    assert len(scores) == len(stored_rows(corpus, "documents"))
+    texts = {row["doc_id"]: row["text"] for row in stored_rows(corpus, "documents")}
+    chosen = {row["doc_id"] for row in labels if row["quality"] == 1}
+    target, background = (
+        ngram_losses(list(texts.values()), [doc_id in ids for doc_id in texts], 2, 100.0, 0.1)
+        for ids in (chosen, texts)
+    )
+    assert scores == pytest.approx(dict(zip(texts, np.subtract(target, background))), abs=1e-9)
     assert np.less.outer(good, junk).mean() > 0.75
 
 
