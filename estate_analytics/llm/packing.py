@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from estate_analytics.llm.batches import (
+    MAX_TASKS,
     Columns,
     binaries_from,
     bytes_of,
@@ -167,7 +168,7 @@ def _pools(pieces: DataFrame, pool_pieces: int) -> GroupedData:
     pieces = checkpointed(pieces)
     pools = max(math.ceil(pieces.count() / pool_pieces), 1)
     pool = F.pmod(F.xxhash64("doc_id", "piece", "length"), F.lit(pools))
-    return pieces.withColumn(POOL, pool).groupBy(POOL)
+    return pieces.withColumn(POOL, pool).repartition(min(pools, MAX_TASKS), POOL).groupBy(POOL)
 
 
 def _pack_pool(pool: pa.Table, capacity: int) -> tuple[pa.RecordBatch, np.ndarray, np.ndarray]:
