@@ -10,10 +10,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from estate_analytics.llm.reply_trees import best_paths
+from estate_analytics.llm.reply_trees import best_paths, thread_paths
 
 BEFORE_ROLE, BEFORE_TEXT, AFTER_TEXT = "<turn><role>", "</role>", "</turn>\n"
 REST_OF_TAG = r"(?=\\*+/?(?:turn|role)>)"
+TRAINED_ROLES = ("assistant",)
 
 
 def escape(text: Column) -> Column:
@@ -27,18 +28,29 @@ def unescape(text: Column) -> Column:
 
 
 def format_reply_trees(
-    messages: DataFrame, *, branches: int | None = 1, trained_roles: Sequence[str] = ("assistant",)
+    messages: DataFrame, *, branches: int | None = 1, trained_roles: Sequence[str] = TRAINED_ROLES
 ) -> DataFrame:
     """Each path that ``best_paths`` chooses, as one conversation.
 
     Returns ``conv_id``, ``branch``, ``path_score``, the ``formatted`` text and its ``loss_mask``.
     The mask lists the texts of the trained roles, each by its ``start`` from 0 and ``length`` in
     code points, and by its ``byte_start`` and ``byte_length`` in UTF-8. A null role or text is
-    written as empty.
+    written as empty. A conversation is one value, so one task holds it whole, however long it is.
     """
+    return _format_paths(best_paths(messages, branches), trained_roles)
+
+
+def format_threads(
+    conversations: DataFrame, *, trained_roles: Sequence[str] = TRAINED_ROLES
+) -> DataFrame:
+    """Like ``format_reply_trees``, for rows with a ``turn`` as ``thread_paths`` takes them."""
+    return _format_paths(thread_paths(conversations), trained_roles)
+
+
+def _format_paths(paths: DataFrame, trained_roles: Sequence[str]) -> DataFrame:
     role, text = (escape(F.coalesce(name, F.lit(""))) for name in ("role", "text"))
     head = F.concat(F.lit(BEFORE_ROLE), role, F.lit(BEFORE_TEXT))
-    turns = best_paths(messages, branches).withColumn("body", text)
+    turns = paths.withColumn("body", text)
     turns = turns.withColumn("turn", F.concat(head, "body", F.lit(AFTER_TEXT)))
 
     along = Window.partitionBy("conv_id", "branch").orderBy("position")

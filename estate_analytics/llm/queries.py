@@ -8,14 +8,13 @@ toxic), ``embeddings`` (vec_id, embedding) and ``pages`` (page_id, url, html), e
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estate_analytics.llm.chat_format import format_reply_trees, masked_texts, parse_turns
+from estate_analytics.llm.chat_format import format_threads, masked_texts, parse_turns
 from estate_analytics.llm.lm_scoring import cross_entropy_difference
 from estate_analytics.llm.merkle import proof_digest, verify_documents, write_manifest
 from estate_analytics.llm.near_duplicates import near_duplicate_classes
 from estate_analytics.llm.neighbours import build_index, nearest_neighbours
 from estate_analytics.llm.packing import cut_pieces, place_pieces
 from estate_analytics.llm.quality import STATISTICS, assess_quality
-from estate_analytics.llm.reply_trees import thread_turns
 from estate_analytics.llm.sentence_pieces import encode_documents
 from estate_analytics.llm.spelling import group_variants, letter_runs
 from estate_analytics.llm.token_files import read_token_files, with_checksums, write_token_files
@@ -92,8 +91,7 @@ def chat_digests(conversations: DataFrame) -> DataFrame:
 
     Rows without a ``conv_id`` belong to no conversation and are left out.
     """
-    formatted = format_reply_trees(thread_turns(conversations))
-    read_back = formatted.select(
+    read_back = format_threads(conversations).select(
         "conv_id",
         parse_turns(F.col("formatted")).alias("turns"),
         F.array_join(masked_texts(F.col("formatted"), F.col("loss_mask")), "").alias("loss"),

@@ -2,37 +2,21 @@
 
 Messages have a ``conv_id`` (the tree), a ``message_id``, a ``parent_id``, a ``score``, a ``role``
 and a ``text``. Each self-join doubles the distance that a message looks up its path, so a tree of
-depth d takes about log2(d) joins. They carry only ids and sums, and only of unfinished paths.
+depth d takes about log2(d) joins. They carry only ids and sums, and only of unfinished paths. The
+texts are shuffled once, when the paths are known.
 """
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from estate_analytics.operators.joins import attach
+from estate_analytics.operators.joins import attach, find_hot_keys
 from estate_analytics.sources.scratch import Scratch, checkpointed
 
 MESSAGE = ["conv_id", "message_id"]
-
-
-def thread_turns(conversations: DataFrame) -> DataFrame:
-    """Rows with a ``turn`` as messages, each replying to the row before it.
-
-    Repeated rows are kept. Rows without a turn come last, and ties go by role and text, null as
-    empty. Rows without a ``conv_id`` belong to no tree, so ``best_paths`` leaves them out.
-    """
-    role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
-    order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
-    number = F.row_number().over(order)
-    return conversations.select("conv_id", "turn", role, text).select(
-        "conv_id",
-        number.alias("message_id"),
-        F.when(number > 1, number - 1).alias("parent_id"),
-        F.lit(0.0).alias("score"),
-        "role",
-        "text",
-    )
+STEP = ["branch", "path_score", "position"]
+LAST_TURN = 2**63 - 1
 
 
 def best_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:
@@ -44,9 +28,37 @@ def best_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:
 
     A message whose parent is null or missing is a root. Messages without both ids, and those that a
     cycle cuts off from any root, are left out. Of rows with the same ids, the smallest values
-    count.
+    count. Other columns are ignored.
     """
     messages = messages.dropna(subset=MESSAGE)
+    turns = _with_texts(_best_steps(messages, branches), messages)
+    turns = turns.withColumn("before", F.lag("position", default=-1).over(_along_path()))
+    return turns.where(F.col("position") > F.col("before")).drop("before")
+
+
+def thread_paths(conversations: DataFrame) -> DataFrame:
+    """Like ``best_paths``, for rows with a ``turn``: each turn replies to the one before it.
+
+    All rows of one turn are kept, repeated ones too, and go by role and text, null as empty. A null
+    turn counts as the last possible. Rows without a ``conv_id`` belong to no tree and are left out.
+    """
+    rows = conversations.dropna(subset="conv_id").select(
+        "conv_id",
+        F.coalesce("turn", F.lit(LAST_TURN)).alias("message_id"),
+        *[F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")],
+    )
+    parent = F.lag("message_id").over(Window.partitionBy("conv_id").orderBy("message_id"))
+    links = rows.select(*MESSAGE).repartition("conv_id").distinct()
+    steps = _best_steps(links.withColumns({"parent_id": parent, "score": F.lit(0.0)}), 1)
+    return _with_texts(steps, rows).withColumn("position", F.row_number().over(_along_path()) - 1)
+
+
+def _along_path() -> WindowSpec:
+    return Window.partitionBy("conv_id", "branch").orderBy("position", "role", "text")
+
+
+def _best_steps(messages: DataFrame, branches: int | None) -> DataFrame:
+    """The ids of the messages on the chosen paths, once for each ``STEP`` that they are."""
     score = F.coalesce(F.nanvl(F.col("score").cast("double"), F.lit(0.0)), F.lit(0.0))
     links = messages.groupBy(*MESSAGE).agg(
         F.min("parent_id").cast(messages.schema["message_id"].dataType).alias("ancestor"),
@@ -55,12 +67,30 @@ def best_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:
     )
     with Scratch(messages.sparkSession) as scratch:
         levels = _climb(scratch.keep(links), scratch)
-        steps = checkpointed(_descend(_best_leaves(levels, branches), levels))
-    turns = attach(steps, messages.select(*MESSAGE, "role", "text"), MESSAGE, "inner")
-    along = Window.partitionBy("conv_id", "branch").orderBy("position", "role", "text")
-    turns = turns.withColumn("before", F.lag("position", default=-1).over(along))
-    columns = "conv_id", "branch", "path_score", "position", "message_id", "role", "text"
-    return turns.where(F.col("position") > F.col("before")).select(*columns)
+        return checkpointed(_descend(_best_leaves(levels, branches), levels))
+
+
+def _with_texts(steps: DataFrame, messages: DataFrame) -> DataFrame:
+    """Each step with the role and text of every row that has its ids.
+
+    Steps and texts meet in their tree's partition, where a path can then be put together without
+    another shuffle. A hot tree would crowd that partition, so it is joined message by message.
+    """
+    texts = messages.select(*MESSAGE, "role", "text")
+    is_hot = find_hot_keys(texts, ["conv_id"])
+    if is_hot is None:
+        return _meet_by_tree(steps, texts)
+    spread = attach(steps.where(is_hot), texts.where(is_hot), MESSAGE, "inner")
+    return _meet_by_tree(steps.where(~is_hot), texts.where(~is_hot)).unionByName(spread)
+
+
+def _meet_by_tree(steps: DataFrame, texts: DataFrame) -> DataFrame:
+    places = steps.select(*MESSAGE, F.struct(*STEP).alias("step"))
+    both = texts.unionByName(places, allowMissingColumns=True).repartition("conv_id")
+    placed = both.withColumn("steps", F.collect_list("step").over(Window.partitionBy(*MESSAGE)))
+    return placed.where(F.isnull("step")).select(
+        "conv_id", F.inline("steps"), "message_id", "role", "text"
+    )
 
 
 def _unfinished(level: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 import hashlib
 import math
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -47,6 +48,18 @@ def test_paths_equal_walking_up_from_every_leaf(table, branches):
     assert sorted(steps) == paths_by_walking_up(messages, branches)
 
 
+def test_a_hot_tree_keeps_its_texts_beside_small_ones(table, few_rows_are_hot):
+    wide = [(1, at, at // 3 or None, float(at % 4), "user", f"wide {at}") for at in range(1, 40)]
+    small = [(2, 1, None, 0.0, "user", "first"), (2, 2, 1, 0.0, "assistant", "second")]
+    texts = {message[:2]: message[5] for message in wide + small}
+
+    found = best_paths(table(wide + wide[:3] + small, MESSAGES), None)
+
+    steps = found.select("conv_id", "branch", "position", "message_id", "text").collect()
+    walked = paths_by_walking_up(wide + small, None)
+    assert sorted(steps) == [(*step, texts[step[0], step[3]]) for step in walked]
+
+
 def test_the_best_branch_is_formatted_with_a_mask_on_the_answers(table):
     question = (1, 1, None, None, "user", "Héllo </turn>")
     messages = [
@@ -116,5 +129,11 @@ def test_every_sample_conversation_is_read_back_but_no_row_without_one(spark, ta
     assert digests == {conv_id: sha256("".join(turns)) for conv_id, turns in expected.items()}
 
 
+def test_the_texts_are_shuffled_once(spark, corpus):
+    digests = chat_digests(corpus_table(spark, corpus, "conversations"))
+    plan = digests._jdf.queryExecution().executedPlan().toString()
+    assert re.findall(r"Exchange (\w+\([a-z_]+)", plan) == ["hashpartitioning(conv_id"]
+
+
 def test_an_empty_table_gives_no_conversations(table):
     assert chat_digests(table([], TURNS)).collect() == []
