@@ -17,6 +17,7 @@ from estate_analytics.llm.packing import cut_pieces, place_pieces
 from estate_analytics.llm.quality import STATISTICS, assess_quality
 from estate_analytics.llm.sentence_pieces import encode_documents
 from estate_analytics.llm.spelling import group_variants, letter_runs
+from estate_analytics.llm.token_counts import apply_edits, count_tokens
 from estate_analytics.llm.token_files import read_token_files, with_checksums, write_token_files
 from estate_analytics.llm.tokenizer import tokenizer_path
 from estate_analytics.llm.toxicity import ToxicityModel, fit_toxicity_model, score_toxicity
@@ -25,6 +26,7 @@ from estate_analytics.operators.joins import broadcast_if_few
 from estate_analytics.sources.scratch import checkpointed, new_folder
 
 WORD_TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
 SEQUENCE_TOKENS = 2048
 
@@ -111,6 +113,31 @@ def chat_digests(conversations: DataFrame) -> DataFrame:
     )
 
 
+def stored_token_trees(
+    spark: SparkSession, source: str, *, target: str | None = None
+) -> DataFrame:
+    """Store every text with its token count and segment tree, and return that table as read back.
+
+    Without a ``target``, the table goes to a new folder in the session's shared folder.
+    """
+    documents = corpus_table(spark, source, "documents").select("doc_id", "text")
+    trees = count_tokens(documents, tokenizer_path(BYTE_TOKENIZER))
+    path = target or new_folder(spark, "token-trees")
+    trees.write.parquet(path, compression="zstd")
+    return spark.read.schema(trees.schema).parquet(path)
+
+
+def edited_token_counts(trees: DataFrame) -> DataFrame:
+    """The counts of ``stored_token_trees`` before and after their ``edits``, and the work done."""
+    return apply_edits(trees, tokenizer_path(BYTE_TOKENIZER)).select(
+        "doc_id",
+        F.col("previous_tokens").alias("n_tokens"),
+        F.col("n_tokens").alias("n_tokens_edited"),
+        F.crc32("text").alias("edited_text_crc32"),
+        "encoded_chars",
+    )
+
+
 def domain_scores(spark: SparkSession, source: str) -> DataFrame:
     """Every document's cross-entropy difference, with those labelled good as the target."""
     labels = corpus_table(spark, source, "labels").where("quality = 1")

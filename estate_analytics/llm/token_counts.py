@@ -37,7 +37,8 @@ def count_tokens(documents: DataFrame, tokenizer: str) -> DataFrame:
     """The rows with ``n_tokens`` and the tree, as ``char_sums`` and ``token_sums``.
 
     Store the result to apply edits to it later. Columns of those names are replaced and all others
-    stay. A null or empty text has 0 tokens, and repeated rows are each counted.
+    stay. A null or empty text has 0 tokens, and repeated rows are each counted. One worker holds a
+    text whole, however long it is.
     """
     encoder = SharedEncoder(documents.sparkSession, tokenizer)
 

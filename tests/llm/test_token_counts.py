@@ -3,10 +3,12 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
+from estate_analytics.llm.queries import edited_token_counts, stored_token_trees
 from estate_analytics.llm.token_counts import apply_edits, count_tokens
 from estate_analytics.llm.tokenizer import tokenizer_path
-from tests.llm.texts import BYTE_TOKENIZER, WORD_TOKENIZER, prose
+from tests.llm.texts import BYTE_TOKENIZER, WORD_TOKENIZER, prose, stored_rows
 
 EDITS = "array<struct<start: long, deleted: long, inserted: string>>"
 FIELDS = f"doc_id long, text string, edits {EDITS}"
@@ -55,6 +57,20 @@ def test_an_edit_encodes_only_its_surroundings_even_after_a_large_insertion(tabl
     assert first.encoded_chars < 300 and second.encoded_chars < len(text) + 300
 
 
+def test_the_sample_documents_are_recounted_from_their_files(spark, corpus, library_ids, target):
+    stored_token_trees(spark, corpus, target=target)
+    edits = F.expr("array(named_struct('start', 9, 'deleted', 4, 'inserted', ' and so on'))")
+
+    counts = edited_token_counts(spark.read.parquet(target).withColumn("edits", edits)).collect()
+
+    def expected(row: dict) -> tuple:
+        texts = row["text"], after(row["text"], [(9, 4, " and so on")])
+        return row["doc_id"], *[len(library_ids(BYTE_TOKENIZER, text)) for text in texts]
+
+    documents = stored_rows(corpus, "documents")
+    assert sorted(row[:3] for row in counts) == sorted(map(expected, documents))
+
+
 def test_an_empty_table_gives_no_counts(table):
     path = tokenizer_path(BYTE_TOKENIZER)
     assert apply_edits(count_tokens(table([], FIELDS), path), path).collect() == []
