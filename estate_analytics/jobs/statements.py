@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
+from estate_analytics.jobs.consequences import Occasion, consequences
 from estate_analytics.operators import constraints
 from estate_analytics.operators.constraints import APPLIED, Checked, UnknownColumnError
 from estate_analytics.operators.dependents import cascade
@@ -26,12 +27,14 @@ from estate_analytics.sources.warehouse import Warehouse
 
 VERDICTS = schema_of(statement=IntegerType(), table_name=TEXT, row_id=LONG, verdict=TEXT)
 
+_stack = partial(DataFrame.unionByName, allowMissingColumns=True)
+
 
 class _Draft(Tables):
     """The tables as a script's statements have left them so far."""
 
     def __init__(self, warehouse: Warehouse, scratch: Scratch):
-        self.warehouse, self.keep = warehouse, scratch.keep
+        self.warehouse, self.keep, self._scratch = warehouse, scratch.keep, scratch
         self._outcomes: dict[str, list[Checked]] = {}
         self._rewritten: set[str] = set()
 
@@ -50,16 +53,28 @@ class _Draft(Tables):
 
     def write_of(self, name: str) -> Write:
         """All that the statements have done to a table, as one write."""
-        outcomes = self._outcomes[name]
-        stack = partial(DataFrame.unionByName, allowMissingColumns=True)
         if name in self._rewritten:
-            touched = reduce(stack, [outcome.screened().accepted for outcome in outcomes])
-            return self.warehouse.rewrite(name, self.table(name), touched)
-        added = [outcome.written for outcome in outcomes]
-        return Append(name, reduce(stack, added, self.table(name).limit(0)))
+            return self.warehouse.rewrite(name, self.table(name), self._touched(name))
+        added = [outcome.written for outcome in self._outcomes[name]]
+        return Append(name, reduce(_stack, added, self.table(name).limit(0)))
+
+    def writes(self, effects: Occasion | None) -> list[Write]:
+        """The writes of all tables, and with ``effects`` those of their consequences."""
+        writes = list(map(self.write_of, self._outcomes))
+        for name in self._outcomes if effects else ():
+            rows, touched = self.table(name), self._touched(name)
+            writes += consequences(self.warehouse, name, rows, touched, effects, self._scratch)
+        return writes
 
-    def writes(self) -> list[Write]:
-        return list(map(self.write_of, self._outcomes))
+    def set_statuses(self, sales: DataFrame, for_sale: bool) -> None:
+        """Mark the listings of some sales as for sale or as sold, where they are not yet."""
+        moved = sales.select(F.col("object_id").alias("id"), F.lit(True).alias("_moved")).distinct()
+        differs = F.col("_moved") & ~F.col("status").eqNullSafe(for_sale)
+        update = Update("listings", differs, {"status": F.lit(for_sale)}, self.keep(moved))
+        self.take("listings", update.apply(self)["listings"], only_adds=False)
+
+    def _touched(self, name: str) -> DataFrame:
+        return reduce(_stack, [outcome.screened().accepted for outcome in self._outcomes[name]])
 
 
 class Insert(NamedTuple):
@@ -127,6 +142,7 @@ def run_statements(
     *,
     name: str | None = None,
     strict: bool = False,
+    effects: Occasion | None = None,
 ) -> DataFrame:
     """Run statements in order, each on what those before it left. A table is written only once.
 
@@ -134,6 +150,9 @@ def run_statements(
     rows go to ``refused_<table>``, or with ``strict`` nothing is published. A script with a
     ``name`` takes effect once in a target, however often it is run.
 
+    With ``effects``, an inserted sale marks its listing as sold and a deleted one as for sale,
+    which later statements see, and the script's ``consequences`` are published with it.
+
     Returns how many rows got each verdict, by ``statement`` (from 1), ``table_name`` and
     ``row_id``.
     """
@@ -153,9 +172,11 @@ def run_statements(
                 place = F.lit(number), F.lit(table), row_id(outcome.judged)
                 verdicts = verdicts.union(outcome.judged.select(*place, "verdict"))
                 draft.take(table, outcome, only_adds=isinstance(statement, Insert))
+                if effects and table == "deals" and not isinstance(statement, Update):
+                    draft.set_statuses(outcome.screened().accepted, isinstance(statement, Delete))
         counts = verdicts.groupBy(*VERDICTS.names).agg(F.count("*").alias("row_count"))
         log = Append("script_verdicts", counts, label=run)
-        warehouse.publish(*draft.writes(), *quarantines, log, marks={run: True})
+        warehouse.publish(*draft.writes(effects), *quarantines, log, marks={run: True})
     return warehouse.folder.read_appended("script_verdicts", run)
 
 
