@@ -2,19 +2,30 @@
 
 from collections.abc import Mapping, Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from estate_analytics.jobs.change_logs import ACTOR, CHANGED_AT, logged
-from estate_analytics.operators.constraints import require_columns
-from estate_analytics.operators.differences import changes_between
+from estate_analytics.jobs.consequences import Occasion, consequences
+from estate_analytics.operators import constraints
+from estate_analytics.operators.constraints import APPLIED
+from estate_analytics.operators.differences import changes_between, replay, rows_inserted_by
+from estate_analytics.operators.feeds import DELETE, DELETED, op_is
+from estate_analytics.operators.screening import split_by_verdict
 from estate_analytics.session import side_by_side
-from estate_analytics.sources.scratch import checkpointed
-from estate_analytics.sources.snapshots import Write
+from estate_analytics.sources.schemas import REFERS_TO, STATE_TABLES, key_of
+from estate_analytics.sources.scratch import Scratch, checkpointed
+from estate_analytics.sources.snapshots import Replace, Write
+from estate_analytics.sources.tables import open_tables
 from estate_analytics.sources.warehouse import Captured, Warehouse
 
 
+class TruncatedReloadError(ValueError):
+    """A reload would delete so much of a table that its export has probably been cut short."""
+
+
 def reload_tables(
     warehouse: Warehouse,
     reloads: Mapping[str, DataFrame],
@@ -33,11 +44,8 @@ def reload_tables(
 
     def capture(table: str, reload: DataFrame) -> tuple[DataFrame, list[Write]]:
         stored = warehouse.table(table)
-        require_columns(table, stored.columns, reload.columns)
-        sent = [field for field in stored.schema if field.name in reload.columns]
-        reload = reload.select(*[F.col(field.name).cast(field.dataType) for field in sent])
         key = (keys or {}).get(table, ["id"] if "id" in reload.columns else [])
-        changes = checkpointed(changes_between(stored, reload, key))
+        changes = checkpointed(changes_between(stored, _as_stored(table, stored, reload), key))
         if changes.isEmpty():
             return changes, []
         applied = Captured(changes, key).applied_to(table, stored)
@@ -47,3 +55,87 @@ def reload_tables(
     if writes := [write for _, writes in captured for write in writes]:
         warehouse.publish(*writes)
     return {table: changes for table, (changes, _) in zip(reloads, captured)}
+
+
+def sync_tables(
+    warehouse: Warehouse,
+    reloads: Mapping[str, DataFrame],
+    *,
+    max_deleted_share: float = 0.5,
+    strict: bool = False,
+    at: datetime = CHANGED_AT,
+    actor: str = ACTOR,
+) -> dict[str, DataFrame]:
+    """Like ``reload_tables``, for exports that cannot be trusted: no change may add a violation.
+
+    Inserts and updates go from parents to children, and then deletions from children to parents. So
+    the child of a refused row is refused too, and a row stays while any other still refers to it.
+    Only the values that a change writes are checked. The applied changes have ``consequences``, but
+    statuses are taken as they are sent.
+
+    Returns each table's changes with their ``verdict``. The refused ones replace the table
+    ``unsynced_<table>``, and the next reload that holds them tries them again. Nothing is published
+    if a reload lacks more than ``max_deleted_share`` of a table's rows, if a key is null or
+    repeated, or with ``strict`` if any change is refused.
+    """
+    if unknown := set(reloads) - set(STATE_TABLES):
+        raise LookupError(f"No keys are declared for {sorted(unknown)}")
+    spark, occasion = warehouse.folder.spark, Occasion("reload", at, actor)
+
+    def capture(table: str, scratch: Scratch) -> DataFrame:
+        stored = warehouse.table(table)
+        reload = _as_stored(table, stored, reloads[table])
+        changes = scratch.keep(changes_between(stored, reload, key_of(table)))
+        deleted = changes.where(op_is(DELETE)).agg(F.sum("copies")).first()[0]
+        if deleted and deleted > max_deleted_share * (total := stored.count()):
+            raise TruncatedReloadError(f"The reload lacks {deleted} of the {total} rows of {table}")
+        return changes
+
+    def writes_for(table: str, changes: DataFrame, scratch: Scratch) -> list[Write]:
+        refused = split_by_verdict(changes, APPLIED).checked(strict).rejected
+        applied, writes = _applied(changes), [Replace(f"unsynced_{table}", refused)]
+        if applied.isEmpty():
+            return writes
+        write = Captured(applied, key_of(table)).applied_to(table, warehouse.table(table))
+        if key_of(table):
+            left = write.rows.where(~F.col(DELETED))
+            writes += consequences(warehouse, table, left, applied, occasion, scratch)
+        return [*writes, write, logged(warehouse, table, "reloads", applied, at, actor)]
+
+    tables = [table for table in STATE_TABLES if table in reloads]
+    with Scratch(spark) as scratch:
+        captured = side_by_side(spark, partial(capture, scratch=scratch), tables)
+        judged = _judge_along_keys(warehouse, dict(zip(tables, captured)))
+        parts = [partial(writes_for, table, judged[table], scratch) for table in tables]
+        warehouse.publish(*warehouse.prepared(*parts))
+    return judged
+
+
+def _as_stored(table: str, stored: DataFrame, reload: DataFrame) -> DataFrame:
+    """A reload's columns in the stored order and types."""
+    constraints.require_columns(table, stored.columns, reload.columns)
+    sent = [field for field in stored.schema if field.name in reload.columns]
+    return reload.select(*[F.col(field.name).cast(field.dataType) for field in sent])
+
+
+def _applied(judged: DataFrame) -> DataFrame:
+    return split_by_verdict(judged, APPLIED).accepted.drop("verdict")
+
+
+def _judge_along_keys(
+    warehouse: Warehouse, captured: Mapping[str, DataFrame]
+) -> dict[str, DataFrame]:
+    """Add verdicts to the changes of tables that are given parents first."""
+    spark, judged = warehouse.folder.spark, {}
+    current = {name: warehouse.table(name) for name in filter(warehouse.has, STATE_TABLES)}
+    for table, changes in captured.items():
+        checked = constraints.judge_written_values(open_tables(spark, current), table, changes)
+        judged[table] = checkpointed(checked)
+        added = rows_inserted_by(_applied(judged[table]), key_of(table))
+        current[table] = current[table].unionByName(added, allowMissingColumns=True)
+    for table in reversed(captured):
+        if table in REFERS_TO.values():
+            now = open_tables(spark, current)
+            judged[table] = checkpointed(constraints.restrict_deletions(now, table, judged[table]))
+        current[table] = replay(_applied(judged[table]), warehouse.table(table), key_of(table))
+    return judged

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from estate_analytics.functions.conditions import any_of, first_that_applies, holds
 from estate_analytics.functions.people import passport_is_valid
 from estate_analytics.operators.dependents import with_referenced
+from estate_analytics.operators.differences import values_in
+from estate_analytics.operators.feeds import DELETE, INSERT, op_is
 from estate_analytics.operators.integrity import (
     foreign_keys,
     length_faults,
@@ -130,6 +132,24 @@ def checked_delete(tables: Tables, table: str, condition: Expression, keep: Keep
     return Checked(others.union(spared), stored.limit(0), judged)
 
 
+def judge_written_values(tables: Tables, table: str, changes: DataFrame) -> DataFrame:
+    """Add a ``verdict`` on the values that each captured change writes. A deletion writes none."""
+    sent = {name: F.col(f"new_{name}") for name in values_in(changes)}
+    is_written = {name: holds(op_is(INSERT) | F.array_contains("changed", name)) for name in sent}
+    judged = _with_verdict(changes.withColumns(sent), table, tables, is_written, is_written)
+    rules = {"key_changed": F.lit(table == "lookups") & F.array_contains("changed", "kind")}
+    verdict = first_that_applies(rules, F.col("verdict"))
+    return judged.select(*changes.columns, verdict.alias("verdict"))
+
+
+def restrict_deletions(tables: Tables, table: str, judged: DataFrame) -> DataFrame:
+    """Refuse the judged changes that delete a row which others refer to."""
+    doomed = tables.table(table).join(judged.where(op_is(DELETE)).select("id"), "id", "left_semi")
+    needed = with_referenced(doomed, table, tables).select("id", "_referenced")
+    verdict = first_that_applies({"referenced": F.col("_referenced")}, F.col("verdict"))
+    return judged.join(needed, "id", "left").withColumn("verdict", verdict).select(*judged.columns)
+
+
 def _row_checks(table: str) -> dict[str, dict[str, Column]]:
     """For each verdict, the condition under which a column's value draws it."""
     checks = {

@@ -40,13 +40,18 @@ def changes_between(old: DataFrame, new: DataFrame, key: Sequence[str] = ()) ->
     return _keyed_changes(old, new, list(key)) if key else _counted_changes(old, new)
 
 
+def values_in(changes: DataFrame) -> list[str]:
+    """The columns whose old and new values a feed holds."""
+    return [name.removeprefix("new_") for name in changes.columns if name.startswith("new_")]
+
+
 def rows_left_by(changes: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFrame:
     """The row that each keyed change leaves in a table, flagged ``DELETED`` if it leaves none.
 
     The table may have moved on since the old version. So an update sets only the columns that it
     changed and revives no row, and columns that the feed lacks keep their values.
     """
-    key, sent = list(key), _values_in(changes)
+    key, sent = list(key), values_in(changes)
     touched = table.join(broadcast_if_few(changes.select(*key)), key, "left_semi")
     stored = touched.select(*key, F.struct(*table.columns).alias("_stored"))
 
@@ -78,7 +83,7 @@ def replay(changes: DataFrame, table: DataFrame, key: Sequence[str] = ()) -> Dat
         left = rows_left_by(changes, table, key).where(~F.col(DELETED)).drop(DELETED)
         return left.unionByName(untouched)
     deleted = _side(changes.where(op_is(DELETE)), "old").withColumnRenamed("copies", "_gone")
-    values = _values_in(changes)
+    values = values_in(changes)
     marked = attach(table, broadcast_if_few(deleted), values, nulls_match=True)
     kinds = marked.where(F.isnotnull("_gone")).groupBy(*marked.columns)
     kinds, ahead = kinds.agg(F.count("*").alias("_copies")), F.lit(0)
@@ -150,10 +155,6 @@ def _signed(old: DataFrame, new: DataFrame) -> DataFrame:
     return old.withColumn("_sign", F.lit(-1)).union(new.withColumn("_sign", F.lit(1)))
 
 
-def _values_in(changes: DataFrame) -> list[str]:
-    return [name.removeprefix("new_") for name in changes.columns if name.startswith("new_")]
-
-
 def _side(changes: DataFrame, side: str, key: Sequence[str] = ()) -> DataFrame:
-    values = [F.col(f"{side}_{name}").alias(name) for name in _values_in(changes)]
+    values = [F.col(f"{side}_{name}").alias(name) for name in values_in(changes)]
     return changes.select(*key, *values, "copies")
