@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from estate_analytics.jobs.change_logs import ACTOR, CHANGED_AT, logged
 from estate_analytics.jobs.consequences import Occasion, consequences
 from estate_analytics.operators import constraints
+from estate_analytics.operators.bonuses import is_absurd
 from estate_analytics.operators.constraints import APPLIED
 from estate_analytics.operators.differences import changes_between, replay, rows_inserted_by
 from estate_analytics.operators.feeds import DELETE, DELETED, op_is
@@ -70,8 +71,8 @@ def sync_tables(
 
     Inserts and updates go from parents to children, and then deletions from children to parents. So
     the child of a refused row is refused too, and a row stays while any other still refers to it.
-    Only the values that a change writes are checked. The applied changes have ``consequences``, but
-    statuses are taken as they are sent.
+    Only the values that a change writes are checked, and that a bonus on a sale's price can be
+    booked. The applied changes have ``consequences``, but statuses are taken as they are sent.
 
     Returns each table's changes with their ``verdict``. The refused ones replace the table
     ``unsynced_<table>``, and the next reload that holds them tries them again. Nothing is published
@@ -130,6 +131,9 @@ def _judge_along_keys(
     current = {name: warehouse.table(name) for name in filter(warehouse.has, STATE_TABLES)}
     for table, changes in captured.items():
         checked = constraints.judge_written_values(open_tables(spark, current), table, changes)
+        if table == "deals" and "new_cost" in checked.columns:
+            verdict = F.when(is_absurd("new_cost"), "absurd_price").otherwise(F.col("verdict"))
+            checked = checked.withColumn("verdict", verdict)
         judged[table] = checkpointed(checked)
         added = rows_inserted_by(_applied(judged[table]), key_of(table))
         current[table] = current[table].unionByName(added, allowMissingColumns=True)

@@ -77,6 +77,16 @@ def test_a_short_export_or_a_strict_refusal_publishes_nothing(spark, agency, tar
     assert SnapshotFolder(spark, target).version == 0
 
 
+def test_an_absurd_price_is_refused_and_a_stored_one_can_be_mended(spark, agency, source, target):
+    source(deals=[{"id": 4, "realtor_id": 2, "cost": 1e36}])
+    prices = frame(spark, "id long, cost double", (1, 1e36), (2, 2000.0), (3, 3000.0), (4, 20.0))
+
+    judged = sync_tables(agency(), {"deals": prices})["deals"]
+
+    assert dict(rows_of(judged, "id", "verdict")) == {1: "absurd_price", 4: "applied"}
+    assert rows_of(stored(spark, target, "bonuses"), "realtor_id", "bonus") == [(2, 1)]
+
+
 def test_a_script_with_effects_moves_statuses_prices_bonuses_and_the_log(spark, agency, target):
     bonus_book.credit_stored_sales(agency())
     script = [
