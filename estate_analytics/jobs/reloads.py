@@ -15,6 +15,7 @@ from estate_analytics.operators.constraints import APPLIED
 from estate_analytics.operators.differences import changes_between, replay, rows_inserted_by
 from estate_analytics.operators.feeds import DELETE, DELETED, op_is
 from estate_analytics.operators.screening import split_by_verdict
+from estate_analytics.operators.write_rules import reload_under_rules
 from estate_analytics.session import side_by_side
 from estate_analytics.sources.schemas import REFERS_TO, STATE_TABLES, key_of
 from estate_analytics.sources.scratch import Scratch, checkpointed
@@ -64,6 +65,7 @@ def sync_tables(
     *,
     max_deleted_share: float = 0.5,
     strict: bool = False,
+    rules: bool = False,
     at: datetime = CHANGED_AT,
     actor: str = ACTOR,
 ) -> dict[str, DataFrame]:
@@ -73,6 +75,7 @@ def sync_tables(
     the child of a refused row is refused too, and a row stays while any other still refers to it.
     Only the values that a change writes are checked, and that a bonus on a sale's price can be
     booked. The applied changes have ``consequences``, but statuses are taken as they are sent.
+    With ``rules``, changes must also pass the business rules, as ``reload_under_rules`` explains.
 
     Returns each table's changes with their ``verdict``. The refused ones replace the table
     ``unsynced_<table>``, and the next reload that holds them tries them again. Nothing is published
@@ -106,7 +109,7 @@ def sync_tables(
     tables = [table for table in STATE_TABLES if table in reloads]
     with Scratch(spark) as scratch:
         captured = side_by_side(spark, partial(capture, scratch=scratch), tables)
-        judged = _judge_along_keys(warehouse, dict(zip(tables, captured)))
+        judged = _judge_along_keys(warehouse, dict(zip(tables, captured)), rules)
         parts = [partial(writes_for, table, judged[table], scratch) for table in tables]
         warehouse.publish(*warehouse.prepared(*parts))
     return judged
@@ -124,17 +127,29 @@ def _applied(judged: DataFrame) -> DataFrame:
 
 
 def _judge_along_keys(
-    warehouse: Warehouse, captured: Mapping[str, DataFrame]
+    warehouse: Warehouse, captured: Mapping[str, DataFrame], rules: bool
 ) -> dict[str, DataFrame]:
     """Add verdicts to the changes of tables that are given parents first."""
     spark, judged = warehouse.folder.spark, {}
     current = {name: warehouse.table(name) for name in filter(warehouse.has, STATE_TABLES)}
+
+    def reloaded(table: str) -> DataFrame:
+        """A table after its changes so far. Parents lose no rows yet, as others may need them."""
+        if table not in judged:
+            return warehouse.table(table)
+        applied = _applied(judged[table])
+        if table in REFERS_TO.values():
+            applied = applied.where(~op_is(DELETE))
+        return replay(applied, warehouse.table(table), key_of(table))
+
     for table, changes in captured.items():
         checked = constraints.judge_written_values(open_tables(spark, current), table, changes)
         if table == "deals" and "new_cost" in checked.columns:
             verdict = F.when(is_absurd("new_cost"), "absurd_price").otherwise(F.col("verdict"))
             checked = checked.withColumn("verdict", verdict)
         judged[table] = checkpointed(checked)
+        if rules:
+            judged[table] = reload_under_rules(reloaded, table, judged[table], checkpointed)
         added = rows_inserted_by(_applied(judged[table]), key_of(table))
         current[table] = current[table].unionByName(added, allowMissingColumns=True)
     for table in reversed(captured):

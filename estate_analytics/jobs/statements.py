@@ -1,7 +1,7 @@
 """Scripts of inserts, updates and deletes on any tables, published together or not at all.
 
-Every statement keeps the keys and row checks of ``operators.constraints``. Conditions and values
-are columns or SQL expressions.
+Every statement keeps the keys and row checks of ``operators.constraints``, and on request the
+business rules of ``operators.write_rules``. Conditions and values are columns or SQL expressions.
 """
 
 import uuid
@@ -19,6 +19,7 @@ from estate_analytics.operators import constraints
 from estate_analytics.operators.constraints import APPLIED, Checked, UnknownColumnError
 from estate_analytics.operators.dependents import cascade
 from estate_analytics.operators.mutations import Expression, as_column, row_id
+from estate_analytics.operators.write_rules import insert_under_rules, update_under_rules
 from estate_analytics.sources.schemas import LONG, TEXT, schema_of
 from estate_analytics.sources.scratch import Scratch
 from estate_analytics.sources.snapshots import Append, Write, empty_table
@@ -33,8 +34,9 @@ _stack = partial(DataFrame.unionByName, allowMissingColumns=True)
 class _Draft(Tables):
     """The tables as a script's statements have left them so far."""
 
-    def __init__(self, warehouse: Warehouse, scratch: Scratch):
-        self.warehouse, self.keep, self._scratch = warehouse, scratch.keep, scratch
+    def __init__(self, warehouse: Warehouse, scratch: Scratch, rules: bool):
+        self.warehouse, self.keep, self.scratch = warehouse, scratch.keep, scratch
+        self.rules = rules
         self._outcomes: dict[str, list[Checked]] = {}
         self._rewritten: set[str] = set()
 
@@ -63,7 +65,7 @@ class _Draft(Tables):
         writes = list(map(self.write_of, self._outcomes))
         for name in self._outcomes if effects else ():
             rows, touched = self.table(name), self._touched(name)
-            writes += consequences(self.warehouse, name, rows, touched, effects, self._scratch)
+            writes += consequences(self.warehouse, name, rows, touched, effects, self.scratch)
         return writes
 
     def set_statuses(self, sales: DataFrame, for_sale: bool) -> None:
@@ -85,9 +87,10 @@ class Insert(NamedTuple):
     order: Sequence[str] = ()
 
     def apply(self, draft: _Draft) -> dict[str, Checked]:
-        stored, written, judged = outcome = constraints.checked_insert(
-            draft, self.table, self.rows, draft.keep, self.order
-        )
+        outcome = constraints.checked_insert(draft, self.table, self.rows, draft.keep, self.order)
+        if draft.rules:
+            outcome = insert_under_rules(draft, self.table, outcome, self.order, draft.scratch)
+        stored, written, judged = outcome
         if "id" in stored.columns and "id" not in written.columns:
             order = self.order or written.columns
             written = draft.warehouse.with_new_ids(self.table, written, order, stored)
@@ -108,7 +111,10 @@ class Update(NamedTuple):
     recheck: bool = True
 
     def apply(self, draft: _Draft) -> dict[str, Checked]:
-        return {self.table: constraints.checked_update(draft, keep=draft.keep, **self._asdict())}
+        outcome = constraints.checked_update(draft, keep=draft.keep, **self._asdict())
+        if draft.rules:
+            outcome = update_under_rules(draft, self.table, outcome, draft.keep)
+        return {self.table: outcome}
 
 
 class Delete(NamedTuple):
@@ -143,6 +149,7 @@ def run_statements(
     name: str | None = None,
     strict: bool = False,
     effects: Occasion | None = None,
+    rules: bool = False,
 ) -> DataFrame:
     """Run statements in order, each on what those before it left. A table is written only once.
 
@@ -153,6 +160,9 @@ def run_statements(
     With ``effects``, an inserted sale marks its listing as sold and a deleted one as for sale,
     which later statements see, and the script's ``consequences`` are published with it.
 
+    With ``rules``, sales, rooms and new realtors must also pass the business rules. Statuses are
+    then kept even without ``effects``, because the rule against resales reads them.
+
     Returns how many rows got each verdict, by ``statement`` (from 1), ``table_name`` and
     ``row_id``.
     """
@@ -162,7 +172,7 @@ def run_statements(
         return warehouse.folder.read_appended("script_verdicts", run)
     verdicts, quarantines = empty_table(warehouse.folder.spark, VERDICTS), []
     with Scratch(warehouse.folder.spark) as scratch:
-        draft = _Draft(warehouse, scratch)
+        draft = _Draft(warehouse, scratch, rules)
         for number, step in enumerate(script, start=1):
             statement = step(draft) if callable(step) else step
             for table, outcome in _apply(statement, draft).items():
@@ -172,7 +182,7 @@ def run_statements(
                 place = F.lit(number), F.lit(table), row_id(outcome.judged)
                 verdicts = verdicts.union(outcome.judged.select(*place, "verdict"))
                 draft.take(table, outcome, only_adds=isinstance(statement, Insert))
-                if effects and table == "deals" and not isinstance(statement, Update):
+                if (effects or rules) and table == "deals" and not isinstance(statement, Update):
                     draft.set_statuses(outcome.screened().accepted, isinstance(statement, Delete))
         counts = verdicts.groupBy(*VERDICTS.names).agg(F.count("*").alias("row_count"))
         log = Append("script_verdicts", counts, label=run)

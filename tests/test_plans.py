@@ -38,6 +38,7 @@ MEET_HOT_KEYS = [
     "reject_low_rated_sales",
     "room_area_ratio",
     "run_checked_script",
+    "run_script_under_rules",
     "stream_rating_intake",
     "stream_sale_rules",
     "stream_sales_as_of",
