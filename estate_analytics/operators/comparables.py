@@ -20,6 +20,7 @@ from estate_analytics.sources.scratch import Scratch, checkpointed
 
 SEGMENT = ("district_id", "type_id", "rooms")
 SPOT = (*SEGMENT, "square")
+LEVEL = (*SEGMENT, "level")
 
 
 def nearest_sales(
@@ -36,7 +37,7 @@ def nearest_sales(
         line = scratch.keep(with_running(line, SEGMENT, ["square"], place=below).fillna(0, "place"))
         nearest = checkpointed(_search(line, 2 * count, scratch))
 
-    paired = attach(offers.select("id", *SPOT), nearest, SPOT, "inner")
+    paired = attach(offers.select("id", *SPOT), nearest, SPOT, "inner", bulky=True)
     others = F.filter("nearest", lambda found: found["sale"]["object_id"] != F.col("id"))
     ranked = paired.select("id", "square", F.posexplode(F.slice(others, 1, count)))
     return ranked.select(
@@ -73,7 +74,7 @@ def _search(line: DataFrame, count: int, scratch: Scratch) -> DataFrame:
     while True:
         span = F.col("place") - reach, F.col("place") + reach - 1
         around = spots.select(*SPOT, "place", F.explode(F.sequence(*span)).alias("level"))
-        seen = attach(around, levels, [*SEGMENT, "level"], "inner", spread_by=["square"])
+        seen = attach(around, levels, LEVEL, "inner", spread_by=["square"], bulky=True)
         seen = seen.withColumn("sales", F.transform("sales", with_closeness))
         best = F.slice(F.sort_array(F.flatten(F.collect_list("sales")), asc=False), 1, count)
         edge = F.max(F.when(F.col("level").isin(*span), F.col("sales")[0]["closeness"]))

@@ -1,10 +1,12 @@
 """Comparable sales and the monthly inventory against looking at every pair and every month."""
 
 import random
+import re
 from datetime import date, timedelta
 from statistics import mean
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from estate_analytics.plans.market import monthly_inventory
 from estate_analytics.plans.sales import comparable_sales
@@ -86,6 +88,23 @@ def test_comparable_sales_equal_ranking_all_pairs(spark, source, tables, setting
     assert_same_rows(rows_of(comparable_sales(spark, source(**tables))), expected)
 
 
+def test_lists_of_sales_are_not_broadcast_however_small_their_files(
+    spark, source, tables, monkeypatch
+):
+    frames, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer, path):
+        frames.append(writer._df)
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    frames.append(comparable_sales(spark, source(**tables)))
+
+    for frame in frames:
+        plan = spark._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
+        assert not re.search(r"BroadcastExchange\nInput .*\b(sales|nearest)#", plan)
+
+
 def test_the_inventory_equals_counting_each_month_afresh(spark, source, tables):
     expected = []
     for district in (HOME_ID, OTHER_ID):
