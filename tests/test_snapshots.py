@@ -2,12 +2,15 @@
 
 from datetime import date
 from pathlib import Path
+from threading import Barrier
 from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import SparkRuntimeException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from estate_analytics.operators import joins
 from estate_analytics.operators.feeds import DELETED
 from estate_analytics.sources import snapshots
 from estate_analytics.sources.scratch import Scratch, shared_folder
@@ -115,6 +118,38 @@ def test_a_large_upsert_rewrites_only_the_years_that_it_touches(folder, rows, mo
     assert rows_of(folder.read("deals", (2021, 2022)), "id") == [(1,)]
 
 
+def test_a_large_table_is_divided_into_years_without_a_sort(spark, folder, rows, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    day = F.make_date(F.col("id") % 10 + 2010, F.lit(1), F.lit(1))
+
+    folder.publish(Replace("deals", rows(1, 1000, day).toDF("id", "date")))
+
+    spark._jsc.sc().listenerBus().waitUntilEmpty()
+    write = spark._jsparkSession.sharedState().statusStore().executionsList().last()
+    plan = write.physicalPlanDescription()
+    assert "WriteFiles" in plan and "Sort" not in plan
+    assert folder.read("deals", (2012, 2013)).count() == 200
+
+
+@pytest.mark.parametrize("own", [None, "3"])
+def test_overlapping_writes_leave_the_session_as_it_was(spark, target, monkeypatch, own):
+    session, name = spark.newSession(), "spark.sql.maxConcurrentOutputFileWriters"
+    if own:
+        session.conf.set(name, own)
+    both, seen, write = Barrier(2, timeout=60), [], DataFrameWriter.parquet
+
+    def write_together(writer, path):
+        both.wait()
+        write(writer, path)
+        seen.append(session.conf.get(name))
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_together)
+    SnapshotFolder(session, target).publish(*[Replace(table, session.range(3)) for table in "ab"])
+
+    assert seen == [own or "64"] * 2
+    assert session.conf.get(name, None) == own
+
+
 def test_a_column_cannot_change_its_type(folder, rows):
     folder.publish(Replace("a", rows(1, 1, "text")))
     with pytest.raises(TypeError, match="value"):
