@@ -10,28 +10,34 @@ takes listings back from the ledger, follows what other jobs have done meanwhile
 that is delivered twice look like the repeat that it is.
 """
 
+import json
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import chain
+from math import isnan, nan
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import BooleanType
 
 from estate_analytics.functions.conditions import any_of, holds
 from estate_analytics.operators.integrity import room_faults
 from estate_analytics.operators.joins import find_hot_keys, keyed
 from estate_analytics.operators.room_rules import LEAST_EXCESS
 from estate_analytics.operators.summaries import room_totals
+from estate_analytics.sources.schemas import DOUBLE, schema_of
 from estate_analytics.sources.tables import Tables
 
 # The most requests of one listing that a task sorts. More in one batch go to the ledger.
 MAX_REQUESTS_HELD = 10_000
 STATE = "run string, last_seq long, held double, handed_over boolean"
-OUTPUT = "request string, area double, room_area double, settled boolean"
-# Requests pass through pandas as JSON, since it would turn integers with nulls into floats.
-EXACT_JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+# Requests pass through pandas as one column of JSON. A listing has few of them, so each further
+# column or frame operation would cost more than judging them, and integers could turn into floats.
+OUTPUT = "line string"
+EXACT_JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "ignoreNullFields": "true"}
 
 Chunks = Iterator[pd.DataFrame]
 
@@ -52,46 +58,62 @@ def settle_in_order(requests: DataFrame, opening: DataFrame, sample: DataFrame)
     is_hot = find_hot_keys(sample, ["object_id"])
     bypasses = F.isnull("object_id") | F.lit(False if is_hot is None else is_hot)
     is_odd = any_of(map(F.isnan, ("square", "area", "room_area")))
-    packed = requests.where(~bypasses).join(opening, "object_id", "left").select(
-        "object_id",
-        "seq",
-        F.to_json(F.struct(*requests.columns), EXACT_JSON).alias("request"),
+    is_hard = holds(F.isnull("known") | is_odd | (F.col("seq") <= F.col("last_seq")))
+    informed = requests.where(~bypasses).join(opening, "object_id", "left").select(
+        F.struct(*requests.columns).alias("request"),
         F.when(~holds(any_of(room_faults().values())), F.col("square")).alias("claim"),
         "area",
         "room_area",
-        holds(F.isnull("known") | is_odd | (F.col("seq") <= F.col("last_seq"))).alias("is_hard"),
+        is_hard.alias("is_hard"),
     )
+    line = F.to_json(F.struct(*informed.columns), EXACT_JSON).alias("line")
+    packed = informed.select("request.object_id", line)
     followed = packed.groupBy("object_id").applyInPandasWithState(
         _follower(uuid.uuid4().hex), OUTPUT, STATE, "update", GroupStateTimeout.NoTimeout
     )
-    unpacked = followed.withColumn("request", F.from_json("request", requests.schema, EXACT_JSON))
+    answer = schema_of(sent=informed.schema, held=DOUBLE, settled=BooleanType())
+    parsed = F.from_json("line", answer, {**EXACT_JSON, "mode": "FAILFAST"})
+    outcome = followed.select(F.inline(F.array(parsed))).select(
+        "sent.request.*", "sent.area", F.col("held").alias("room_area"), "settled"
+    )
     passed = requests.where(bypasses).withColumn("settled", F.lit(False))
-    outcome = unpacked.select("request.*", "area", "room_area", "settled")
     return outcome.unionByName(passed, allowMissingColumns=True)
 
 
 def _follower(run: str) -> Callable[[tuple, Chunks, GroupState], Chunks]:
     """The function that follows one listing. Absent areas are NaN, which fails every comparison."""
+    columns = pd.Index(["line"])
+
+    def answer(line: str, held: float = nan, settled: bool = False) -> str:
+        found = json.dumps(None if isnan(held) else held)
+        return f'{{"sent":{line},"held":{found},"settled":{json.dumps(settled)}}}'
+
+    def frame(answers: Iterable[str]) -> pd.DataFrame:
+        return pd.DataFrame(np.array(list(answers), object), columns=columns, dtype=object)
 
     def follow(key: tuple, chunks: Chunks, state: GroupState) -> Chunks:
-        rows = next(chunks)
-        while len(rows) <= MAX_REQUESTS_HELD and (more := next(chunks, None)) is not None:
-            rows = pd.concat([rows, more], ignore_index=True)
-        held, handed_over = rows["room_area"].iloc[0], False
+        batches = (chunk["line"].tolist() for chunk in chunks)
+        lines = next(batches)
+        while len(lines) <= MAX_REQUESTS_HELD and (more := next(batches, None)) is not None:
+            lines += more
+        rows = [json.loads(line) for line in lines]
+        by_seq = {row["request"]["seq"]: (row, line) for row, line in zip(rows, lines)}
+        held, handed_over = float(rows[0].get("room_area", nan)), False
         if state.exists and state.get[0] == run:
             _, last_seq, held, handed_over = state.get
-            handed_over = handed_over or rows["seq"].min() <= last_seq
-        if handed_over or len(rows) > MAX_REQUESTS_HELD or rows["is_hard"].any():
+            handed_over = handed_over or min(by_seq) <= last_seq
+        if handed_over or len(rows) > MAX_REQUESTS_HELD or any(row["is_hard"] for row in rows):
             state.update((run, None, None, True))
-            for chunk in chain([rows], chunks):
-                yield chunk[["request", "area", "room_area"]].assign(settled=False)
+            for batch in chain([lines], batches):
+                yield frame(map(answer, batch))
             return
-        rows, found = rows.drop_duplicates("seq").sort_values("seq"), []
-        for claim, area in zip(rows["claim"], rows["area"]):
-            found.append(held)
-            if not (pd.isna(claim) or claim + held - area >= LEAST_EXCESS):
-                held = claim if pd.isna(held) else held + claim
-        state.update((run, int(rows["seq"].iloc[-1]), float(held), False))
-        yield rows[["request", "area"]].assign(room_area=found, settled=True)
+        answers = []
+        for _, (row, line) in sorted(by_seq.items()):
+            answers.append(answer(line, held, settled=True))
+            claim, area = float(row.get("claim", nan)), float(row.get("area", nan))
+            if not (isnan(claim) or claim + held - area >= LEAST_EXCESS):
+                held = claim if isnan(held) else held + claim
+        state.update((run, max(by_seq), held, False))
+        yield frame(answers)
 
     return follow

@@ -121,6 +121,38 @@ def test_a_flood_for_one_listing_is_left_to_the_ledger(
     assert handed_over == ({2: False} if is_foreseen else {1: True, 2: False})
 
 
+def test_requests_reach_the_state_as_one_column_and_come_back_exactly(
+    spark, source, target, monkeypatch
+):
+    follower = room_state._follower
+
+    def watched(run):
+        follow = follower(run)
+
+        def narrow(chunk):
+            assert list(chunk.columns) == ["object_id", "line"]
+            return chunk
+
+        return lambda key, chunks, state: follow(key, map(narrow, chunks), state)
+
+    monkeypatch.setattr(room_state, "_follower", watched)
+    # The actors are made up for the test, to be awkward as JSON.
+    sent = [(0.1 + 0.2, 'я"\\\n'), (1 / 3, ""), (None, "null"), (float("inf"), "NaN"), (1.0, "{}")]
+    requests = [
+        room(turn, square) | {"seq": 2**60 + turn, "actor": actor}
+        for turn, (square, actor) in enumerate(sent)
+    ]
+    folder = source(listings=numbered({}), listing_rooms=[], room_requests=requests)
+
+    rules.stream_room_capacity(spark, folder, target=target)
+
+    found = [None, 0.1 + 0.2, *[0.1 + 0.2 + 1 / 3] * 2, float("inf")]
+    names = "seq", "ts", "actor", "square"
+    assert sorted(rows_of(stored(spark, target, effects.ROOM_LEDGER), *names, "room_area")) == [
+        (*map(request.get, names), held) for request, held in zip(requests, found)
+    ]
+
+
 def test_three_shuffled_streams_meet_as_of_each_sale(run_with_stops, batches_are_small):
     run_with_stops(rules.stream_sales_as_of, "deal_changes", "listing_changes", "ratings")
 
